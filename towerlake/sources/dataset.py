@@ -1,0 +1,45 @@
+"""A folder of Parquet extracts, which the ready-made queries read."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from towerlake.operators.history import History
+from towerlake.sources.landing import Landing
+
+
+class Dataset:
+    """The tables of one extract, each stored as ``<folder>/<name>.parquet``."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = str(folder).rstrip("/")
+
+    def raw_readings(self) -> DataFrame:
+        """Bronze rows: the five required columns as text, with ``source_order`` and lineage."""
+        return self._read("raw_readings")
+
+    def resent_readings(self) -> DataFrame:
+        """Bronze rows of days that were delivered a second time."""
+        return self._read("resent_readings")
+
+    def reading_history(self) -> DataFrame:
+        """Silver rows that earlier loads left."""
+        return self._read("reading_history")
+
+    def settled_history(self) -> History:
+        """The history with each reading once, over the period of its batches."""
+        return History.settle(self.reading_history())
+
+    def run_requests(self) -> DataFrame:
+        """Calls to run the daily load, with the run date as it was typed."""
+        return self._read("run_requests")
+
+    def landing_files(self) -> DataFrame:
+        """The listing of the source folder."""
+        return self._read("landing_files")
+
+    def landing(self) -> Landing:
+        """The listing of the source folder with the lines of its files."""
+        return Landing(self.landing_files(), self._read("landing_lines"))
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
