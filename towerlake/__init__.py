@@ -5,10 +5,11 @@ from towerlake.plans.daily_load import DailyLoad, LoadResult
 from towerlake.settings import Settings
 from towerlake.sources.lake import Lake
 from towerlake.sources.landing import Landing
-from towerlake.sources.load_log import Stage
+from towerlake.sources.load_log import Failure, Stage
 
 __all__ = [
     "DailyLoad",
+    "Failure",
     "Lake",
     "Landing",
     "LoadError",

@@ -55,7 +55,8 @@ def repair_epoch_units(silver: DataFrame, max_delay_days: int = 7) -> DataFrame:
 
     def attempt(unit: str, per_second: int) -> Column:
         seconds = _floor_divide(F.col("timestamp"), per_second)
-        return F.when((seconds >= earliest) & (seconds < end), F.struct(F.lit(unit).alias("unit"), seconds.alias("seconds")))
+        fits = (seconds >= earliest) & (seconds < end)
+        return F.when(fits, F.struct(F.lit(unit).alias("unit"), seconds.alias("seconds")))
 
     repair = F.col("repair")
     undated = (

@@ -50,5 +50,6 @@ def repair_regions(history: History) -> DataFrame:
         history.readings.withColumn("today", today)
         .where(known.isNull())
         .join(other_days, ["tower_id", "date"])
-        .select("tower_id", "timestamp", "region", F.coalesce(earlier, later).alias("repaired_region"), basis.alias("basis"))
+        .withColumns({"repaired_region": F.coalesce(earlier, later), "basis": basis})
+        .select("tower_id", "timestamp", "region", "repaired_region", "basis")
     )

@@ -16,12 +16,16 @@ WEEK_DAYS = 7
 def kpi_rollup(history: History) -> DataFrame:
     """Traffic, mean signal, readings and distinct towers by day, week and period, per region and for the network."""
     tower_days = history.readings.groupBy("tower_id", "date", "region").agg(
-        F.sum("data_volume_mb").alias("volume"), F.sum("signal_strength").alias("signal"), F.count("*").alias("readings")
+        F.sum("data_volume_mb").alias("volume"),
+        F.sum("signal_strength").alias("signal"),
+        F.count("*").alias("readings"),
     )
     starts = {"day": F.col("date"), "week": F.trunc("date", "week"), "period": F.lit(history.period.first_day)}
     scopes = {"region": F.col("region"), "network": F.lit("ALL")}
     groups = [
-        F.struct(F.lit(grain).alias("grain"), F.lit(scope).alias("scope"), start.alias("start_date"), region.alias("region"))
+        F.struct(
+            F.lit(grain).alias("grain"), F.lit(scope).alias("scope"), start.alias("start_date"), region.alias("region")
+        )
         for grain, start in starts.items()
         for scope, region in scopes.items()
     ]
@@ -54,9 +58,8 @@ def busy_hours(history: History) -> DataFrame:
     hours = history.readings.groupBy("date", "region", utc.hour_of_day(F.col("epoch_hour")).alias("busy_hour")).agg(
         F.sum("data_volume_mb").alias("busy_volume_mb"), F.avg("signal_strength").alias("busy_avg_signal")
     )
-    busiest = F.max_by(
-        F.struct("busy_hour", "busy_volume_mb", "busy_avg_signal"), by_volume(F.col("busy_volume_mb"), F.col("busy_hour"))
-    )
+    busyness = by_volume(F.col("busy_volume_mb"), F.col("busy_hour"))
+    busiest = F.max_by(F.struct("busy_hour", "busy_volume_mb", "busy_avg_signal"), busyness)
     return (
         hours.groupBy("date", "region")
         .agg(busiest.alias("busiest"), F.sum("busy_volume_mb").alias("daily_data_volume_mb"))
@@ -113,7 +116,8 @@ def top_towers(history: History, count: int = 10) -> DataFrame:
 def signal_histogram(history: History, band_db: int = 5) -> DataFrame:
     """Each region's readings and traffic per signal band, with the band's share and that of all up to it."""
     signal = F.floor("signal_strength")
-    bands = history.readings.groupBy("region", (signal - F.pmod(signal, F.lit(band_db))).cast("int").alias("band_start")).agg(
+    band_start = (signal - F.pmod(signal, F.lit(band_db))).cast("int").alias("band_start")
+    bands = history.readings.groupBy("region", band_start).agg(
         F.count("*").alias("readings"), F.sum("data_volume_mb").alias("data_volume_mb")
     )
     region = Window.partitionBy("region")

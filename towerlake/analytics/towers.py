@@ -18,8 +18,13 @@ def daily_summary(history: History) -> DataFrame:
     hour, volume = F.col("hour"), F.col("total_data_volume_mb")
     hours = history.readings.groupBy("tower_id", "date", utc.hour_of_day(F.col("epoch_hour")).alias("hour"))
     peak = F.max_by(F.struct(hour.alias("peak_hour"), volume.alias("peak_volume_mb")), by_volume(volume, hour))
-    days = hours.agg(*gold.hourly_measures()).groupBy("tower_id", "date").agg(*gold.daily_measures(), peak.alias("peak"))
-    return days.select("*", "peak.*").drop("peak")
+    return (
+        hours.agg(*gold.hourly_measures())
+        .groupBy("tower_id", "date")
+        .agg(*gold.daily_measures(), peak.alias("peak"))
+        .select("*", "peak.*")
+        .drop("peak")
+    )
 
 
 def volume_anomalies(history: History, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

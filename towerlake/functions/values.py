@@ -53,7 +53,13 @@ def to_whole(text: Column) -> Column:
 
 def to_region(text: Column) -> Column:
     """The region in upper case without white space at its ends, or ``NONE`` if it is missing."""
-    return F.when(is_missing(text), MISSING_REGION).otherwise(F.upper(F.btrim(text, F.lit(WHITE_SPACE))))
+    # Nearly all rows name a known region, and those are spared the slow search for Unicode white space.
+    plain = F.upper(F.trim(text))
+    return (
+        F.when(is_known_region(plain), plain)
+        .when(is_missing(text), MISSING_REGION)
+        .otherwise(F.upper(F.btrim(text, F.lit(WHITE_SPACE))))
+    )
 
 
 def is_finite(number: Column) -> Column:

@@ -14,8 +14,8 @@ from towerlake.sources.scratch import materialize
 ANOMALY_SCORE = 5.0
 # A tower's hour of day needs this many readings to have a model of its own.
 MIN_READINGS = 5
-# While learning, values are pulled in to this many interquartile ranges beyond the tower's quartiles.
-CLIP_RANGES = 2.0
+# Nothing is learnt from a reading more than this many interquartile ranges beyond the quartiles of its tower and hour.
+OUTLIER_RANGES = 3.0
 # Noise that is always assumed, as a variance, so that a frozen sensor's model still allows some change.
 SIGNAL_NOISE = 0.25
 LOAD_NOISE = 0.0025
@@ -36,7 +36,8 @@ def score_readings(history: History, silver: DataFrame) -> DataFrame:
     without any history the score is null.
     """
     towers = materialize(_tower_models(history))
-    own = towers.where(F.col("readings") >= MIN_READINGS).select("tower_id", "slot", F.struct(*_PARAMETERS).alias("own"))
+    well_known = towers.where(F.col("readings") >= MIN_READINGS)
+    own = well_known.select("tower_id", "slot", F.struct(*_PARAMETERS).alias("own"))
     rows = silver.withColumn("slot", F.coalesce(utc.utc_hour(F.col("event_time")), F.lit(_ANY_HOUR)))
     rows = Lookup(own, ["tower_id", "slot"]).join(rows, spread_by="timestamp", how="left")
     # There is one network model per hour of day.
@@ -73,22 +74,27 @@ def _tower_models(history: History) -> DataFrame:
     """Per tower and hour of day the mean of both dimensions, and their spread pooled over all the tower's hours."""
     measures = ("signal", "load")
     readings = history.readings.select(
-        "tower_id", "timestamp", "epoch_hour", F.col("signal_strength").alias("signal"), _load().alias("load")
+        "tower_id",
+        "timestamp",
+        utc.hour_of_day(F.col("epoch_hour")).alias("hour"),
+        F.col("signal_strength").alias("signal"),
+        _load().alias("load"),
     )
-    quartiles = readings.groupBy("tower_id").agg(
+    quartiles = readings.groupBy("tower_id", "hour").agg(
         *(F.percentile_approx(name, [0.25, 0.75], SKETCH_ACCURACY).alias(f"{name}_quartiles") for name in measures)
     )
     slots = (
-        Lookup(quartiles, ["tower_id"])
+        Lookup(quartiles, ["tower_id", "hour"])
         .join(readings, spread_by="timestamp")
-        .withColumns({name: _clipped(name) for name in measures})
-        .withColumn("slot", F.explode(F.array(utc.hour_of_day(F.col("epoch_hour")), F.lit(_ANY_HOUR))))
+        .where(_is_ordinary("signal") & _is_ordinary("load"))
+        .withColumn("slot", F.explode(F.array("hour", F.lit(_ANY_HOUR))))
         .groupBy("tower_id", "slot")
         .agg(F.count("*").alias("readings"), *_moments())
     )
     like_slots = Window.partitionBy("tower_id", F.col("slot") == _ANY_HOUR)
     freedom = F.greatest(F.sum(F.col("readings") - 1).over(like_slots), F.lit(1))
-    return slots.withColumns({name: F.sum(F.col(name) * F.col("readings")).over(like_slots) / freedom for name in _SPREADS})
+    pooled = {name: F.sum(F.col(name) * F.col("readings")).over(like_slots) / freedom for name in _SPREADS}
+    return slots.withColumns(pooled)
 
 
 def _network_models(towers: DataFrame) -> DataFrame:
@@ -108,7 +114,7 @@ def _moments() -> list[Column]:
     ]
 
 
-def _clipped(name: str) -> Column:
+def _is_ordinary(name: str) -> Column:
     low, high = F.col(f"{name}_quartiles")[0], F.col(f"{name}_quartiles")[1]
-    margin = (high - low) * CLIP_RANGES
-    return F.least(F.greatest(name, low - margin), high + margin)
+    margin = (high - low) * OUTLIER_RANGES
+    return F.col(name).between(low - margin, high + margin)

@@ -68,6 +68,5 @@ def _slot_forecasts(tower_hours: DataFrame) -> DataFrame:
     same_hour, same_days = Window.partitionBy("tower_id", "hour"), Window.partitionBy("tower_id", "weekend")
     level = F.try_divide(F.sum(total).over(same_days), F.sum(shape * seen).over(same_days))
     general = shape * F.coalesce(level, F.lit(1.0))
-    return slots.withColumn("shape", F.try_divide(F.sum(total).over(same_hour), F.sum(seen).over(same_hour))).withColumn(
-        "expected", (total + general * SHAPE_WEIGHT) / (seen + SHAPE_WEIGHT)
-    )
+    shaped = slots.withColumn("shape", F.try_divide(F.sum(total).over(same_hour), F.sum(seen).over(same_hour)))
+    return shaped.withColumn("expected", (total + general * SHAPE_WEIGHT) / (seen + SHAPE_WEIGHT))

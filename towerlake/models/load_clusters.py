@@ -1,8 +1,13 @@
-"""Grouping towers by the shape of their day, whatever their size."""
+"""Grouping towers by the shape of their day, whatever their size.
+
+One run of k-means often ends far from the best split, and each restart costs many passes over the towers. So Spark
+first sums the towers up in a fixed number of small clusters, seeded as in k-means|| (Bahmani et al., 2012). Many
+starts are tried on those, and the best is then refined over all towers.
+"""
+
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +17,22 @@ from towerlake.functions.values import is_finite
 from towerlake.operators.history import History, by_volume
 from towerlake.sources.scratch import materialize
 
-# The towers are first summed up in this many small clusters. Trying many starts on those costs no pass over the data.
-SUMMARY_CLUSTERS = 64
+# The small clusters are seeded in this many draws of this many towers each.
+DRAWS = 3
+DRAW_SIZE = 24
 STARTS = 200
 # Refining ends when a pass lowers the squared error by less than this share.
 MIN_GAIN = 1e-3
 
 
+class _Groups(NamedTuple):
+    """The groups that some centres make of the towers, and the towers' squared distances to those centres."""
+
+    means: np.ndarray
+    sizes: np.ndarray
+    error: float
+
+
 def load_profiles(history: History) -> DataFrame:
     """Each tower's ``profile``, its median traffic in the 24 hours of day as shares of their sum, and ``peak_hour``.
 
@@ -44,25 +58,42 @@ def load_profiles(history: History) -> DataFrame:
 def cluster_towers(history: History, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Each tower's ``cluster`` by k-means on `load_profiles`, and its ``distance`` from that cluster's mean profile."""
     profiles = materialize(load_profiles(history))
-    if profiles.isEmpty():
-        centres = means = np.zeros((1, utc.HOURS_PER_DAY))
+    seeds = _draw_seeds(profiles, seed)
+    if len(seeds):
+        centres, means = _refine(profiles, _best_start(_groups(profiles, seeds), clusters, seed))
     else:
-        centres, means = _refine(profiles, _starting_centres(profiles, clusters, seed))
+        centres = means = np.zeros((1, utc.HOURS_PER_DAY))
     distance = F.sqrt(F.get(_squared_distances(means), F.col("cluster")))
     return _assign(profiles, centres).select("tower_id", "cluster", distance.alias("distance"), "peak_hour")
 
 
-def _starting_centres(profiles: DataFrame, clusters: int, seed: int) -> np.ndarray:
-    features = profiles.select(array_to_vector("profile").alias("features"))
-    model = KMeans(k=max(SUMMARY_CLUSTERS, clusters), maxIter=3, seed=seed).fit(features)
-    points = np.array(model.clusterCenters())
-    weights = np.array(model.summary.clusterSizes[: len(points)], dtype=float)
-    points, weights = points[weights > 0], weights[weights > 0]
+def _draw_seeds(profiles: DataFrame, seed: int) -> np.ndarray:
+    """Profiles drawn at first evenly, then in proportion to their squared distance from those drawn before."""
+    seeds = np.empty((0, utc.HOURS_PER_DAY))
+    for draw in range(DRAWS):
+        weighted = _assign(profiles, seeds) if len(seeds) else profiles.withColumn("error", F.lit(1.0))
+        uniform = (F.pmod(F.xxhash64("tower_id", F.lit(seed), F.lit(draw)), F.lit(2**52)) + 1) / 2**52
+        winners = weighted.where(F.col("error") > 0).orderBy(-F.log(uniform) / F.col("error")).limit(DRAW_SIZE)
+        seeds = np.unique(np.vstack([seeds, *(row.profile for row in winners.select("profile").collect())]), axis=0)
+    return seeds
+
+
+def _best_start(summary: _Groups, clusters: int, seed: int) -> np.ndarray:
+    points = summary.means
     if len(points) <= clusters:
         return points
     random = np.random.default_rng(seed)
-    starts = (points[random.choice(len(points), clusters, replace=False)] for _ in range(STARTS))
-    return min((_weighted_k_means(points, weights, start) for start in starts), key=lambda fit: fit[0])[1]
+    starts = (_spread_out(points, summary.sizes, clusters, random) for _ in range(STARTS))
+    return min((_weighted_k_means(points, summary.sizes, start) for start in starts), key=lambda fit: fit[0])[1]
+
+
+def _spread_out(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """Starting centres by k-means++: each further one is likely to lie far from the others."""
+    centres, chances = [], weights
+    for _ in range(count):
+        centres.append(random.choice(points, p=chances / chances.sum()))
+        chances = weights * ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+    return np.array(centres)
 
 
 def _weighted_k_means(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
@@ -79,21 +110,21 @@ def _weighted_k_means(points: np.ndarray, weights: np.ndarray, centres: np.ndarr
 
 def _refine(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Move the centres over all towers. Returns the centres that split them, and the means of the groups so made."""
-    means, error = _group_means(profiles, centres)
-    if len(means) < len(centres):
-        return _refine(profiles, means)
+    groups = _groups(profiles, centres)
+    if len(groups.means) < len(centres):
+        return _refine(profiles, groups.means)
     while True:
-        next_means, next_error = _group_means(profiles, means)
-        if len(next_means) < len(means) or next_error >= error * (1 - MIN_GAIN):
-            return centres, means
-        centres, means, error = means, next_means, next_error
+        moved = _groups(profiles, groups.means)
+        if len(moved.means) < len(centres) or moved.error >= groups.error * (1 - MIN_GAIN):
+            return centres, groups.means
+        centres, groups = groups.means, moved
 
 
-def _group_means(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]:
+def _groups(profiles: DataFrame, centres: np.ndarray) -> _Groups:
     mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(utc.HOURS_PER_DAY)))
-    groups = _assign(profiles, centres).groupBy("cluster").agg(mean.alias("mean"), F.sum("error").alias("error"))
-    found = sorted(groups.collect())
-    return np.array([group.mean for group in found]), sum(group.error for group in found)
+    found = _assign(profiles, centres).groupBy("cluster").agg(mean, F.count("*"), F.sum("error")).collect()
+    _, means, sizes, errors = zip(*sorted(found), strict=True)
+    return _Groups(np.array(means), np.array(sizes, dtype=float), sum(errors))
 
 
 def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:

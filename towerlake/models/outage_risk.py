@@ -35,8 +35,9 @@ def outage_risk(history: History, days: int = 7) -> DataFrame:
         .agg(F.sum(short).alias("short"), F.count("*").alias("towers"))
         .select("date", (F.sum(short).over(calendar) / F.sum("towers").over(calendar)).alias("network_rate"))
     )
-    own_rate = (F.col("short_before") + F.col("network_rate") * NETWORK_WEIGHT) / (F.col("days_before") + NETWORK_WEIGHT)
-    rated = record.where(F.col("days_before") > 0).join(per_day(network), "date").withColumn("rate", own_rate)
+    days_before = F.col("days_before")
+    own_rate = (F.col("short_before") + F.col("network_rate") * NETWORK_WEIGHT) / (days_before + NETWORK_WEIGHT)
+    rated = record.where(days_before > 0).join(per_day(network), "date").withColumn("rate", own_rate)
 
     band = _days_before(Window.partitionBy("silence"))
     lift = F.sum("excess").over(band) / (F.sum("room").over(band) + BAND_WEIGHT)

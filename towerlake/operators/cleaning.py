@@ -1,27 +1,27 @@
 """From bronze to silver: type every row, drop the invalid ones, then keep the first of each repeated reading.
 
 The order matters. An invalid row never displaces a valid one, and ``101`` and ``101.0`` are the same tower.
+
+A load uses the same few expressions many times, and building one takes hundreds of calls into the JVM, so they are
+built once.
 """
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from towerlake.functions import utc, values
 from towerlake.schemas import BATCH_KEY, NUMERIC_COLUMNS, REQUIRED_COLUMNS
 from towerlake.settings import DEFAULT_SETTINGS, Settings
 
+# Why a row does not reach silver. Of several, the first applies.
 REJECT_REASONS = ("null_value", "negative_volume", "signal_out_of_range", "duplicate")
 
-# A reading with more copies than this is a flood, and its copies are spread over all tasks.
-FLOOD_COPIES = 1_000
-# The most floods that are broadcast. Any further one holds at most this fraction of the rows, and one task sorts it.
-MAX_FLOODS = 10_000
-
-_PARSERS = {
+_READERS = {
     "tower_id": values.to_whole,
+    "region": values.to_region,
     "timestamp": values.to_whole,
     "signal_strength": values.to_double,
     "data_volume_mb": values.to_double,
@@ -38,39 +38,40 @@ def typed(bronze: DataFrame, keep_raw: bool = False) -> DataFrame:
         keep_raw: Keep the text as received in a struct named ``raw``.
     """
     present = [name for name in REQUIRED_COLUMNS if name in bronze.columns]
-    numeric = [name for name in present if name in _PARSERS]
+    numeric = [name for name in present if name in NUMERIC_COLUMNS]
     rows = bronze.withColumn("raw", F.struct(*present)) if keep_raw else bronze
-    columns = rows.columns
     if numeric:
         # Filters cannot be pushed below a generator. Below a projection each would parse the text over again.
-        numbers = F.inline(F.array(F.struct(*(_PARSERS[name](F.col(name)).alias(name) for name in numeric))))
-        rows = rows.select(*(name for name in columns if name not in numeric), numbers).select(columns)
+        numbers = F.inline(F.array(F.struct(*map(_read, numeric))))
+        rows = rows.select(*(name for name in rows.columns if name not in numeric), numbers).select(rows.columns)
     if "region" in present:
-        rows = rows.withColumn("region", values.to_region(F.col("region")))
+        rows = rows.withColumn("region", _read("region"))
     return with_event_time(rows) if "timestamp" in present else rows
 
 
 def with_event_time(rows: DataFrame) -> DataFrame:
     """Add the instant of ``timestamp`` with its UTC ``date`` and ``hour``; all null if it is out of range."""
-    return with_event_date(rows.withColumn("event_time", utc.to_event_time(F.col("timestamp"))))
+    return with_event_date(rows.withColumn("event_time", _event_time()))
 
 
 def with_event_date(rows: DataFrame) -> DataFrame:
     """Add the UTC ``date`` and ``hour`` of ``event_time``."""
-    event_time = F.col("event_time")
-    return rows.withColumns({"date": utc.utc_date(event_time), "hour": utc.utc_hour(event_time)})
+    return rows.withColumns(_event_date_and_hour())
 
 
+@cache
 def is_complete() -> Column:
     """True if a typed row has all four numbers. Its region and event time are not tested."""
     return reduce(and_, (F.col(name).isNotNull() for name in NUMERIC_COLUMNS))
 
 
+@cache
 def has_valid_volume() -> Column:
     """True if the volume is zero or more; never null."""
     return F.coalesce(F.col("data_volume_mb") >= 0, F.lit(False))
 
 
+@cache
 def has_valid_signal(settings: Settings = DEFAULT_SETTINGS) -> Column:
     """True if the signal lies within the bounds, both included; never null."""
     return F.coalesce(F.col("signal_strength").between(settings.min_signal, settings.max_signal), F.lit(False))
@@ -113,34 +114,17 @@ def silver_rows(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Dat
     return keep_first(valid_rows(bronze, settings))
 
 
-def with_verdicts(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Tell for every typed row why it is rejected, if it is.
+@cache
+def _read(name: str) -> Column:
+    return _READERS[name](F.col(name)).alias(name)
 
-    Adds ``reason``, one of `REJECT_REASONS` or null for a silver row, and for duplicates ``kept_source_order``,
-    the row that was kept in their place.
-    """
-    order = F.col("source_order")
-    floods = (
-        rows.where(is_valid(settings))
-        .groupBy(*BATCH_KEY)
-        .agg(F.count("*").alias("copies"), F.min(order).alias("flood_start"))
-        .where(F.col("copies") > FLOOD_COPIES)
-        .orderBy(F.desc("copies"), *BATCH_KEY)
-        .limit(MAX_FLOODS)
-        .drop("copies")
-    )
-    marked = rows.withColumn("reason", invalid_reason(settings)).join(F.broadcast(floods), list(BATCH_KEY), "left")
 
-    # Invalid rows and the copies of a flood need no comparison with others, so each forms a group of its own.
-    decided = F.col("reason").isNotNull() | F.col("flood_start").isNotNull()
-    copies = Window.partitionBy(*BATCH_KEY, F.when(decided, order))
-    first = F.coalesce("flood_start", F.min(order).over(copies))
-    judged = marked.withColumn("kept_source_order", F.when(F.col("reason").isNull() & (first != order), first))
-    reason = F.when(F.col("kept_source_order").isNotNull(), "duplicate").otherwise(F.col("reason"))
-    return judged.select(*rows.columns, reason.alias("reason"), "kept_source_order")
+@cache
+def _event_time() -> Column:
+    return utc.to_event_time(F.col("timestamp"))
 
 
-def rejected_rows(judged: DataFrame) -> DataFrame:
-    """The rejected rows of `with_verdicts` as they were received; the rows must have been typed with ``keep_raw``."""
-    as_received = {name: F.col("raw")[name] for name in REQUIRED_COLUMNS}
-    return judged.where(F.col("reason").isNotNull()).withColumns(as_received).drop("raw", "event_time", "date", "hour")
+@cache
+def _event_date_and_hour() -> dict[str, Column]:
+    hour = utc.epoch_hour(F.col("event_time"))
+    return {"date": utc.date_of_hour(hour), "hour": utc.hour_of_day(hour)}

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from towerlake.sources.scratch import materialize
+from towerlake.sources.scratch import materialize_measuring
 
 # A table of a few numbers per key is broadcast up to this many rows, which is some tens of megabytes.
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 1_000_000
 # Beyond that, each key's rows are spread over this many groups.
 SALTS = 64
 
@@ -25,9 +25,9 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        self.table = materialize(table)
+        self.table, size = materialize_measuring(table, F.count("*"))
         self.keys = list(keys)
-        self.is_small = self.table.count() <= BROADCAST_ROWS
+        self.is_small = size <= BROADCAST_ROWS
 
     def join(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """Add the table's columns to ``rows``, which may be a stream.

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from towerlake.sources.scratch import materialize
+from towerlake.sources.scratch import materialize, materialize_measuring
 
 # The most different values of one group that a single task sorts.
 TASK_VALUES = 2_000_000
@@ -24,13 +24,12 @@ def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
 
 def rank_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to `value_counts` how many of the group's rows lie ``below`` each value, and the group's ``total``."""
-    counts = materialize(counts)
-    sizes = counts.groupBy(*keys).count().agg(F.max("count").alias("largest"), F.sum("count").alias("all")).first()
-    if (sizes.largest or 0) <= TASK_VALUES:
+    counts, size = materialize_measuring(counts, F.count("*"))
+    if size <= TASK_VALUES or counts.groupBy(*keys).count().where(F.col("count") > TASK_VALUES).isEmpty():
         return counts.withColumns({"below": _copies_before(keys, "value"), "total": _all_copies(keys)})
 
     # Range bounds are sampled, so the ranges are stored before two branches of the plan rely on them.
-    ranges = counts.repartitionByRange(math.ceil(sizes.all / TASK_VALUES), *keys, "value")
+    ranges = counts.repartitionByRange(math.ceil(size / TASK_VALUES), *keys, "value")
     ranges = materialize(ranges.withColumn("part", F.struct(*keys, F.spark_partition_id().alias("range"))))
     offsets = (
         ranges.groupBy(*keys, "part")

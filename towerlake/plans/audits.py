@@ -1,6 +1,7 @@
 """Reports on what a lake holds and on what a run changed in it."""
 
-from functools import reduce
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,33 +16,33 @@ from towerlake.sources.scratch import materialize, small_frame
 def layer_counts(lake: Lake) -> DataFrame:
     """Per bronze batch: the rows stored in each layer, and the readings that each gold table accounts for."""
     rows = F.count("*")
-    layers = [
-        lake.silver.read().groupBy(BATCH).agg(rows.alias("silver_rows")),
-        lake.gold_hourly.read().groupBy(BATCH).agg(rows.alias("hourly_rows"), F.sum("record_count").alias("hourly_records")),
-        lake.gold_daily.read().groupBy(BATCH).agg(rows.alias("daily_rows"), F.sum("daily_records").alias("daily_records")),
-    ]
-    landed = small_frame(lake.spark, lake.bronze.row_counts(lake.bronze.partitions()).items(), f"{BATCH} date, bronze_rows bigint")
-    counts = reduce(lambda joined, layer: joined.join(layer, BATCH, "left"), layers, landed).fillna(0)
-    return counts.select(BATCH, "bronze_rows", "silver_rows", "hourly_rows", "daily_rows", "hourly_records", "daily_records")
+    layers = {
+        lake.bronze: [rows.alias("bronze_rows")],
+        lake.silver: [rows.alias("silver_rows")],
+        lake.gold_hourly: [rows.alias("hourly_rows"), F.sum("record_count").alias("hourly_records")],
+        lake.gold_daily: [rows.alias("daily_rows"), F.sum("daily_records").alias("daily_records")],
+    }
+    counts = small_frame(lake.spark, [(day,) for day in lake.bronze.partitions()], f"{BATCH} date")
+    for table, measures in layers.items():
+        counts = counts.join(table.read().groupBy(BATCH).agg(*measures), BATCH, "left")
+    return counts.fillna(0).select(
+        BATCH, "bronze_rows", "silver_rows", "hourly_rows", "daily_rows", "hourly_records", "daily_records"
+    )
 
 
-def backfill_outcomes(result: LoadResult, days: list) -> DataFrame:
+def backfill_outcomes(result: LoadResult, days: Sequence[date]) -> DataFrame:
     """Say for each day of a backfill whether it was ``loaded``, ``kept`` as it was, or why it failed.
 
     Days that did not fail come with their stored silver rows and daily gold volume.
     """
-    lake, failures, loaded = result.lake, result.failures, set(result.loaded)
-    present = [day for day in days if day not in failures]
-    silver_rows = lake.silver.row_counts(present)
-
-    def outcome(day) -> str:
-        if day in failures:
-            return failures[day].cause.partition(":")[0]
-        return "loaded" if day in loaded else "kept"
+    lake, failures = result.lake, result.failures
+    silver_rows = lake.silver.row_counts(day for day in days if day not in failures)
+    outcome = dict.fromkeys(days, "kept") | dict.fromkeys(result.loaded, "loaded")
+    outcome |= {day: failure.cause for day, failure in failures.items()}
+    rows = [(day, outcome[day], silver_rows.get(day)) for day in days]
 
-    rows = [(day, outcome(day), silver_rows.get(day)) for day in days]
     outcomes = small_frame(lake.spark, rows, f"{BATCH} date, outcome string, silver_rows bigint")
-    volumes = lake.gold_daily.read(present).groupBy(BATCH).agg(F.sum("daily_data_volume_mb").alias("volume"))
+    volumes = lake.gold_daily.read(silver_rows).groupBy(BATCH).agg(F.sum("daily_data_volume_mb").alias("volume"))
     volume = F.when(F.col("silver_rows").isNotNull(), F.coalesce("volume", F.lit(0.0)))
     return outcomes.join(volumes, BATCH, "left").select(*outcomes.columns, volume.alias("total_data_volume_mb"))
 
@@ -49,7 +50,7 @@ def backfill_outcomes(result: LoadResult, days: list) -> DataFrame:
 def reprocess_and_compare(load: DailyLoad) -> DataFrame:
     """Rebuild the lake under the load's settings, and count per batch the readings gained, lost or now another row.
 
-    A reading changes its row because rows are filtered before repeats are dropped.
+    A reading can change its row because rows are filtered before repeats are dropped.
     """
     lake = load.lake
     before = materialize(lake.silver.read().select(*BATCH_KEY, F.col("source_order").alias("old")))

@@ -96,9 +96,10 @@ def _content(landing: Landing, dates: list[date], settings: Settings) -> DataFra
     usable = bronze.daily_files(landing.files).where((F.col("status") == "usable") & F.col(BATCH).isin(dates))
     rows = cleaning.typed(bronze.bronze_rows(landing.lines, usable), keep_raw=True)
     facts = rows.groupBy(BATCH).agg(
+        F.count("*").alias("rows"),
         *columns.null_counts(),
         F.bool_or(F.greatest(*map(columns.is_unreadable, NUMERIC_COLUMNS))).alias("bad_type"),
         batches.lag_days().alias("lag_days"),
     )
-    most_nulls = F.greatest(*(f"{name}_nulls" for name in NUMERIC_COLUMNS))
-    return facts.select(BATCH, "bad_type", columns.too_many_nulls(most_nulls, settings).alias("null_rate"), "lag_days")
+    null_rate = columns.too_many_nulls(columns.most_nulls(), F.col("rows"), settings)
+    return facts.select(BATCH, "bad_type", null_rate.alias("null_rate"), "lag_days")

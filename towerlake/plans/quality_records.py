@@ -7,11 +7,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from towerlake.operators import bronze, cleaning
+from towerlake.operators import bronze
+from towerlake.operators.verdicts import Verdicts, rejected_rows
 from towerlake.quality import batches
 from towerlake.quality.report import quality_report
 from towerlake.settings import DEFAULT_SETTINGS, Settings
 from towerlake.sources.lake import Lake
+from towerlake.sources.scratch import intermediate_tables
 from towerlake.sources.tables import batch_dates
 
 
@@ -20,18 +22,17 @@ def store_reports(
 ) -> DataFrame:
     """Store one quality report per batch."""
     lacking = dict.fromkeys(batch_dates(raw), bronze.missing_columns(raw))
-    judged = cleaning.with_verdicts(cleaning.typed(bronze.as_bronze(raw)), settings).persist()
-    try:
-        lake.quality_reports.replace(quality_report(judged, lacking, settings, now), lacking)
-    finally:
-        judged.unpersist()
+    rows = bronze.as_bronze(raw)
+    with intermediate_tables():
+        rejected = rejected_rows(Verdicts(rows, settings).rows())
+        lake.quality_reports.replace(quality_report(rows, rejected, lacking, settings, now), lacking)
     return lake.quality_reports.read()
 
 
 def store_quarantine(lake: Lake, raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Store the rows that cleaning removes, as received and with their reason."""
-    judged = cleaning.with_verdicts(cleaning.typed(bronze.as_bronze(raw), keep_raw=True), settings)
-    lake.quarantine.replace(cleaning.rejected_rows(judged), batch_dates(raw))
+    with intermediate_tables():
+        lake.quarantine.replace(rejected_rows(Verdicts(bronze.as_bronze(raw), settings).rows()), batch_dates(raw))
     return lake.quarantine.read()
 
 

@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 
 from towerlake.errors import MissingColumnsError
 from towerlake.functions import utc
-from towerlake.operators import bronze, cleaning, gold
+from towerlake.operators import bronze, gold
+from towerlake.operators.verdicts import Verdicts, kept_rows, rejected_rows
+from towerlake.plans.concurrency import run_together
 from towerlake.quality.report import quality_report
 from towerlake.schemas import BATCH
 from towerlake.settings import DEFAULT_SETTINGS, Settings
 from towerlake.sources.lake import Lake
 from towerlake.sources.landing import Landing
-from towerlake.sources.load_log import Stage
+from towerlake.sources.load_log import Failure, Stage
+from towerlake.sources.scratch import intermediate_tables, materialize, small_frame
 from towerlake.sources.tables import ExternalTable, PartitionedTable, batch_dates
 
+_NOT_DELIVERED = ("missing", "empty")
+
 
 @dataclass(frozen=True)
 class StageResult:
@@ -29,22 +34,21 @@ class StageResult:
     Attributes:
         location: The table that it wrote, if any.
         row_counts: The rows now stored there, for each date that it wrote.
-        failures: The cause for each date that it refused.
+        failures: Why it refused any other date.
     """
 
     stage: Stage
     location: str | None = None
     row_counts: Mapping[date, int] = field(default_factory=dict)
-    failures: Mapping[date, str] = field(default_factory=dict)
+    failures: Mapping[date, Failure] = field(default_factory=dict)
 
 
 def validate_files(lake: Lake, landing: Landing, dates: Iterable[date]) -> StageResult:
     """Refuse the dates whose file is ``missing`` or ``empty``. A file with only a header passes."""
-    dates = sorted(set(dates))
-    statuses = dict(_files_of(landing, dates).select(BATCH, "status").collect())
-    causes = {day: statuses.get(day, "missing") for day in dates}
-    failures = {day: cause for day, cause in causes.items() if cause in ("missing", "empty")}
-    lake.log.failed(Stage.VALIDATE, failures)
+    listed = dict(bronze.daily_files(landing.files).select(BATCH, "status").collect())
+    statuses = {day: listed.get(day, "missing") for day in dates}
+    failures = {day: Failure(Stage.VALIDATE, status) for day, status in statuses.items() if status in _NOT_DELIVERED}
+    lake.log.failed(failures)
     return StageResult(Stage.VALIDATE, failures=failures)
 
 
@@ -52,11 +56,12 @@ def ingest_files(
     lake: Lake, landing: Landing, dates: Iterable[date] | None = None, now: datetime | None = None
 ) -> StageResult:
     """Write the delivered files of these dates, or all of them, to bronze as received, whatever their header."""
-    files = _files_of(landing, dates).where(F.col("status") != "empty")
-    listed = files.select(BATCH, "source_file", "missing_columns").collect()
+    files = bronze.delivered_files(landing.files)
+    wanted = None if dates is None else set(dates)
+    listed = [file for file in files.collect() if wanted is None or file[BATCH] in wanted]
     lines = landing.lines.where(F.col("file_name").isin([file.source_file for file in listed]))
-    lacking = {file[BATCH]: file.missing_columns for file in listed}
-    return _write_bronze(lake, bronze.bronze_rows(lines, files, now), lacking, clustered=True)
+    rows = bronze.bronze_rows(lines, small_frame(lake.spark, listed, files.schema.toDDL()), now)
+    return _write_bronze(lake, rows, {file[BATCH]: file.missing_columns for file in listed}, clustered=True)
 
 
 def ingest_rows(lake: Lake, rows: DataFrame) -> StageResult:
@@ -73,7 +78,7 @@ def build_silver(
     source: ExternalTable | None = None,
     skip_incomplete: bool = False,
 ) -> StageResult:
-    """Type and judge bronze batches once, and from that write their quality reports, silver and quarantine.
+    """Clean bronze batches into silver, and store their rejected rows and quality reports.
 
     Args:
         source: Read the batches from here instead of the lake's bronze.
@@ -89,19 +94,15 @@ def build_silver(
     incomplete = {day: names for day, names in lacking.items() if names}
     complete = [day for day in dates if day not in incomplete]
 
-    with lake.log.attempt(Stage.SILVER, dates):
+    with lake.log.attempt(Stage.SILVER, dates), intermediate_tables():
         if incomplete and not skip_incomplete:
             raise MissingColumnsError(incomplete)
-        judged = _judge(rows, settings).persist()
-        try:
-            lake.quality_reports.replace(quality_report(judged, lacking, settings, now), dates)
-            lake.silver.replace(judged.where(F.col("reason").isNull()), complete)
-            lake.quarantine.replace(cleaning.rejected_rows(judged), complete)
-        finally:
-            judged.unpersist()
-
-    failures = {day: f"bad_schema: lacks {', '.join(names)}" for day, names in incomplete.items()}
-    lake.log.failed(Stage.SILVER, failures)
+        _clean(lake, bronze.as_bronze(rows), lacking, settings, now)
+
+    failures = {
+        day: Failure(Stage.SILVER, "bad_schema", f"lacks {', '.join(names)}") for day, names in incomplete.items()
+    }
+    lake.log.failed(failures)
     return _finish(lake, Stage.SILVER, lake.silver, complete, failures)
 
 
@@ -128,11 +129,6 @@ def build_gold_daily(lake: Lake, dates: Iterable[date], now: datetime | None = N
     return _write_gold(lake, Stage.GOLD_DAILY, lake.gold_daily, daily, dates, now)
 
 
-def _files_of(landing: Landing, dates: Iterable[date] | None) -> DataFrame:
-    files = bronze.daily_files(landing.files)
-    return files if dates is None else files.where(F.col(BATCH).isin(*dates))
-
-
 def _write_bronze(lake: Lake, rows: DataFrame, lacking: Mapping[date, Sequence[str]], clustered: bool) -> StageResult:
     dates = sorted(lacking)
     with lake.log.attempt(Stage.BRONZE, dates):
@@ -146,13 +142,27 @@ def _missing_columns(lake: Lake, rows: DataFrame, dates: list[date], external: b
     """The lake's bronze has every column, null where a file lacked it, so there only the log can tell."""
     if external:
         return dict.fromkeys(dates, bronze.missing_columns(rows))
-    return dict.fromkeys(dates, []) | lake.log.missing_columns(dates)
+    logged = lake.log.progress()
+    return {day: logged[day].missing_columns if day in logged else [] for day in dates}
+
+
+def _clean(
+    lake: Lake, rows: DataFrame, lacking: Mapping[date, Sequence[str]], settings: Settings, now: datetime | None
+) -> None:
+    complete = [day for day, names in lacking.items() if not names]
+    verdicts = Verdicts(rows.where(F.col(BATCH).isin(complete)), settings)
+    # Scanning bronze for each write is cheaper than keeping the verdicts, unless they take a shuffle.
+    judged = materialize(verdicts.rows()) if verdicts.needs_shuffle else verdicts.rows()
+
+    def write_quality_tables() -> None:
+        lake.quarantine.replace(rejected_rows(judged), complete)
+        report = quality_report(rows, lake.quarantine.read(complete), lacking, settings, now)
+        lake.quality_reports.replace(report, lacking)
 
+    def write_silver() -> None:
+        lake.silver.replace(kept_rows(judged), complete, clustered=not verdicts.needs_shuffle)
 
-def _judge(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Rows with their verdicts. Only rejected rows keep their raw text, which halves what has to be held."""
-    judged = cleaning.with_verdicts(cleaning.typed(bronze.as_bronze(rows), keep_raw=True), settings)
-    return judged.withColumn("raw", F.when(F.col("reason").isNotNull(), F.col("raw"))).drop("malformed")
+    run_together(lake.spark, write_quality_tables, write_silver)
 
 
 def _write_gold(
@@ -164,7 +174,7 @@ def _write_gold(
 
 
 def _finish(
-    lake: Lake, stage: Stage, table: PartitionedTable, dates: list[date], failures: Mapping[date, str]
+    lake: Lake, stage: Stage, table: PartitionedTable, dates: list[date], failures: Mapping[date, Failure]
 ) -> StageResult:
     row_counts = table.row_counts(dates)
     lake.log.finished(stage, row_counts)

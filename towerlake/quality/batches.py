@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerlake.operators import cleaning
+from towerlake.operators.verdicts import Verdicts
 from towerlake.schemas import BATCH, BATCH_KEY, KNOWN_REGIONS, READING_VALUES
 from towerlake.settings import DEFAULT_SETTINGS, Settings
 
@@ -79,7 +80,7 @@ def reconciliation(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
 
     kept, duplicate = F.col("reason").isNull(), F.col("reason") == "duplicate"
     undated, in_gold = kept & F.col("event_time").isNull(), kept & F.col("event_time").isNotNull()
-    return cleaning.with_verdicts(cleaning.typed(bronze), settings).groupBy(BATCH).agg(
+    return Verdicts(bronze, settings).rows().groupBy(BATCH).agg(
         F.count("*").alias("bronze_rows"),
         F.count_if(~duplicate).alias("invalid_rows"),
         F.count_if(duplicate).alias("duplicate_rows"),

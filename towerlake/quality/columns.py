@@ -12,19 +12,23 @@ from towerlake.settings import DEFAULT_SETTINGS, Settings
 
 
 def null_counts() -> list[Column]:
-    """Aggregates over typed rows: ``initial_count`` and one ``<column>_nulls`` per required column. Junk counts."""
-    nulls = [F.count_if(F.col(name).isNull()).alias(f"{name}_nulls") for name in REQUIRED_COLUMNS]
-    return [F.count("*").alias("initial_count"), *nulls]
+    """Aggregates over typed rows: one ``<column>_nulls`` per required column. Junk counts as null."""
+    return [F.count_if(F.isnull(name)).alias(f"{name}_nulls") for name in REQUIRED_COLUMNS]
 
 
-def null_pct(nulls: Column) -> Column:
-    """A count of `null_counts` in percent of the batch; 0 for an empty batch."""
-    return F.coalesce(F.try_divide(nulls * 100.0, F.col("initial_count")), F.lit(0.0))
+def most_nulls() -> Column:
+    """The greatest of the `null_counts`. It is that of a numeric column, as a missing region is not null."""
+    return F.greatest(*(f"{name}_nulls" for name in NUMERIC_COLUMNS))
 
 
-def too_many_nulls(nulls: Column, settings: Settings = DEFAULT_SETTINGS) -> Column:
-    """True if a count of `null_counts` is strictly above the threshold. No division blurs the boundary."""
-    return nulls * 100 > F.col("initial_count") * settings.null_threshold_pct
+def null_pct(nulls: Column, rows: Column) -> Column:
+    """Nulls in percent of the rows; 0 if there are no rows."""
+    return F.coalesce(F.try_divide(nulls * 100.0, rows), F.lit(0.0))
+
+
+def too_many_nulls(nulls: Column, rows: Column, settings: Settings = DEFAULT_SETTINGS) -> Column:
+    """True if the share of nulls is strictly above the threshold. No division blurs the boundary."""
+    return nulls * 100 > rows * settings.null_threshold_pct
 
 
 def is_unreadable(name: str) -> Column:
@@ -34,12 +38,12 @@ def is_unreadable(name: str) -> Column:
 
 def null_rates(bronze: DataFrame) -> DataFrame:
     """The number and percentage of nulls, once typed, per batch and required column."""
-    return _null_rates(bronze).drop("initial_count")
+    return _null_rates(bronze).drop("rows")
 
 
 def null_warnings(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """`null_rates` with a ``warn`` flag for the columns above the threshold."""
-    return _null_rates(bronze).withColumn("warn", too_many_nulls(F.col("nulls"), settings)).drop("initial_count")
+    return _null_rates(bronze).withColumn("warn", too_many_nulls(F.col("nulls"), F.col("rows"), settings)).drop("rows")
 
 
 def type_conformance(bronze: DataFrame) -> DataFrame:
@@ -96,10 +100,10 @@ def region_spellings(bronze: DataFrame) -> DataFrame:
 def _null_rates(bronze: DataFrame) -> DataFrame:
     def rate(name: str) -> list[Column]:
         nulls = F.col(f"{name}_nulls")
-        return [nulls.alias("nulls"), null_pct(nulls).alias("pct")]
+        return [nulls.alias("nulls"), null_pct(nulls, F.col("rows")).alias("pct")]
 
-    counts = cleaning.typed(bronze).groupBy(BATCH).agg(*null_counts())
-    return counts.select(BATCH, F.inline(_row_per_column(REQUIRED_COLUMNS, rate)), "initial_count")
+    counts = cleaning.typed(bronze).groupBy(BATCH).agg(F.count("*").alias("rows"), *null_counts())
+    return counts.select(BATCH, F.inline(_row_per_column(REQUIRED_COLUMNS, rate)), "rows")
 
 
 def _row_per_column(names: Sequence[str], describe: Callable[[str], list[Column]]) -> Column:

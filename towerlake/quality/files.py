@@ -68,8 +68,8 @@ def check_names(files: DataFrame) -> DataFrame:
 
 def check_headers(files: DataFrame) -> DataFrame:
     """Name the required columns that each delivered file lacks."""
-    is_complete = F.size("missing_columns") == 0
-    return bronze.delivered_files(files).select(BATCH, "source_file", "missing_columns", is_complete.alias("is_complete"))
+    is_complete = (F.size("missing_columns") == 0).alias("is_complete")
+    return bronze.delivered_files(files).select(BATCH, "source_file", "missing_columns", is_complete)
 
 
 def schema_drift(files: DataFrame) -> DataFrame:

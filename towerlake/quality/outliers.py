@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from towerlake.functions import values
 from towerlake.operators import cleaning, fences, ranks
 from towerlake.operators.joins import per_day
 from towerlake.quality.batches import for_every_batch
@@ -27,26 +28,20 @@ def estimated_batch_fences(bronze: DataFrame, settings: Settings = DEFAULT_SETTI
     return fences.estimated_volume_fences(_volumes(bronze), [BATCH], settings)
 
 
-def volume_anomalies(rows: DataFrame, batch_fence: DataFrame) -> DataFrame:
+def volume_anomalies(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The typed rows whose volume is of ``kind`` null, negative or high, with their batch's ``upper_fence``.
 
     A batch without any volume has no fence and gives no rows.
     """
-    volume = F.col("data_volume_mb")
-    kind = F.when(volume.isNull(), "null").when(volume < 0, "negative").when(volume > F.col("upper_fence"), "high")
-    limits = batch_fence.select(BATCH, "upper_fence").where(F.col("upper_fence").isNotNull())
-    return rows.join(per_day(limits), BATCH).withColumn("kind", kind).where(F.col("kind").isNotNull())
-
+    return cleaning.typed(_anomalous_rows(bronze, settings))
 
-def bronze_volume_anomalies(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """`volume_anomalies` straight from bronze rows."""
-    return volume_anomalies(cleaning.typed(bronze), fences.volume_fences(_volumes(bronze), [BATCH], settings))
 
-
-def first_anomalies(anomalies: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """The anomalies that stand first in each batch's file. Each task passes on only its own first few."""
+def anomaly_sample(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The `volume_anomalies` that stand first in each batch's file, with their ``position`` among them."""
+    # Filtering on the row number lets every task pass on only its own first few.
     position = F.row_number().over(Window.partitionBy(BATCH).orderBy("source_order"))
-    return anomalies.withColumn("position", position).where(F.col("position") <= settings.anomaly_sample_size)
+    numbered = _anomalous_rows(bronze, settings).withColumn("position", position)
+    return cleaning.typed(numbered.where(F.col("position") <= settings.anomaly_sample_size))
 
 
 def trim_to_fence(silver: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -93,5 +88,19 @@ def _trim_once(ranked: DataFrame, state: DataFrame, settings: Settings) -> DataF
     )
 
 
+def _anomalous_rows(bronze: DataFrame, settings: Settings) -> DataFrame:
+    """Still as text: only the volume has to be read to find them."""
+    limits = fences.volume_fences(_volumes(bronze), [BATCH], settings).select(BATCH, "upper_fence")
+    volume = F.col("volume")
+    kind = F.when(volume.isNull(), "null").when(volume < 0, "negative").when(volume > F.col("upper_fence"), "high")
+    return (
+        bronze.withColumn("volume", values.to_double(F.col("data_volume_mb")))
+        .join(per_day(limits), BATCH)
+        .withColumn("kind", kind)
+        .where(F.col("kind").isNotNull())
+        .drop("volume")
+    )
+
+
 def _volumes(bronze: DataFrame) -> DataFrame:
     return cleaning.typed(bronze.select(BATCH, "data_volume_mb"))

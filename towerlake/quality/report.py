@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from towerlake.functions import utc
-from towerlake.operators import fences
+from towerlake.operators import cleaning
 from towerlake.quality import batches, columns, outliers
 from towerlake.schemas import BATCH, REQUIRED_COLUMNS
 from towerlake.settings import DEFAULT_SETTINGS, Settings
@@ -21,72 +21,77 @@ _SAMPLED = (
 
 
 def quality_report(
-    judged: DataFrame,
+    bronze: DataFrame,
+    rejected: DataFrame,
     missing_columns: Mapping[date, Sequence[str]],
     settings: Settings = DEFAULT_SETTINGS,
     now: datetime | None = None,
 ) -> DataFrame:
     """One row per batch with its row counts, null rates, signals out of range and first volume anomalies.
 
-    All but the final and duplicate counts describe the rows as typed, before any is removed.
+    The report describes the rows as they were before filtering. A batch that lacks required columns cannot be
+    cleaned, so it only has its ``missing_columns`` and ``initial_count``.
 
     Args:
-        judged: Rows of `cleaning.with_verdicts`. They are read three times, so persist them.
+        bronze: All rows of the batches.
+        rejected: Those that cleaning removes. Every null and every bad signal is among them, so only they are counted.
         missing_columns: Every batch to report on, empty ones too, with the required columns that it lacked.
     """
-    reported = small_frame(judged.sparkSession, missing_columns.items(), f"{BATCH} date, missing_columns array<string>")
-    counts = judged.groupBy(BATCH).agg(
-        *columns.null_counts(),
-        F.count_if(F.col("reason").isNull()).alias("final_count"),
+    reported = small_frame(bronze.sparkSession, missing_columns.items(), f"{BATCH} date, missing_columns array<string>")
+    sizes = bronze.groupBy(BATCH).agg(F.count("*").alias("initial_count"))
+    faults = cleaning.typed(rejected).groupBy(BATCH).agg(
+        F.count("*").alias("removed_count"),
         F.count_if(F.col("reason") == "duplicate").alias("duplicate_count"),
         batches.signals_out_of_range(settings),
+        *columns.null_counts(),
+    )
+    samples = outliers.anomaly_sample(bronze, settings).groupBy(BATCH).agg(
+        F.collect_list(F.struct(*_SAMPLED)).alias("anomalies_sample")
     )
-    report = reported.join(counts, BATCH, "left").fillna(0).join(_anomaly_samples(judged, settings), BATCH, "left")
+    report = reported.join(sizes, BATCH, "left").join(faults, BATCH, "left").fillna(0).join(samples, BATCH, "left")
+
+    figures = {
+        "final_count": F.col("initial_count") - F.col("removed_count"),
+        "removed_count": F.col("removed_count"),
+        "duplicate_count": F.col("duplicate_count"),
+        "null_rates": _null_rates(),
+        "signal_out_of_range_count": F.col("signal_out_of_range_count"),
+        "anomalies_sample": F.coalesce(F.array_sort("anomalies_sample", _in_file_order), F.array()),
+    }
+    is_complete = F.size("missing_columns") == 0
     return report.select(
         BATCH,
-        "initial_count",
-        "final_count",
-        (F.col("initial_count") - F.col("final_count")).alias("removed_count"),
-        "duplicate_count",
         "missing_columns",
-        _null_rates().alias("null_rates"),
-        "signal_out_of_range_count",
-        F.coalesce("anomalies_sample", F.array()).alias("anomalies_sample"),
+        "initial_count",
+        *(F.when(is_complete, figure).alias(name) for name, figure in figures.items()),
         utc.stamp(now).alias("created_at"),
     )
 
 
 def summary(reports: DataFrame) -> DataFrame:
     """Stored reports as flat counts, with each sampled anomaly named by its ``source_order``."""
-    rates = F.col("null_rates")
     return reports.select(
         BATCH,
         "initial_count",
         "final_count",
         "removed_count",
-        rates["tower_id"]["nulls"].alias("tower_id_nulls"),
-        rates["region"]["nulls"].alias("region_nulls"),
-        rates["timestamp"]["nulls"].alias("timestamp_nulls"),
-        rates["signal_strength"]["nulls"].alias("signal_nulls"),
-        rates["data_volume_mb"]["nulls"].alias("volume_nulls"),
+        F.col("null_rates.tower_id.nulls").alias("tower_id_nulls"),
+        F.col("null_rates.region.nulls").alias("region_nulls"),
+        F.col("null_rates.timestamp.nulls").alias("timestamp_nulls"),
+        F.col("null_rates.signal_strength.nulls").alias("signal_nulls"),
+        F.col("null_rates.data_volume_mb.nulls").alias("volume_nulls"),
         "signal_out_of_range_count",
         F.col("anomalies_sample.source_order").alias("anomalies_sample"),
     )
 
 
-def _anomaly_samples(rows: DataFrame, settings: Settings) -> DataFrame:
-    anomalies = outliers.volume_anomalies(rows, fences.volume_fences(rows, [BATCH], settings))
-    sample = F.array_sort(F.collect_list(F.struct(*_SAMPLED)), _in_file_order)
-    return outliers.first_anomalies(anomalies, settings).groupBy(BATCH).agg(sample.alias("anomalies_sample"))
-
-
 def _in_file_order(one: Column, other: Column) -> Column:
     return F.when(one["source_order"] < other["source_order"], -1).otherwise(1)
 
 
 def _null_rates() -> Column:
     def rate(nulls: Column) -> Column:
-        return F.struct(nulls.alias("nulls"), columns.null_pct(nulls).alias("pct"))
+        return F.struct(nulls.alias("nulls"), columns.null_pct(nulls, F.col("initial_count")).alias("pct"))
 
     rates = F.array(*(rate(F.col(f"{name}_nulls")) for name in REQUIRED_COLUMNS))
     return F.map_from_arrays(F.lit(list(REQUIRED_COLUMNS)), rates)

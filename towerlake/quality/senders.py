@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from towerlake.operators import cleaning
 from towerlake.operators.joins import per_day
+from towerlake.operators.verdicts import Verdicts
 from towerlake.schemas import BATCH
 from towerlake.settings import DEFAULT_SETTINGS, Settings
 from towerlake.sources.scratch import materialize
@@ -56,7 +57,7 @@ def flooding_towers(bronze: DataFrame) -> DataFrame:
 
 def rejections(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The ``reason`` of every rejected row, by batch and ``source_order``, computed once."""
-    judged = cleaning.with_verdicts(cleaning.typed(bronze), settings)
+    judged = Verdicts(bronze, settings).rows()
     return materialize(judged.where(F.col("reason").isNotNull()).select(BATCH, "source_order", "reason"))
 
 

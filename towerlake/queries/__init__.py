@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder of extracts (see `Dataset`), each a function of ``(spark, data_dir)``.
+"""Ready-made queries over a lake or a folder of extracts (see `Dataset`), each a function of ``(spark, data_dir)``.
 
 They only wire tables to the library. A query that stores tables does so in a fresh lake in the cluster's shared folder
 and returns what it reads back. Where SQL can say what a query returns, a file of the query's name beside it does.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from towerlake.analytics import availability, deliveries, placement, regions, sketches, towers
-from towerlake.sources.dataset import Dataset
+from towerlake.queries.dataset import Dataset
 from towerlake.sources.lake import Lake
 from towerlake.sources.tables import batch_dates
 

@@ -6,7 +6,8 @@ WITH undated AS (
     FROM reading_history WHERE event_time IS NULL
 )
 SELECT processing_date, tower_id, timestamp, unit, make_timestamp(seconds * 1000000) AS repaired_time,
-    EXISTS (SELECT 1 FROM reading_history AS stored WHERE stored.tower_id = undated.tower_id AND stored.timestamp = undated.seconds)
+    EXISTS (SELECT 1 FROM reading_history AS stored
+        WHERE stored.tower_id = undated.tower_id AND stored.timestamp = undated.seconds)
         AS already_present,
     data_volume_mb
 FROM undated

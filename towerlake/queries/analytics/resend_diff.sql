@@ -1,5 +1,6 @@
 WITH earlier AS (
-    WITH bronze AS (SELECT * FROM raw_readings WHERE processing_date IN (SELECT processing_date FROM resent_readings)), $cleaning
+    WITH bronze AS (SELECT * FROM raw_readings WHERE processing_date IN (SELECT processing_date FROM resent_readings)),
+        $cleaning
     SELECT * FROM silver
 ),
 later AS (WITH bronze AS (SELECT * FROM resent_readings), $cleaning SELECT * FROM silver)

@@ -1,5 +1,7 @@
 WITH $settled,
-hours AS (SELECT tower_id, hour_start, sum(data_volume_mb) AS volume, avg(signal_strength) AS signal FROM settled GROUP BY ALL),
+hours AS (
+    SELECT tower_id, hour_start, sum(data_volume_mb) AS volume, avg(signal_strength) AS signal FROM settled GROUP BY ALL
+),
 pairs AS (
     SELECT *, date_diff('hour', hour_start, lead(hour_start) OVER by_hour) AS distance,
         lead(volume) OVER by_hour AS next_volume, lead(signal) OVER by_hour AS next_signal

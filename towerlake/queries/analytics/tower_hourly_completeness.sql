@@ -1,5 +1,8 @@
 WITH $settled,
-grid AS (SELECT tower_id, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM settled GROUP BY tower_id),
+grid AS (
+    SELECT tower_id, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date
+    FROM settled GROUP BY tower_id
+),
 days AS (
     SELECT tower_id, date, count(hour) AS readings, count(DISTINCT hour) AS reported, list(hour) AS hours
     FROM grid LEFT JOIN settled USING (tower_id, date) GROUP BY ALL

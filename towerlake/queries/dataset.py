@@ -1,21 +1,26 @@
-"""A folder of Parquet extracts, which the ready-made queries read."""
+"""The tables that the ready-made queries read."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from towerlake.operators.history import History
+from towerlake.sources.folders import Folder
+from towerlake.sources.lake import Lake
 from towerlake.sources.landing import Landing
 
 
 class Dataset:
-    """The tables of one extract, each stored as ``<folder>/<name>.parquet``."""
+    """A folder of extracts, each stored as ``<name>.parquet``, or the root of a lake.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    A lake offers two of the tables: its bronze is ``raw_readings`` and its silver is ``reading_history``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder = Folder(spark, path)
 
     def raw_readings(self) -> DataFrame:
         """Bronze rows: the five required columns as text, with ``source_order`` and lineage."""
-        return self._read("raw_readings")
+        return self._lake().bronze.read() if self.folder.holds("bronze") else self._read("raw_readings")
 
     def resent_readings(self) -> DataFrame:
         """Bronze rows of days that were delivered a second time."""
@@ -23,14 +28,14 @@ class Dataset:
 
     def reading_history(self) -> DataFrame:
         """Silver rows that earlier loads left."""
-        return self._read("reading_history")
+        return self._lake().silver.read() if self.folder.holds("silver") else self._read("reading_history")
 
     def settled_history(self) -> History:
         """The history with each reading once, over the period of its batches."""
         return History.settle(self.reading_history())
 
     def run_requests(self) -> DataFrame:
-        """Calls to run the daily load, with the run date as it was typed."""
+        """Calls to run the daily load: ``request_id``, ``requested_at``, ``run_type`` and ``run_date`` as typed."""
         return self._read("run_requests")
 
     def landing_files(self) -> DataFrame:
@@ -41,5 +46,8 @@ class Dataset:
         """The listing of the source folder with the lines of its files."""
         return Landing(self.landing_files(), self._read("landing_lines"))
 
+    def _lake(self) -> Lake:
+        return Lake(self.spark, self.folder.path)
+
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.parquet(self.folder.path_of(f"{name}.parquet"))

@@ -23,7 +23,8 @@ numbers AS (
 ),
 typed AS (
     SELECT *,
-        CASE WHEN timestamp BETWEEN -9223372036 AND 9223372036 THEN make_timestamp(timestamp * 1000000) END AS event_time,
+        CASE WHEN timestamp BETWEEN -9223372036 AND 9223372036 THEN make_timestamp(timestamp * 1000000) END
+            AS event_time,
         CAST(event_time AS DATE) AS date,
         CAST(hour(event_time) AS INTEGER) AS hour,
         CASE WHEN tower_id IS NULL OR timestamp IS NULL OR signal_strength IS NULL OR data_volume_mb IS NULL

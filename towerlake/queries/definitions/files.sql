@@ -16,7 +16,8 @@ daily_files AS (
         CAST(try_strptime(file_name[17:24], '%Y%m%d') AS DATE) AS processing_date,
         coalesce(fields, []) AS header,
         list_filter($required, lambda name: NOT list_contains(coalesce(fields, []), name)) AS missing_columns,
-        CASE WHEN size_bytes = 0 THEN 'empty' WHEN len(missing_columns) > 0 THEN 'bad_schema' ELSE 'usable' END AS status
+        CASE WHEN size_bytes = 0 THEN 'empty' WHEN len(missing_columns) > 0 THEN 'bad_schema' ELSE 'usable' END
+            AS status
     FROM landing_files JOIN split_records USING (file_name)
     WHERE source_order IS NULL AND regexp_full_match(file_name, 'network_metrics_\d{8}\.csv')
         AND processing_date IS NOT NULL

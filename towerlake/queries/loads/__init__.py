@@ -11,9 +11,9 @@ from towerlake.plans.current_readings import CurrentReadings
 from towerlake.plans.daily_load import DailyLoad, days_between
 from towerlake.plans.event_date_totals import EventDateTotals
 from towerlake.quality import files
+from towerlake.queries.dataset import Dataset
 from towerlake.schemas import BATCH, BATCH_KEY, READING_VALUES, REQUIRED_COLUMNS
 from towerlake.settings import DEFAULT_SETTINGS
-from towerlake.sources.dataset import Dataset
 from towerlake.sources.lake import Lake
 from towerlake.sources.load_log import Stage
 from towerlake.sources.tables import ExternalTable, batch_dates

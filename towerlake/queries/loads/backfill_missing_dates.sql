@@ -1,6 +1,7 @@
 WITH $requests, $usable_files,
 days AS (
-    SELECT CAST(unnest(generate_series(min(processing_date), max(processing_date), INTERVAL 1 DAY)) AS DATE) AS processing_date
+    SELECT CAST(unnest(generate_series(min(processing_date), max(processing_date), INTERVAL 1 DAY)) AS DATE)
+        AS processing_date
     FROM daily_files
 ),
 stored AS (

@@ -1,6 +1,7 @@
 WITH $raw,
 deliveries AS (
-    SELECT tower_id, timestamp, region, signal_strength, data_volume_mb, processing_date, 0 AS arrival FROM reading_history
+    SELECT tower_id, timestamp, region, signal_strength, data_volume_mb, processing_date, 0 AS arrival
+    FROM reading_history
     UNION ALL
     SELECT tower_id, timestamp, region, signal_strength, data_volume_mb, processing_date, 1 FROM silver
 )

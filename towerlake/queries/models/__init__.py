@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from towerlake.models import anomaly_scores, change_points, forecast, imputation, load_clusters, missing_traffic
 from towerlake.models.outage_risk import outage_risk
 from towerlake.operators import cleaning
-from towerlake.sources.dataset import Dataset
+from towerlake.queries.dataset import Dataset
 
 
 def tower_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

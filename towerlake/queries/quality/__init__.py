@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from towerlake.operators import cleaning, gold
 from towerlake.plans import gate, quality_records
 from towerlake.quality import batches, columns, drift, files, outliers, report, senders
+from towerlake.queries.dataset import Dataset
 from towerlake.schemas import BATCH, REQUIRED_COLUMNS
-from towerlake.sources.dataset import Dataset
 from towerlake.sources.lake import Lake
 
 
@@ -133,12 +133,12 @@ def approx_iqr_fence(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose volume is missing, negative or above their batch's fence."""
     needed = ("source_order", BATCH, "tower_id", "data_volume_mb")
-    return outliers.bronze_volume_anomalies(_raw(spark, data_dir).select(*needed)).select(*needed, "kind", "upper_fence")
+    return outliers.volume_anomalies(_raw(spark, data_dir).select(*needed)).select(*needed, "kind", "upper_fence")
 
 
 def dq_anomaly_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five volume anomalies of each batch's file, as whole typed rows."""
-    sample = outliers.first_anomalies(outliers.bronze_volume_anomalies(_raw(spark, data_dir)))
+    sample = outliers.anomaly_sample(_raw(spark, data_dir))
     return sample.select(BATCH, "position", "source_order", *REQUIRED_COLUMNS, "kind")
 
 

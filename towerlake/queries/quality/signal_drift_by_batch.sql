@@ -11,7 +11,10 @@ steps AS (
     SELECT unnest((SELECT list(processing_date) FROM batches)), signal_strength, -count(*) / sum(count(*)) OVER ()
     FROM reading_history GROUP BY signal_strength
 ),
-gaps AS (SELECT processing_date, abs(sum(step) OVER (PARTITION BY processing_date ORDER BY signal_strength)) AS gap FROM steps)
+gaps AS (
+    SELECT processing_date, abs(sum(step) OVER (PARTITION BY processing_date ORDER BY signal_strength)) AS gap
+    FROM steps
+)
 SELECT processing_date, readings, avg_signal_strength,
     CASE WHEN readings > 0 AND EXISTS (SELECT 1 FROM reading_history) THEN max(gap) END AS distance
 FROM batches LEFT JOIN gaps USING (processing_date) GROUP BY processing_date, readings, avg_signal_strength

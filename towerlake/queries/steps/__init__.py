@@ -9,8 +9,8 @@ from towerlake.functions import values
 from towerlake.operators import bronze, cleaning, gold
 from towerlake.plans import stages
 from towerlake.quality import files
+from towerlake.queries.dataset import Dataset
 from towerlake.schemas import BATCH, BATCH_KEY, NUMERIC_COLUMNS, READING_VALUES, REQUIRED_COLUMNS
-from towerlake.sources.dataset import Dataset
 from towerlake.sources.lake import Lake
 from towerlake.sources.scratch import small_frame
 from towerlake.sources.tables import ExternalTable, batch_dates

@@ -1,2 +1,3 @@
 WITH $history
-SELECT processing_date, count(DISTINCT (date, region)) FILTER (event_time IS NOT NULL) AS row_count FROM silver GROUP BY ALL
+SELECT processing_date, count(DISTINCT (date, region)) FILTER (event_time IS NOT NULL) AS row_count
+FROM silver GROUP BY ALL

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from towerlake.operators import gold
 from towerlake.plans.daily_load import DailyLoad
+from towerlake.queries.dataset import Dataset
 from towerlake.schemas import BATCH, BATCH_KEY, READING_VALUES
-from towerlake.sources.dataset import Dataset
 from towerlake.sources.lake import Lake
 from towerlake.sources.landing import Landing
 from towerlake.streaming.files import FileLoader

@@ -1,2 +1,3 @@
 WITH $raw
-SELECT processing_date, tower_id, timestamp, region, signal_strength, data_volume_mb, event_time, source_order FROM silver
+SELECT processing_date, tower_id, timestamp, region, signal_strength, data_volume_mb, event_time, source_order
+FROM silver

@@ -1,11 +1,17 @@
-"""A Spark session for the command line. The library itself works with any session and changes none of its settings."""
+"""A Spark session for the command line. The library works with any session and changes none of its settings."""
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A load generates more classes than the default cache holds, so a job that loads again would recompile them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression takes longer than planning a small batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Return a session; the cluster, its memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
-    builder = SparkSession.builder.appName("towerlake").config("spark.sql.session.timeZone", "UTC")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=settings or {}).getOrCreate()
+
+def build_session(master: str | None = None, overrides: dict[str, str] | None = None) -> SparkSession:
+    """Return a session. The cluster, its memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
+    builder = SparkSession.builder.appName("towerlake").config(map=SETTINGS | (overrides or {}))
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -1,10 +1,11 @@
 """The record of which stage finished or failed for which batch. Restarts and backfills are planned from it."""
 
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from enum import IntEnum
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from towerlake.sources.folders import Folder
 from towerlake.sources.scratch import small_frame
 
 _SCHEMA = """
-    processing_date date, stage string, status string, row_count bigint, cause string,
+    processing_date date, stage string, status string, row_count bigint, cause string, detail string,
     missing_columns array<string>, logged_at timestamp
 """
 
@@ -35,6 +36,27 @@ class Stage(IntEnum):
         return self.name.lower()
 
 
+class Failure(NamedTuple):
+    """Where and why a date did not get through.
+
+    The cause is ``missing``, ``empty``, ``bad_schema``, ``no_source``, ``stopped`` or ``error``.
+    """
+
+    stage: Stage
+    cause: str
+    detail: str | None = None
+
+    def __str__(self) -> str:
+        return f"{self.cause} at {self.stage.label}" + (f" ({self.detail})" if self.detail else "")
+
+
+class Progress(NamedTuple):
+    """The stage that is due for a batch, or None if it is complete, and the required columns that its bronze lacks."""
+
+    due: Stage | None
+    missing_columns: list[str]
+
+
 class LoadLog:
     """An append-only table of JSON lines: one row each time a batch starts, finishes or fails a stage."""
 
@@ -50,11 +72,12 @@ class LoadLog:
     @contextmanager
     def attempt(self, stage: Stage, dates: Sequence[date]) -> Iterator[None]:
         """Mark a stage as started, which voids it and all later ones for these dates, and log any error it raises."""
-        self._append(stage, "started", {day: {} for day in dates})
+        self._append("started", {day: {"stage": stage.label} for day in dates})
         try:
             yield
         except Exception as error:
-            self.failed(stage, dict.fromkeys(dates, f"{type(error).__name__}: {error}".splitlines()[0]))
+            summary = f"{type(error).__name__}: {error}".splitlines()[0]
+            self.failed(dict.fromkeys(dates, Failure(stage, "error", summary)))
             raise
 
     def finished(
@@ -62,39 +85,36 @@ class LoadLog:
     ) -> None:
         """Record that a stage has written these batches completely."""
         lacking = missing_columns or {}
-        details = {day: {"row_count": rows, "missing_columns": lacking.get(day)} for day, rows in row_counts.items()}
-        self._append(stage, "finished", details)
+        entries = {
+            day: {"stage": stage.label, "row_count": rows, "missing_columns": lacking.get(day)}
+            for day, rows in row_counts.items()
+        }
+        self._append("finished", entries)
 
-    def failed(self, stage: Stage, causes: Mapping[date, str]) -> None:
-        """Record why batches did not get through a stage."""
-        self._append(stage, "failed", {day: {"cause": cause} for day, cause in causes.items()})
+    def failed(self, failures: Mapping[date, Failure]) -> None:
+        """Record why batches did not get through."""
+        self._append("failed", {day: {**why._asdict(), "stage": why.stage.label} for day, why in failures.items()})
 
-    def next_stages(self) -> dict[date, Stage | None]:
-        """For every batch whose load has begun, the stage that is due; None if it is complete.
+    def progress(self) -> dict[date, Progress]:
+        """How far each batch has come whose load has begun.
 
         A refused file changes no table, so a failed validation does not count against an earlier load.
         """
-        writes = self.read().where(F.col("stage") != Stage.VALIDATE.label)
-        due = {}
-        for day, entry in _latest(writes, "stage", "status").items():
-            position = Stage[entry.stage.upper()] + (entry.status == "finished")
-            due[day] = Stage(position) if position <= max(Stage) else None
-        return due
-
-    def missing_columns(self, dates: Iterable[date]) -> dict[date, list[str]]:
-        """The required columns that the files now in bronze lacked, for those of the dates that lacked any."""
-        landed = self.read().where((F.col("stage") == Stage.BRONZE.label) & (F.col("status") == "finished"))
-        latest = _latest(landed.where(F.col(BATCH).isin(*dates)), "missing_columns")
-        return {day: entry.missing_columns for day, entry in latest.items() if entry.missing_columns}
-
-    def _append(self, stage: Stage, status: str, details: Mapping[date, dict]) -> None:
-        if not details:
+        lacking = F.col("missing_columns")
+        latest = self.read().where(F.col("stage") != Stage.VALIDATE.label).groupBy(BATCH).agg(
+            F.max_by(F.struct("stage", "status"), "logged_at"),
+            F.max_by(lacking, F.when(lacking.isNotNull(), F.col("logged_at"))),
+        )
+        found = {}
+        for day, (stage, status), missing_columns in latest.collect():
+            due = Stage[stage.upper()] + (status == "finished")
+            found[day] = Progress(Stage(due) if due <= max(Stage) else None, missing_columns or [])
+        return found
+
+    def _append(self, status: str, entries: Mapping[date, dict]) -> None:
+        if not entries:
             return
         now = datetime.now(UTC)
-        common = {"stage": stage.label, "status": status, "logged_at": now.isoformat(timespec="microseconds")}
-        lines = [json.dumps({BATCH: day.isoformat(), **common, **detail}) for day, detail in sorted(details.items())]
+        common = {"status": status, "logged_at": now.isoformat(timespec="microseconds")}
+        lines = [json.dumps({BATCH: day.isoformat(), **entry, **common}) for day, entry in sorted(entries.items())]
         self.folder.write_text(f"{now:%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}.json", "\n".join(lines) + "\n")
-
-
-def _latest(entries: DataFrame, *columns: str) -> dict:
-    return dict(entries.groupBy(BATCH).agg(F.max_by(F.struct(*columns), "logged_at")).collect())

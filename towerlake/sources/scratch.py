@@ -1,15 +1,20 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from towerlake.sources.folders import Folder, OwnFolder
 
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("intermediate_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -29,14 +34,40 @@ def new_workspace(spark: SparkSession, purpose: str) -> OwnFolder:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and return it as a stored table, which outlives lost executors but not the application."""
+    """Compute a frame once and return it as a stored table, which outlives lost executors.
+
+    The table is removed at the end of the surrounding `intermediate_tables` block, or else of the application.
+    """
     workspace = new_workspace(frame.sparkSession, "step")
-    workspace.remove_at_exit()
+    if (scope := _scope.get()) is None:
+        workspace.remove_at_exit()
+    else:
+        scope.append(workspace)
     path = workspace.path_of("rows")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def materialize_measuring(frame: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """`materialize`, and the value of an aggregate over all rows, which is taken while they are written."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, aggregate.alias("measure")))
+    return stored, observation.get["measure"]
+
+
+@contextmanager
+def intermediate_tables() -> Iterator[None]:
+    """Remove what is materialized within the block when it ends, so that a long-running job leaves nothing behind."""
+    made: list[OwnFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for workspace in made:
+            workspace.remove()
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A frame of a few rows, such as one per batch. Unlike a list of tuples it needs no Python workers to be read."""
     schema = StructType.fromDDL(ddl)

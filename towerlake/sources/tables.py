@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, StructType
 from towerlake.errors import MissingBatchError
 from towerlake.schemas import BATCH
 from towerlake.sources.folders import Folder, OwnFolder
-from towerlake.sources.scratch import small_frame
+from towerlake.sources.scratch import intermediate_tables, materialize_measuring, small_frame
 
 Partition = date | int
 
@@ -48,6 +48,10 @@ class PartitionedTable:
         prefix = f"{self.partition_by}="
         return sorted(parse(name.removeprefix(prefix)) for name in self.folder.names() if name.startswith(prefix))
 
+    def holds(self, partition: Partition) -> bool:
+        """Whether a partition is stored, even without rows."""
+        return self.folder.holds(f"{self.partition_by}={partition}")
+
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """Read the whole table, or only some partitions without listing the others.
 
@@ -57,7 +61,7 @@ class PartitionedTable:
         if partitions is None:
             return self._scan(self.partitions())
         wanted = sorted(set(partitions))
-        if absent := [value for value in wanted if not self._holds(value)]:
+        if absent := [value for value in wanted if not self.holds(value)]:
             raise MissingBatchError(self.location, absent)
         return self._scan(wanted)
 
@@ -75,57 +79,63 @@ class PartitionedTable:
         wanted = set(partitions)
         if not wanted:
             return
-        partition = F.col(self.partition_by)
-        rows = rows.where(partition.isin(*wanted))
+        self.finish_interrupted_merges()
+        rows = rows.where(F.col(self.partition_by).isin(*wanted))
         if len(wanted) > 1 and not clustered:
-            rows = rows.hint("rebalance", self.partition_by)
+            rows = self._by_partition(rows)
         seen = Observation()
-        self._overwrite(rows.observe(seen, F.collect_set(partition).alias("partitions")))
+        self._write(rows.observe(seen, F.collect_set(self.partition_by).alias("partitions")), "overwrite")
         # Dynamic overwrite only replaces the partitions for which it receives rows.
         for value in wanted.difference(seen.get["partitions"]):
             self._scan([]).drop(self.partition_by).write.parquet(self._path_of(value), mode="overwrite")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows beside the stored ones."""
+        self._write(self._by_partition(rows), "append")
+
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` touches as ``combine(stored rows, changes)``.
 
         The result is first written beside the table. If the job dies while partitions are being swapped, the next
-        merge finishes the swap from there, so no stored row is lost. ``combine`` must give the same rows when it
+        write finishes the swap from there, so no stored row is lost. ``combine`` must give the same rows when it
         meets the same changes again.
         """
-        self._finish_interrupted_merges()
-        changes = changes.persist()
-        try:
-            touched = [value for (value,) in changes.select(self.partition_by).distinct().collect()]
-            stored = [value for value in touched if self._holds(value)]
-            merged = combine(self._scan(stored), changes).hint("rebalance", self.partition_by)
+        self.finish_interrupted_merges()
+        with intermediate_tables():
+            changes, touched = materialize_measuring(changes, F.collect_set(self.partition_by))
+            stored = [value for value in touched if self.holds(value)]
+            merged = self._by_partition(combine(self._scan(stored), changes))
             if stored:
                 self._swap_in(merged)
             elif touched:
-                self._overwrite(merged)
-        finally:
-            changes.unpersist()
+                self._write(merged, "overwrite")
+
+    def finish_interrupted_merges(self) -> None:
+        """Complete the swap of any merge that died after its result was written."""
+        for name in (self.folder / _PENDING).names():
+            pending = self.folder / _PENDING / name
+            if pending.holds(_READY) and not pending.holds(_APPLIED):
+                self._apply(pending)
+                pending.write_text(_APPLIED, "")
 
     def _swap_in(self, merged: DataFrame) -> None:
         pending = OwnFolder(self.folder / _PENDING, "merge")
-        merged.select(self.schema.names).write.parquet(pending.path_of("rows"))
+        merged.to(self.schema).write.parquet(pending.path_of("rows"))
         pending.write_text(_READY, "")
         self._apply(pending)
         pending.move(_READY, pending, _APPLIED)
         pending.remove()
 
-    def _finish_interrupted_merges(self) -> None:
-        for name in (self.folder / _PENDING).names():
-            pending = self.folder / _PENDING / name
-            if pending.holds(_READY) and not pending.holds(_APPLIED):
-                self._apply(pending)
-                pending.write_text(_APPLIED, "")
-
     def _apply(self, pending: Folder) -> None:
-        self._overwrite(self.spark.read.schema(self.schema).parquet(pending.path_of("rows")))
+        self._write(self.spark.read.schema(self.schema).parquet(pending.path_of("rows")), "overwrite")
 
-    def _overwrite(self, rows: DataFrame) -> None:
+    def _by_partition(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together. Spark splits a large one over as many tasks as its size calls for."""
+        return rows.hint("rebalance", self.partition_by)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.to(self.schema).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location, mode="overwrite", partitionBy=self.partition_by)
+        writer.parquet(self.location, mode=mode, partitionBy=self.partition_by)
 
     def _scan(self, partitions: list[Partition]) -> DataFrame:
         if not partitions:
@@ -133,9 +143,6 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.location)
         return reader.parquet(*map(self._path_of, partitions)).select(self.schema.names)
 
-    def _holds(self, value: Partition) -> bool:
-        return self.folder.holds(f"{self.partition_by}={value}")
-
     def _path_of(self, value: Partition) -> str:
         return self.folder.path_of(f"{self.partition_by}={value}")
 

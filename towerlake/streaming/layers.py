@@ -1,5 +1,7 @@
 """Bronze, silver and hourly gold, kept current row by row."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,6 +12,7 @@ from towerlake.operators import bronze, cleaning, gold
 from towerlake.schemas import BATCH, BATCH_KEY
 from towerlake.sources.lake import Lake
 from towerlake.sources.landing import LINES_SCHEMA
+from towerlake.sources.scratch import intermediate_tables, materialize_measuring
 from towerlake.streaming.base import AppendJob, StreamJob, UpsertJob
 
 
@@ -51,8 +54,28 @@ class LiveSilver(StreamJob):
 
     def _store(self, raw: DataFrame) -> None:
         silver = self.lake.silver
-        arrived = cleaning.silver_rows(bronze.as_bronze(raw), self.settings).select(silver.schema.names)
-        silver.merge(arrived, lambda stored, changes: cleaning.keep_first(stored.unionByName(changes)))
+        silver.finish_interrupted_merges()
+        with intermediate_tables():
+            clean = cleaning.silver_rows(bronze.as_bronze(raw), self.settings).select(silver.schema.names)
+            arrived, dates = materialize_measuring(clean, F.collect_set(BATCH))
+            news, displacing = arrived, []
+            if begun := [day for day in dates if silver.holds(day)]:
+                news, displacing = _against_stored(arrived, silver.read(begun))
+            displaces = F.col(BATCH).isin(displacing)
+            if displacing:
+                silver.merge(news.where(displaces), lambda stored, new: cleaning.keep_first(stored.unionByName(new)))
+            if len(displacing) < len(dates):
+                silver.append(news.where(~displaces))
+
+
+def _against_stored(arrived: DataFrame, stored: DataFrame) -> tuple[DataFrame, list[date]]:
+    """The arrived rows that belong in silver, and the batches in which one of them displaces a stored row."""
+    stored_order = F.col("stored_order")
+    orders = stored.select(*BATCH_KEY, F.col("source_order").alias("stored_order"))
+    compared = arrived.join(orders, list(BATCH_KEY), "left")
+    news = compared.where(stored_order.isNull() | (F.col("source_order") < stored_order))
+    news, displacing = materialize_measuring(news, F.collect_set(F.when(stored_order.isNotNull(), F.col(BATCH))))
+    return news.drop("stored_order"), displacing
 
 
 class LiveHourlyTotals(UpsertJob):

@@ -31,18 +31,18 @@ class QualityMonitor(UpsertJob):
 
     def _aggregate(self, stream: DataFrame) -> DataFrame:
         counts = cleaning.typed(stream).groupBy(BATCH).agg(
+            F.count("*").alias("rows_seen"),
             *columns.null_counts(),
             F.count_if(cleaning.is_valid(self.settings)).alias("valid_rows"),
             batches.signals_out_of_range(self.settings),
             F.count_if(F.col("data_volume_mb") < 0).alias("negative_volumes"),
         )
-        most_nulls = F.greatest(*(f"{name}_nulls" for name in NUMERIC_COLUMNS))
+        most_nulls, rows = columns.most_nulls(), F.col("rows_seen")
         worst = F.coalesce(*(F.when(F.col(f"{name}_nulls") == most_nulls, name) for name in NUMERIC_COLUMNS))
         return counts.withColumns({
-            "rows_seen": F.col("initial_count"),
             "worst_column": worst,
-            "worst_null_pct": columns.null_pct(most_nulls),
-            "warn": columns.too_many_nulls(most_nulls, self.settings),
+            "worst_null_pct": columns.null_pct(most_nulls, rows),
+            "warn": columns.too_many_nulls(most_nulls, rows, self.settings),
         }).select(self.table.schema.names)
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from towerlake.sources.scratch import new_workspace
 from towerlake.streaming.base import StreamJob, read_inbox
@@ -15,6 +16,7 @@ def replay(job: StreamJob, rows: DataFrame, increments: int = 3) -> DataFrame:
     workspace = new_workspace(rows.sparkSession, "replay")
     workspace.remove_at_exit()
     waiting, inbox = workspace / "waiting", workspace / "inbox"
+    rows = rows.select(StructType.fromDDL(job.input_schema).names)
     increment = F.pmod(F.xxhash64(*rows.columns), F.lit(increments))
     rows.withColumn("increment", increment).write.parquet(waiting.path, partitionBy="increment")
 
