@@ -34,6 +34,14 @@ def test_each_file_is_bound_to_its_own_header(spark, tmp_path):
     )
 
 
+def test_lines_may_end_in_any_of_the_usual_ways_and_the_header_may_follow_blank_lines(spark, tmp_path):
+    for offset, ending in enumerate(["\n", "\r\n", "\r"]):
+        text = ending.join(["", " ", HEADER, "1,N,1,-70,1", "2,N,2,-70,2"])
+        write_daily_file(tmp_path, day(offset)).write_bytes(text.encode())
+    rows = rows_in(spark, tmp_path).select("processing_date", "data_volume_mb")
+    assert_rows(rows, [(day(offset), volume) for offset in range(3) for volume in ("1", "2")])
+
+
 def test_the_listing_tells_empty_from_missing_and_ignores_other_files(spark, tmp_path):
     write_daily_file(tmp_path, DAY)
     write_daily_file(tmp_path, day(1)).write_bytes(b"")

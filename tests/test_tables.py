@@ -39,6 +39,8 @@ def test_replacing_touches_only_the_named_partitions_and_clears_those_without_ro
     table.replace(frame((4, 4, DAY), (5, 5, day(2))), [DAY, day(1)])
     assert_rows(table.read(), [(4, 4, DAY), (3, 3, day(2))])
     assert table.row_counts([DAY, day(1)]) == {DAY: 1, day(1): 0}
+    table.replace(frame((6, 6, day(1))), [day(1)])
+    assert_rows(table.read([day(1)]), [(6, 6, day(1))])
 
 
 def test_a_stored_table_is_plain_parquet(spark, table, frame):
@@ -90,9 +92,9 @@ def test_a_merge_that_dies_in_mid_swap_is_finished_once_by_the_next_write(table,
 
 def test_intermediate_tables_live_in_the_shared_folder_until_their_block_ends(spark, frame):
     with scratch.intermediate_tables():
-        stored, total = scratch.materialize_measuring(frame((1, 2, DAY), (3, 4, DAY)), F.sum("value"))
+        stored = scratch.materialize(frame((1, 2, DAY), (3, 4, DAY)))
         file = Path(stored.inputFiles()[0].removeprefix("file://"))
-        assert total == 6
+        assert_rows(stored, [(1, 2, DAY), (3, 4, DAY)])
         assert file.is_relative_to(scratch.shared_folder(spark).path.removeprefix("file:"))
         assert file.exists()
     assert not file.exists()

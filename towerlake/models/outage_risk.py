@@ -29,6 +29,7 @@ def outage_risk(history: History, days: int = 7) -> DataFrame:
     record = materialize(_record(history))
     short, rate = F.col("short"), F.col("rate")
 
+    # One row per day, so a single task may order them.
     calendar = _days_before(Window.partitionBy())
     network = (
         record.groupBy("date")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from towerlake.operators import cleaning, joins
 from towerlake.schemas import BATCH, BATCH_KEY, NUMERIC_COLUMNS, REQUIRED_COLUMNS
 from towerlake.settings import DEFAULT_SETTINGS, Settings
-from towerlake.sources.scratch import materialize_measuring
+from towerlake.sources.scratch import materialize
 
 # When there are too many repeated readings to broadcast, this many with the most copies still are. Any other holds
 # less than one part in as many of all rows.
@@ -33,8 +33,8 @@ class Verdicts:
             .agg(F.count("*").alias("copies"), F.min("source_order").alias("first_order"))
             .where(F.col("copies") > 1)
         )
-        self._repeats, size = materialize_measuring(repeats, F.count("*"))
-        self.needs_shuffle = size > joins.BROADCAST_ROWS
+        self._repeats = materialize(repeats)
+        self.needs_shuffle = self._repeats.count() > joins.BROADCAST_ROWS
 
     def rows(self) -> DataFrame:
         """The typed rows with three more columns.

@@ -74,6 +74,7 @@ def check_headers(files: DataFrame) -> DataFrame:
 
 def schema_drift(files: DataFrame) -> DataFrame:
     """The columns that each delivered file added, removed or reordered against the one before it."""
+    # One row per day, so a single task may order them.
     by_day = Window.orderBy(BATCH)
     names, before = F.col("names"), F.col("before")
     layouts = (

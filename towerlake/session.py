@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library works with any session and changes none of its settings."""
+"""A Spark session for the command line. The library itself works with any session, in any time zone."""
 
 from pyspark.sql import SparkSession
 

@@ -23,8 +23,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._location = self._hadoop.fs.Path(self.path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._hadoop_path(self.path)
         self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -47,6 +47,12 @@ class Folder:
         statuses = self._file_system.listStatus(self._location) if self.exists() else []
         return sorted(status.getPath().getName() for status in statuses)
 
+    def any_data_file_in(self, name: str) -> str | None:
+        """The name of one of the files in a folder inside this one, hidden ones aside, or None."""
+        statuses = self._file_system.listStatus(self._child(name)) if self.holds(name) else []
+        names = (status.getPath().getName() for status in statuses)
+        return next((found for found in names if not found.startswith(("_", "."))), None)
+
     def entry(self, name: str) -> Entry | None:
         """One file or folder, or None. Unlike Spark's own sources this tells a zero-byte file from a missing one."""
         if not self.holds(name):
@@ -85,7 +91,7 @@ class Folder:
         self._file_system.mkdirs(self._location)
 
     def _child(self, name: str):
-        return self._hadoop.fs.Path(self.path_of(name))
+        return self._hadoop_path(self.path_of(name))
 
 
 class OwnFolder(Folder):

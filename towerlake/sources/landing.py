@@ -20,7 +20,7 @@ _PAGE_BITS = 12
 _ROW_BITS = 31
 
 # With a separator and a quote that no line holds, the CSV reader returns whole lines and skips each file's header.
-_WHOLE_LINES = {"header": True, "sep": "\n", "lineSep": "\n", "quote": "\uffff", "escape": "\uffff"}
+_WHOLE_LINES = {"header": True, "sep": "\n", "quote": "\uffff", "escape": "\uffff"}
 
 
 @dataclass(frozen=True)
@@ -76,5 +76,5 @@ def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def _read_blank_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    lines = spark.read.text(paths, lineSep="\n").select("_metadata.file_name", F.col("value").alias("line"))
+    lines = spark.read.text(paths).select("_metadata.file_name", F.col("value").alias("line"))
     return lines.where(csv_lines.is_blank(F.col("line")))

@@ -4,14 +4,14 @@ from collections.abc import Callable, Iterable
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from towerlake.errors import MissingBatchError
 from towerlake.schemas import BATCH
 from towerlake.sources.folders import Folder, OwnFolder
-from towerlake.sources.scratch import intermediate_tables, materialize_measuring, small_frame
+from towerlake.sources.scratch import intermediate_tables, materialize, small_frame
 
 Partition = date | int
 
@@ -50,7 +50,7 @@ class PartitionedTable:
 
     def holds(self, partition: Partition) -> bool:
         """Whether a partition is stored, even without rows."""
-        return self.folder.holds(f"{self.partition_by}={partition}")
+        return self.folder.holds(self._name_of(partition))
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """Read the whole table, or only some partitions without listing the others.
@@ -83,11 +83,13 @@ class PartitionedTable:
         rows = rows.where(F.col(self.partition_by).isin(*wanted))
         if len(wanted) > 1 and not clustered:
             rows = self._by_partition(rows)
-        seen = Observation()
-        self._write(rows.observe(seen, F.collect_set(self.partition_by).alias("partitions")), "overwrite")
-        # Dynamic overwrite only replaces the partitions for which it receives rows.
-        for value in wanted.difference(seen.get["partitions"]):
-            self._scan([]).drop(self.partition_by).write.parquet(self._path_of(value), mode="overwrite")
+        before = {value: self.folder.any_data_file_in(self._name_of(value)) for value in wanted}
+        self._write(rows, "overwrite")
+
+        # Dynamic overwrite passes over a partition that gets no rows. Such a one is absent or still has its old files.
+        for value, old_file in before.items():
+            if not self.holds(value) or (old_file and self.folder.holds(f"{self._name_of(value)}/{old_file}")):
+                self._scan([]).drop(self.partition_by).write.parquet(self._path_of(value), mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows beside the stored ones."""
@@ -102,7 +104,8 @@ class PartitionedTable:
         """
         self.finish_interrupted_merges()
         with intermediate_tables():
-            changes, touched = materialize_measuring(changes, F.collect_set(self.partition_by))
+            changes = materialize(changes)
+            touched = [value for (value,) in changes.select(self.partition_by).distinct().collect()]
             stored = [value for value in touched if self.holds(value)]
             merged = self._by_partition(combine(self._scan(stored), changes))
             if stored:
@@ -143,8 +146,11 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.location)
         return reader.parquet(*map(self._path_of, partitions)).select(self.schema.names)
 
-    def _path_of(self, value: Partition) -> str:
-        return self.folder.path_of(f"{self.partition_by}={value}")
+    def _name_of(self, partition: Partition) -> str:
+        return f"{self.partition_by}={partition}"
+
+    def _path_of(self, partition: Partition) -> str:
+        return self.folder.path_of(self._name_of(partition))
 
 
 class ExternalTable:

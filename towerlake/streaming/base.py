@@ -1,6 +1,7 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,6 +15,9 @@ from towerlake.sources.tables import PartitionedTable
 # Spark ignores files that are older than the newest by more than this. A file is never too old to be loaded here.
 ANY_FILE_AGE = "36500d"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = Lock()
+
 
 def read_inbox(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
     """A stream of the Parquet files that are moved into a folder or below it."""
@@ -67,12 +71,29 @@ class AppendJob(StreamJob):
 
 
 class UpsertJob(StreamJob):
-    """Runs a streaming aggregate and writes the groups that an increment changed over their stored rows."""
+    """Runs a streaming aggregate and writes the groups that an increment changed over their stored rows.
+
+    Attributes:
+        state_partitions: For an aggregate with few groups, how many state stores to keep. Spark's default is one per
+            shuffle partition, and each of those writes a file for every increment.
+    """
 
     path: str
     output_schema: str
     keys: tuple[str, ...]
     partition_by: str
+    state_partitions: int | None = None
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A query copies the session's settings as it starts, so the change lasts only that long.
+        settings = stream.sparkSession.conf
+        with _starting:
+            usual = settings.get(_SHUFFLE_PARTITIONS)
+            settings.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+            try:
+                return super().start(stream, every)
+            finally:
+                settings.set(_SHUFFLE_PARTITIONS, usual)
 
     @property
     def table(self) -> PartitionedTable:

@@ -12,7 +12,8 @@ from towerlake.operators import bronze, cleaning, gold
 from towerlake.schemas import BATCH, BATCH_KEY
 from towerlake.sources.lake import Lake
 from towerlake.sources.landing import LINES_SCHEMA
-from towerlake.sources.scratch import intermediate_tables, materialize_measuring
+from towerlake.sources.scratch import intermediate_tables, materialize
+from towerlake.sources.tables import batch_dates
 from towerlake.streaming.base import AppendJob, StreamJob, UpsertJob
 
 
@@ -57,7 +58,8 @@ class LiveSilver(StreamJob):
         silver.finish_interrupted_merges()
         with intermediate_tables():
             clean = cleaning.silver_rows(bronze.as_bronze(raw), self.settings).select(silver.schema.names)
-            arrived, dates = materialize_measuring(clean, F.collect_set(BATCH))
+            arrived = materialize(clean)
+            dates = batch_dates(arrived)
             news, displacing = arrived, []
             if begun := [day for day in dates if silver.holds(day)]:
                 news, displacing = _against_stored(arrived, silver.read(begun))
@@ -73,9 +75,8 @@ def _against_stored(arrived: DataFrame, stored: DataFrame) -> tuple[DataFrame, l
     stored_order = F.col("stored_order")
     orders = stored.select(*BATCH_KEY, F.col("source_order").alias("stored_order"))
     compared = arrived.join(orders, list(BATCH_KEY), "left")
-    news = compared.where(stored_order.isNull() | (F.col("source_order") < stored_order))
-    news, displacing = materialize_measuring(news, F.collect_set(F.when(stored_order.isNotNull(), F.col(BATCH))))
-    return news.drop("stored_order"), displacing
+    news = materialize(compared.where(stored_order.isNull() | (F.col("source_order") < stored_order)))
+    return news.drop("stored_order"), batch_dates(news.where(stored_order.isNotNull()))
 
 
 class LiveHourlyTotals(UpsertJob):
@@ -90,6 +91,7 @@ class LiveHourlyTotals(UpsertJob):
     """
     keys = ("hour_start", "region")
     partition_by = "date"
+    state_partitions = 8
 
     def read(self) -> DataFrame:
         return super().read().drop("date")

@@ -28,6 +28,7 @@ class QualityMonitor(UpsertJob):
     """
     keys = (BATCH,)
     partition_by = BATCH
+    state_partitions = 2
 
     def _aggregate(self, stream: DataFrame) -> DataFrame:
         counts = cleaning.typed(stream).groupBy(BATCH).agg(
