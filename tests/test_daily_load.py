@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import DAY, HEADER, NOW, at, day, raw_frame, write_daily_file
 from tests.compare import assert_rows, rows_of
-from towerlake import DailyLoad, Failure, Lake, Landing, LoadError, MissingBatchError, MissingColumnsError, Stage
+from towerlake import DailyLoad, Failure, Lake, Landing, Stage, load_day
+from towerlake.errors import LoadError, MissingBatchError, MissingColumnsError
 from towerlake.operators import joins
 from towerlake.plans import audits, stages
 from towerlake.sources.scratch import shared_folder, small_frame
@@ -168,6 +169,13 @@ def test_a_backfill_reads_a_file_again_whose_columns_were_put_right(spark, lake,
     assert load.backfill(Landing.from_folder(spark, str(tmp_path)), DAY, DAY).row_counts(Stage.SILVER) == {DAY: 1}
 
 
+def test_the_nightly_job_takes_a_time_or_text_and_raises_if_its_day_fails(spark, lake, tmp_path):
+    write_daily_file(tmp_path, NOW.date(), f"1,North,{at()},-70,1")
+    assert load_day(spark, NOW, str(tmp_path), lake.root.path).loaded == [NOW.date()]
+    with pytest.raises(LoadError, match="2025-11-03: missing at validate"):
+        load_day(spark, "20251103", str(tmp_path), lake.root.path)
+
+
 def test_the_scheduled_run_reports_when_no_request_is_readable(spark, lake, landing):
     requests = small_frame(
         spark,

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.builders import DAY, at, day, raw_frame
-from towerlake.analytics import towers
+from towerlake.analytics import placement, towers
 from towerlake.operators import bronze, cleaning, gold
 from towerlake.operators.verdicts import Verdicts
 from towerlake.plans import stages
@@ -68,6 +68,14 @@ def test_tower_days_reuse_the_one_shuffle_of_the_history_whose_period_reaches_th
     assert "region" not in columns_read(plan)
 
 
+@pytest.mark.parametrize("analysis", [towers.stuck_value_runs, placement.region_history, placement.repair_regions])
+def test_linking_days_reads_and_shuffles_the_history_once(data, plan_of, analysis):
+    result = analysis(data.settled_history())
+    result.collect()
+    final_plan = plan_of(result).partition("== Initial Plan ==")[0]
+    assert final_plan.count("Scan parquet") == 1
+
+
 def test_a_stage_opens_only_the_requested_batches(spark, lake):
     stages.ingest_rows(lake, raw_frame(spark, [(batch, 1, "N", at(), -70, 1) for batch in (DAY, day(1))]))
     assert all(f"processing_date={DAY}" in file for file in lake.bronze.read([DAY]).inputFiles())

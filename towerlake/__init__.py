@@ -1,7 +1,7 @@
 """Spark jobs that turn daily files of cell-tower readings into clean tables, quality reports and traffic figures."""
 
 from towerlake.errors import LoadError, MissingBatchError, MissingColumnsError
-from towerlake.plans.daily_load import DailyLoad, LoadResult
+from towerlake.plans.daily_load import DailyLoad, LoadResult, load_day
 from towerlake.settings import Settings
 from towerlake.sources.lake import Lake
 from towerlake.sources.landing import Landing
@@ -18,4 +18,5 @@ __all__ = [
     "MissingColumnsError",
     "Settings",
     "Stage",
+    "load_day",
 ]

@@ -1,7 +1,7 @@
 """Run dates and the names of daily files."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,11 +22,13 @@ def to_run_date(text: Column) -> Column:
     return F.when(dashed.rlike(rf"\A(?!0000){_DASHED_DATE}\z"), dashed.try_cast("date"))
 
 
-def parse_run_date(text: str) -> date:
-    """Read one run date by the rules of `to_run_date`; raise ``ValueError`` if it is not readable."""
-    parts = re.fullmatch(_DASHED_DATE, text) or re.fullmatch(_COMPACT_DATE, text)
+def parse_run_date(value: date | str) -> date:
+    """One run date, from a date, a datetime or text by the rules of `to_run_date`; ``ValueError`` if unreadable."""
+    if isinstance(value, date):
+        return value.date() if isinstance(value, datetime) else value
+    parts = re.fullmatch(_DASHED_DATE, value) or re.fullmatch(_COMPACT_DATE, value)
     if not parts:
-        raise ValueError(f"run date {text!r} is neither YYYY-MM-DD nor YYYYMMDD")
+        raise ValueError(f"run date {value!r} is neither YYYY-MM-DD nor YYYYMMDD")
     return date(*map(int, parts.groups()))
 
 

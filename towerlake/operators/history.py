@@ -72,6 +72,8 @@ class History:
         readings = (
             silver.where(period.contains(event_time))
             .select(*READING_KEY, *READING_VALUES, BATCH, utc.utc_date(event_time).alias("date"))
+            # Joins on tower and day add this filter to some branches only, and those could not share one shuffle.
+            .where(F.isnotnull("tower_id") & F.isnotnull("date"))
             .withColumn("superseded", F.lag(timestamp).over(latest_first).eqNullSafe(timestamp))
             .where(~F.col("superseded"))
             .drop("superseded", BATCH)

@@ -32,7 +32,8 @@ def store_reports(
 def store_quarantine(lake: Lake, raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Store the rows that cleaning removes, as received and with their reason."""
     with intermediate_tables():
-        lake.quarantine.replace(rejected_rows(Verdicts(bronze.as_bronze(raw), settings).rows()), batch_dates(raw))
+        verdicts = Verdicts(bronze.as_bronze(raw), settings)
+        lake.quarantine.replace(rejected_rows(verdicts.rows()), batch_dates(raw), clustered=not verdicts.needs_shuffle)
     return lake.quarantine.read()
 
 

@@ -61,13 +61,13 @@ def ingest_files(
     listed = [file for file in files.collect() if wanted is None or file[BATCH] in wanted]
     lines = landing.lines.where(F.col("file_name").isin([file.source_file for file in listed]))
     rows = bronze.bronze_rows(lines, small_frame(lake.spark, listed, files.schema.toDDL()), now)
-    return _write_bronze(lake, rows, {file[BATCH]: file.missing_columns for file in listed}, clustered=True)
+    return _write_bronze(lake, rows, {file[BATCH]: file.missing_columns for file in listed})
 
 
 def ingest_rows(lake: Lake, rows: DataFrame) -> StageResult:
     """Write raw rows that already carry their lineage to bronze. Each date among them replaces that whole batch."""
     lacking = dict.fromkeys(batch_dates(rows), bronze.missing_columns(rows))
-    return _write_bronze(lake, bronze.as_bronze(rows), lacking, clustered=False)
+    return _write_bronze(lake, bronze.as_bronze(rows), lacking)
 
 
 def build_silver(
@@ -129,10 +129,11 @@ def build_gold_daily(lake: Lake, dates: Iterable[date], now: datetime | None = N
     return _write_gold(lake, Stage.GOLD_DAILY, lake.gold_daily, daily, dates, now)
 
 
-def _write_bronze(lake: Lake, rows: DataFrame, lacking: Mapping[date, Sequence[str]], clustered: bool) -> StageResult:
+def _write_bronze(lake: Lake, rows: DataFrame, lacking: Mapping[date, Sequence[str]]) -> StageResult:
+    """Deliveries come day by day, so each task holds few batches and bronze is written without a shuffle."""
     dates = sorted(lacking)
     with lake.log.attempt(Stage.BRONZE, dates):
-        lake.bronze.replace(rows, dates, clustered)
+        lake.bronze.replace(rows, dates, clustered=True)
     row_counts = lake.bronze.row_counts(dates)
     lake.log.finished(Stage.BRONZE, row_counts, lacking)
     return StageResult(Stage.BRONZE, lake.bronze.location, row_counts)
@@ -151,16 +152,17 @@ def _clean(
 ) -> None:
     complete = [day for day, names in lacking.items() if not names]
     verdicts = Verdicts(rows.where(F.col(BATCH).isin(complete)), settings)
+    in_place = not verdicts.needs_shuffle
     # Scanning bronze for each write is cheaper than keeping the verdicts, unless they take a shuffle.
-    judged = materialize(verdicts.rows()) if verdicts.needs_shuffle else verdicts.rows()
+    judged = verdicts.rows() if in_place else materialize(verdicts.rows())
 
     def write_quality_tables() -> None:
-        lake.quarantine.replace(rejected_rows(judged), complete)
+        lake.quarantine.replace(rejected_rows(judged), complete, clustered=in_place)
         report = quality_report(rows, lake.quarantine.read(complete), lacking, settings, now)
         lake.quality_reports.replace(report, lacking)
 
     def write_silver() -> None:
-        lake.silver.replace(kept_rows(judged), complete, clustered=not verdicts.needs_shuffle)
+        lake.silver.replace(kept_rows(judged), complete, clustered=in_place)
 
     run_together(lake.spark, write_quality_tables, write_silver)
 
