@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerlake.functions import utc
+from towerlake.functions.values import is_known_region
+from towerlake.operators import runs
 from towerlake.operators.history import History
 
 
@@ -65,6 +67,37 @@ def outage_gaps(history: History, min_hours: int = 2) -> DataFrame:
     )
 
 
+def regional_incidents(history: History, min_share: float = 0.5, min_towers: int = 2) -> DataFrame:
+    """The stretches in which many of a known region's towers were silent at once.
+
+    These point to a shared cause, such as a power cut or a lost file, and not to the towers. A tower belongs to the
+    region that it last named, and counts as silent only if it reports again later.
+    """
+    hour, step = F.col("epoch_hour"), F.col("step")
+    silent, share = F.col("silent_towers"), F.col("silent_share")
+    hours = (
+        history.tower_hours(F.max_by("region", "timestamp").alias("region"))
+        .withColumn("silence", F.coalesce(_next("epoch_hour") - hour - 1, F.lit(0)))
+        .where(is_known_region(F.col("region")))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), "silence")))
+        .groupBy("region", (hour + step).alias("epoch_hour"))
+        .agg(F.count_if(step > 0).alias("silent_towers"), F.avg((step > 0).cast("int")).alias("silent_share"))
+    )
+    return (
+        hours.where((silent >= min_towers) & (share >= min_share))
+        .withColumn("incident", runs.consecutive_hours("region"))
+        .groupBy("region", "incident")
+        .agg(
+            utc.hour_start(F.min(hour)).alias("incident_start"),
+            utc.hour_start(F.max(hour) + 1).alias("incident_end"),
+            F.max(silent).alias("peak_silent_towers"),
+            F.max(share).alias("peak_silent_share"),
+            F.sum(silent).alias("lost_tower_hours"),
+        )
+        .drop("incident")
+    )
+
+
 def fill_gaps(history: History, max_gap_hours: int = 3) -> DataFrame:
     """Each tower's hourly series, with short gaps bridged by straight lines and marked ``filled``."""
     measures = ("data_volume_mb", "signal_strength")

@@ -1,5 +1,8 @@
 """How readings arrive: late, more than once, in the wrong time unit, or changed by a second delivery."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,6 +78,26 @@ def repair_epoch_units(silver: DataFrame, max_delay_days: int = 7) -> DataFrame:
     )
 
 
+def clock_faults(silver: DataFrame, max_delay_days: int = 7) -> DataFrame:
+    """The towers whose clocks need attention, with how many readings had no time, a future one or one long past.
+
+    Such readings are valid, but gold leaves them out or books them to the wrong day.
+    """
+    delay = F.datediff(BATCH, utc.utc_date(F.col("event_time")))
+    faults = {"undated": delay.isNull(), "ahead": delay < 0, "reset": delay > max_delay_days}
+    faulty = reduce(or_, faults.values())
+    return (
+        silver.groupBy("tower_id")
+        .agg(
+            F.count("*").alias("readings"),
+            *(F.count_if(fault).alias(name) for name, fault in faults.items()),
+            F.sum(F.when(faulty, F.col("data_volume_mb"))).alias("misplaced_mb"),
+            F.max(F.when(faulty, F.col(BATCH))).alias("last_faulty_batch"),
+        )
+        .where(F.col("last_faulty_batch").isNotNull())
+    )
+
+
 def resend_diff(first: DataFrame, second: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The clean readings that a second delivery of bronze rows would add, remove or change, with both sides' values."""
     def side(rows: DataFrame, name: str) -> DataFrame:

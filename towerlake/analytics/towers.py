@@ -1,6 +1,6 @@
 """The behaviour of single towers: their daily figures, outliers, weak spells, frozen sensors and slow decay."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from towerlake.functions import utc
@@ -41,12 +41,10 @@ def volume_anomalies(history: History, settings: Settings = DEFAULT_SETTINGS) ->
 def weak_signal_episodes(history: History, below_dbm: float = -110.0, min_hours: int = 2) -> DataFrame:
     """The unbroken runs of hours in which all of a tower's readings were weak, with the traffic affected."""
     hour = F.col("epoch_hour")
-    # Hour and rank rise together within a run, so their difference names it.
-    episode = hour - F.row_number().over(Window.partitionBy("tower_id").orderBy(hour))
     return (
         history.tower_hours()
         .where(F.col("max_signal") < below_dbm)
-        .withColumn("episode", episode)
+        .withColumn("episode", runs.consecutive_hours("tower_id"))
         .groupBy("tower_id", "episode")
         .agg(
             utc.hour_start(F.min(hour)).alias("episode_start"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from towerlake.errors import LoadError
 from towerlake.functions.naming import parse_run_date
-from towerlake.plans import audits, gate
+from towerlake.plans import gate
 from towerlake.plans.daily_load import DailyLoad, LoadResult, days_between
 from towerlake.queries.catalog import all_queries
 from towerlake.session import build_session
@@ -78,8 +78,8 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Count the rows of the latest batches in each layer."""
-    _show(audits.layer_counts(Lake(spark, options.lake)).orderBy("processing_date", ascending=False))
+    """Show how the loads of the latest days ended, and how many rows they wrote."""
+    _show(Lake(spark, options.lake).log.outcomes().orderBy("processing_date", ascending=False))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -13,6 +13,11 @@ def running_count(condition: Column, window: WindowSpec) -> Column:
     return F.count_if(condition).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
+def consecutive_hours(*keys: str) -> Column:
+    """A label that the rows of a group share while their ``epoch_hour`` is unbroken: hour and rank rise together."""
+    return F.col("epoch_hour") - F.row_number().over(Window.partitionBy(*keys).orderBy("epoch_hour"))
+
+
 def equal_value_runs(readings: DataFrame, columns: Sequence[str], min_readings: int = 1) -> DataFrame:
     """The maximal runs of a tower's consecutive readings that are equal in ``columns``.
 

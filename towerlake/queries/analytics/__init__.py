@@ -78,6 +78,11 @@ def tower_outage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.outage_gaps(Dataset(spark, data_dir).settled_history())
 
 
+def region_outage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which half or more of a region's towers were silent at once, which points to a shared cause."""
+    return availability.regional_incidents(Dataset(spark, data_dir).settled_history())
+
+
 def tower_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tower's hourly series with short gaps bridged."""
     return availability.fill_gaps(Dataset(spark, data_dir).settled_history())
@@ -108,6 +113,11 @@ def epoch_unit_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.repair_epoch_units(Dataset(spark, data_dir).reading_history())
 
 
+def tower_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The towers whose clocks are in the wrong unit, run ahead or were reset, and the traffic that this misplaces."""
+    return deliveries.clock_faults(Dataset(spark, data_dir).reading_history())
+
+
 def resend_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean readings that the second deliveries would add, remove or change."""
     data = Dataset(spark, data_dir)

@@ -26,6 +26,13 @@ def daily_etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold_hourly.read().select(*gold.HOURLY_COLUMNS)
 
 
+def daily_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every requested day; return from the load log where and why each ended, and the rows that it wrote."""
+    data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
+    DailyLoad(lake).run(data.landing(), files.requested_dates(data.run_requests()))
+    return lake.log.outcomes()
+
+
 def scheduled_day_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the day that the schedule asked for last; return its stored daily gold."""
     data, lake = Dataset(spark, data_dir), Lake.fresh(spark)

@@ -8,7 +8,7 @@ from enum import IntEnum
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from towerlake.schemas import BATCH
@@ -36,6 +36,9 @@ class Stage(IntEnum):
         return self.name.lower()
 
 
+_WRITING_STAGES = (Stage.BRONZE, Stage.SILVER, Stage.GOLD_HOURLY, Stage.GOLD_DAILY)
+
+
 class Failure(NamedTuple):
     """Where and why a date did not get through.
 
@@ -111,6 +114,15 @@ class LoadLog:
             found[day] = Progress(Stage(due) if due <= max(Stage) else None, missing_columns or [])
         return found
 
+    def outcomes(self) -> DataFrame:
+        """Per batch: the stage of its latest entry, how that went and why, and the rows that each stage last wrote."""
+        def last_written(stage: Stage) -> Column:
+            wrote = (F.col("stage") == stage.label) & (F.col("status") == "finished")
+            return F.max_by("row_count", F.when(wrote, F.col("logged_at"))).alias(f"{stage.label}_rows")
+
+        latest = (F.max_by(name, "logged_at").alias(name) for name in ("stage", "status", "cause", "detail"))
+        return self.read().groupBy(BATCH).agg(*latest, *(last_written(stage) for stage in _WRITING_STAGES))
+
     def _append(self, status: str, entries: Mapping[date, dict]) -> None:
         if not entries:
             return
