@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerlake.functions import utc
+from towerlake.functions.constants import is_one_of
 from towerlake.operators import cleaning, gold
 from towerlake.schemas import BATCH, BATCH_KEY, READING_KEY, READING_VALUES
 from towerlake.settings import DEFAULT_SETTINGS, Settings
@@ -103,7 +104,7 @@ def resend_diff(first: DataFrame, second: DataFrame, settings: Settings = DEFAUL
     def side(rows: DataFrame, name: str) -> DataFrame:
         return cleaning.silver_rows(rows, settings).select(*BATCH_KEY, F.struct(*READING_VALUES).alias(name))
 
-    replaced = first.where(F.col(BATCH).isin(batch_dates(second)))
+    replaced = first.where(is_one_of(BATCH, batch_dates(second)))
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     labels = {"region": "region", "signal_strength": "signal", "data_volume_mb": "volume_mb"}

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import textwrap
 from collections.abc import Sequence
 from dataclasses import fields
 
@@ -115,6 +116,10 @@ def _report(result: LoadResult) -> None:
     result.raise_for_failures()
 
 
+def _indented(text: str) -> str:
+    return textwrap.indent(textwrap.fill(" ".join(text.split()), 100), " " * 6)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="towerlake", description="Load and analyse daily cell-tower readings.")
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
@@ -147,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_status, lake)
 
     queries = all_queries()
-    listing = "\n".join(f"  {name}: {inspect.getdoc(query)}" for name, query in queries.items())
+    listing = "\n".join(f"  {name}\n{_indented(inspect.getdoc(query))}" for name, query in queries.items())
     query = add(_query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
     query.add_argument("name", choices=queries, metavar="name")
     query.add_argument("--data", required=True, help="root of a lake, or a folder of Parquet extracts")

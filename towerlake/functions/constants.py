@@ -1,12 +1,20 @@
-"""Model parameters as columns."""
+"""Many constants at once. ``F.lit`` and ``isin`` send each value to the JVM on its own, which is slow for hundreds."""
 
 import json
+from collections.abc import Iterable
+from datetime import date
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_one_of(column: str, values: Iterable[date | int]) -> Column:
+    """True if the column holds one of these dates or numbers. A scan can prune by it."""
+    literals = ", ".join(f"DATE '{value}'" if isinstance(value, date) else f"{value:d}" for value in sorted(values))
+    return F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
+
+
 def constant_array(values: np.ndarray) -> Column:
-    """An array of doubles of any depth as one constant. ``F.lit`` would send each element to Spark on its own."""
+    """An array of doubles of any depth, such as a model's parameters."""
     return F.from_json(F.lit(json.dumps(values.tolist())), "array<" * values.ndim + "double" + ">" * values.ndim)

@@ -1,16 +1,16 @@
-"""Submitting independent writes together, so that the small stages of one do not leave the cluster idle."""
+"""Submitting independent Spark jobs together, so that the small stages of one do not leave the cluster idle."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], None]) -> None:
-    """Run the actions side by side and wait for all of them. Then raise the error of the first that failed, if any."""
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run the actions side by side and return their results. If one fails, raise its error once all have ended."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(copy_context().run), action) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]

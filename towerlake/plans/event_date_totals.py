@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from towerlake.functions.constants import is_one_of
 from towerlake.operators import gold
 from towerlake.schemas import BATCH
 from towerlake.sources.lake import Lake
@@ -35,7 +36,7 @@ class EventDateTotals:
         The shares are written last. A merge that stops earlier is put right by running it again.
         """
         dates = list(dates)
-        in_merge = F.col(BATCH).isin(dates)
+        in_merge = is_one_of(BATCH, dates)
         new = gold.daily_totals(gold.hourly_totals(silver.where(in_merge))).select(self.shares.schema.names).persist()
         try:
             stored = self.shares.read()

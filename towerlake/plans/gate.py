@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from towerlake.errors import LoadError
 from towerlake.functions import utc
+from towerlake.functions.constants import is_one_of
 from towerlake.operators import bronze, cleaning
 from towerlake.quality import batches, columns, files
 from towerlake.schemas import BATCH, NUMERIC_COLUMNS
@@ -93,7 +94,7 @@ def _check(name: str, severity: str, problem: Column) -> Column:
 
 def _content(landing: Landing, dates: list[date], settings: Settings) -> DataFrame:
     """What one scan of the usable files shows. A file without rows is absent from it."""
-    usable = bronze.daily_files(landing.files).where((F.col("status") == "usable") & F.col(BATCH).isin(dates))
+    usable = bronze.daily_files(landing.files).where((F.col("status") == "usable") & is_one_of(BATCH, dates))
     rows = cleaning.typed(bronze.bronze_rows(landing.lines, usable), keep_raw=True)
     facts = rows.groupBy(BATCH).agg(
         F.count("*").alias("rows"),

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from towerlake.operators import bronze
 from towerlake.operators.verdicts import Verdicts, rejected_rows
-from towerlake.quality import batches
+from towerlake.plans.concurrency import run_together
+from towerlake.quality import batches, outliers
 from towerlake.quality.report import quality_report
 from towerlake.settings import DEFAULT_SETTINGS, Settings
 from towerlake.sources.lake import Lake
@@ -24,8 +25,11 @@ def store_reports(
     lacking = dict.fromkeys(batch_dates(raw), bronze.missing_columns(raw))
     rows = bronze.as_bronze(raw)
     with intermediate_tables():
-        rejected = rejected_rows(Verdicts(rows, settings).rows())
-        lake.quality_reports.replace(quality_report(rows, rejected, lacking, settings, now), lacking)
+        verdicts, anomalies = run_together(
+            lake.spark, lambda: Verdicts(rows, settings), lambda: outliers.anomaly_sample(rows, settings)
+        )
+        report = quality_report(rows, rejected_rows(verdicts.rows()), anomalies, lacking, settings, now)
+        lake.quality_reports.replace(report, lacking)
     return lake.quality_reports.read()
 
 

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from towerlake.errors import MissingColumnsError
 from towerlake.functions import utc
+from towerlake.functions.constants import is_one_of
 from towerlake.operators import bronze, gold
 from towerlake.operators.verdicts import Verdicts, kept_rows, rejected_rows
 from towerlake.plans.concurrency import run_together
+from towerlake.quality import outliers
 from towerlake.quality.report import quality_report
 from towerlake.schemas import BATCH
 from towerlake.settings import DEFAULT_SETTINGS, Settings
@@ -97,7 +99,14 @@ def build_silver(
     with lake.log.attempt(Stage.SILVER, dates), intermediate_tables():
         if incomplete and not skip_incomplete:
             raise MissingColumnsError(incomplete)
-        _clean(lake, bronze.as_bronze(rows), lacking, settings, now)
+        rows = bronze.as_bronze(rows)
+        anomalies, _ = run_together(
+            lake.spark,
+            lambda: materialize(outliers.anomaly_sample(rows, settings)),
+            lambda: _write_silver_and_quarantine(lake, rows, complete, settings),
+        )
+        report = quality_report(rows, lake.quarantine.read(complete), anomalies, lacking, settings, now)
+        lake.quality_reports.replace(report, dates)
 
     failures = {
         day: Failure(Stage.SILVER, "bad_schema", f"lacks {', '.join(names)}") for day, names in incomplete.items()
@@ -147,24 +156,16 @@ def _missing_columns(lake: Lake, rows: DataFrame, dates: list[date], external: b
     return {day: logged[day].missing_columns if day in logged else [] for day in dates}
 
 
-def _clean(
-    lake: Lake, rows: DataFrame, lacking: Mapping[date, Sequence[str]], settings: Settings, now: datetime | None
-) -> None:
-    complete = [day for day, names in lacking.items() if not names]
-    verdicts = Verdicts(rows.where(F.col(BATCH).isin(complete)), settings)
+def _write_silver_and_quarantine(lake: Lake, rows: DataFrame, dates: list[date], settings: Settings) -> None:
+    verdicts = Verdicts(rows.where(is_one_of(BATCH, dates)), settings)
     in_place = not verdicts.needs_shuffle
     # Scanning bronze for each write is cheaper than keeping the verdicts, unless they take a shuffle.
     judged = verdicts.rows() if in_place else materialize(verdicts.rows())
-
-    def write_quality_tables() -> None:
-        lake.quarantine.replace(rejected_rows(judged), complete, clustered=in_place)
-        report = quality_report(rows, lake.quarantine.read(complete), lacking, settings, now)
-        lake.quality_reports.replace(report, lacking)
-
-    def write_silver() -> None:
-        lake.silver.replace(kept_rows(judged), complete, clustered=in_place)
-
-    run_together(lake.spark, write_quality_tables, write_silver)
+    run_together(
+        lake.spark,
+        lambda: lake.silver.replace(kept_rows(judged), dates, clustered=in_place),
+        lambda: lake.quarantine.replace(rejected_rows(judged), dates, clustered=in_place),
+    )
 
 
 def _write_gold(

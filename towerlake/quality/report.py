@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from towerlake.functions import utc
 from towerlake.operators import cleaning
-from towerlake.quality import batches, columns, outliers
+from towerlake.quality import batches, columns
 from towerlake.schemas import BATCH, REQUIRED_COLUMNS
 from towerlake.settings import DEFAULT_SETTINGS, Settings
 from towerlake.sources.scratch import small_frame
@@ -23,6 +23,7 @@ _SAMPLED = (
 def quality_report(
     bronze: DataFrame,
     rejected: DataFrame,
+    anomalies: DataFrame,
     missing_columns: Mapping[date, Sequence[str]],
     settings: Settings = DEFAULT_SETTINGS,
     now: datetime | None = None,
@@ -35,6 +36,7 @@ def quality_report(
     Args:
         bronze: All rows of the batches.
         rejected: Those that cleaning removes. Every null and every bad signal is among them, so only they are counted.
+        anomalies: Their `outliers.anomaly_sample`.
         missing_columns: Every batch to report on, empty ones too, with the required columns that it lacked.
     """
     reported = small_frame(bronze.sparkSession, missing_columns.items(), f"{BATCH} date, missing_columns array<string>")
@@ -45,9 +47,7 @@ def quality_report(
         batches.signals_out_of_range(settings),
         *columns.null_counts(),
     )
-    samples = outliers.anomaly_sample(bronze, settings).groupBy(BATCH).agg(
-        F.collect_list(F.struct(*_SAMPLED)).alias("anomalies_sample")
-    )
+    samples = anomalies.groupBy(BATCH).agg(F.collect_list(F.struct(*_SAMPLED)).alias("anomalies_sample"))
     report = reported.join(sizes, BATCH, "left").join(faults, BATCH, "left").fillna(0).join(samples, BATCH, "left")
 
     figures = {

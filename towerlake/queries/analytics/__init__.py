@@ -9,27 +9,42 @@ from towerlake.sources.tables import batch_dates
 
 
 def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic, signal and tower counts by day, week and period, per region and for the network."""
+    """Traffic, signal and tower counts by day, week and period, per region and for the network.
+
+    Means and tower counts cannot be added up from finer figures, so each level is computed here.
+    """
     return regions.kpi_rollup(Dataset(spark, data_dir).settled_history())
 
 
 def region_hourly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An unbroken hourly traffic series with one column per region."""
+    """An unbroken hourly traffic series with one column per region.
+
+    Hours without readings are zeros, so that a chart shows an outage instead of drawing over it.
+    """
     return regions.hourly_grid(Dataset(spark, data_dir).settled_history())
 
 
 def region_busy_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's busiest hour of each day."""
+    """Each region's busiest hour of each day.
+
+    Capacity is planned for that hour and not for the day's mean.
+    """
     return regions.busy_hours(Dataset(spark, data_dir).settled_history())
 
 
 def region_traffic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's daily traffic with its weekly mean, weekly ratio and running total."""
+    """Each region's daily traffic with its weekly mean, weekly ratio and running total.
+
+    Comparing whole weeks and like weekdays takes the weekly rhythm out of the trend.
+    """
     return regions.traffic_trend(Dataset(spark, data_dir).settled_history())
 
 
 def region_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a region's traffic surged or collapsed."""
+    """The hours in which a region's traffic surged or collapsed.
+
+    Each hour is compared with the same hour on like days, so the evening peak is no surge.
+    """
     return regions.traffic_anomalies(Dataset(spark, data_dir).settled_history())
 
 
@@ -39,42 +54,66 @@ def top_towers_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each region's readings and traffic spread over signal levels."""
+    """How each region's readings and traffic spread over signal levels.
+
+    A good mean can hide a large share of readings with poor signal.
+    """
     return regions.signal_histogram(Dataset(spark, data_dir).settled_history())
 
 
 def tower_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tower's daily figures with its busiest hour."""
+    """Each tower's daily figures with its busiest hour.
+
+    It is the next level of detail below a region's daily figures.
+    """
     return towers.daily_summary(Dataset(spark, data_dir).settled_history())
 
 
 def tower_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that are outliers for their own tower."""
+    """The readings that are outliers for their own tower.
+
+    What is a burst for a rural site is an ordinary hour in a city, so one fence cannot serve both.
+    """
     return towers.volume_anomalies(Dataset(spark, data_dir).settled_history())
 
 
 def weak_signal_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The episodes in which a tower had weak signal for hours on end."""
+    """The episodes in which a tower had weak signal for hours on end.
+
+    The traffic in each episode tells how much it mattered.
+    """
     return towers.weak_signal_episodes(Dataset(spark, data_dir).settled_history())
 
 
 def stuck_value_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs in which a tower repeated the same signal and volume."""
+    """The runs in which a tower repeated the same signal and volume.
+
+    Each reading of a frozen sensor is valid on its own; only the repetition gives it away.
+    """
     return towers.stuck_value_runs(Dataset(spark, data_dir).settled_history())
 
 
 def tower_signal_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tower's signal fitted against time."""
+    """Each tower's signal fitted against time.
+
+    A steady fall shows ageing equipment while the signal is still within the bounds.
+    """
     return towers.signal_trend(Dataset(spark, data_dir).settled_history())
 
 
 def tower_hourly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours that each tower missed on each day."""
+    """The hours that each tower missed on each day.
+
+    Totals silently assume that every tower reports every hour.
+    """
     return availability.hourly_completeness(Dataset(spark, data_dir).settled_history())
 
 
 def tower_outage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of two hours or more in which a tower was silent."""
+    """The stretches of two hours or more in which a tower was silent.
+
+    A gap that reaches the end of the history is marked as ongoing.
+    """
     return availability.outage_gaps(Dataset(spark, data_dir).settled_history())
 
 
@@ -84,32 +123,50 @@ def region_outage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tower_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tower's hourly series with short gaps bridged."""
+    """Each tower's hourly series with short gaps bridged.
+
+    Tools for time series need even steps. Long gaps stay empty, and invented hours are marked.
+    """
     return availability.fill_gaps(Dataset(spark, data_dir).settled_history())
 
 
 def tower_region_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which region each tower belonged to, from when to when."""
+    """Which region each tower belonged to, from when to when.
+
+    There is no register of towers, so this is derived from what they report.
+    """
     return placement.region_history(Dataset(spark, data_dir).settled_history())
 
 
 def region_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tower's region at the time, for each reading with a missing or unknown one."""
+    """The tower's region at the time, for each reading with a missing or unknown one.
+
+    Without it, their traffic is missing from the totals of the four regions.
+    """
     return placement.repair_regions(Dataset(spark, data_dir).settled_history())
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days late each batch's readings are."""
+    """How many days late each batch's readings are.
+
+    It tells how long to wait before treating a day's totals as final.
+    """
     return deliveries.late_arrivals(Dataset(spark, data_dir).reading_history())
 
 
 def cross_batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that are stored in more than one batch."""
+    """The readings that are stored in more than one batch.
+
+    Cleaning looks at one batch at a time, so gold counts these more than once.
+    """
     return deliveries.cross_batch_duplicates(Dataset(spark, data_dir).reading_history())
 
 
 def epoch_unit_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The true times of readings that were stamped in milliseconds or microseconds."""
+    """The true times of readings that were stamped in milliseconds or microseconds.
+
+    They are in silver, but have no event time and so never reach gold.
+    """
     return deliveries.repair_epoch_units(Dataset(spark, data_dir).reading_history())
 
 
@@ -119,13 +176,19 @@ def tower_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resend_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean readings that the second deliveries would add, remove or change."""
+    """The clean readings that the second deliveries would add, remove or change.
+
+    A rerun replaces the whole day, so this is the moment to notice a worse file.
+    """
     data = Dataset(spark, data_dir)
     return deliveries.resend_diff(data.raw_readings(), data.resent_readings())
 
 
 def approx_active_towers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of the towers per day and region; return their number that day and in the trailing week."""
+    """Store a sketch of the towers per day and region; return their number that day and in the trailing week.
+
+    Sketches can be merged over any days, which counts of distinct towers cannot.
+    """
     silver, table = Dataset(spark, data_dir).reading_history(), Lake.fresh(spark).tower_sketches
     table.replace(sketches.tower_sketches(silver), batch_dates(silver))
     return sketches.active_towers(table.read())

@@ -20,7 +20,10 @@ from towerlake.sources.tables import ExternalTable, batch_dates
 
 
 def daily_etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every requested day from its file through all layers; return the stored hourly gold."""
+    """Load every requested day from its file through all layers; return the stored hourly gold.
+
+    A day that was asked for several times is loaded once, and a day with a bad file fails without holding up others.
+    """
     data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
     DailyLoad(lake).run(data.landing(), files.requested_dates(data.run_requests()))
     return lake.gold_hourly.read().select(*gold.HOURLY_COLUMNS)
@@ -34,14 +37,20 @@ def daily_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_day_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load only the day that the schedule asked for last; return its stored daily gold."""
+    """Load only the day that the schedule asked for last; return its stored daily gold.
+
+    This is the nightly job. Days that it skipped are left to a backfill.
+    """
     data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
     DailyLoad(lake).run_scheduled(data.landing(), data.run_requests())
     return _daily_gold(lake)
 
 
 def backfill_missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the scheduled days, then fill in every other day for which files have come; return each day's outcome."""
+    """Load the scheduled days, then fill in every other day for which files have come; return each day's outcome.
+
+    What is loaded already is known from the lake itself, and is not written again.
+    """
     data, load = Dataset(spark, data_dir), DailyLoad(Lake.fresh(spark))
     landing = data.landing()
     load.run(landing, files.requested_dates(files.scheduled(data.run_requests())))
@@ -51,14 +60,20 @@ def backfill_missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every delivered daily file as received; return stored bronze."""
+    """Land every delivered daily file as received; return stored bronze.
+
+    Nothing is judged or dropped yet, so that any later rule can be applied again to the same rows.
+    """
     lake = Lake.fresh(spark)
     stages.ingest_files(lake, Dataset(spark, data_dir).landing())
     return lake.bronze.read().select("source_file", BATCH, *REQUIRED_COLUMNS, "malformed")
 
 
 def stage_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type, validate and deduplicate every raw batch; return stored silver."""
+    """Type, validate and deduplicate every raw batch; return stored silver.
+
+    The rejected rows and a quality report per batch are stored beside it.
+    """
     raw, lake = ExternalTable(Dataset(spark, data_dir).raw_readings()), Lake.fresh(spark)
     stages.build_silver(lake, raw.partitions(), source=raw)
     return lake.silver.read().select(
@@ -67,7 +82,10 @@ def stage_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build both gold tables from the silver history; return stored daily gold."""
+    """Build both gold tables from the silver history; return stored daily gold.
+
+    Dashboards read these small tables instead of the readings.
+    """
     silver, lake = ExternalTable(Dataset(spark, data_dir).reading_history()), Lake.fresh(spark)
     stages.build_gold_hourly(lake, silver.partitions(), source=silver)
     stages.build_gold_daily(lake, silver.partitions())
@@ -75,7 +93,10 @@ def stage_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rerun_replaces_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw batches, then rerun the days that were delivered again; return stored daily gold."""
+    """Load the raw batches, then rerun the days that were delivered again; return stored daily gold.
+
+    A second delivery stands for the whole day: readings that only the first one had are gone afterwards.
+    """
     data, load = Dataset(spark, data_dir), DailyLoad(Lake.fresh(spark))
     load.run_rows(data.raw_readings())
     load.run_rows(data.resent_readings())
@@ -83,7 +104,10 @@ def rerun_replaces_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a load between the two gold writes for the later half of its days, resume it, and count every layer."""
+    """Stop a load between the two gold writes for the later half of its days, resume it, and count every layer.
+
+    A drill for recovery: the restart knows only what is stored, and must end as an undisturbed load would.
+    """
     lake = Lake.fresh(spark)
     interrupted = DailyLoad(lake, should_stop=lambda stage: stage == Stage.GOLD_DAILY)
     dates = list(interrupted.run_rows(Dataset(spark, data_dir).raw_readings()).failures)
@@ -95,14 +119,20 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reprocess_with_new_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw batches, rebuild them with signal bounds of -120 to 100 dBm, and count what changed."""
+    """Load the raw batches, rebuild them with signal bounds of -120 to 100 dBm, and count what changed.
+
+    Bronze keeps every row, so a change of rules needs no new delivery.
+    """
     lake = Lake.fresh(spark)
     DailyLoad(lake).run_rows(Dataset(spark, data_dir).raw_readings())
     return audits.reprocess_and_compare(DailyLoad(lake, replace(DEFAULT_SETTINGS, min_signal=-120, max_signal=100)))
 
 
 def silver_open_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry every usable file into silver; return the values of the columns that only some files have."""
+    """Carry every usable file into silver; return the values of the columns that only some files have.
+
+    Senders add columns without notice, and their values must not be lost on the way.
+    """
     landing, lake = Dataset(spark, data_dir).landing(), Lake.fresh(spark)
     dates = batch_dates(bronze.daily_files(landing.files).where(F.col("status") == "usable"))
     stages.ingest_files(lake, landing, dates)
@@ -111,7 +141,10 @@ def silver_open_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start a table of current readings from the history and merge the new batches in; return it."""
+    """Start a table of current readings from the history and merge the new batches in; return it.
+
+    Silver has a redelivered reading once per batch. This table has it once, with its newest values.
+    """
     data, current = Dataset(spark, data_dir), CurrentReadings(Lake.fresh(spark))
     current.merge(data.reading_history())
     current.merge(cleaning.silver_rows(data.raw_readings()))
@@ -119,7 +152,10 @@ def silver_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_late_data_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total all but the last week's batches by event date, merge those in day by day, and return the totals."""
+    """Total all but the last week's batches by event date, merge those in day by day, and return the totals.
+
+    Gold books a late reading to the batch that brought it. These totals book it to the day on which it happened.
+    """
     silver, lake = ExternalTable(Dataset(spark, data_dir).reading_history()), Lake.fresh(spark)
     dates = silver.partitions()
     totals = EventDateTotals(lake)

@@ -9,36 +9,57 @@ from towerlake.queries.dataset import Dataset
 
 
 def tower_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tower's hourly traffic forecast for the history's last week, beside what it then reported."""
+    """Every tower's hourly traffic forecast for the history's last week, beside what it then reported.
+
+    The model never sees that week, so the comparison shows how far to trust a real forecast.
+    """
     return forecast.backtest(Dataset(spark, data_dir).settled_history())
 
 
 def tower_outage_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the history's last week, each tower's risk of missing four hours or more, as seen a day ahead."""
+    """For the history's last week, each tower's risk of missing four hours or more, as seen a day ahead.
+
+    It ranks towers for maintenance, and comes with what then happened.
+    """
     return outage_risk(Dataset(spark, data_dir).settled_history())
 
 
 def tower_load_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The towers in four groups by the shape of their daily traffic."""
+    """The towers in four groups by the shape of their daily traffic.
+
+    Homes, offices and transport hubs peak at different hours, whatever their size.
+    """
     return load_clusters.cluster_towers(Dataset(spark, data_dir).settled_history())
 
 
 def signal_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tower's signal history as steady levels."""
+    """Each tower's signal history as steady levels.
+
+    The start of a new level dates a lasting change, such as a moved antenna.
+    """
     return change_points.signal_levels(Dataset(spark, data_dir).settled_history())
 
 
 def missing_traffic_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The traffic that each hour's total lacks because towers were silent."""
+    """The traffic that each hour's total lacks because towers were silent.
+
+    It tells a real fall in demand from a gap in reporting.
+    """
     return missing_traffic.missing_traffic(Dataset(spark, data_dir).settled_history())
 
 
 def signal_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated signals for the raw rows that lack one, and for the latest batch as a test."""
+    """Estimated signals for the raw rows that lack one, and for the latest batch as a test.
+
+    A row without a signal is rejected, and its traffic is lost with it.
+    """
     return imputation.impute_and_test(Dataset(spark, data_dir).raw_readings())
 
 
 def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each new clean reading is for its tower and time of day, by what the history shows."""
+    """How unusual each new clean reading is for its tower and time of day, by what the history shows.
+
+    It catches pairs of signal and volume that are odd together, which no single bound does.
+    """
     data = Dataset(spark, data_dir)
     return anomaly_scores.score_readings(data.settled_history(), cleaning.silver_rows(data.raw_readings()))

@@ -11,33 +11,51 @@ from towerlake.sources.lake import Lake
 
 
 def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each run request: the file that it expects, and whether that is there and not empty."""
+    """For each run request: the file that it expects, and whether that is there and not empty.
+
+    It tells a mistyped date from a file that never came, before any load is started.
+    """
     data = Dataset(spark, data_dir)
     return files.audit_requests(data.run_requests(), data.landing_files())
 
 
 def dq_filename_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed file's name against the daily pattern."""
+    """Every landed file's name against the daily pattern.
+
+    A misnamed file is never loaded, so it has to be noticed here.
+    """
     return files.check_names(Dataset(spark, data_dir).landing_files())
 
 
 def dq_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The required columns that each daily file's header lacks."""
+    """The required columns that each daily file's header lacks.
+
+    Such a file is landed, but cannot be cleaned.
+    """
     return files.check_headers(Dataset(spark, data_dir).landing_files())
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the layout changed from one daily file to the next."""
+    """How the layout changed from one daily file to the next.
+
+    Files are read by their own headers, so a change upstream would otherwise go unseen.
+    """
     return files.schema_drift(Dataset(spark, data_dir).landing_files())
 
 
 def malformed_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each daily file's blank, short, overlong and repeated header lines."""
+    """Each daily file's blank, short, overlong and repeated header lines.
+
+    The position of the first broken line shows where in the export to look.
+    """
     return files.malformed_lines(Dataset(spark, data_dir).landing())
 
 
 def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One verdict per requested day from all checks on its file."""
+    """One verdict per requested day from all checks on its file.
+
+    A missing, empty or incomplete file fails its day. Unreadable values, many nulls and old readings only warn.
+    """
     data = Dataset(spark, data_dir)
     return gate.run_gate(Lake.fresh(spark), data.landing(), files.requested_dates(data.run_requests())).verdicts
 
@@ -48,18 +66,27 @@ def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_metrics_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each batch's quality metrics; return how each moved since the batch before."""
+    """Store each batch's quality metrics; return how each moved since the batch before.
+
+    A sudden step shows a change at the source even when no threshold is crossed.
+    """
     return batches.metric_trend(quality_records.store_metrics(Lake.fresh(spark), _raw(spark, data_dir)))
 
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every row that cleaning removes, as received and with its reason; return the stored rows."""
+    """Store every row that cleaning removes, as received and with its reason; return the stored rows.
+
+    Together with silver it holds every bronze row, so nothing disappears unexplained.
+    """
     stored = quality_records.store_quarantine(Lake.fresh(spark), _raw(spark, data_dir))
     return stored.select("source_order", BATCH, "reason", "kept_source_order", *REQUIRED_COLUMNS)
 
 
 def quarantine_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fair, repeatable sample of twenty rejected rows per batch and reason."""
+    """A fair, repeatable sample of twenty rejected rows per batch and reason.
+
+    It is small enough to read, and the weights scale what is found back up to the whole.
+    """
     return senders.review_sample(senders.rejections(_raw(spark, data_dir)))
 
 
@@ -74,17 +101,26 @@ def dq_null_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_type_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch and numeric column, the values that are present but unreadable."""
+    """Per batch and numeric column, the values that are present but unreadable.
+
+    These point to a wrong format at the sender, where plain nulls point to missing data.
+    """
     return columns.type_conformance(_raw(spark, data_dir))
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of the raw text of each required column in each batch."""
+    """A profile of the raw text of each required column in each batch.
+
+    Typing hides padding, placeholders and overlong texts; this shows them.
+    """
     return columns.text_profile(_raw(spark, data_dir))
 
 
 def region_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every spelling of region that the source sends, and what it becomes."""
+    """Every spelling of region that the source sends, and what it becomes.
+
+    A misspelt region is valid and gets totals of its own, so it has to be found here.
+    """
     return columns.region_spellings(_raw(spark, data_dir))
 
 
@@ -100,22 +136,34 @@ def dq_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each batch holds current readings or stale ones."""
+    """Whether each batch holds current readings or stale ones.
+
+    A collector that resends old data delivers a file that passes every other check.
+    """
     return batches.freshness(_raw(spark, data_dir))
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated readings of each batch, and how many of them disagree."""
+    """The repeated readings of each batch, and how many of them disagree.
+
+    Only the first copy is kept, which matters just where the copies differ.
+    """
     return batches.duplicate_counts(_raw(spark, data_dir))
 
 
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each batch's rows and megabytes end up on their way to gold."""
+    """Where each batch's rows and megabytes end up on their way to gold.
+
+    The parts add up to the bronze rows, so any gap between layers can be explained.
+    """
     return batches.reconciliation(_raw(spark, data_dir))
 
 
 def gold_region_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regions in each batch's hourly gold, and the known ones that are absent."""
+    """The regions in each batch's hourly gold, and the known ones that are absent.
+
+    A whole region can drop out of a file without any row being wrong.
+    """
     silver = Dataset(spark, data_dir).reading_history()
     return batches.region_coverage(gold.hourly_totals(silver), silver)
 
@@ -126,12 +174,18 @@ def dq_iqr_fence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_iqr_fence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch's volume quartiles and outlier fence, estimated in one pass."""
+    """Each batch's volume quartiles and outlier fence, estimated in one pass.
+
+    It is the cheaper choice when the fence is only needed roughly.
+    """
     return outliers.estimated_batch_fences(_raw(spark, data_dir))
 
 
 def dq_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows whose volume is missing, negative or above their batch's fence."""
+    """The rows whose volume is missing, negative or above their batch's fence.
+
+    High volumes are valid and stay in silver; this list is for someone to check them.
+    """
     needed = ("source_order", BATCH, "tower_id", "data_volume_mb")
     return outliers.volume_anomalies(_raw(spark, data_dir).select(*needed)).select(*needed, "kind", "upper_fence")
 
@@ -143,12 +197,18 @@ def dq_anomaly_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iterative_fence_trimming(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch's traffic after its outlier fence has been applied until it holds."""
+    """Each batch's traffic after its outlier fence has been applied until it holds.
+
+    Outliers widen the fence that should catch them, so a single pass leaves some in.
+    """
     return outliers.trim_to_fence(cleaning.silver_rows(_raw(spark, data_dir)))
 
 
 def signal_drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each new batch's signal distribution lies from that of the history."""
+    """How far each new batch's signal distribution lies from that of the history.
+
+    A miscalibration shifts all signals a little and leaves each of them within the bounds.
+    """
     data = Dataset(spark, data_dir)
     raw = data.raw_readings()
     distances = drift.signal_drift(cleaning.silver_rows(raw), data.reading_history())
@@ -156,12 +216,18 @@ def signal_drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tower_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tower's rows, kept or rejected, by reason."""
+    """Each tower's rows, kept or rejected, by reason.
+
+    It shows whose equipment to look at first.
+    """
     return senders.tower_scorecard(_raw(spark, data_dir))
 
 
 def approx_flooding_towers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The towers that flood a batch with rows."""
+    """The towers that flood a batch with rows.
+
+    A sketch finds them without a counter for each tower.
+    """
     return senders.flooding_towers(_raw(spark, data_dir))
 
 

@@ -17,7 +17,10 @@ from towerlake.streaming.uptime import TowerUptime
 
 
 def stream_landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each daily file into all layers as it lands; return stored daily gold."""
+    """Load each daily file into all layers as it lands; return stored daily gold.
+
+    Figures are there minutes after a file, instead of after the next scheduled run.
+    """
     landing = Dataset(spark, data_dir).landing()
     loader = FileLoader(DailyLoad(Lake.fresh(spark)), lambda arrivals: Landing(arrivals, landing.lines))
     return replay(loader, landing.files).select(*gold.DAILY_COLUMNS)
@@ -34,7 +37,10 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and deduplicate raw rows as they come; return stored silver."""
+    """Clean and deduplicate raw rows as they come; return stored silver.
+
+    The table ends as the daily load would leave it, in whatever order the rows come.
+    """
     silver = replay(LiveSilver(Lake.fresh(spark)), Dataset(spark, data_dir).raw_readings())
     return silver.select(*BATCH_KEY, *READING_VALUES, "event_time", "source_order")
 
@@ -45,21 +51,33 @@ def stream_gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each batch's quality figures while its rows come."""
+    """Keep each batch's quality figures while its rows come.
+
+    A broken export shows while it is still running.
+    """
     return replay(QualityMonitor(Lake.fresh(spark)), Dataset(spark, data_dir).raw_readings())
 
 
 def stream_tower_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each tower's latest reading."""
+    """Keep each tower's latest reading.
+
+    Late rows and clocks that run ahead never displace it.
+    """
     return replay(TowerStatus(Lake.fresh(spark)), Dataset(spark, data_dir).raw_readings())
 
 
 def stream_tower_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each tower's unbroken spells of reporting."""
+    """Keep each tower's unbroken spells of reporting.
+
+    The silences between a tower's spells are its outages.
+    """
     return replay(TowerUptime(Lake.fresh(spark)), Dataset(spark, data_dir).reading_history())
 
 
 def stream_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on each incoming reading above its tower's usual volume fence."""
+    """Alert on each incoming reading above its tower's usual volume fence.
+
+    The fences come from the history; a tower without one is held to the network's.
+    """
     data = Dataset(spark, data_dir)
     return replay(VolumeAlerts(Lake.fresh(spark), data.reading_history()), data.raw_readings()).drop(BATCH)

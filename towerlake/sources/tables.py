@@ -5,10 +5,10 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from towerlake.errors import MissingBatchError
+from towerlake.functions.constants import is_one_of
 from towerlake.schemas import BATCH
 from towerlake.sources.folders import Folder, OwnFolder
 from towerlake.sources.scratch import intermediate_tables, materialize, small_frame
@@ -80,7 +80,7 @@ class PartitionedTable:
         if not wanted:
             return
         self.finish_interrupted_merges()
-        rows = rows.where(F.col(self.partition_by).isin(*wanted))
+        rows = rows.where(is_one_of(self.partition_by, wanted))
         if len(wanted) > 1 and not clustered:
             rows = self._by_partition(rows)
         before = {value: self.folder.any_data_file_in(self._name_of(value)) for value in wanted}
@@ -104,13 +104,14 @@ class PartitionedTable:
         """
         self.finish_interrupted_merges()
         with intermediate_tables():
-            changes = materialize(changes)
-            touched = [value for (value,) in changes.select(self.partition_by).distinct().collect()]
-            stored = [value for value in touched if self.holds(value)]
-            merged = self._by_partition(combine(self._scan(stored), changes))
-            if stored:
+            touched = set(self.partitions())
+            if touched:
+                changes = materialize(changes)
+                touched &= {value for (value,) in changes.select(self.partition_by).distinct().collect()}
+            merged = self._by_partition(combine(self._scan(sorted(touched)), changes))
+            if touched:
                 self._swap_in(merged)
-            elif touched:
+            else:
                 self._write(merged, "overwrite")
 
     def finish_interrupted_merges(self) -> None:
@@ -174,7 +175,7 @@ class ExternalTable:
         wanted = set(partitions)
         if absent := wanted.difference(self._dates):
             raise MissingBatchError("the external table", absent)
-        return self.rows.where(F.col(BATCH).isin(*wanted))
+        return self.rows.where(is_one_of(BATCH, wanted))
 
 
 def batch_dates(rows: DataFrame) -> list[date]:

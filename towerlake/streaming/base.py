@@ -1,6 +1,7 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,12 @@ def read_inbox(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
 
 
 class StreamJob(ABC):
-    """A streaming query with its checkpoint and output in a lake."""
+    """A streaming query with its checkpoint and output in a lake.
+
+    Attributes:
+        name: Names the job's checkpoint.
+        input_schema: The columns that the stream must have.
+    """
 
     name: str
     input_schema: str
@@ -50,7 +56,11 @@ class StreamJob(ABC):
 
 
 class AppendJob(StreamJob):
-    """Appends rows through Spark's file sink, whose own log makes each appear exactly once."""
+    """Appends rows through Spark's file sink, whose own log makes each appear exactly once.
+
+    Attributes:
+        path: The table's folder within the lake.
+    """
 
     path: str
     output_schema: str
@@ -74,6 +84,9 @@ class UpsertJob(StreamJob):
     """Runs a streaming aggregate and writes the groups that an increment changed over their stored rows.
 
     Attributes:
+        path: The table's folder within the lake.
+        keys: The columns that name a group.
+        partition_by: A date or bucket that follows from the keys. An increment rewrites only those that it touches.
         state_partitions: For an aggregate with few groups, how many state stores to keep. Spark's default is one per
             shuffle partition, and each of those writes a file for every increment.
     """
@@ -95,7 +108,7 @@ class UpsertJob(StreamJob):
             finally:
                 settings.set(_SHUFFLE_PARTITIONS, usual)
 
-    @property
+    @cached_property
     def table(self) -> PartitionedTable:
         """The stored table."""
         return PartitionedTable(self.lake.root / self.path, self.output_schema, self.partition_by)

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from towerlake.operators import bronze
 from towerlake.plans.daily_load import DailyLoad
-from towerlake.schemas import BATCH
 from towerlake.sources.folders import Folder
 from towerlake.sources.landing import FILES_SCHEMA, Landing
 from towerlake.sources.tables import PartitionedTable, batch_dates
@@ -54,7 +53,7 @@ class FileLoader(StreamJob):
             {"cause": F.col("status"), "rejected_at": F.current_timestamp(), "increment": F.lit(increment)}
         )
         self.rejected.replace(rejected, [increment])
-        self.load.run_unloaded(landing, batch_dates(daily.where(usable).select(BATCH)))
+        self.load.run_unloaded(landing, batch_dates(daily.where(usable)))
 
 
 def watch_folder(spark: SparkSession, path: str) -> DataFrame:

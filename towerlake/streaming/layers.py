@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from towerlake import schemas
 from towerlake.functions import utc
+from towerlake.functions.constants import is_one_of
 from towerlake.operators import bronze, cleaning, gold
 from towerlake.schemas import BATCH, BATCH_KEY
 from towerlake.sources.lake import Lake
@@ -63,7 +64,7 @@ class LiveSilver(StreamJob):
             news, displacing = arrived, []
             if begun := [day for day in dates if silver.holds(day)]:
                 news, displacing = _against_stored(arrived, silver.read(begun))
-            displaces = F.col(BATCH).isin(displacing)
+            displaces = is_one_of(BATCH, displacing)
             if displacing:
                 silver.merge(news.where(displaces), lambda stored, new: cleaning.keep_first(stored.unionByName(new)))
             if len(displacing) < len(dates):
