@@ -42,6 +42,13 @@ def test_lines_may_end_in_any_of_the_usual_ways_and_the_header_may_follow_blank_
     assert_rows(rows, [(day(offset), volume) for offset in range(3) for volume in ("1", "2")])
 
 
+def test_extra_columns_may_have_any_name(spark, tmp_path):
+    write_daily_file(tmp_path, DAY, "1,N,1,-70,1,a,b", header=f'{HEADER},"x.`y`",source_file')
+    assert_rows(
+        bronze.extra_values(rows_in(spark, tmp_path), "tower_id"), [("1", "x.`y`", "a"), ("1", "source_file", "b")]
+    )
+
+
 def test_the_listing_tells_empty_from_missing_and_ignores_other_files(spark, tmp_path):
     write_daily_file(tmp_path, DAY)
     write_daily_file(tmp_path, day(1)).write_bytes(b"")

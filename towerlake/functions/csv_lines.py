@@ -7,7 +7,8 @@ lines as an expression lets one scan bind each file to its own header, and lets
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\ufeff"
+
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD_AND_COMMA = rf"\G({_QUOTED}|[^,]*+),"
 
@@ -19,7 +20,7 @@ def is_blank(line: Column) -> Column:
 
 def without_byte_order_mark(line: Column) -> Column:
     """The line without the mark that some exporters put before a header."""
-    return F.when(line.startswith(_BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
+    return F.when(line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:

@@ -1,11 +1,13 @@
 """The source folder, seen as two tables: its files and their lines."""
 
+import statistics
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from towerlake.functions import csv_lines
 from towerlake.functions.naming import daily_file_name_of, is_daily_name
@@ -57,21 +59,22 @@ class Landing:
         headers = {file.name: folder.first_line(file.name) for file in files if is_daily_name(file.name)}
         listing = [(file.name, file.size_bytes, file.modified_at, headers.get(file.name)) for file in files]
 
-        paths = [folder.path_of(name) for name, header in headers.items() if header is not None]
-        lines = _read_lines(spark, paths) if paths else small_frame(spark, [], LINES_SCHEMA)
-        if paths and count_blank_lines:
-            lines = lines.unionByName(_read_blank_lines(spark, paths), allowMissingColumns=True)
+        lines = small_frame(spark, [], LINES_SCHEMA)
+        if readable := {folder.path_of(name): header for name, header in headers.items() if header is not None}:
+            lines = _read_lines(spark, list(readable), statistics.mode(readable.values()))
+            if count_blank_lines:
+                lines = lines.unionByName(_read_blank_lines(spark, list(readable)), allowMissingColumns=True)
         return cls(small_frame(spark, listing, FILES_SCHEMA), lines)
 
 
-def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _read_lines(spark: SparkSession, paths: list[str], usual_header: str) -> DataFrame:
     page = F.shiftright("_metadata.file_block_start", _PAGE_BITS)
     row = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
-    return (
-        spark.read.schema("line string")
-        .options(**_WHOLE_LINES)
-        .csv(paths)
-        .select((F.shiftleft(page, _ROW_BITS) + row).alias("source_order"), "_metadata.file_name", "line")
+    # Spark warns about each file whose header is not the name of the one column.
+    schema = StructType().add(usual_header.removeprefix(csv_lines.BYTE_ORDER_MARK), "string")
+    lines = spark.read.schema(schema).options(**_WHOLE_LINES).csv(paths)
+    return lines.select(F.shiftleft(page, _ROW_BITS) + row, "_metadata.file_name", "*").toDF(
+        "source_order", "file_name", "line"
     )
 
 
