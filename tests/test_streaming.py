@@ -69,6 +69,15 @@ def test_hourly_totals_take_late_rows_after_a_clock_from_the_future(spark, lake,
     )
 
 
+def test_a_small_aggregate_keeps_few_state_stores_and_leaves_the_session_as_it_was(spark, lake, deliver):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    job = QualityMonitor(lake)
+    deliver(job, raw_frame(spark, [(DAY, 1, "N", at(), -70, 1)]))
+    stores = Path(lake.root.path, "checkpoints", job.name, "state", "0").glob("[0-9]*")
+    assert len(list(stores)) == job.state_partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_the_null_warning_is_raised_early_and_dropped_when_the_batch_recovers(spark, lake, deliver):
     job = QualityMonitor(lake)
     deliver(job, raw_frame(spark, [(DAY, 1, "N", at(), None, 1)]))

@@ -10,6 +10,7 @@ from towerlake.functions.constants import is_one_of
 from towerlake.operators import gold
 from towerlake.schemas import BATCH
 from towerlake.sources.lake import Lake
+from towerlake.sources.scratch import intermediate_tables, materialize
 from towerlake.sources.tables import PartitionedTable
 
 _FIGURES = """
@@ -37,14 +38,13 @@ class EventDateTotals:
         """
         dates = list(dates)
         in_merge = is_one_of(BATCH, dates)
-        new = gold.daily_totals(gold.hourly_totals(silver.where(in_merge))).select(self.shares.schema.names).persist()
-        try:
+        with intermediate_tables():
+            daily = gold.daily_totals(gold.hourly_totals(silver.where(in_merge)))
+            new = materialize(daily.select(self.shares.schema.names))
             stored = self.shares.read()
             touched = [day for (day,) in stored.where(in_merge).unionByName(new).select("date").distinct().collect()]
             self.totals.replace(_add_up(stored.where(~in_merge).unionByName(new)), touched)
             self.shares.replace(new, dates)
-        finally:
-            new.unpersist()
 
 
 def _add_up(shares: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # The default, INT96, is slower to write and has no statistics by which a scan could skip.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A load generates more classes than the default cache holds, so a job that loads again would recompile them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression takes longer than planning a small batch.

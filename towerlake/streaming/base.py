@@ -87,22 +87,22 @@ class UpsertJob(StreamJob):
         path: The table's folder within the lake.
         keys: The columns that name a group.
         partition_by: A date or bucket that follows from the keys. An increment rewrites only those that it touches.
-        state_partitions: For an aggregate with few groups, how many state stores to keep. Spark's default is one per
-            shuffle partition, and each of those writes a file for every increment.
+        state_partitions: The most state stores to keep. Spark's default is one per shuffle partition, however few
+            groups there are, and each store writes files for every increment.
     """
 
     path: str
     output_schema: str
     keys: tuple[str, ...]
     partition_by: str
-    state_partitions: int | None = None
+    state_partitions: int
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         # A query copies the session's settings as it starts, so the change lasts only that long.
         settings = stream.sparkSession.conf
         with _starting:
             usual = settings.get(_SHUFFLE_PARTITIONS)
-            settings.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+            settings.set(_SHUFFLE_PARTITIONS, min(self.state_partitions, int(usual)))
             try:
                 return super().start(stream, every)
             finally:

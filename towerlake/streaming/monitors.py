@@ -60,6 +60,11 @@ class TowerStatus(UpsertJob):
     keys = ("tower_id",)
     partition_by = "bucket"
 
+    @property
+    def state_partitions(self) -> int:
+        """The state grows with the towers, so every core of the cluster holds a share."""
+        return max(STATUS_BUCKETS, self.lake.spark.sparkContext.defaultParallelism)
+
     def read(self) -> DataFrame:
         return super().read().drop("bucket")
 
