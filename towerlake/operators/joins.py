@@ -18,6 +18,11 @@ def per_day(table: DataFrame) -> DataFrame:
     return F.broadcast(table)
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of a few numbers per row for broadcast if its rows are few; else joins shuffle it."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
 class Lookup:
     """A table with one row per key, for joining to rows of which any share may have the same key.
 

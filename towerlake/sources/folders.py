@@ -34,6 +34,10 @@ class Folder:
         """The path of a file or folder inside this one."""
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same outside this session."""
+        return self._file_system.makeQualified(self._location).toUri().toString()
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._file_system.exists(self._location)

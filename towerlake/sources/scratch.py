@@ -1,9 +1,10 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +38,24 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     The table is removed at the end of the surrounding `intermediate_tables` block, or else of the application.
     """
+    return _store(frame, _scope.get())
+
+
+def materialized(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function `materialize` its result and then remove the tables that it made on the way."""
+
+    @wraps(build)
+    def run(*args, **kwargs) -> DataFrame:
+        scope = _scope.get()
+        with intermediate_tables():
+            return _store(build(*args, **kwargs), scope)
+
+    return run
+
+
+def _store(frame: DataFrame, scope: list[OwnFolder] | None) -> DataFrame:
     workspace = new_workspace(frame.sparkSession, "step")
-    if (scope := _scope.get()) is None:
+    if scope is None:
         workspace.remove_at_exit()
     else:
         scope.append(workspace)
