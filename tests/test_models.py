@@ -144,6 +144,20 @@ def test_missing_traffic_is_recovered_exactly_when_it_follows_the_model(spark, o
     assert_rows(missing_traffic.missing_traffic(history_of(spark, readings)), expected)
 
 
+@pytest.mark.parametrize("stretches", [768, 300])
+def test_missing_traffic_is_fitted_along_a_chain_of_short_lived_towers(spark, monkeypatch, stretches):
+    monkeypatch.setattr(missing_traffic, "STRETCHES", stretches)
+    draw = np.random.default_rng(15)
+    levels, factors = draw.uniform(1, 100, 668), draw.uniform(0.2, 3, 672)
+    readings = [
+        (tower, "N", at(hours=hour), -70, level * factors[hour])
+        for tower, level in enumerate(levels)
+        for hour in (tower, tower + 1, tower + 3, tower + 4)
+    ]
+    found = missing_traffic.missing_traffic(history_of(spark, readings)).orderBy("hour_start").collect()
+    assert [row.missing_mb for row in found[2:-2]] == pytest.approx(levels * factors[2:-2], rel=1e-7)
+
+
 def test_missing_traffic_equals_plain_alternating_scaling_on_the_sample(sample):
     volumes = to_pandas(sample.tower_hours()).pivot(index="tower_id", columns="epoch_hour", values="data_volume_mb")
     heard, factors = volumes.notna().to_numpy(), np.ones(volumes.shape[1])
@@ -155,8 +169,7 @@ def test_missing_traffic_equals_plain_alternating_scaling_on_the_sample(sample):
     assert [row[3] for row in sorted(found)] == pytest.approx(levels @ silent * factors, rel=1e-8)
 
 
-def test_missing_traffic_stays_finite_and_not_negative_where_no_fit_exists(spark, monkeypatch):
-    monkeypatch.setattr(missing_traffic, "MAX_PASSES", 25)
+def test_missing_traffic_stays_finite_and_not_negative_where_no_fit_exists(spark):
     cells = {(1, 0): 5, (1, 2): 0, (2, 1): 3, (2, 2): 4, (3, 3): INFINITE}
     readings = [(tower, "N", at(hours=hour), -70, volume) for (tower, hour), volume in cells.items()]
     found = missing_traffic.missing_traffic(history_of(spark, readings))

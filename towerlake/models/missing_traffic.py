@@ -1,9 +1,10 @@
 """Estimating the traffic that hourly totals lack because towers were silent."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +18,10 @@ logger = logging.getLogger(__name__)
 
 # The fit is done when every hour's fitted volume is this close to the reported one, relatively.
 TOLERANCE = 1e-10
-# Some patterns of silence and zeros allow no fit at all, so the search has to end somewhere.
-MAX_PASSES = 300
-# How many earlier passes are combined to speed up the next.
-MEMORY = 20
+# Newton steps move the factors of at most this many stretches of hours, so their matrix has a fixed size.
+STRETCHES = 768
+# Logarithms of factors that lie farther apart than this leave the range of doubles.
+_LOG_RANGE = 600
 
 
 def missing_traffic(history: History) -> DataFrame:
@@ -31,7 +32,7 @@ def missing_traffic(history: History) -> DataFrame:
     silent only between its first and last reading.
 
     The factors are one number per hour of the calendar. Given them, a tower's level follows from its own row, so a
-    pass is one scan and one small aggregate.
+    pass is one scan and one small aggregate. Passes go on until the fit is within the tolerance.
     """
     first_hour = history.period.first_hour
     hours = F.col("hours")
@@ -50,7 +51,10 @@ def missing_traffic(history: History) -> DataFrame:
         present = towers.withColumn("level", _level(factors)).select("level", F.explode(hours).alias("hour"))
         return _sum_by_hour(present, F.col("level"), length)
 
-    factors = _fit_factors(volumes, levels_by_hour)
+    def coupling(factors: np.ndarray, stretch_of: np.ndarray) -> tuple[np.ndarray, int]:
+        return _coupling(towers, factors, stretch_of), towers.agg(F.max(F.array_max(hours) - hours[0])).first()[0] + 1
+
+    factors = _fit_factors(volumes, levels_by_hour, coupling)
     silent_hours = F.array_except(F.sequence(F.array_min(hours), F.array_max(hours)), hours)
     silent = (
         towers.withColumn("level", _level(factors))
@@ -86,23 +90,69 @@ def _sum_by_hour(rows: DataFrame, value: Column, length: int) -> np.ndarray:
     return sums
 
 
-def _fit_factors(volumes: np.ndarray, levels_by_hour: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Rescale the factors until each hour matches, with Anderson acceleration for towers that rarely overlap."""
+def _coupling(towers: DataFrame, factors: np.ndarray, stretch_of: np.ndarray) -> np.ndarray:
+    """For each two stretches, the sum over towers of their total times the shares of it that fall in the two."""
+    size = int(stretch_of[-1]) + 1
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((size, size))
+        for part in (batch[at : at + 1024] for batch in batches for at in range(0, len(batch), 1024)):
+            hours, towers_of = part["hours"].flatten().to_numpy(), part["hours"].value_parent_indices().to_numpy()
+            cells = (towers_of - towers_of[0]) * size + stretch_of[hours]
+            shares = np.bincount(cells, factors[hours], len(part) * size).reshape(-1, size)
+            shares /= shares.sum(axis=1, keepdims=True)
+            sums += (shares.T * part["total"].to_numpy()) @ shares
+        rows, columns = np.nonzero(np.triu(sums, 1))
+        yield pa.record_batch({"cell": rows * size + columns, "weight": sums[rows, columns]})
+
+    cells = towers.where("total > 0").select("hours", "total").mapInArrow(partial_sums, "cell bigint, weight double")
+    found = cells.groupBy("cell").agg(F.sum("weight").alias("weight")).toArrow()
+    upper = np.bincount(found["cell"].to_numpy(), found["weight"].to_numpy(), size * size).reshape(size, size)
+    return upper + upper.T
+
+
+def _fit_factors(
+    volumes: np.ndarray,
+    levels_by_hour: Callable[[np.ndarray], np.ndarray],
+    coupling: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, int]],
+) -> np.ndarray:
+    """Minimise a convex function of the log factors whose gradient is each hour's fitted less its reported volume.
+
+    Rescaling each hour always lowers it, and soon ends if towers overlap well. Whenever that is slow, a damped Newton
+    step follows. If zeros allow no exact fit, the misfit still falls below the tolerance as some factors drift apart.
+    The search gives up only when they can no longer be represented.
+
+    Args:
+        coupling: Gives `_coupling`, and the most hours that one tower's readings span.
+    """
     busy = volumes > 0
-    factors = np.zeros_like(volumes)
-    if not busy.any():
-        return factors
-    logs = np.log(volumes[busy] / volumes[busy].mean())
-    proposals, misfits = [], []
-    for _ in range(MAX_PASSES):
-        factors[busy] = np.exp(logs)
-        misfit = np.log(volumes[busy] / (factors * levels_by_hour(factors))[busy])
-        if np.abs(misfit).max() < TOLERANCE:
-            return factors
-        proposals, misfits = [*proposals[-MEMORY:], logs + misfit], [*misfits[-MEMORY:], misfit]
-        mix = np.linalg.lstsq(np.diff(misfits, axis=0).T, misfit)[0]
-        # The leap is limited to a factor of e, so that a poor extrapolation cannot throw the fit away.
-        leap = np.diff(proposals, axis=0).T @ mix
-        logs = proposals[-1] - leap / max(1.0, np.abs(leap).max())
-    logger.warning("levels and factors did not settle in %d passes; the reported volumes may allow no fit", MAX_PASSES)
+    stretch_of = np.arange(len(volumes)) * min(STRETCHES, len(volumes)) // max(len(volumes), 1)
+    factors, last_misfit, was_newton = np.zeros_like(volumes), np.inf, False
+    logs = np.log(volumes[busy])
+    while busy.any():
+        factors[busy] = np.exp(logs - (logs.max() + logs.min()) / 2)
+        fitted = factors * levels_by_hour(factors)
+        step = np.log(volumes[busy] / fitted[busy])
+        if (misfit := np.abs(step).max()) < TOLERANCE:
+            break
+        was_newton = misfit > last_misfit / 4 and not was_newton
+        if was_newton:
+            step = _newton_step(volumes - fitted, fitted, stretch_of, *coupling(factors, stretch_of))[busy]
+        logs, last_misfit = logs + step, 0 if last_misfit == 0 or was_newton else misfit
+        if not np.ptp(logs) < _LOG_RANGE:
+            logger.warning("no levels and factors reproduce the reported volumes; the misfit is %.1e", misfit)
+            break
     return factors
+
+
+def _newton_step(
+    shortfall: np.ndarray, fitted: np.ndarray, stretch_of: np.ndarray, weights: np.ndarray, span: int
+) -> np.ndarray:
+    """The step is damped by how far it moves one tower's hours apart, which guarantees progress without a search."""
+    scale = np.sqrt(np.bincount(stretch_of, fitted))
+    scale[scale == 0] = 1
+    # The ridge only fixes the scale that levels and factors can trade between them.
+    curvature = (np.diag(weights.sum(axis=1)) - weights) / np.outer(scale, scale) + 1e-13 * np.eye(len(scale))
+    step = (np.linalg.solve(curvature, np.bincount(stretch_of, shortfall) / scale) / scale)[stretch_of]
+    spread = np.ptp(np.lib.stride_tricks.sliding_window_view(step, span), axis=1).max()
+    return step * (np.log1p(spread) / spread if spread else 1)
