@@ -71,14 +71,18 @@ def regional_incidents(history: History, min_share: float = 0.5, min_towers: int
     """The stretches in which many of a known region's towers were silent at once.
 
     These point to a shared cause, such as a power cut or a lost file, and not to the towers. A tower belongs to the
-    region that it last named, and counts as silent only if it reports again later.
+    known region that it last named. One that has not reported again is silent until the period ends, and an incident
+    that lasts until then is ``ongoing``.
     """
     hour, step = F.col("epoch_hour"), F.col("step")
     silent, share = F.col("silent_towers"), F.col("silent_share")
+    end_of_period = F.lit(history.period.end_hour)
+    named = F.max_by("region", F.when(is_known_region(F.col("region")), F.col("timestamp")))
+    last_named = F.last("region", ignorenulls=True).over(Window.partitionBy("tower_id").orderBy(hour))
     hours = (
-        history.tower_hours(F.max_by("region", "timestamp").alias("region"))
-        .withColumn("silence", F.coalesce(_next("epoch_hour") - hour - 1, F.lit(0)))
-        .where(is_known_region(F.col("region")))
+        history.tower_hours(named.alias("region"))
+        .withColumns({"silence": F.coalesce(_next("epoch_hour"), end_of_period) - hour - 1, "region": last_named})
+        .where(F.col("region").isNotNull())
         .withColumn("step", F.explode(F.sequence(F.lit(0), "silence")))
         .groupBy("region", (hour + step).alias("epoch_hour"))
         .agg(F.count_if(step > 0).alias("silent_towers"), F.avg((step > 0).cast("int")).alias("silent_share"))
@@ -93,6 +97,7 @@ def regional_incidents(history: History, min_share: float = 0.5, min_towers: int
             F.max(silent).alias("peak_silent_towers"),
             F.max(share).alias("peak_silent_share"),
             F.sum(silent).alias("lost_tower_hours"),
+            (F.max(hour) + 1 == end_of_period).alias("ongoing"),
         )
         .drop("incident")
     )

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from towerlake.functions import utc
 from towerlake.functions.constants import is_one_of
 from towerlake.operators import cleaning, gold
+from towerlake.operators.joins import broadcast_if_small
 from towerlake.schemas import BATCH, BATCH_KEY, READING_KEY, READING_VALUES
 from towerlake.settings import DEFAULT_SETTINGS, Settings
+from towerlake.sources.scratch import materialize
 from towerlake.sources.tables import batch_dates
 
 # The units in which senders mistakenly count, with how many make a second, in the order in which they are tried.
@@ -49,11 +51,8 @@ def cross_batch_duplicates(silver: DataFrame) -> DataFrame:
     )
 
 
-def repair_epoch_units(silver: DataFrame, max_delay_days: int = 7) -> DataFrame:
-    """For each reading without an event time: the unit that places it shortly before its batch, and the time then.
-
-    ``already_present`` tells that the tower has a reading at that second, so adding this one would count it twice.
-    """
+def repaired_epoch(max_delay_days: int = 7) -> Column:
+    """The first ``unit`` that places a row's timestamp shortly before its batch, with its ``seconds``; else null."""
     batch_day = F.unix_date(BATCH).cast("bigint")
     earliest, end = ((batch_day + days) * utc.SECONDS_PER_DAY for days in (-max_delay_days, 1))
 
@@ -62,15 +61,26 @@ def repair_epoch_units(silver: DataFrame, max_delay_days: int = 7) -> DataFrame:
         fits = (seconds >= earliest) & (seconds < end)
         return F.when(fits, F.struct(F.lit(unit).alias("unit"), seconds.alias("seconds")))
 
-    repair = F.col("repair")
-    undated = (
+    return F.coalesce(*(attempt(unit, per_second) for unit, per_second in EPOCH_UNITS.items()))
+
+
+def repair_epoch_units(silver: DataFrame, max_delay_days: int = 7) -> DataFrame:
+    """For each reading without an event time: the unit that places it shortly before its batch, and the time then.
+
+    ``already_present`` tells that the tower has a reading at that second, so adding this one would count it twice.
+    Only the readings at those seconds are taken from the history, and the scan is limited to their range.
+    """
+    repair, key = F.col("repair"), ["tower_id", "seconds"]
+    undated = materialize(
         silver.where(F.col("event_time").isNull())
-        .withColumn("repair", F.coalesce(*(attempt(unit, per_second) for unit, per_second in EPOCH_UNITS.items())))
+        .select(*BATCH_KEY, "data_volume_mb", repaired_epoch(max_delay_days).alias("repair"))
         # A reading that no unit fits looks up its own timestamp, so that those of one tower do not share a null key.
         .withColumn("seconds", F.coalesce(repair["seconds"], "timestamp"))
     )
-    stored = silver.select("tower_id", F.col("timestamp").alias("seconds"), F.lit(True).alias("stored")).distinct()
-    return undated.join(stored, ["tower_id", "seconds"], "left").select(
+    first, last = undated.agg(F.min(repair["seconds"]), F.max(repair["seconds"])).first()
+    in_range = silver.where(F.col("timestamp").between(first, last)).select(*READING_KEY).toDF(*key)
+    stored = in_range.join(broadcast_if_small(undated.where(repair.isNotNull()).select(*key)), key, "semi").distinct()
+    return undated.join(stored.withColumn("stored", F.lit(True)), key, "left").select(
         *BATCH_KEY,
         F.coalesce(repair["unit"], F.lit("unknown")).alias("unit"),
         F.timestamp_seconds(repair["seconds"]).alias("repaired_time"),
@@ -79,23 +89,34 @@ def repair_epoch_units(silver: DataFrame, max_delay_days: int = 7) -> DataFrame:
     )
 
 
-def clock_faults(silver: DataFrame, max_delay_days: int = 7) -> DataFrame:
-    """The towers whose clocks need attention, with how many readings had no time, a future one or one long past.
+def clock_faults(
+    silver: DataFrame, max_delay_days: int = 7, min_readings: int = 6, min_share: float = 0.5
+) -> DataFrame:
+    """The towers with readings that had no time, a future one or one long past, and which of them need a repair.
 
-    Such readings are valid, but gold leaves them out or books them to the wrong day.
+    Such readings are valid, but gold leaves them out or books them to the wrong day. Nearly every tower sends a stray
+    one at times. A batch is a tower's *bad batch* if it holds ``min_readings`` or more of them and they are at least
+    ``min_share`` of what the tower sent in it. ``fault`` is ``lasting`` for a tower with a bad batch, else ``stray``.
     """
     delay = F.datediff(BATCH, utc.utc_date(F.col("event_time")))
     faults = {"undated": delay.isNull(), "ahead": delay < 0, "reset": delay > max_delay_days}
-    faulty = reduce(or_, faults.values())
+    batches = silver.groupBy("tower_id", BATCH).agg(
+        F.count("*").alias("readings"),
+        *(F.count_if(fault).alias(name) for name, fault in faults.items()),
+        F.sum(F.when(reduce(or_, faults.values()), F.col("data_volume_mb"))).alias("misplaced_mb"),
+    )
+    faulty = sum(map(F.col, faults))
+    is_bad = (faulty >= min_readings) & (faulty >= min_share * F.col("readings"))
     return (
-        silver.groupBy("tower_id")
+        batches.groupBy("tower_id")
         .agg(
-            F.count("*").alias("readings"),
-            *(F.count_if(fault).alias(name) for name, fault in faults.items()),
-            F.sum(F.when(faulty, F.col("data_volume_mb"))).alias("misplaced_mb"),
-            F.max(F.when(faulty, F.col(BATCH))).alias("last_faulty_batch"),
+            *(F.sum(name).alias(name) for name in ("readings", *faults, "misplaced_mb")),
+            F.max(F.when(faulty > 0, F.col(BATCH))).alias("last_faulty_batch"),
+            (F.sum(faulty) / F.sum("readings")).alias("faulty_share"),
+            F.count_if(is_bad).alias("bad_batches"),
         )
         .where(F.col("last_faulty_batch").isNotNull())
+        .withColumn("fault", F.when(F.col("bad_batches") > 0, "lasting").otherwise("stray"))
     )
 
 

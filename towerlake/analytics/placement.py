@@ -21,10 +21,13 @@ def region_history(history: History) -> DataFrame:
     )
 
 
-def repair_regions(history: History) -> DataFrame:
+def repair_regions(history: History, *carried: str) -> DataFrame:
     """Give each reading without a known region the one that its tower last named, or else the first it ever named.
 
     The search runs within each day, and beyond it over one summary row per tower and day.
+
+    Args:
+        carried: Further columns of the readings to return.
     """
     known = F.when(is_known_region(F.col("region")), F.col("region"))
     known_at = F.when(known.isNotNull(), F.col("timestamp"))
@@ -51,5 +54,5 @@ def repair_regions(history: History) -> DataFrame:
         .where(known.isNull())
         .join(other_days, ["tower_id", "date"])
         .withColumns({"repaired_region": F.coalesce(earlier, later), "basis": basis})
-        .select("tower_id", "timestamp", "region", "repaired_region", "basis")
+        .select("tower_id", "timestamp", "region", "repaired_region", "basis", *carried)
     )

@@ -71,15 +71,12 @@ def signal_trend(history: History) -> DataFrame:
     signal = F.col("signal_strength")
     days = (F.col("timestamp") - history.period.first_hour * utc.SECONDS_PER_HOUR) / utc.SECONDS_PER_DAY
     readings = F.count("*")
-    slope = F.regr_slope(signal, days)
-    unexplained = F.greatest(F.var_pop(signal) - slope * F.covar_pop(signal, days), F.lit(0.0))
-
-    def fitted(value: Column) -> Column:
-        return F.when(readings >= MIN_TREND_READINGS, value)
-
-    return history.readings.groupBy("tower_id").agg(
+    line = {"slope_db_per_day": F.regr_slope(signal, days), "start_signal": F.regr_intercept(signal, days)}
+    lines = history.readings.groupBy("tower_id").agg(
         readings.alias("readings"),
-        fitted(slope).alias("slope_db_per_day"),
-        fitted(F.regr_intercept(signal, days)).alias("start_signal"),
-        fitted(F.sqrt(unexplained)).alias("rmse"),
+        *(F.when(readings >= MIN_TREND_READINGS, value).alias(name) for name, value in line.items()),
     )
+    # The residuals are measured against the line itself: variance less explained variance cancels on a steep one.
+    residual = signal - F.col("start_signal") - F.col("slope_db_per_day") * days
+    fitted = Lookup(lines, ["tower_id"]).join(history.readings, spread_by="timestamp")
+    return fitted.groupBy(*lines.columns).agg(F.sqrt(F.avg(residual * residual)).alias("rmse"))

@@ -1,5 +1,6 @@
 """Silver across batches: each reading once, as it was last delivered, placed by when it happened."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -61,22 +62,23 @@ class History:
     period: Period
 
     @classmethod
-    def settle(cls, silver: DataFrame, period: Period | None = None) -> "History":
+    def settle(cls, silver: DataFrame, period: Period | None = None, then_by: Sequence[str] = ()) -> "History":
         """Keep the readings dated within the period, and of one sent in several batches the latest delivery.
 
-        The period defaults to that of the batches, which leaves out reset clocks.
+        The period defaults to that of the batches, which leaves out reset clocks. ``then_by`` names the columns whose
+        least values decide if one batch holds a reading twice.
         """
         period = period or Period.of(silver)
         event_time, timestamp = F.col("event_time"), F.col("timestamp")
-        latest_first = tower_day_window().orderBy(timestamp, F.desc(BATCH))
+        latest_first = tower_day_window().orderBy(timestamp, F.desc(BATCH), *then_by)
         readings = (
             silver.where(period.contains(event_time))
-            .select(*READING_KEY, *READING_VALUES, BATCH, utc.utc_date(event_time).alias("date"))
+            .select(*READING_KEY, *READING_VALUES, BATCH, *then_by, utc.utc_date(event_time).alias("date"))
             # Joins on tower and day add this filter to some branches only, and those could not share one shuffle.
             .where(F.isnotnull("tower_id") & F.isnotnull("date"))
             .withColumn("superseded", F.lag(timestamp).over(latest_first).eqNullSafe(timestamp))
             .where(~F.col("superseded"))
-            .drop("superseded", BATCH)
+            .drop("superseded", BATCH, *then_by)
             .withColumn("event_time", F.timestamp_seconds(timestamp))
             .withColumn("epoch_hour", utc.epoch_hour(event_time))
         )

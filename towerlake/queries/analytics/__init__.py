@@ -171,7 +171,10 @@ def epoch_unit_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tower_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The towers whose clocks are in the wrong unit, run ahead or were reset, and the traffic that this misplaces."""
+    """The towers whose clocks are in the wrong unit, run ahead or were reset, and the traffic that this misplaces.
+
+    Those with a lasting fault need a repair; the others only sent stray rows.
+    """
     return deliveries.clock_faults(Dataset(spark, data_dir).reading_history())
 
 
