@@ -15,7 +15,8 @@ from tests.builders import HEADER, NOW, at, day, utc_time
 from towerlake import schemas
 from towerlake.functions.naming import daily_file_name_of
 from towerlake.functions.utc import MAX_EPOCH_SECONDS
-from towerlake.sources.landing import FILES_SCHEMA, LINES_SCHEMA
+from towerlake.sources.csv_records import LINES_SCHEMA
+from towerlake.sources.landing import FILES_SCHEMA
 
 SCHEMAS = {
     "raw_readings": schemas.RAW_READINGS,
@@ -24,6 +25,7 @@ SCHEMAS = {
     "landing_files": FILES_SCHEMA,
     "landing_lines": LINES_SCHEMA,
     "run_requests": "request_id bigint, run_date string, run_type string, requested_at timestamp",
+    "events": "user_id bigint, event_type string, value double, props string",
 }
 
 HEADERS = [
@@ -38,7 +40,7 @@ HEADERS = [
 
 
 def write_extract(folder: Path, with_rows: bool = True) -> str:
-    """Write the six tables into a folder, or only their schemas."""
+    """Write the tables into a folder, or only their schemas."""
     draw = random.Random(6)
     files, lines = _landing(draw)
     tables = {
@@ -48,6 +50,9 @@ def write_extract(folder: Path, with_rows: bool = True) -> str:
         "landing_files": files,
         "landing_lines": lines,
         "run_requests": _requests(),
+        "events": [
+            (n or None, "view", value, "{}") for n, value in enumerate([1.0, 2.0] * 9 + [float("nan"), -1.0, 9.0])
+        ],
     }
     for name, rows in tables.items():
         schema = StructType.fromDDL(SCHEMAS[name])
@@ -69,10 +74,10 @@ def _texts(draw: random.Random, batch: int) -> dict[str, str | None]:
     floods = draw.random() < 1 / 3
     tower, epoch = (7, at(batch)) if floods else (draw.choice([-1, 0, 1, 2, 3, 99]), _epoch(draw, batch))
     return {
-        "tower_id": dirty(tower, f"{tower}.0", "1.5"),
+        "tower_id": dirty(tower, f"{tower}.0", "1.5", f"T{tower}", "TT1"),
         "region": dirty(draw.choice(["North", "south", "EAST"]), " West", 'a "b", c', " "),
-        "timestamp": dirty(epoch, "9" * 20),
-        "signal_strength": dirty(draw.choice([-150, -130.5, -70, -70, 50, 75]), "inf", "-0"),
+        "timestamp": dirty(epoch, "9" * 20, "2025-11-19T00:00:07", "2025-02-30T00:00:00"),
+        "signal_strength": dirty(draw.choice([-150, -130.5, -70, -70, 50, 75]), "inf", "-0", "\u221270dBm", "-70 dBm "),
         "data_volume_mb": dirty(draw.choice([0, 1, 1, 2, 2.5, 3, 4, 9, 14, 40, 900]), "-1", "-0", "1,5"),
     }
 

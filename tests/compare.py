@@ -7,7 +7,9 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("raw_readings", "resent_readings", "reading_history", "landing_files", "landing_lines", "run_requests")
+TABLES = (
+    "raw_readings", "resent_readings", "reading_history", "landing_files", "landing_lines", "run_requests", "events",
+)
 
 
 def duckdb_over(data_dir: Path | str) -> duckdb.DuckDBPyConnection:

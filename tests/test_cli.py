@@ -16,7 +16,8 @@ def towerlake(spark, lake, tmp_path):
     write_daily_file(source, day(1), f"1,North,{at(1)},-70,512")
 
     def run(command, *arguments):
-        folders = ["--lake", lake.root.path] + ([] if command in ("reprocess", "status") else ["--source", str(source)])
+        reads_files = command not in ("reprocess", "status", "recover", "compact")
+        folders = ["--lake", lake.root.path] + ["--source", str(source)] * reads_files
         return main([command, *folders, *map(str, arguments)], spark)
 
     return run
@@ -37,7 +38,7 @@ def test_run_backfill_reprocess_and_query(spark, lake, towerlake, capsys, tmp_pa
     ]
 
     assert towerlake("reprocess", "--max-signal", 100, DAY) == 0
-    assert towerlake("resume") == towerlake("status") == 0
+    assert towerlake("resume") == towerlake("status") == towerlake("recover") == towerlake("compact") == 0
 
     output = str(tmp_path / "trend")
     assert main(["query", "region_traffic_trend", "--data", lake.root.path, "--output", output], spark) == 0

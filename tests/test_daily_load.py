@@ -1,6 +1,7 @@
 """The daily load from real files to stored tables. The faulty deliveries are made up."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from tests.builders import DAY, HEADER, NOW, at, day, raw_frame, write_daily_fil
 from tests.compare import assert_rows, rows_of
 from towerlake import DailyLoad, Failure, Lake, Landing, Stage, load_day
 from towerlake.errors import LoadError, MissingBatchError, MissingColumnsError
-from towerlake.operators import joins
-from towerlake.plans import audits, stages
+from towerlake.operators import bronze, joins
+from towerlake.plans import audits, compaction, recovery, stages
 from towerlake.sources.scratch import shared_folder, small_frame
 from towerlake.sources.tables import ExternalTable
 
@@ -41,9 +42,7 @@ def week(spark, tmp_path_factory, landing):
 
 def contents(lake, dates=None):
     tables = (lake.bronze, lake.silver, lake.quarantine, lake.quality_reports, lake.gold_hourly, lake.gold_daily)
-    return [
-        rows_of(table.read(dates).drop("source_order", "kept_source_order", "anomalies_sample")) for table in tables
-    ]
+    return [rows_of(table.read(dates)) for table in (*tables, lake.load_checks)]
 
 
 def stored_files(lake, dates):
@@ -148,7 +147,7 @@ def test_a_crash_is_logged_and_a_restart_redoes_only_what_is_unfinished(spark, w
 def test_a_rerun_that_stops_is_unfinished_although_older_gold_is_there(lake, landing):
     load = DailyLoad(lake)
     load.run(landing, [GOOD])
-    stopped = replace(load, should_stop=lambda stage: stage == Stage.BRONZE).run(landing, [GOOD])
+    stopped = replace(load, should_stop=lambda stage, _: stage == Stage.BRONZE).run(landing, [GOOD])
     assert stopped.failures == {GOOD: Failure(Stage.BRONZE, "stopped")}
     assert load.resume().failures[GOOD].cause == "no_source"
     assert load.resume(landing).loaded == [GOOD]
@@ -201,3 +200,89 @@ def test_silver_fails_naming_every_missing_column(spark, lake):
     with pytest.raises(MissingColumnsError, match="lacks region, timestamp"):
         stages.build_silver(lake, [DAY])
     assert_rows(lake.bronze.read().select("extra_columns"), [([("Region", "North")],)])
+
+
+def test_a_load_stores_and_returns_its_warnings(week):
+    assert week.warnings == {
+        GOOD: {"null_pct_data_volume_mb": 25.0, "duplicate_rows": 1.0},
+        HEADER_ONLY: {"lag_days": None},
+        NO_VOLUMES: {"null_pct_data_volume_mb": 100.0},
+    }
+    assert_rows(
+        week.quality_history().where("metric = 'gold_records'").drop("metric"),
+        [
+            (GOOD, 1.0, False, None),
+            (EXTRA, 1.0, False, 1.0),
+            (HEADER_ONLY, 0.0, False, 1.0),
+            (NO_VOLUMES, 0.0, False, 0.0),
+        ],
+    )
+
+
+def test_a_second_delivery_that_lacks_columns_leaves_a_loaded_day_as_it_was(spark, lake, landing, tmp_path):
+    load = DailyLoad(lake)
+    load.run(landing, [GOOD])
+    before = contents(lake)
+    write_daily_file(tmp_path, GOOD, "1,2", header="tower_id,region,timestamp,signal_strength")
+    refused = {GOOD: Failure(Stage.VALIDATE, "bad_schema", "lacks data_volume_mb")}
+    assert load.run(Landing.from_folder(spark, str(tmp_path)), [GOOD]).failures == refused
+    assert load.run_rows(raw_frame(spark, [(GOOD, 1, "N", at(), -70, 1)]).drop("data_volume_mb")).failures == refused
+    assert contents(lake) == before and load.unfinished() == {}
+    assert load.reprocess().loaded == [GOOD]
+
+
+def test_a_stop_ends_only_the_dates_that_it_names(lake, landing):
+    stopping = DailyLoad(lake, should_stop=lambda stage, batch: (stage, batch) == (Stage.GOLD_DAILY, EXTRA))
+    result = stopping.run(landing, [GOOD, EXTRA])
+    assert (result.loaded, result.failures) == ([GOOD], {EXTRA: Failure(Stage.GOLD_DAILY, "stopped")})
+    assert DailyLoad(lake).resume().loaded == [EXTRA]
+
+
+def test_rows_in_no_order_give_one_file_per_small_batch(spark, lake):
+    rows = [(day(n % 3), n, "N", at(), -70, n % 2 - 1) for n in range(300)]
+    raw = raw_frame(spark, rows).repartition(8)
+    stages.ingest_rows(lake, raw)
+    stages.build_silver(lake, lake.bronze.partitions(), source=ExternalTable(raw))
+    assert [len(table.read().inputFiles()) for table in (lake.bronze, lake.silver, lake.quarantine)] == [3, 3, 3]
+
+
+def test_recovery_displaces_nothing_and_is_finished_after_a_crash(spark, lake, monkeypatch):
+    rows = [
+        (DAY, "T1", "N", at(), -70, 1),
+        (DAY, 1, "N", at(), -70, 2),
+        (DAY, "T2", "N", "2025-11-03T00:00:05", "\u221270dBm", "4MB"),
+        (DAY, 2, "N", at(seconds=5), -70, "8MB"),
+        (DAY, 3, "N", "2025-11-03T24:00:00", -70, 16),
+        (day(1), 4, "N", at(1), -70, "32MB"),
+    ]
+    DailyLoad(lake).run_rows(raw_frame(spark, rows))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(lake.gold_daily, "replace", lambda *_: 1 / 0)
+        recovery.recover(lake)
+    assert recovery.recover(lake) == [DAY, day(1)]
+    assert recovery.recover(lake) == []
+    everything = ["tower_id", "timestamp", "signal_strength", "data_volume_mb"]
+    assert_rows(
+        lake.silver.read().select("source_order", "repaired_columns"), [(2, None), (3, everything), (6, everything[3:])]
+    )
+    assert_rows(lake.quarantine.read().select("source_order"), [(1,), (4,), (5,)])
+    assert_rows(lake.gold_daily.read().select("daily_data_volume_mb"), [(6.0,), (32.0,)])
+
+
+def test_compaction_keeps_every_row_and_survives_a_crash_in_the_swap(spark, lake, monkeypatch):
+    for first in (1, 10, 20):
+        lake.bronze.append(
+            bronze.as_bronze(raw_frame(spark, [(day(n), n, None, "x", -70, 1) for n in range(3)], first))
+        )
+    before, arriving = rows_of(lake.bronze.read()), lake.bronze.read([day(2)]).inputFiles()
+    with monkeypatch.context() as patch, pytest.raises(LoadError, match="differ"):
+        patch.setattr(compaction, "per_day", lambda layout: layout.limit(1))
+        compaction.compact(lake.bronze, [DAY, day(1)])
+    assert not list(Path(lake.bronze.location, "_pending").iterdir())
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(lake.bronze, "_apply", lambda _: 1 / 0)
+        compaction.compact(lake.bronze, [DAY])
+    assert compaction.compact(lake.bronze, [DAY, day(1)]) == [day(1)]
+    assert compaction.compact(lake.bronze, [DAY, day(1)]) == []
+    assert [len(lake.bronze.file_sizes(day(n))) for n in range(3)] == [1, 1, 3]
+    assert (rows_of(lake.bronze.read()), lake.bronze.read([day(2)]).inputFiles()) == (before, arriving)

@@ -1,10 +1,15 @@
 """Reading a real folder of CSV files. The broken files are made up."""
 
+import csv
+import io
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import DAY, HEADER, day, write_daily_file
 from tests.compare import assert_rows
-from towerlake import Landing
+from towerlake import DailyLoad, Failure, Landing, Stage
 from towerlake.operators import bronze
 from towerlake.quality import files
 from towerlake.schemas import REQUIRED_COLUMNS
@@ -73,16 +78,48 @@ def test_file_order_survives_splitting_a_file_across_tasks(spark, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
     try:
         rows = rows_in(spark, tmp_path).select("processing_date", "source_order", "tower_id", F.spark_partition_id())
-        found = sorted(rows.collect())
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    found = sorted(rows.collect())
     assert len({task for *_, task in found}) > 10
     assert [int(row.tower_id) for row in found] == [*range(count), *range(count)]
-    assert len({(row.processing_date, row.source_order) for row in found}) == 2 * count
+    assert [row.source_order for row in found] == [*range(1, count + 1)] * 2
 
 
 def test_broken_lines_are_counted_in_a_real_folder(spark, tmp_path):
     write_daily_file(tmp_path, DAY, '1,"a,b",1,1,1', "", " \t\r", "1,2", "1,N,1,1,1,", f"\ufeff{HEADER}\r")
     write_daily_file(tmp_path, day(1))
-    report = files.malformed_lines(Landing.from_folder(spark, str(tmp_path), count_blank_lines=True))
-    assert_rows(report.drop("first_malformed"), [(DAY, 6, 2, 1, 1, 1), (day(1), 0, 0, 0, 0, 0)])
+    report = files.malformed_lines(Landing.from_folder(spark, str(tmp_path)))
+    assert_rows(report, [(DAY, 6, 2, 1, 1, 1, 4), (day(1), 0, 0, 0, 0, 0, None)])
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_quoted_line_breaks_are_read_as_the_csv_module_reads_them_wherever_splits_fall(spark, tmp_path, ending):
+    draw, text = random.Random(3), io.StringIO(newline="")
+    pieces = ["x", "x" * 30, ",", '"', '""', "\n", "\n\n", "\r\n", '",\n', '\n"', "1,N,1,1,1,a\n" * 20]
+    writer = csv.writer(text, lineterminator=ending)
+    writer.writerow([*REQUIRED_COLUMNS, "two\nlines"])
+    for row in range(400):
+        writer.writerow([row, "".join(draw.choices(pieces, k=row % 3)), 1, 1, 1, "".join(draw.choices(pieces, k=4))])
+        text.write(f'{row},6" dish,1,1,1,plain{ending}' * (row % 9 == 0))
+    write_daily_file(tmp_path, DAY).write_bytes(text.getvalue().encode())
+    write_daily_file(tmp_path, day(1), '7,"N",1,1,1')
+    _, *records = csv.reader(io.StringIO(text.getvalue(), newline=""))
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        rows = rows_in(spark, tmp_path)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = [(DAY, number, own[0], own[1] or None, own[5], False) for number, own in enumerate(records, 1)]
+    remark = F.col("extra_columns")["two\nlines"]
+    found = rows.select("processing_date", "source_order", "tower_id", "region", remark, "malformed")
+    assert_rows(found, [*expected, (day(1), 1, "7", "N", None, False)])
+
+
+def test_a_quote_that_is_never_closed_fails_its_day_alone(spark, lake, tmp_path):
+    write_daily_file(tmp_path, DAY, '1,"North,1,-70,5', "2,North,1,-70,10")
+    write_daily_file(tmp_path, day(1), '1,"North\nEast",1,-70,5', "2,North,1,-70,10")
+    result = DailyLoad(lake).run(Landing.from_folder(spark, str(tmp_path)), [DAY, day(1)])
+    assert result.failures == {DAY: Failure(Stage.VALIDATE, "unreadable")}
+    assert_rows(lake.gold_daily.read().agg(F.sum("daily_data_volume_mb")), [(15.0,)])

@@ -3,14 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import DAY, at, day, raw_frame
-from towerlake.analytics import placement, towers
-from towerlake.operators import bronze, cleaning, gold
+from towerlake.analytics import deliveries, placement, towers
+from towerlake.operators import bronze, cleaning, gold, joins
 from towerlake.operators.verdicts import Verdicts
-from towerlake.plans import stages
+from towerlake.plans import quality_records, stages
 from towerlake.quality import outliers
 from towerlake.queries.dataset import Dataset
+from towerlake.sources.tables import ExternalTable
 
 
 @pytest.fixture
@@ -79,3 +81,33 @@ def test_linking_days_reads_and_shuffles_the_history_once(data, plan_of, analysi
 def test_a_stage_opens_only_the_requested_batches(spark, lake):
     stages.ingest_rows(lake, raw_frame(spark, [(batch, 1, "N", at(), -70, 1) for batch in (DAY, day(1))]))
     assert all(f"processing_date={DAY}" in file for file in lake.bronze.read([DAY]).inputFiles())
+
+
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0], ids=["few repeats", "many repeats"])
+@pytest.mark.parametrize("job", ["silver", "report"])
+def test_cleaning_parses_the_text_twice_and_shuffles_whole_rows_once(data, lake, monkeypatch, job, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    raw = ExternalTable(data.raw_readings())
+    if job == "silver":
+        stages.build_silver(lake, raw.partitions(), source=raw)
+    else:
+        quality_records.store_reports(lake, raw.rows)
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    assert sum(
+        "data_volume_mb:string" in scan.rpartition("ReadSchema")[2] and "reason" not in scan for scan in scans
+    ) == 2
+    assert sum(len(re.findall("REBALANCE|REPARTITION", plan)) for plan in plans if "anomalies_sample" not in plan) <= 1
+
+
+def test_repairing_units_takes_only_the_readings_it_looks_for_from_the_history(data, plan_of):
+    plan = plan_of(deliveries.repair_epoch_units(data.reading_history()))
+    tree = plan.partition("\n\n")[0]
+    assert "Exchange" not in tree.partition("BroadcastHashJoin LeftSemi")[2].replace("BroadcastExchange", "") != ""
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp", plan)

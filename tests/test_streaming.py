@@ -6,17 +6,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import DAY, at, day, raw_frame, silver_frame, utc_time, write_daily_file
+from tests.builders import DAY, HEADER, NOW, at, day, raw_frame, silver_frame, utc_time, write_daily_file
 from tests.compare import assert_rows
 from towerlake import DailyLoad
+from towerlake.functions.naming import daily_file_name_of
 from towerlake.operators import joins
+from towerlake.sources.csv_records import LINES_SCHEMA
+from towerlake.sources.landing import FILES_SCHEMA
+from towerlake.sources.scratch import small_frame
 from towerlake.streaming.base import read_inbox
 from towerlake.streaming.files import FileLoader, watch_folder
-from towerlake.streaming.layers import LiveHourlyTotals, LiveSilver
+from towerlake.streaming.layers import BronzeIngest, LiveHourlyTotals, LiveSilver
 from towerlake.streaming.monitors import QualityMonitor, TowerStatus, VolumeAlerts
 from towerlake.streaming.uptime import TowerUptime
 
 YEAR_2100 = 4_102_444_800
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @pytest.fixture
@@ -40,17 +45,49 @@ def forget_last_commit(lake, job):
         (commits / name).unlink(missing_ok=True)
 
 
-def test_silver_appends_new_readings_and_lets_an_earlier_row_displace_a_stored_one(spark, lake, deliver):
+def test_an_earlier_row_displaces_a_stored_one_without_a_rewrite_until_it_is_folded_in(spark, lake, deliver):
     job = LiveSilver(lake)
     deliver(job, raw_frame(spark, [(batch, 1, "N", at(), -70, 1) for batch in (DAY, day(1))], first_order=10))
-    first_files = set(lake.silver.read([day(1)]).inputFiles())
+    job.fold()
+    first_files = set(lake.silver.read().inputFiles())
     later = raw_frame(spark, [(day(1), 1, "N", at(), -70, 2), (day(1), 2, "N", YEAR_2100, -70, 3)], first_order=20)
     earlier = raw_frame(spark, [(DAY, 1, "N", at(), -70, -1), (DAY, "1.0", "N", at(), -70, 4)])
     deliver(job, later.unionByName(earlier))
 
-    stored = job.read().select("processing_date", "tower_id", "data_volume_mb", "source_order")
-    assert_rows(stored, [(DAY, 1, 4.0, 2), (day(1), 1, 1.0, 11), (day(1), 2, 3.0, 21)])
-    assert first_files < set(lake.silver.read([day(1)]).inputFiles())
+    columns = ("processing_date", "tower_id", "data_volume_mb", "source_order")
+    expected = [(DAY, 1, 4.0, 2), (day(1), 1, 1.0, 11), (day(1), 2, 3.0, 21)]
+    assert_rows(job.read().select(*columns), expected)
+    assert first_files == set(lake.silver.read().inputFiles())
+    job.fold()
+    assert_rows(lake.silver.read().select(*columns), expected)
+
+
+def test_a_late_reading_stores_only_itself_and_a_full_ring_of_changes_is_folded(spark, lake, deliver):
+    job = TowerUptime(lake)
+    job.fold_every = 2
+    deliver(job, silver_frame(spark, [(DAY, tower, "N", at(), -70, 1) for tower in range(3)]))
+    deliver(job, silver_frame(spark, [(DAY, 0, "N", at(hours=1), -70, 1)]))
+    folded = job.table.read().inputFiles()
+    deliver(job, silver_frame(spark, [(day(5), 1, "N", at(hours=1), -70, 1)]))
+    assert folded and job.table.read().inputFiles() == folded
+    assert_rows(job.read().select("tower_id", "readings"), [(0, 2), (1, 2), (2, 1)])
+
+
+def test_each_line_reaches_bronze_once_across_crashes(spark, lake, deliver):
+    name = daily_file_name_of(DAY)
+    job = BronzeIngest(lake, small_frame(spark, [(name, 99, NOW, HEADER)], FILES_SCHEMA))
+    deliver(job, small_frame(spark, [(1, name, "1,N,1,-70,1"), (2, name, " "), (3, "other.csv", "9")], LINES_SCHEMA))
+    deliver(job, small_frame(spark, [(4, name, "1,N,1,-70,1"), (5, name, "2,N")], LINES_SCHEMA))
+    assert_rows(
+        job.read().select("source_order", "tower_id", "malformed"), [(1, "1", False), (4, "1", False), (5, "2", True)]
+    )
+
+
+def test_a_restart_over_a_grown_history_keeps_the_fences(spark, lake, deliver):
+    VolumeAlerts(lake, silver_frame(spark, [(DAY, 1, "N", at(), -70, 1)]))
+    restarted = VolumeAlerts(lake, silver_frame(spark, [(DAY, tower, "N", at(), -70, 50) for tower in (1, 2)]))
+    deliver(restarted, raw_frame(spark, [(DAY, tower, "N", at(), -70, 5) for tower in (1, 2)]))
+    assert_rows(restarted.read().select("tower_id", "upper_fence", "basis"), [(1, 1.0, "tower"), (2, 1.0, "network")])
 
 
 def test_hourly_totals_take_late_rows_after_a_clock_from_the_future(spark, lake, deliver):
@@ -69,13 +106,14 @@ def test_hourly_totals_take_late_rows_after_a_clock_from_the_future(spark, lake,
     )
 
 
-def test_a_small_aggregate_keeps_few_state_stores_and_leaves_the_session_as_it_was(spark, lake, deliver):
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    job = QualityMonitor(lake)
+def test_a_small_aggregate_keeps_few_state_stores_and_never_touches_the_session(spark, lake, deliver, monkeypatch):
+    job, seen = QualityMonitor(lake), set()
+    aggregate = job._aggregate
+    monkeypatch.setattr(job, "_aggregate", lambda rows: seen.add(spark.conf.get(PARTITIONS)) or aggregate(rows))
     deliver(job, raw_frame(spark, [(DAY, 1, "N", at(), -70, 1)]))
     stores = Path(lake.root.path, "checkpoints", job.name, "state", "0").glob("[0-9]*")
     assert len(list(stores)) == job.state_partitions
-    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert seen == {spark.conf.get(PARTITIONS)} != {str(job.state_partitions)}
 
 
 def test_the_null_warning_is_raised_early_and_dropped_when_the_batch_recovers(spark, lake, deliver):
@@ -147,11 +185,19 @@ def test_landed_files_are_loaded_once_across_a_crash_and_bad_ones_are_recorded(s
     forget_last_commit(lake, loader)
     write_daily_file(source, day(2), f"1,North,{at(2)},-70,2")
     run()
+    write_daily_file(source, day(3)).write_bytes(b"")
+    run()
+    write_daily_file(source, day(4))
+    run()
 
     assert_rows(loader.read().select("processing_date", "daily_data_volume_mb"), [(DAY, 1.0), (day(2), 2.0)])
     assert_rows(
         loader.rejected.read().select("file_name", "cause"),
-        [("copy (1)+50%.csv", "bad_name"), ("network_metrics_20251104.csv", "bad_schema")],
+        [
+            ("copy (1)+50%.csv", "bad_name"),
+            ("network_metrics_20251104.csv", "bad_schema"),
+            ("network_metrics_20251106.csv", "empty"),
+        ],
     )
     finished = lake.log.read().where(F.col("status") == "finished").groupBy("processing_date", "stage").count()
     assert {row["count"] for row in finished.collect()} == {1}

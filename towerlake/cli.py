@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from towerlake.errors import LoadError
 from towerlake.functions.naming import parse_run_date
-from towerlake.plans import gate
+from towerlake.plans import compaction, gate, recovery
 from towerlake.plans.daily_load import DailyLoad, LoadResult, days_between
 from towerlake.queries.catalog import all_queries
 from towerlake.session import build_session
@@ -64,6 +64,18 @@ def _reprocess(spark: SparkSession, options: argparse.Namespace) -> None:
     _report(_load(spark, options).reprocess(options.dates or None))
 
 
+def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring back the quarantined readings that failed only on their notation."""
+    for day in recovery.recover(Lake(spark, options.lake), options.dates or None, _settings(options)):
+        print(json.dumps({"date": str(day), "recovered": True}))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files of bronze."""
+    for day in compaction.compact(Lake(spark, options.lake).bronze, options.dates or None):
+        print(json.dumps({"date": str(day), "compacted": True}))
+
+
 def _gate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check these days' files without loading them."""
     landing = Landing.from_folder(spark, options.source, options.dates)
@@ -107,9 +119,11 @@ def _show(result: DataFrame) -> None:
 def _report(result: LoadResult) -> None:
     """Print one JSON line per day, then fail if any day did."""
     counts = {stage.label: result.row_counts(stage) for stage in Stage}
-    failures = result.failures
+    failures, warnings = result.failures, result.warnings
     for day in sorted({*result.loaded, *failures}):
         line = {"date": str(day), "rows": {label: rows[day] for label, rows in counts.items() if day in rows}}
+        if day in warnings:
+            line["warnings"] = warnings[day]
         if day in failures:
             line["failed"] = str(failures[day])
         print(json.dumps(line))
@@ -146,6 +160,8 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("last", **day)
     add(_resume, job).add_argument("--source", help="folder of the daily CSV files, in case one must be read again")
     add(_reprocess, job).add_argument("dates", nargs="*", **day)
+    add(_recover, job).add_argument("dates", nargs="*", **day)
+    add(_compact, lake).add_argument("dates", nargs="*", **day)
     add(_gate, job_with_source).add_argument("dates", nargs="+", **day)
     watch = add(_watch, job_with_source)
     watch.add_argument("--every", help='such as "1 minute"; without it, load what is there and stop')

@@ -11,6 +11,8 @@ BYTE_ORDER_MARK = "\ufeff"
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD_AND_COMMA = rf"\G({_QUOTED}|[^,]*+),"
+# A quote opens a field only at its start. What follows the closing quote, up to the comma, is ordinary text.
+OPEN_QUOTE = rf'^(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+$'
 
 
 def is_blank(line: Column) -> Column:
@@ -18,6 +20,12 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"\A[ \t]*+\r?\z")
 
 
+def ends_in_quotes(line: Column, begins_in_quotes: bool = False) -> Column:
+    """True if a quoted field is still open at the end of a line, so that the record goes on in the next."""
+    open_at_end = (F.concat(F.lit('"'), line) if begins_in_quotes else line).rlike(OPEN_QUOTE)
+    return F.when(line.contains('"'), open_at_end).otherwise(begins_in_quotes)
+
+
 def without_byte_order_mark(line: Column) -> Column:
     """The line without the mark that some exporters put before a header."""
     return F.when(line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)

@@ -114,6 +114,11 @@ def silver_rows(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Dat
     return keep_first(valid_rows(bronze, settings))
 
 
+def unrepaired(rows: DataFrame) -> DataFrame:
+    """Mark typed rows as having reached silver as they were sent."""
+    return rows.withColumn("repaired_columns", F.lit(None).cast("array<string>"))
+
+
 @cache
 def _read(name: str) -> Column:
     return _READERS[name](F.col(name)).alias(name)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from towerlake.operators import ranks
@@ -12,9 +12,11 @@ from towerlake.settings import DEFAULT_SETTINGS, Settings
 SKETCH_ACCURACY = 1_000
 
 
-def volume_fences(rows: DataFrame, keys: Sequence[str], settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """``value_count``, the exact ``q1`` and ``q3``, and ``upper_fence`` for each group that has a volume."""
-    ranked = ranks.rank_values(ranks.value_counts(rows, keys, "data_volume_mb"), keys)
+def volume_fences(
+    rows: DataFrame, keys: Sequence[str], settings: Settings = DEFAULT_SETTINGS, column: str = "data_volume_mb"
+) -> DataFrame:
+    """``value_count``, the exact ``q1`` and ``q3``, and ``upper_fence`` for each group with a value in the column."""
+    ranked = ranks.rank_values(ranks.value_counts(rows, keys, column), keys)
     return fences_of_ranks(ranked, keys, settings)
 
 
@@ -35,5 +37,10 @@ def estimated_volume_fences(rows: DataFrame, keys: Sequence[str], settings: Sett
     return _with_fence(estimates, settings)
 
 
+def anomaly_kind(value: Column, fence: Column) -> Column:
+    """``null``, ``negative`` or ``high``; null for an ordinary value."""
+    return F.when(value.isNull(), "null").when(value < 0, "negative").when(value > fence, "high")
+
+
 def _with_fence(quartiles: DataFrame, settings: Settings) -> DataFrame:
     return quartiles.withColumn("upper_fence", F.col("q3") + (F.col("q3") - F.col("q1")) * settings.iqr_multiplier)

@@ -11,6 +11,8 @@ from towerlake.sources.scratch import materialize
 # When there are too many repeated readings to broadcast, this many with the most copies still are. Any other holds
 # less than one part in as many of all rows.
 FLOODS = 10_000
+# When rows are shuffled, each batch is divided into buckets of about this many.
+BUCKET_ROWS = 2_000_000
 
 
 class Verdicts:
@@ -18,7 +20,7 @@ class Verdicts:
 
     One narrow aggregate finds the readings that have several valid rows. If they are few enough to broadcast, rows
     are judged where they lie, without a shuffle. Otherwise the copies of a reading are brought together, except
-    for floods of copies, which stay spread over all tasks.
+    for floods of copies, which stay spread over all tasks. That shuffle also leaves each task with few batches.
 
     Attributes:
         needs_shuffle: Whether computing `rows` moves the rows between tasks.
@@ -48,7 +50,11 @@ class Verdicts:
         marked = rows.join(F.broadcast(known.drop("copies")), list(BATCH_KEY), "left")
         if self.needs_shuffle:
             # Invalid rows and the copies of a flood need no comparison with others, so each is a group of its own.
-            copies = Window.partitionBy(*BATCH_KEY, F.when(reason.isNotNull() | first.isNotNull(), order))
+            group = (*BATCH_KEY, F.when(reason.isNotNull() | first.isNotNull(), order))
+            buckets = self.bronze.groupBy(BATCH).agg(F.ceil(F.count("*") / BUCKET_ROWS).alias("buckets"))
+            marked = marked.join(joins.per_day(buckets), BATCH)
+            marked = marked.withColumn("bucket", F.pmod(F.xxhash64(*group), "buckets")).repartition(BATCH, "bucket")
+            copies = Window.partitionBy("bucket", *group)
             marked = marked.withColumn("first_order", F.coalesce(first, F.min(order).over(copies)))
 
         kept_instead = F.col("kept_source_order")
@@ -59,10 +65,18 @@ class Verdicts:
             .select(*rows.columns, kept_instead)
         )
 
+    def stored(self, by_day: bool) -> DataFrame:
+        """`rows` as a table whose files hold few batches each, so that its readers neither parse nor shuffle.
+
+        Args:
+            by_day: The bronze rows are known to lie batch by batch already.
+        """
+        return materialize(self.rows() if by_day or self.needs_shuffle else self.rows().hint("rebalance", BATCH))
+
 
 def kept_rows(judged: DataFrame) -> DataFrame:
     """The silver rows among `Verdicts.rows`."""
-    return judged.where(F.col("reason").isNull()).drop("reason", "kept_source_order", "raw")
+    return cleaning.unrepaired(judged.where(F.col("reason").isNull()).drop("reason", "kept_source_order", "raw"))
 
 
 def rejected_rows(judged: DataFrame) -> DataFrame:

@@ -70,6 +70,7 @@ def checks(landing: Landing, dates: list[date], settings: Settings = DEFAULT_SET
     results = F.array(
         _check("missing", CRITICAL, status == "missing"),
         _check("empty", CRITICAL, F.when(status != "missing", status == "empty")),
+        _check("unreadable", CRITICAL, F.when(status == "unreadable", True)),
         _check("bad_schema", CRITICAL, F.when(status.isin("bad_schema", "usable"), ~usable)),
         _check("bad_type", WARNING, F.when(usable, F.col("bad_type").eqNullSafe(True))),
         _check("null_rate", WARNING, F.when(usable, F.col("null_rate").eqNullSafe(True))),

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 
 from towerlake.operators import bronze
 from towerlake.operators.verdicts import Verdicts, rejected_rows
-from towerlake.plans.concurrency import run_together
-from towerlake.quality import batches, outliers
+from towerlake.quality import batches
 from towerlake.quality.report import quality_report
 from towerlake.settings import DEFAULT_SETTINGS, Settings
 from towerlake.sources.lake import Lake
-from towerlake.sources.scratch import intermediate_tables
+from towerlake.sources.scratch import intermediate_tables, materialize
 from towerlake.sources.tables import batch_dates
 
 
@@ -23,13 +22,10 @@ def store_reports(
 ) -> DataFrame:
     """Store one quality report per batch."""
     lacking = dict.fromkeys(batch_dates(raw), bronze.missing_columns(raw))
-    rows = bronze.as_bronze(raw)
     with intermediate_tables():
-        verdicts, anomalies = run_together(
-            lake.spark, lambda: Verdicts(rows, settings), lambda: outliers.anomaly_sample(rows, settings)
-        )
-        report = quality_report(rows, rejected_rows(verdicts.rows()), anomalies, lacking, settings, now)
-        lake.quality_reports.replace(report, lacking)
+        # Only the report is written from these rows, so it does not matter how they lie.
+        judged = materialize(Verdicts(bronze.as_bronze(raw), settings).rows())
+        lake.quality_reports.replace(quality_report(judged, lacking, settings, now), lacking)
     return lake.quality_reports.read()
 
 
@@ -37,7 +33,7 @@ def store_quarantine(lake: Lake, raw: DataFrame, settings: Settings = DEFAULT_SE
     """Store the rows that cleaning removes, as received and with their reason."""
     with intermediate_tables():
         verdicts = Verdicts(bronze.as_bronze(raw), settings)
-        lake.quarantine.replace(rejected_rows(verdicts.rows()), batch_dates(raw), clustered=not verdicts.needs_shuffle)
+        lake.quarantine.replace(rejected_rows(verdicts.rows()), batch_dates(raw), clustered=verdicts.needs_shuffle)
     return lake.quarantine.read()
 
 

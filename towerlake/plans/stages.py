@@ -4,7 +4,7 @@ A stage handles any number of dates in one Spark job, and running it again for a
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -12,21 +12,20 @@ from pyspark.sql import functions as F
 
 from towerlake.errors import MissingColumnsError
 from towerlake.functions import utc
-from towerlake.functions.constants import is_one_of
 from towerlake.operators import bronze, gold
 from towerlake.operators.verdicts import Verdicts, kept_rows, rejected_rows
 from towerlake.plans.concurrency import run_together
-from towerlake.quality import outliers
+from towerlake.quality.load_checks import load_checks
 from towerlake.quality.report import quality_report
 from towerlake.schemas import BATCH
 from towerlake.settings import DEFAULT_SETTINGS, Settings
 from towerlake.sources.lake import Lake
 from towerlake.sources.landing import Landing
 from towerlake.sources.load_log import Failure, Stage
-from towerlake.sources.scratch import intermediate_tables, materialize, small_frame
+from towerlake.sources.scratch import intermediate_tables, small_frame
 from towerlake.sources.tables import ExternalTable, PartitionedTable, batch_dates
 
-_NOT_DELIVERED = ("missing", "empty")
+_REFUSED = ("missing", "empty", "unreadable")
 
 
 @dataclass(frozen=True)
@@ -37,19 +36,26 @@ class StageResult:
         location: The table that it wrote, if any.
         row_counts: The rows now stored there, for each date that it wrote.
         failures: Why it refused any other date.
+        warnings: For each date that has any, the checks that warn, with their values.
     """
 
     stage: Stage
     location: str | None = None
     row_counts: Mapping[date, int] = field(default_factory=dict)
     failures: Mapping[date, Failure] = field(default_factory=dict)
+    warnings: Mapping[date, Mapping[str, float | None]] = field(default_factory=dict)
 
 
 def validate_files(lake: Lake, landing: Landing, dates: Iterable[date]) -> StageResult:
-    """Refuse the dates whose file is ``missing`` or ``empty``. A file with only a header passes."""
-    listed = dict(bronze.daily_files(landing.files).select(BATCH, "status").collect())
-    statuses = {day: listed.get(day, "missing") for day in dates}
-    failures = {day: Failure(Stage.VALIDATE, status) for day, status in statuses.items() if status in _NOT_DELIVERED}
+    """Refuse the dates whose file is ``missing``, ``empty`` or ``unreadable``. A file with only a header passes.
+
+    A file that lacks required columns is refused only if it would replace a sound batch. Else it is kept in bronze.
+    """
+    listed = {file[BATCH]: file for file in bronze.daily_files(landing.files).collect()}
+    statuses = {day: listed[day].status if day in listed else "missing" for day in dates}
+    failures = {day: Failure(Stage.VALIDATE, status) for day, status in statuses.items() if status in _REFUSED}
+    lacking = {day: listed[day].missing_columns for day, status in statuses.items() if status == "bad_schema"}
+    failures |= _protect_sound_batches(lake, lacking)
     lake.log.failed(failures)
     return StageResult(Stage.VALIDATE, failures=failures)
 
@@ -63,13 +69,19 @@ def ingest_files(
     listed = [file for file in files.collect() if wanted is None or file[BATCH] in wanted]
     lines = landing.lines.where(F.col("file_name").isin([file.source_file for file in listed]))
     rows = bronze.bronze_rows(lines, small_frame(lake.spark, listed, files.schema.toDDL()), now)
-    return _write_bronze(lake, rows, {file[BATCH]: file.missing_columns for file in listed})
+    return _write_bronze(lake, rows, {file[BATCH]: file.missing_columns for file in listed}, landing.by_file)
 
 
 def ingest_rows(lake: Lake, rows: DataFrame) -> StageResult:
-    """Write raw rows that already carry their lineage to bronze. Each date among them replaces that whole batch."""
+    """Write raw rows that already carry their lineage to bronze. Each date among them replaces that whole batch.
+
+    Rows that lack required columns never replace a sound batch.
+    """
     lacking = dict.fromkeys(batch_dates(rows), bronze.missing_columns(rows))
-    return _write_bronze(lake, bronze.as_bronze(rows), lacking)
+    refused = _protect_sound_batches(lake, lacking)
+    lake.log.failed(refused)
+    accepted = {day: names for day, names in lacking.items() if day not in refused}
+    return replace(_write_bronze(lake, bronze.as_bronze(rows), accepted, by_day=False), failures=refused)
 
 
 def build_silver(
@@ -82,6 +94,8 @@ def build_silver(
 ) -> StageResult:
     """Clean bronze batches into silver, and store their rejected rows and quality reports.
 
+    The text is parsed twice: to find the repeated readings, and to judge every row. All tables come from those rows.
+
     Args:
         source: Read the batches from here instead of the lake's bronze.
         skip_incomplete: Let a batch that lacks required columns fail alone. It gets a report but no silver.
@@ -92,25 +106,22 @@ def build_silver(
     """
     dates = sorted(set(dates))
     rows = (source or lake.bronze).read(dates)
-    lacking = _missing_columns(lake, rows, dates, external=source is not None)
+    lacking = dict.fromkeys(dates, bronze.missing_columns(rows)) if source else _logged_missing_columns(lake, dates)
     incomplete = {day: names for day, names in lacking.items() if names}
     complete = [day for day in dates if day not in incomplete]
 
     with lake.log.attempt(Stage.SILVER, dates), intermediate_tables():
         if incomplete and not skip_incomplete:
             raise MissingColumnsError(incomplete)
-        rows = bronze.as_bronze(rows)
-        anomalies, _ = run_together(
+        judged = Verdicts(bronze.as_bronze(rows), settings).stored(by_day=source is None or len(dates) == 1)
+        run_together(
             lake.spark,
-            lambda: materialize(outliers.anomaly_sample(rows, settings)),
-            lambda: _write_silver_and_quarantine(lake, rows, complete, settings),
+            lambda: lake.silver.replace(kept_rows(judged), complete, clustered=True),
+            lambda: lake.quarantine.replace(rejected_rows(judged), complete, clustered=True),
+            lambda: lake.quality_reports.replace(quality_report(judged, lacking, settings, now), dates),
         )
-        report = quality_report(rows, lake.quarantine.read(complete), anomalies, lacking, settings, now)
-        lake.quality_reports.replace(report, dates)
 
-    failures = {
-        day: Failure(Stage.SILVER, "bad_schema", f"lacks {', '.join(names)}") for day, names in incomplete.items()
-    }
+    failures = {day: _bad_schema(Stage.SILVER, names) for day, names in incomplete.items()}
     lake.log.failed(failures)
     return _finish(lake, Stage.SILVER, lake.silver, complete, failures)
 
@@ -128,54 +139,71 @@ def build_gold_hourly(
     """
     dates = sorted(set(dates))
     hourly = gold.hourly_totals((source or lake.silver).read(dates))
-    return _write_gold(lake, Stage.GOLD_HOURLY, lake.gold_hourly, hourly, dates, now)
+    with lake.log.attempt(Stage.GOLD_HOURLY, dates):
+        lake.gold_hourly.replace(hourly.withColumn("load_timestamp", utc.stamp(now)), dates)
+    return _finish(lake, Stage.GOLD_HOURLY, lake.gold_hourly, dates, {})
 
 
-def build_gold_daily(lake: Lake, dates: Iterable[date], now: datetime | None = None) -> StageResult:
-    """Roll the stored hourly totals up to days; raise `MissingBatchError` if a date has none."""
+def build_gold_daily(
+    lake: Lake, dates: Iterable[date], now: datetime | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> StageResult:
+    """Roll the stored hourly totals up to days, and store the load's checks for the batches that have a report.
+
+    Raises:
+        MissingBatchError: A date has no hourly totals.
+    """
     dates = sorted(set(dates))
     daily = gold.daily_totals(lake.gold_hourly.read(dates))
-    return _write_gold(lake, Stage.GOLD_DAILY, lake.gold_daily, daily, dates, now)
+    with lake.log.attempt(Stage.GOLD_DAILY, dates):
+        lake.gold_daily.replace(daily.withColumn("load_timestamp", utc.stamp(now)), dates)
+        warnings, row_counts = run_together(
+            lake.spark, lambda: _store_checks(lake, dates, settings, now), lambda: lake.gold_daily.row_counts(dates)
+        )
+    lake.log.finished(Stage.GOLD_DAILY, row_counts)
+    return StageResult(Stage.GOLD_DAILY, lake.gold_daily.location, row_counts, warnings=warnings)
+
 
+def _store_checks(lake: Lake, dates: list[date], settings: Settings, now: datetime | None) -> dict:
+    reported = [day for day in dates if lake.quality_reports.holds(day)]
+    if not reported:
+        return {}
+    checks = load_checks(lake.quality_reports.read(reported), lake.gold_daily.read(reported), settings)
+    found, warnings = checks.collect(), {}
+    stored = small_frame(lake.spark, found, checks.schema.toDDL()).coalesce(1)
+    lake.load_checks.replace(stored.withColumn("checked_at", utc.stamp(now)), reported, clustered=True)
+    for day, metric, value, warn in found:
+        if warn:
+            warnings.setdefault(day, {})[metric] = value
+    return warnings
 
-def _write_bronze(lake: Lake, rows: DataFrame, lacking: Mapping[date, Sequence[str]]) -> StageResult:
-    """Deliveries come day by day, so each task holds few batches and bronze is written without a shuffle."""
+
+def _protect_sound_batches(lake: Lake, lacking: Mapping[date, Sequence[str]]) -> dict[date, Failure]:
+    """Fail the dates whose delivery lacks columns that their stored bronze has."""
+    at_risk = [day for day, names in lacking.items() if names and lake.bronze.holds(day)]
+    stored = _logged_missing_columns(lake, at_risk) if at_risk else {}
+    return {day: _bad_schema(Stage.VALIDATE, lacking[day]) for day in at_risk if not stored[day]}
+
+
+def _bad_schema(stage: Stage, names: Sequence[str]) -> Failure:
+    return Failure(stage, "bad_schema", f"lacks {', '.join(names)}")
+
+
+def _write_bronze(lake: Lake, rows: DataFrame, lacking: Mapping[date, Sequence[str]], by_day: bool) -> StageResult:
+    """Rows that are known to lie day by day are written without a shuffle."""
     dates = sorted(lacking)
     with lake.log.attempt(Stage.BRONZE, dates):
-        lake.bronze.replace(rows, dates, clustered=True)
+        lake.bronze.replace(rows, dates, clustered=by_day)
     row_counts = lake.bronze.row_counts(dates)
     lake.log.finished(Stage.BRONZE, row_counts, lacking)
     return StageResult(Stage.BRONZE, lake.bronze.location, row_counts)
 
 
-def _missing_columns(lake: Lake, rows: DataFrame, dates: list[date], external: bool) -> dict[date, list[str]]:
-    """The lake's bronze has every column, null where a file lacked it, so there only the log can tell."""
-    if external:
-        return dict.fromkeys(dates, bronze.missing_columns(rows))
+def _logged_missing_columns(lake: Lake, dates: list[date]) -> dict[date, list[str]]:
+    """The lake's bronze has every column, null where a file lacked it, so only the log can tell."""
     logged = lake.log.progress()
     return {day: logged[day].missing_columns if day in logged else [] for day in dates}
 
 
-def _write_silver_and_quarantine(lake: Lake, rows: DataFrame, dates: list[date], settings: Settings) -> None:
-    verdicts = Verdicts(rows.where(is_one_of(BATCH, dates)), settings)
-    in_place = not verdicts.needs_shuffle
-    # Scanning bronze for each write is cheaper than keeping the verdicts, unless they take a shuffle.
-    judged = verdicts.rows() if in_place else materialize(verdicts.rows())
-    run_together(
-        lake.spark,
-        lambda: lake.silver.replace(kept_rows(judged), dates, clustered=in_place),
-        lambda: lake.quarantine.replace(rejected_rows(judged), dates, clustered=in_place),
-    )
-
-
-def _write_gold(
-    lake: Lake, stage: Stage, table: PartitionedTable, totals: DataFrame, dates: list[date], now: datetime | None
-) -> StageResult:
-    with lake.log.attempt(stage, dates):
-        table.replace(totals.withColumn("load_timestamp", utc.stamp(now)), dates)
-    return _finish(lake, stage, table, dates, {})
-
-
 def _finish(
     lake: Lake, stage: Stage, table: PartitionedTable, dates: list[date], failures: Mapping[date, Failure]
 ) -> StageResult:

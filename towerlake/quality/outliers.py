@@ -1,6 +1,6 @@
 """Volumes that are missing, negative or far above the rest of their batch. They are reported, never removed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerlake.functions import values
@@ -38,10 +38,12 @@ def volume_anomalies(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -
 
 def anomaly_sample(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The `volume_anomalies` that stand first in each batch's file, with their ``position`` among them."""
-    # Filtering on the row number lets every task pass on only its own first few.
-    position = F.row_number().over(Window.partitionBy(BATCH).orderBy("source_order"))
-    numbered = _anomalous_rows(bronze, settings).withColumn("position", position)
-    return cleaning.typed(numbered.where(F.col("position") <= settings.anomaly_sample_size))
+    return cleaning.typed(_first_few(_anomalous_rows(bronze, settings), settings))
+
+
+def typed_anomaly_sample(typed: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """`anomaly_sample` of rows that are typed already."""
+    return _first_few(_with_kind(typed, typed, F.col("data_volume_mb"), settings), settings)
 
 
 def trim_to_fence(silver: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -90,16 +92,20 @@ def _trim_once(ranked: DataFrame, state: DataFrame, settings: Settings) -> DataF
 
 def _anomalous_rows(bronze: DataFrame, settings: Settings) -> DataFrame:
     """Still as text: only the volume has to be read to find them."""
-    limits = fences.volume_fences(_volumes(bronze), [BATCH], settings).select(BATCH, "upper_fence")
-    volume = F.col("volume")
-    kind = F.when(volume.isNull(), "null").when(volume < 0, "negative").when(volume > F.col("upper_fence"), "high")
-    return (
-        bronze.withColumn("volume", values.to_double(F.col("data_volume_mb")))
-        .join(per_day(limits), BATCH)
-        .withColumn("kind", kind)
-        .where(F.col("kind").isNotNull())
-        .drop("volume")
-    )
+    rows = bronze.withColumn("volume", values.to_double(F.col("data_volume_mb")))
+    return _with_kind(rows, _volumes(bronze), F.col("volume"), settings).drop("volume")
+
+
+def _with_kind(rows: DataFrame, volumes: DataFrame, volume: Column, settings: Settings) -> DataFrame:
+    limits = fences.volume_fences(volumes, [BATCH], settings).select(BATCH, "upper_fence")
+    kind = fences.anomaly_kind(volume, F.col("upper_fence"))
+    return rows.join(per_day(limits), BATCH).withColumn("kind", kind).where(F.col("kind").isNotNull())
+
+
+def _first_few(anomalies: DataFrame, settings: Settings) -> DataFrame:
+    """Filtering on the row number lets every task pass on only its own first few."""
+    position = F.row_number().over(Window.partitionBy(BATCH).orderBy("source_order"))
+    return anomalies.withColumn("position", position).where(F.col("position") <= settings.anomaly_sample_size)
 
 
 def _volumes(bronze: DataFrame) -> DataFrame:

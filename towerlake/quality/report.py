@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from towerlake.functions import utc
-from towerlake.operators import cleaning
-from towerlake.quality import batches, columns
-from towerlake.schemas import BATCH, REQUIRED_COLUMNS
+from towerlake.quality import batches, columns, outliers
+from towerlake.schemas import BATCH, NUMERIC_COLUMNS, REQUIRED_COLUMNS
 from towerlake.settings import DEFAULT_SETTINGS, Settings
 from towerlake.sources.scratch import small_frame
 
@@ -21,39 +20,40 @@ _SAMPLED = (
 
 
 def quality_report(
-    bronze: DataFrame,
-    rejected: DataFrame,
-    anomalies: DataFrame,
+    judged: DataFrame,
     missing_columns: Mapping[date, Sequence[str]],
     settings: Settings = DEFAULT_SETTINGS,
     now: datetime | None = None,
 ) -> DataFrame:
-    """One row per batch with its row counts, null rates, signals out of range and first volume anomalies.
+    """One row per batch with its row counts, null rates, faulty values, freshness and first volume anomalies.
 
     The report describes the rows as they were before filtering. A batch that lacks required columns cannot be
     cleaned, so it only has its ``missing_columns`` and ``initial_count``.
 
     Args:
-        bronze: All rows of the batches.
-        rejected: Those that cleaning removes. Every null and every bad signal is among them, so only they are counted.
-        anomalies: Their `outliers.anomaly_sample`.
+        judged: All rows of the batches, as `Verdicts.stored` gives them.
         missing_columns: Every batch to report on, empty ones too, with the required columns that it lacked.
     """
-    reported = small_frame(bronze.sparkSession, missing_columns.items(), f"{BATCH} date, missing_columns array<string>")
-    sizes = bronze.groupBy(BATCH).agg(F.count("*").alias("initial_count"))
-    faults = cleaning.typed(rejected).groupBy(BATCH).agg(
-        F.count("*").alias("removed_count"),
+    reported = small_frame(judged.sparkSession, missing_columns.items(), f"{BATCH} date, missing_columns array<string>")
+    counts = judged.groupBy(BATCH).agg(
+        F.count("*").alias("initial_count"),
+        F.count("reason").alias("removed_count"),
         F.count_if(F.col("reason") == "duplicate").alias("duplicate_count"),
+        sum(F.count_if(columns.is_unreadable(name)) for name in NUMERIC_COLUMNS).alias("bad_type_count"),
         batches.signals_out_of_range(settings),
         *columns.null_counts(),
+        batches.lag_days().alias("lag_days"),
     )
+    anomalies = outliers.typed_anomaly_sample(judged, settings)
     samples = anomalies.groupBy(BATCH).agg(F.collect_list(F.struct(*_SAMPLED)).alias("anomalies_sample"))
-    report = reported.join(sizes, BATCH, "left").join(faults, BATCH, "left").fillna(0).join(samples, BATCH, "left")
+    report = reported.join(counts, BATCH, "left").fillna(0, counts.columns[1:-1]).join(samples, BATCH, "left")
 
     figures = {
         "final_count": F.col("initial_count") - F.col("removed_count"),
         "removed_count": F.col("removed_count"),
         "duplicate_count": F.col("duplicate_count"),
+        "bad_type_count": F.col("bad_type_count"),
+        "lag_days": F.col("lag_days"),
         "null_rates": _null_rates(),
         "signal_out_of_range_count": F.col("signal_out_of_range_count"),
         "anomalies_sample": F.coalesce(F.array_sort("anomalies_sample", _in_file_order), F.array()),

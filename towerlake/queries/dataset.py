@@ -34,6 +34,10 @@ class Dataset:
         """The history with each reading once, over the period of its batches."""
         return History.settle(self.reading_history())
 
+    def events(self) -> DataFrame:
+        """A table that holds no readings, for the checks that take any table."""
+        return self._read("events")
+
     def run_requests(self) -> DataFrame:
         """Calls to run the daily load: ``request_id``, ``requested_at``, ``run_type`` and ``run_date`` as typed."""
         return self._read("run_requests")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerlake.operators import bronze, cleaning, gold
-from towerlake.plans import audits, stages
+from towerlake.plans import audits, recovery, restatement, stages
 from towerlake.plans.current_readings import CurrentReadings
 from towerlake.plans.daily_load import DailyLoad, days_between
 from towerlake.plans.event_date_totals import EventDateTotals
@@ -36,6 +36,15 @@ def daily_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.log.outcomes()
 
 
+def daily_load_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every requested day; return the checks that the load stored, each beside its value on the day before.
+
+    A stale file, or one full of nulls, is loaded like any other, so the load itself has to say so.
+    """
+    data, load = Dataset(spark, data_dir), DailyLoad(Lake.fresh(spark))
+    return load.run(data.landing(), files.requested_dates(data.run_requests())).quality_history()
+
+
 def scheduled_day_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the day that the schedule asked for last; return its stored daily gold.
 
@@ -108,10 +117,10 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A drill for recovery: the restart knows only what is stored, and must end as an undisturbed load would.
     """
-    lake = Lake.fresh(spark)
-    interrupted = DailyLoad(lake, should_stop=lambda stage: stage == Stage.GOLD_DAILY)
-    dates = list(interrupted.run_rows(Dataset(spark, data_dir).raw_readings()).failures)
-    stages.build_gold_daily(lake, dates[: len(dates) // 2])
+    raw, lake = Dataset(spark, data_dir).raw_readings(), Lake.fresh(spark)
+    dates = batch_dates(raw)
+    later = set(dates[len(dates) // 2 :])
+    DailyLoad(lake, should_stop=lambda stage, day: stage == Stage.GOLD_DAILY and day in later).run_rows(raw)
 
     reopened = Lake(spark, lake.root.path)
     DailyLoad(reopened).resume()
@@ -164,5 +173,25 @@ def gold_late_data_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.read()
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw batches, bring back the rows that failed only on their notation, and return those from silver.
+
+    A unit after a number or a spelt-out time need not cost a reading.
+    """
+    load = DailyLoad(Lake.fresh(spark))
+    load.run_rows(Dataset(spark, data_dir).raw_readings())
+    recovery.recover(load.lake)
+    recovered = load.lake.silver.read().where(F.col("repaired_columns").isNotNull())
+    return recovered.select("source_order", *BATCH_KEY, *READING_VALUES, "repaired_columns")
+
+
+def gold_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store daily traffic per region as published and as restated; return the stored table.
+
+    The restatement corrects epoch units, repeats across batches and unknown regions together.
+    """
+    return restatement.restate(Lake.fresh(spark), Dataset(spark, data_dir).reading_history())
+
+
 def _daily_gold(lake: Lake) -> DataFrame:
     return lake.gold_daily.read().select(*gold.DAILY_COLUMNS)

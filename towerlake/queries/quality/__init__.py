@@ -1,12 +1,17 @@
 """Queries on the quality of files, batches and senders."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from towerlake.operators import cleaning, gold
 from towerlake.plans import gate, quality_records
 from towerlake.quality import batches, columns, drift, files, outliers, report, senders
+from towerlake.quality.tables import TableCheck
 from towerlake.queries.dataset import Dataset
 from towerlake.schemas import BATCH, REQUIRED_COLUMNS
+from towerlake.settings import Settings
 from towerlake.sources.lake import Lake
 
 
@@ -231,5 +236,28 @@ def approx_flooding_towers(spark: SparkSession, data_dir: str) -> DataFrame:
     return senders.flooding_towers(_raw(spark, data_dir))
 
 
+def dq_named_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing columns, null rates and outliers of two tables, each with columns and limits of its own.
+
+    The checks of a daily file serve any other table as well.
+    """
+    data = Dataset(spark, data_dir)
+    checks = {
+        "events": TableCheck(
+            data.events(),
+            required=("user_id", "event_type", "value", "Props", "region"),
+            outlier_column="value",
+            settings=Settings(iqr_multiplier=1.5, null_threshold_pct=1),
+        ),
+        "reading_history": TableCheck(
+            data.reading_history(),
+            ("tower_id", "event_time", "data_volume_mb", "hour"),
+            outlier_column="data_volume_mb",
+        ),
+    }
+    reports = (check.report().select(F.lit(name).alias("table_name"), "*") for name, check in checks.items())
+    return reduce(DataFrame.unionByName, reports)
+
+
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).raw_readings()

@@ -1,5 +1,7 @@
 """Queries that replay a table through a streaming job, with restarts on the way, and return what the job stored."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +24,15 @@ def stream_landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     Figures are there minutes after a file, instead of after the next scheduled run.
     """
     landing = Dataset(spark, data_dir).landing()
-    loader = FileLoader(DailyLoad(Lake.fresh(spark)), lambda arrivals: Landing(arrivals, landing.lines))
+    loader = partial(FileLoader, DailyLoad(Lake.fresh(spark)), lambda arrivals: Landing(arrivals, landing.lines))
     return replay(loader, landing.files).select(*gold.DAILY_COLUMNS)
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append CSV lines to bronze as they come; return the stored counts per batch."""
     landing = Dataset(spark, data_dir).landing()
-    return replay(BronzeIngest(Lake.fresh(spark), landing.files), landing.lines).groupBy(BATCH, "source_file").agg(
+    ingest = partial(BronzeIngest, Lake.fresh(spark), landing.files)
+    return replay(ingest, landing.lines).groupBy(BATCH, "source_file").agg(
         F.count("*").alias("bronze_rows"),
         F.count_if("malformed").alias("malformed_rows"),
         F.count_distinct("tower_id").alias("tower_texts"),
@@ -41,13 +44,13 @@ def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The table ends as the daily load would leave it, in whatever order the rows come.
     """
-    silver = replay(LiveSilver(Lake.fresh(spark)), Dataset(spark, data_dir).raw_readings())
+    silver = replay(partial(LiveSilver, Lake.fresh(spark)), Dataset(spark, data_dir).raw_readings())
     return silver.select(*BATCH_KEY, *READING_VALUES, "event_time", "source_order")
 
 
 def stream_gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly totals per region as silver rows come, late ones included."""
-    return replay(LiveHourlyTotals(Lake.fresh(spark)), Dataset(spark, data_dir).reading_history())
+    return replay(partial(LiveHourlyTotals, Lake.fresh(spark)), Dataset(spark, data_dir).reading_history())
 
 
 def stream_dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +58,7 @@ def stream_dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A broken export shows while it is still running.
     """
-    return replay(QualityMonitor(Lake.fresh(spark)), Dataset(spark, data_dir).raw_readings())
+    return replay(partial(QualityMonitor, Lake.fresh(spark)), Dataset(spark, data_dir).raw_readings())
 
 
 def stream_tower_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +66,7 @@ def stream_tower_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Late rows and clocks that run ahead never displace it.
     """
-    return replay(TowerStatus(Lake.fresh(spark)), Dataset(spark, data_dir).raw_readings())
+    return replay(partial(TowerStatus, Lake.fresh(spark)), Dataset(spark, data_dir).raw_readings())
 
 
 def stream_tower_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +74,7 @@ def stream_tower_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The silences between a tower's spells are its outages.
     """
-    return replay(TowerUptime(Lake.fresh(spark)), Dataset(spark, data_dir).reading_history())
+    return replay(partial(TowerUptime, Lake.fresh(spark)), Dataset(spark, data_dir).reading_history())
 
 
 def stream_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,4 +83,5 @@ def stream_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     The fences come from the history; a tower without one is held to the network's.
     """
     data = Dataset(spark, data_dir)
-    return replay(VolumeAlerts(Lake.fresh(spark), data.reading_history()), data.raw_readings()).drop(BATCH)
+    alerts = partial(VolumeAlerts, Lake.fresh(spark), data.reading_history())
+    return replay(alerts, data.raw_readings()).drop(BATCH)

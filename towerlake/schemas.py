@@ -38,7 +38,8 @@ CLEAN_READINGS = """
 
 BRONZE = f"{_RAW_FIELDS}, {_EXTRA_FIELDS}, malformed boolean, {_LINEAGE_FIELDS}, processing_date date"
 
-SILVER = f"{_TYPED_FIELDS}, {_EXTRA_FIELDS}, {_LINEAGE_FIELDS}, processing_date date"
+# Only a row that was recovered from quarantine has repaired_columns.
+SILVER = f"{_TYPED_FIELDS}, {_EXTRA_FIELDS}, repaired_columns array<string>, {_LINEAGE_FIELDS}, processing_date date"
 
 QUARANTINE = f"""
     reason string, kept_source_order bigint, {_RAW_FIELDS}, {_EXTRA_FIELDS}, {_LINEAGE_FIELDS}, processing_date date
@@ -55,14 +56,16 @@ GOLD_DAILY = """
 """
 
 QUALITY_REPORT = f"""
-    initial_count bigint, final_count bigint, removed_count bigint, duplicate_count bigint,
-    missing_columns array<string>, null_rates map<string, struct<nulls: bigint, pct: double>>,
+    initial_count bigint, final_count bigint, removed_count bigint, duplicate_count bigint, bad_type_count bigint,
+    lag_days int, missing_columns array<string>, null_rates map<string, struct<nulls: bigint, pct: double>>,
     signal_out_of_range_count bigint, anomalies_sample array<struct<source_order bigint, {_TYPED_FIELDS},
     {_EXTRA_FIELDS}, source_file string, ingestion_timestamp timestamp>>, created_at timestamp, processing_date date
 """
 
 QUALITY_METRICS = "metric string, value bigint, processing_date date"
 
+LOAD_CHECKS = "metric string, value double, warn boolean, checked_at timestamp, processing_date date"
+
 GATE_CHECKS = "check string, severity string, passed boolean, checked_at timestamp, processing_date date"
 
 TOWER_SKETCHES = "date date, region string, readings bigint, towers binary, processing_date date"

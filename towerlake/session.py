@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself works with any session, in any time zone."""
+"""Spark sessions for the command line and for single jobs. The library works with any session and time zone."""
 
 from pyspark.sql import SparkSession
 
@@ -17,3 +17,13 @@ def build_session(master: str | None = None, overrides: dict[str, str] | None =
     """Return a session. The cluster, its memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
     builder = SparkSession.builder.appName("towerlake").config(map=SETTINGS | (overrides or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_session(spark: SparkSession, overrides: dict[str, str]) -> SparkSession:
+    """A session with the same settings but for some, so that one job's needs never reach other threads' queries."""
+    side = spark.newSession()
+    usual = side.conf.getAll
+    for key, value in (spark.conf.getAll | overrides).items():
+        if usual.get(key) != value:
+            side.conf.set(key, value)
+    return side

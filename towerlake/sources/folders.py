@@ -17,6 +17,11 @@ class Entry:
     modified_at: datetime
 
 
+def _entry_of(status) -> Entry:
+    modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+    return Entry(status.getPath().getName(), status.isDirectory(), status.getLen(), modified_at)
+
+
 class Folder:
     """A folder given by path or URI, accessed through Hadoop with the session's credentials."""
 
@@ -51,6 +56,11 @@ class Folder:
         statuses = self._file_system.listStatus(self._location) if self.exists() else []
         return sorted(status.getPath().getName() for status in statuses)
 
+    def entries(self) -> list[Entry]:
+        """Everything directly inside, in order of name; nothing if the folder is not there."""
+        statuses = self._file_system.listStatus(self._location) if self.exists() else []
+        return sorted(map(_entry_of, statuses), key=lambda entry: entry.name)
+
     def any_data_file_in(self, name: str) -> str | None:
         """The name of one of the files in a folder inside this one, hidden ones aside, or None."""
         statuses = self._file_system.listStatus(self._child(name)) if self.holds(name) else []
@@ -59,20 +69,15 @@ class Folder:
 
     def entry(self, name: str) -> Entry | None:
         """One file or folder, or None. Unlike Spark's own sources this tells a zero-byte file from a missing one."""
-        if not self.holds(name):
-            return None
-        status = self._file_system.getFileStatus(self._child(name))
-        modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
-        return Entry(name, status.isDirectory(), status.getLen(), modified_at)
-
-    def first_line(self, name: str) -> str | None:
-        """The first line of a UTF-8 file that is not blank, or None."""
-        java = self.spark._jvm.java
-        reader = java.io.BufferedReader(java.io.InputStreamReader(self._file_system.open(self._child(name)), "UTF-8"))
+        return _entry_of(self._file_system.getFileStatus(self._child(name))) if self.holds(name) else None
+
+    def head(self, name: str, size: int) -> bytes:
+        """The first bytes of a file."""
+        stream = self._file_system.open(self._child(name))
         try:
-            return next((line for line in iter(reader.readLine, None) if line.strip(" \t\ufeff")), None)
+            return bytes(stream.readNBytes(size))
         finally:
-            reader.close()
+            stream.close()
 
     def write_text(self, name: str, text: str) -> None:
         """Add a small file. It is written under a hidden name first, so readers see all of it or nothing."""

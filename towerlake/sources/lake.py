@@ -26,6 +26,7 @@ class Lake:
         self.quarantine = self._table("quality/quarantine", schemas.QUARANTINE)
         self.quality_reports = self._table("quality/reports", schemas.QUALITY_REPORT)
         self.quality_metrics = self._table("quality/metrics", schemas.QUALITY_METRICS)
+        self.load_checks = self._table("quality/load_checks", schemas.LOAD_CHECKS)
         self.gate_checks = self._table("quality/gate_checks", schemas.GATE_CHECKS)
         self.log = LoadLog(self.root / "load_log")
 

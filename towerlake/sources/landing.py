@@ -1,28 +1,17 @@
 """The source folder, seen as two tables: its files and their lines."""
 
-import statistics
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from towerlake.functions import csv_lines
 from towerlake.functions.naming import daily_file_name_of, is_daily_name
+from towerlake.sources.csv_records import read_header, read_records
 from towerlake.sources.folders import Folder
 from towerlake.sources.scratch import small_frame
 
 FILES_SCHEMA = "file_name string, size_bytes bigint, modified_at timestamp, header_line string"
-LINES_SCHEMA = "source_order bigint, file_name string, line string"
-
-# A line's order is its split's offset, in pages, followed by its number within the task that read the split.
-_PAGE_BITS = 12
-_ROW_BITS = 31
-
-# With a separator and a quote that no line holds, the CSV reader returns whole lines and skips each file's header.
-_WHOLE_LINES = {"header": True, "sep": "\n", "quote": "\uffff", "escape": "\uffff"}
 
 
 @dataclass(frozen=True)
@@ -30,54 +19,36 @@ class Landing:
     """What has been delivered.
 
     Attributes:
-        files: One row per file, as in `FILES_SCHEMA`.
-        lines: The lines after each header, as in `LINES_SCHEMA`. A smaller ``source_order`` stands earlier in its file.
+        files: One row per file, as in `FILES_SCHEMA`. A further column ``unreadable`` may mark some as such.
+        lines: The records after each header, as in `csv_records.LINES_SCHEMA`, ordered by ``source_order``.
+        by_file: Each task is known to hold the lines of few files.
     """
 
     files: DataFrame
     lines: DataFrame
+    by_file: bool = False
 
     @classmethod
-    def from_folder(
-        cls, spark: SparkSession, path: str, dates: Iterable[date] | None = None, count_blank_lines: bool = False
-    ) -> "Landing":
-        """Open a folder of CSV files with one record per line. Large files are split across tasks.
+    def from_folder(cls, spark: SparkSession, path: str, dates: Iterable[date] | None = None) -> "Landing":
+        """Open a folder of CSV files. ``source_order`` counts a file's records and blank lines from 1 after its header.
 
         Args:
             dates: Look only at these days' files, instead of listing the whole folder.
-            count_blank_lines: Include blank lines, without an order. They hold no rows and cost a second scan.
         """
         folder = Folder(spark, path)
-        names = folder.names() if dates is None else map(daily_file_name_of, dates)
-        return cls.from_files(folder, names, count_blank_lines)
+        return cls.from_files(folder, folder.names() if dates is None else map(daily_file_name_of, dates))
 
     @classmethod
-    def from_files(cls, folder: Folder, names: Iterable[str], count_blank_lines: bool = False) -> "Landing":
+    def from_files(cls, folder: Folder, names: Iterable[str]) -> "Landing":
         """Open the named files of a folder, as far as they exist. Only those with a daily name are ever read."""
-        spark = folder.spark
         files = [entry for entry in map(folder.entry, sorted(set(names))) if entry and not entry.is_folder]
-        headers = {file.name: folder.first_line(file.name) for file in files if is_daily_name(file.name)}
-        listing = [(file.name, file.size_bytes, file.modified_at, headers.get(file.name)) for file in files]
-
-        lines = small_frame(spark, [], LINES_SCHEMA)
-        if readable := {folder.path_of(name): header for name, header in headers.items() if header is not None}:
-            lines = _read_lines(spark, list(readable), statistics.mode(readable.values()))
-            if count_blank_lines:
-                lines = lines.unionByName(_read_blank_lines(spark, list(readable)), allowMissingColumns=True)
-        return cls(small_frame(spark, listing, FILES_SCHEMA), lines)
-
-
-def _read_lines(spark: SparkSession, paths: list[str], usual_header: str) -> DataFrame:
-    page = F.shiftright("_metadata.file_block_start", _PAGE_BITS)
-    row = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
-    # Spark warns about each file whose header is not the name of the one column.
-    schema = StructType().add(usual_header.removeprefix(csv_lines.BYTE_ORDER_MARK), "string")
-    lines = spark.read.schema(schema).options(**_WHOLE_LINES).csv(paths)
-    return lines.select(F.shiftleft(page, _ROW_BITS) + row, "_metadata.file_name", "*").toDF(
-        "source_order", "file_name", "line"
-    )
-
-
-def _read_blank_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    lines = spark.read.text(paths).select("_metadata.file_name", F.col("value").alias("line"))
-    return lines.where(csv_lines.is_blank(F.col("line")))
+        headers = {file.name: read_header(folder, file.name) for file in files if is_daily_name(file.name)}
+        headers = {name: header for name, header in headers.items() if header}
+        records = read_records(folder, headers)
+        header_lines = {name: header.text for name, header in headers.items()}
+        listing = [
+            (file.name, file.size_bytes, file.modified_at, header_lines.get(file.name), file.name in records.unreadable)
+            for file in files
+        ]
+        listed = small_frame(folder.spark, listing, f"{FILES_SCHEMA}, unreadable boolean")
+        return cls(listed, records.lines, by_file=not records.were_joined)

@@ -42,7 +42,7 @@ _WRITING_STAGES = (Stage.BRONZE, Stage.SILVER, Stage.GOLD_HOURLY, Stage.GOLD_DAI
 class Failure(NamedTuple):
     """Where and why a date did not get through.
 
-    The cause is ``missing``, ``empty``, ``bad_schema``, ``no_source``, ``stopped`` or ``error``.
+    The cause is ``missing``, ``empty``, ``unreadable``, ``bad_schema``, ``no_source``, ``stopped`` or ``error``.
     """
 
     stage: Stage

@@ -70,6 +70,11 @@ class PartitionedTable:
         counts = dict.fromkeys(partitions, 0)
         return counts | dict(self.read(counts).groupBy(self.partition_by).count().collect())
 
+    def file_sizes(self, partition: Partition) -> list[int]:
+        """The bytes of each data file of a partition."""
+        entries = (self.folder / self._name_of(partition)).entries()
+        return [entry.size_bytes for entry in entries if not entry.name.startswith(("_", "."))]
+
     def replace(self, rows: DataFrame, partitions: Iterable[Partition], clustered: bool = False) -> None:
         """Make the given partitions hold exactly their share of ``rows``, even if that is none. Others stay.
 
@@ -110,7 +115,7 @@ class PartitionedTable:
                 touched &= {value for (value,) in changes.select(self.partition_by).distinct().collect()}
             merged = self._by_partition(combine(self._scan(sorted(touched)), changes))
             if touched:
-                self._swap_in(merged)
+                self.swap_in(merged)
             else:
                 self._write(merged, "overwrite")
 
@@ -122,9 +127,20 @@ class PartitionedTable:
                 self._apply(pending)
                 pending.write_text(_APPLIED, "")
 
-    def _swap_in(self, merged: DataFrame) -> None:
+    def swap_in(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
+        """Replace the partitions for which there are rows, which may be made from those, by way of a copy beside them.
+
+        Args:
+            verify: Sees the written copy before anything is replaced, and raises if it must not be used.
+        """
         pending = OwnFolder(self.folder / _PENDING, "merge")
-        merged.to(self.schema).write.parquet(pending.path_of("rows"))
+        try:
+            rows.to(self.schema).write.parquet(pending.path_of("rows"))
+            if verify:
+                verify(self.spark.read.schema(self.schema).parquet(pending.path_of("rows")))
+        except Exception:
+            pending.remove()
+            raise
         pending.write_text(_READY, "")
         self._apply(pending)
         pending.move(_READY, pending, _APPLIED)

@@ -2,22 +2,23 @@
 
 from abc import ABC, abstractmethod
 from functools import cached_property
-from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from towerlake.schemas import BATCH
+from towerlake.session import side_session
 from towerlake.settings import DEFAULT_SETTINGS, Settings
 from towerlake.sources.lake import Lake
 from towerlake.sources.scratch import small_frame
-from towerlake.sources.tables import PartitionedTable
+from towerlake.sources.tables import PartitionedTable, batch_dates
 
 # Spark ignores files that are older than the newest by more than this. A file is never too old to be loaded here.
 ANY_FILE_AGE = "36500d"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_starting = Lock()
 
 
 def read_inbox(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
@@ -98,15 +99,15 @@ class UpsertJob(StreamJob):
     state_partitions: int
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        # A query copies the session's settings as it starts, so the change lasts only that long.
-        settings = stream.sparkSession.conf
-        with _starting:
-            usual = settings.get(_SHUFFLE_PARTITIONS)
-            settings.set(_SHUFFLE_PARTITIONS, min(self.state_partitions, int(usual)))
-            try:
-                return super().start(stream, every)
-            finally:
-                settings.set(_SHUFFLE_PARTITIONS, usual)
+        spark, view = stream.sparkSession, f"stream_{uuid4().hex}"
+        partitions = min(self.state_partitions, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+        # The setting is changed in a session of the job's own, to which a view hands the stream over.
+        stream.createGlobalTempView(view)
+        try:
+            own = side_session(spark, {_SHUFFLE_PARTITIONS: str(partitions)}).table(f"global_temp.{view}")
+        finally:
+            spark.catalog.dropGlobalTempView(view)
+        return super().start(own, every)
 
     @cached_property
     def table(self) -> PartitionedTable:
@@ -126,3 +127,63 @@ class UpsertJob(StreamJob):
 
     def _upsert(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return stored.join(changes, list(self.keys), "anti").unionByName(changes)
+
+
+class DeltaJob(StreamJob):
+    """Stores each increment's changes beside a table, resolves them on reading, and folds them in from time to time.
+
+    An increment reads nothing that is stored, so its cost follows its own size. It overwrites one of a ring of slots,
+    and a full ring is folded before its slots are used again. Repeating either step changes nothing.
+
+    Attributes:
+        table: The folded rows, divided by a date that the changes also have.
+        change_schema: The columns of the changes.
+        fold_every: The number of slots.
+    """
+
+    table: PartitionedTable
+    change_schema: str
+    fold_every = 32
+
+    def fold(self) -> None:
+        """Merge the waiting changes into the table now. The stream must not be running meanwhile."""
+        waiting = self._waiting()
+        (last,) = waiting.agg(F.max("increment")).first()
+        if last is not None:
+            self.table.merge(waiting.drop("increment"), self._combine)
+            (self._deltas.folder / "_folded").write_text(str(last), "")
+
+    def current(self) -> DataFrame:
+        """The table as `fold` would leave it. Only the dates with waiting changes are resolved."""
+        changes = self._waiting().drop("increment")
+        touched = set(batch_dates(changes.select(F.col(self.table.partition_by).alias(BATCH))))
+        stored = set(self.table.partitions())
+        resolved = self._combine(self.table.read(stored & touched), changes).to(self.table.schema)
+        return self.table.read(stored - touched).unionByName(resolved)
+
+    @abstractmethod
+    def _changes(self, rows: DataFrame) -> DataFrame:
+        """What to store of one increment."""
+
+    @abstractmethod
+    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The stored rows with the changes, which they may already hold."""
+
+    @cached_property
+    def _deltas(self) -> PartitionedTable:
+        folder = self.lake.root / f"live/{self.name}_changes"
+        return PartitionedTable(folder, f"{self.change_schema}, increment bigint, slot int", "slot")
+
+    def _waiting(self) -> DataFrame:
+        folded = [int(name) for name in (self._deltas.folder / "_folded").names() if name.isdigit()]
+        return self._deltas.read().where(F.col("increment") > max(folded, default=-1)).drop("slot")
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._store)
+
+    def _store(self, rows: DataFrame, increment: int) -> None:
+        slot = increment % self.fold_every
+        changes = self._changes(rows).withColumns({"increment": F.lit(increment), "slot": F.lit(slot)})
+        self._deltas.replace(changes, [slot])
+        if slot == self.fold_every - 1:
+            self.fold()

@@ -34,9 +34,17 @@ class FileLoader(StreamJob):
 
     @classmethod
     def for_folder(cls, load: DailyLoad, path: str) -> "FileLoader":
-        """A loader for the stream that `watch_folder` gives."""
+        """A loader for the stream that `watch_folder` gives.
+
+        A zero-byte file sets off an increment but has no row in it, so the folder is searched for new ones.
+        """
         folder = Folder(load.lake.spark, path)
-        return cls(load, lambda arrivals: Landing.from_files(folder, (name for (name,) in arrivals.collect())))
+
+        def open_files(arrivals: DataFrame) -> Landing:
+            empty = {entry.name for entry in folder.entries() if not entry.size_bytes and entry.name[0] not in "._"}
+            return Landing.from_files(folder, {name for (name,) in arrivals.collect()} | empty)
+
+        return cls(load, open_files)
 
     def read(self) -> DataFrame:
         return self.lake.gold_daily.read()
@@ -52,14 +60,15 @@ class FileLoader(StreamJob):
         rejected = judged.where(~usable).withColumns(
             {"cause": F.col("status"), "rejected_at": F.current_timestamp(), "increment": F.lit(increment)}
         )
-        self.rejected.replace(rejected, [increment])
+        earlier = self.rejected.read(stored for stored in self.rejected.partitions() if stored < increment)
+        self.rejected.replace(rejected.join(earlier, ["file_name", "cause"], "anti"), [increment])
         self.load.run_unloaded(landing, batch_dates(daily.where(usable)))
 
 
 def watch_folder(spark: SparkSession, path: str) -> DataFrame:
     """A stream of the ``file_name`` of each file that lands in a folder, without reading any of them.
 
-    Files must appear whole, as by a rename. Spark announces each name once and passes over zero-byte files.
+    Files must appear whole, as by a rename. Spark announces each name once.
     """
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     files = spark.readStream.format("binaryFile").schema(schema).option("maxFileAge", ANY_FILE_AGE).load(path)

@@ -1,21 +1,15 @@
 """Bronze, silver and hourly gold, kept current row by row."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from towerlake import schemas
 from towerlake.functions import utc
-from towerlake.functions.constants import is_one_of
 from towerlake.operators import bronze, cleaning, gold
-from towerlake.schemas import BATCH, BATCH_KEY
+from towerlake.sources.csv_records import LINES_SCHEMA
 from towerlake.sources.lake import Lake
-from towerlake.sources.landing import LINES_SCHEMA
-from towerlake.sources.scratch import intermediate_tables, materialize
-from towerlake.sources.tables import batch_dates
-from towerlake.streaming.base import AppendJob, StreamJob, UpsertJob
+from towerlake.sources.tables import PartitionedTable
+from towerlake.streaming.base import AppendJob, DeltaJob, UpsertJob
 
 
 class BronzeIngest(AppendJob):
@@ -38,46 +32,29 @@ class BronzeIngest(AppendJob):
         return bronze.bronze_rows(stream, bronze.delivered_files(self.files))
 
 
-class LiveSilver(StreamJob):
+class LiveSilver(DeltaJob):
     """Cleans raw rows into the lake's silver table, which ends as the daily load would leave it.
 
-    Rows that arrive in file order only ever add readings, and those are appended. A batch is rewritten only when a
-    row turns up that stood before the stored one. A repeated increment finds its rows stored and changes nothing.
+    `read` is current after every increment. Other readers of silver see a row once it has been folded in.
     """
 
     name = "silver"
     input_schema = schemas.RAW_READINGS
+    change_schema = schemas.SILVER
+
+    @property
+    def table(self) -> PartitionedTable:
+        """The lake's silver."""
+        return self.lake.silver
 
     def read(self) -> DataFrame:
-        return self.lake.silver.read()
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda rows, _: self._store(rows))
-
-    def _store(self, raw: DataFrame) -> None:
-        silver = self.lake.silver
-        silver.finish_interrupted_merges()
-        with intermediate_tables():
-            clean = cleaning.silver_rows(bronze.as_bronze(raw), self.settings).select(silver.schema.names)
-            arrived = materialize(clean)
-            dates = batch_dates(arrived)
-            news, displacing = arrived, []
-            if begun := [day for day in dates if silver.holds(day)]:
-                news, displacing = _against_stored(arrived, silver.read(begun))
-            displaces = is_one_of(BATCH, displacing)
-            if displacing:
-                silver.merge(news.where(displaces), lambda stored, new: cleaning.keep_first(stored.unionByName(new)))
-            if len(displacing) < len(dates):
-                silver.append(news.where(~displaces))
-
-
-def _against_stored(arrived: DataFrame, stored: DataFrame) -> tuple[DataFrame, list[date]]:
-    """The arrived rows that belong in silver, and the batches in which one of them displaces a stored row."""
-    stored_order = F.col("stored_order")
-    orders = stored.select(*BATCH_KEY, F.col("source_order").alias("stored_order"))
-    compared = arrived.join(orders, list(BATCH_KEY), "left")
-    news = materialize(compared.where(stored_order.isNull() | (F.col("source_order") < stored_order)))
-    return news.drop("stored_order"), batch_dates(news.where(stored_order.isNotNull()))
+        return self.current()
+
+    def _changes(self, rows: DataFrame) -> DataFrame:
+        return cleaning.unrepaired(cleaning.silver_rows(bronze.as_bronze(rows), self.settings))
+
+    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return cleaning.keep_first(stored.unionByName(changes))
 
 
 class LiveHourlyTotals(UpsertJob):

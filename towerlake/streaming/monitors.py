@@ -10,10 +10,12 @@ from towerlake.quality import batches, columns
 from towerlake.schemas import BATCH, NUMERIC_COLUMNS, READING_VALUES
 from towerlake.settings import DEFAULT_SETTINGS, Settings
 from towerlake.sources.lake import Lake
+from towerlake.sources.scratch import intermediate_tables
 from towerlake.streaming.base import AppendJob, UpsertJob
 
 # The status table is divided into this many parts by tower, and an increment rewrites those that it touches.
 STATUS_BUCKETS = 16
+_LEARNT = "_LEARNT"
 
 
 class QualityMonitor(UpsertJob):
@@ -96,11 +98,18 @@ class VolumeAlerts(AppendJob):
     """
 
     def __init__(self, lake: Lake, history: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> None:
-        """The fences are learnt here, once, from the silver rows of ``history``."""
+        """The first job in a lake learns the fences from the silver rows of ``history``; a restart reads them back."""
         super().__init__(lake, settings)
-        by_tower = fences.volume_fences(history, ["tower_id"], settings)
-        self.tower_fences = Lookup(by_tower.select("tower_id", F.col("upper_fence").alias("tower_fence")), ["tower_id"])
-        self.network_fence = fences.volume_fences(history, [], settings).first().upper_fence
+        folder, fence = lake.root / "live/volume_fences", F.col("upper_fence").alias("tower_fence")
+        if not folder.holds(_LEARNT):
+            with intermediate_tables():
+                by_tower = fences.volume_fences(history, ["tower_id"], settings).select("tower_id", fence)
+                network = fences.volume_fences(history, [], settings).select(fence)
+                by_tower.unionByName(network, allowMissingColumns=True).write.parquet(folder.path, mode="overwrite")
+            folder.write_text(_LEARNT, "")
+        stored = lake.spark.read.parquet(folder.path)
+        self.tower_fences = Lookup(stored.where("tower_id IS NOT NULL"), ["tower_id"])
+        self.network_fence = stored.where("tower_id IS NULL").first().tower_fence
 
     def _rows(self, stream: DataFrame) -> DataFrame:
         rows = self.tower_fences.join(cleaning.valid_rows(stream, self.settings), spread_by="source_order", how="left")

@@ -1,18 +1,22 @@
 """Feeding a stored table to a streaming job, to catch up on the past or to try the job on known rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from towerlake.sources.scratch import new_workspace
-from towerlake.streaming.base import StreamJob, read_inbox
+from towerlake.streaming.base import DeltaJob, StreamJob, read_inbox
 
 
-def replay(job: StreamJob, rows: DataFrame, increments: int = 3) -> DataFrame:
+def replay(make_job: Callable[[], StreamJob], rows: DataFrame, increments: int = 3) -> DataFrame:
     """Deliver all rows in increments of no particular order, and return what the job has stored at the end.
 
-    The job stops after each increment and resumes from its checkpoint for the next. It must not have run before.
+    The job stops after each increment, and a new one that knows only what is stored resumes for the next. It must not
+    have run before.
     """
+    job = make_job()
     workspace = new_workspace(rows.sparkSession, "replay")
     workspace.remove_at_exit()
     waiting, inbox = workspace / "waiting", workspace / "inbox"
@@ -24,4 +28,7 @@ def replay(job: StreamJob, rows: DataFrame, increments: int = 3) -> DataFrame:
         if name.startswith("increment="):
             waiting.move(name, inbox, name.replace("=", "-"))
             job.start(read_inbox(rows.sparkSession, inbox.path, job.input_schema)).awaitTermination()
+            job = make_job()
+    if isinstance(job, DeltaJob):
+        job.fold()
     return job.read()

@@ -2,28 +2,28 @@
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from towerlake import schemas
 from towerlake.functions import utc
 from towerlake.operators.runs import running_count
 from towerlake.sources.lake import Lake
 from towerlake.sources.tables import PartitionedTable
-from towerlake.streaming.base import StreamJob
+from towerlake.streaming.base import DeltaJob
 
 _DAY_SPELLS = "tower_id bigint, first bigint, last bigint, readings bigint, seconds array<bigint>, date date"
 
 
-class TowerUptime(StreamJob):
+class TowerUptime(DeltaJob):
     """Stores spells cut at midnight, each with the seconds at which its readings came.
 
-    An increment rewrites only the days that it mentions, and a day holds a bounded number of seconds per tower.
-    Knowing the seconds makes a reading count once however often it is delivered, and lets one that is any number of
-    days late join two spells. `read` links the spells across midnight without touching the seconds.
+    An increment stores only its own seconds, and a day holds a bounded number of them per tower. Knowing the seconds
+    makes a reading count once however often it is delivered, and lets one that is any number of days late join two
+    spells. `read` links the spells across midnight, and touches the seconds only of days with waiting changes.
     """
 
     name = "tower_uptime"
     input_schema = schemas.CLEAN_READINGS
+    change_schema = "tower_id bigint, date date, second bigint"
 
     def __init__(self, lake: Lake, max_silence_seconds: int = 5400) -> None:
         """A spell ends when a tower is silent for longer than ``max_silence_seconds``."""
@@ -34,7 +34,7 @@ class TowerUptime(StreamJob):
     def read(self) -> DataFrame:
         by_time = Window.partitionBy("tower_id").orderBy("first")
         return (
-            self._number_spells(self.table.read(), F.col("first"), F.col("last"), by_time)
+            self._number_spells(self.current(), F.col("first"), F.col("last"), by_time)
             .groupBy("tower_id", "spell")
             .agg(
                 F.timestamp_seconds(F.min("first")).alias("spell_start"),
@@ -44,16 +44,15 @@ class TowerUptime(StreamJob):
             .drop("spell")
         )
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _changes(self, rows: DataFrame) -> DataFrame:
         event_time = F.col("event_time")
-        heard = stream.where(event_time.isNotNull()).select(
+        return rows.where(event_time.isNotNull()).select(
             "tower_id", utc.utc_date(event_time).alias("date"), F.unix_seconds(event_time).alias("second")
         )
-        return heard.writeStream.foreachBatch(lambda changes, _: self.table.merge(changes, self._add_readings))
 
-    def _add_readings(self, stored: DataFrame, heard: DataFrame) -> DataFrame:
+    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         second = F.col("second")
-        seconds = stored.select("tower_id", "date", F.explode("seconds").alias("second")).unionByName(heard)
+        seconds = stored.select("tower_id", "date", F.explode("seconds").alias("second")).unionByName(changes)
         by_time = Window.partitionBy("tower_id", "date").orderBy(second)
         return (
             self._number_spells(seconds, second, second, by_time)
