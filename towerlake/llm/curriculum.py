@@ -24,6 +24,7 @@ from towerlake.sources.scratch import materialize, materialized
 
 # Their integrals are 5, 2 and 1: the heavy sources lead at the start and the light ones catch up towards the end.
 DEFAULT_SCHEDULES = ((7.0, 5.0, 3.0), (2.0, 2.0, 2.0), (0.5, 1.0, 1.5))
+_ORDER = ("position", "doc_id", "fingerprint", "epoch")
 
 
 @dataclass(frozen=True)
@@ -50,21 +51,21 @@ class Mix:
     def copies(self) -> DataFrame:
         """The training order: ``doc_id``, ``epoch``, ``n_words`` and ``position``, range-sorted by position.
 
+        ``position`` is the word of training at which the copy's middle is due.
         ``n_words`` is the document's size, except that each source's last copy stops at the target.
         """
-        return self._rows().orderBy("position", "doc_id", "fingerprint").drop("fingerprint")
+        return self._rows().orderBy(*_ORDER).drop("fingerprint")
 
     def arrange(self, docs: DataFrame) -> DataFrame:
         """The planned documents themselves, whole, once per copy and range-sorted by position."""
         copies = broadcast_if_small(materialize(self._rows().withColumnRenamed("doc_id", "planned_id")))
         rows = docs.select("doc_id", _fingerprint(), F.struct("*").alias("document")).alias("row")
         same = F.col("doc_id").eqNullSafe(F.col("planned_id")) & (F.col("row.fingerprint") == copies["fingerprint"])
-        placed = rows.join(copies, same).select("position", "doc_id", "row.fingerprint", "document")
-        order = ["position", "doc_id", "fingerprint"]
+        placed = rows.join(copies, same).select("position", "doc_id", "row.fingerprint", "epoch", "document")
         # The window drops repeated rows within the sort that is needed anyway.
-        repeat = F.row_number().over(Window.partitionBy(*order).orderBy("position"))
+        repeat = F.row_number().over(Window.partitionBy(*_ORDER).orderBy("position"))
         ordered = placed.repartitionByRange("position").withColumn("repeat", repeat).where("repeat = 1")
-        return ordered.sortWithinPartitions(*order).select("document.*")
+        return ordered.sortWithinPartitions(*_ORDER).select("document.*")
 
     def _rows(self) -> DataFrame:
         return self.documents.select("doc_id", "fingerprint", F.inline(self._copies()))
@@ -77,7 +78,7 @@ class Mix:
             start = epoch * source_size + F.col("before")
             n_words = F.least("size", words - start)
             moment = _moment_of((start + n_words / 2) / words, F.col("schedule"), len(self.demand))
-            position = _integral([F.lit(rate) for rate in self.demand], moment)
+            position = F.floor(_integral([F.lit(rate) for rate in self.demand], moment))
             return F.struct(epoch.alias("epoch"), n_words.alias("n_words"), position.alias("position"))
 
         return F.transform(F.array_repeat(F.lit(0), n_copies), copy)
