@@ -74,12 +74,15 @@ def _tower_models(history: History) -> DataFrame:
     """Per tower and hour of day the mean of both dimensions, and their spread pooled over all the tower's hours."""
     readings = history.readings.select(
         "tower_id",
+        "timestamp",
         utc.hour_of_day(F.col("epoch_hour")).alias("hour"),
         F.col("signal_strength").alias("signal"),
         _load().alias("load"),
     )
+    quartiles = readings.groupBy("tower_id", "hour").agg(_quartiles("signal"), _quartiles("load"))
     slots = (
-        readings.withColumns({f"{name}_quartiles": _quartiles(name) for name in ("signal", "load")})
+        Lookup(quartiles, ["tower_id", "hour"])
+        .join(readings, spread_by="timestamp")
         .where(_is_ordinary("signal") & _is_ordinary("load"))
         .withColumn("slot", F.explode(F.array("hour", F.lit(_ANY_HOUR))))
         .groupBy("tower_id", "slot")
@@ -109,8 +112,7 @@ def _moments() -> list[Column]:
 
 
 def _quartiles(name: str) -> Column:
-    """A tower has at most 3,600 readings a day in one hour of day, so this window grows only with the calendar."""
-    return F.percentile_approx(name, [0.25, 0.75], SKETCH_ACCURACY).over(Window.partitionBy("tower_id", "hour"))
+    return F.percentile_approx(name, [0.25, 0.75], SKETCH_ACCURACY).alias(f"{name}_quartiles")
 
 
 def _is_ordinary(name: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from towerlake.errors import MissingColumnsError
 from towerlake.functions import utc
-from towerlake.operators import bronze, gold
+from towerlake.operators import bronze, cleaning, gold
 from towerlake.operators.verdicts import Verdicts, kept_rows, rejected_rows
 from towerlake.plans.concurrency import run_together
 from towerlake.quality.load_checks import load_checks
@@ -116,7 +116,7 @@ def build_silver(
         judged = Verdicts(bronze.as_bronze(rows), settings).stored(by_day=source is None or len(dates) == 1)
         run_together(
             lake.spark,
-            lambda: lake.silver.replace(kept_rows(judged), complete, clustered=True),
+            lambda: lake.silver.replace(cleaning.unrepaired(kept_rows(judged)), complete, clustered=True),
             lambda: lake.quarantine.replace(rejected_rows(judged), complete, clustered=True),
             lambda: lake.quality_reports.replace(quality_report(judged, lacking, settings, now), dates),
         )

@@ -32,8 +32,10 @@ class Lake:
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Lake":
-        """An empty lake in the cluster's shared working folder."""
-        return cls(spark, new_workspace(spark, "lake").path)
+        """An empty lake in the cluster's shared working folder, which is removed when the application ends."""
+        workspace = new_workspace(spark, "lake")
+        workspace.remove_at_exit()
+        return cls(spark, workspace.path)
 
     def _table(self, name: str, ddl: str) -> PartitionedTable:
         return PartitionedTable(self.root / name, ddl)
