@@ -36,7 +36,7 @@ PIVOTS = 8
 TASK_LOAD = 500_000
 SET_LOAD = 128
 LEAF_SETS = 16
-# A split has to bring a region down to this share, or it is not tried on that region again.
+# A region is split only if that brings its cost down to this share.
 SHRINK = 0.75
 _SLACK = 1e-9
 
@@ -62,10 +62,11 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8, task_l
     sets = sets.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("shingles").alias("shingles"))
     sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    places = _split_large_regions(first_regions(sets, least), sets, float(1 - least), task_load)
-    rows = places.join(sets.select("node", "first_id", "copies", "shingles"), "node")
+    rows = sets.join(broadcast_if_small(first_regions(sets, least)), "node").drop("digest")
+    start = {"region": F.col("region").cast("string"), "home": F.lit(True), "load": F.col("n_shingles") + SET_LOAD}
+    rows = _split_large_regions(rows.withColumns(start), float(1 - least), task_load)
     join = partial(_join_tile, threshold=least)
-    found = materialize(join_in_tiles(rows, places, task_load, join, "node long, n_links long, a long, b long"))
+    found = materialize(join_in_tiles(rows, rows, task_load, join, "node long, n_links long, a long, b long"))
 
     links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     groups = components(found).withColumnRenamed("node", "first_id")
@@ -101,32 +102,32 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
         yield pa.record_batch({"doc_id": chunk["doc_id"], **columns, "shingles": lists_of(shingles, bounds)})
 
 
-def _split_large_regions(regions: DataFrame, sets: DataFrame, radius: float, task_load: int) -> DataFrame:
-    """The final ``region``, ``node``, ``home`` and ``load`` of every set and of its replicas."""
-    places = regions.join(sets, "node").select(
-        F.col("region").cast("string"),
-        "node",
-        F.lit(True).alias("home"),
-        (F.col("n_shingles") + SET_LOAD).alias("load"),
-        F.lit(float("inf")).alias("parent_load"),
-    )
+def _split_large_regions(rows: DataFrame, radius: float, task_load: int) -> DataFrame:
+    """Replace regions that are too large for a task by their Voronoi regions, for as long as that lowers the cost."""
+    homes, everything = F.coalesce(F.sum(F.when(F.col("home"), F.col("load"))), F.lit(0)), F.sum("load")
+    # What the tiles of a region would read in all.
+    cost = homes * F.greatest(everything / task_load, F.lit(1)) + everything * F.greatest(homes / task_load, F.lit(1))
     final = []
     for depth in count():
-        places = materialize(places)
-        sizes = places.groupBy("region").agg(
-            F.sum("load").alias("region_load"), F.min("parent_load").alias("before"), F.count_if("home").alias("homes")
-        )
-        worth_splitting = (F.col("region_load") <= SHRINK * F.col("before")) & (F.col("homes") > PIVOTS)
-        large = materialize(sizes.where((F.col("region_load") > task_load) & worth_splitting))
+        rows = materialize(rows)
+        large = rows.groupBy("region").agg(everything.alias("size"), cost.alias("cost")).where(F.col("size") > task_load)
+        large = materialize(large)
         if large.isEmpty():
-            return reduce(DataFrame.unionByName, final, places).drop("parent_load")
-        large = broadcast_if_small(large.select("region", "region_load"))
-        final.append(places.join(large, "region", "left_anti"))
-        places = _voronoi(places.join(large, "region").join(sets.select("node", "shingles"), "node"), radius, depth)
+            return reduce(DataFrame.unionByName, final, rows)
+        crowded = rows.join(broadcast_if_small(large), "region", "semi")
+        places = materialize(_voronoi(crowded, radius, depth))
+        costs = places.groupBy("region", "pivot").agg(cost.alias("own")).groupBy("region").agg(F.sum("own").alias("split"))
+        cheaper = materialize(large.join(costs, "region").where(F.col("split") <= SHRINK * F.col("cost")))
+        if cheaper.isEmpty():
+            return reduce(DataFrame.unionByName, final, rows)
+        cheaper = broadcast_if_small(cheaper)
+        final.append(rows.join(cheaper, "region", "anti"))
+        moved = rows.join(cheaper, "region", "semi").drop("home", "load").join(places, ["region", "node"])
+        rows = moved.withColumn("region", F.concat_ws("/", "region", "pivot")).select(rows.columns)
 
 
 def _voronoi(rows: DataFrame, radius: float, depth: int) -> DataFrame:
-    """Move each row to the region of its nearest pivot, and replicate it to those in whose window it lies."""
+    """For each row, its nearest ``pivot``, where a home stays ``home``, and the others in whose window it lies."""
     draw = F.xxhash64("node", F.lit(depth))
     drawn = rows.where("home").groupBy("region", F.pmod(draw, F.lit(PIVOTS)).alias("slot"))
     pivots = drawn.agg(F.min_by("shingles", draw).alias("shingles")).groupBy("region")
@@ -137,14 +138,14 @@ def _voronoi(rows: DataFrame, radius: float, depth: int) -> DataFrame:
         return 1 - common / (F.size("shingles") + F.size(pivot) - common)
 
     measured = rows.join(pivots, "region").withColumn("distances", F.transform("pivots", distance))
-    spread = measured.select("region", "node", "home", "load", "region_load", "distances", F.posexplode("distances"))
+    spread = measured.select("region", "node", "home", "load", "distances", F.posexplode("distances"))
     nearest = F.array_min("distances")
     return spread.where(F.col("col") - nearest <= 2 * radius + _SLACK).select(
-        F.concat_ws("/", "region", "pos").alias("region"),
+        "region",
         "node",
+        F.col("pos").alias("pivot"),
         (F.col("home") & (F.array_position("distances", nearest) == F.col("pos") + 1)).alias("home"),
         "load",
-        F.col("region_load").cast("double").alias("parent_load"),
     )
 
 
