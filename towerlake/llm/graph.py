@@ -16,31 +16,31 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = materialize(edges.distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    while not (parents := _parents(edges)).where("degree > 1").isEmpty():
+        edges = materialize(_small_star(_large_star(edges, parents)))
     roots = edges.select("low").distinct().select(F.col("low").alias("high"), "low")
     return edges.unionByName(roots).toDF("node", "component")
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.sum("is_high").alias("downward"), F.count("*").alias("degree"))
-    return degrees.where("downward > 0 AND degree > 1").count() == 0
+def _parents(edges: DataFrame) -> DataFrame:
+    """The ``least`` neighbour and the ``degree`` of each node that has a smaller neighbour. In stars that is always 1.
 
-
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
+    It is stored, since Spark splits a skewed join only if it shuffles both sides itself.
+    """
+    ends = edges.select(F.explode(F.array("low", "high")).alias("node"), "low")
+    nodes = ends.groupBy("node").agg(F.min("low").alias("least"), F.count("*").alias("degree"))
+    return materialize(nodes.where(F.col("least") < F.col("node")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours to its least one."""
-    moved = edges.join(_least_neighbours(edges), F.col("low") == F.col("node"), "left")
+    moved = edges.join(parents, F.col("low") == F.col("node"), "left")
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the least of them."""
-    moved = edges.join(_least_neighbours(edges), F.col("high") == F.col("node"))
+    moved = edges.join(edges.groupBy("high").agg(F.min("low").alias("least")), "high")
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return moved.select(high.alias("high"), F.col("least").alias("low")).distinct()
 

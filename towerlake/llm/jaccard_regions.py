@@ -68,12 +68,13 @@ def _probes(batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction)
 def first_regions(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``region`` of each ``node`` of ``sets`` (``node``, ``n_shingles``, ``shingles``) that may have a link."""
     held = sets.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
-    shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    # The aggregates are stored, so that Spark can split the joins with them where a shingle is very common.
+    shared = materialize(held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
     # A set's rarest shingles are its own ones, so the shared ones among them are those that least_overlap - 1 follow.
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("shingle")))
     ranked = held.join(shared, "shingle").withColumn("place", place)
     is_rare = F.col("place").cast("long") * threshold.denominator >= F.col("n_shingles") * threshold.numerator
     rarest = materialize(ranked.where(is_rare).select("node", "shingle"))
-    anchors = rarest.groupBy("shingle").agg(F.min("node").alias("anchor"))
+    anchors = materialize(rarest.groupBy("shingle").agg(F.min("node").alias("anchor")))
     links = rarest.join(anchors, "shingle").select(F.col("node").alias("a"), F.col("anchor").alias("b"))
     return components(links).withColumnRenamed("component", "region")
