@@ -212,6 +212,8 @@ def _share(frame: DataFrame, path: str) -> Broadcast:
         raise ValueError(f"{path} has a decoder of the unsupported type {decoder['type']}")
     merges = _merges_of(definition)
     made_at = {left + right: rank for rank, (left, right) in enumerate(merges)}
-    if len(made_at) < len(merges) or any(made_at.get(part, -1) > rank for rank, pair in enumerate(merges) for part in pair):
+    if len(made_at) < len(merges) or any(
+        made_at.get(part, -1) > rank for rank, pair in enumerate(merges) for part in pair
+    ):
         raise ValueError(f"{path} has merges that make a token twice or use it before it is made")
     return share_tokenizer(frame.sparkSession, definition)

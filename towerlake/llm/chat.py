@@ -74,13 +74,15 @@ class Automaton:
     def __init__(self, costs: Costs) -> None:
         self.ending_costs = [costs.insert * len(ENDINGS[state]) for state in STATES]
         self.moves: dict[str | None, dict[tuple[int, int], Move]] = {given: {} for given in (*STATES[1:], None)}
-        for (given, moves), (before, state), (after, role) in product(self.moves.items(), *[list(enumerate(STATES))] * 2):
+        for given, (before, state), (after, role) in product(self.moves, enumerate(STATES), enumerate(STATES)):
             relabel = costs.relabel * (given != role)
             options = [Move(relabel, (), False)] * (role in FOLLOWERS[state])
             options += [Move(relabel + costs.merge, (), True)] * (role == state != "start")
-            options += [Move(relabel + costs.insert, (via,), False) for via in FOLLOWERS[state] if role in FOLLOWERS[via]]
+            options += [
+                Move(relabel + costs.insert, (via,), False) for via in FOLLOWERS[state] if role in FOLLOWERS[via]
+            ]
             if options:
-                moves[before, after] = min(options)
+                self.moves[given][before, after] = min(options)
 
     def steps(self, roles: Sequence[str | None]) -> list[dict[tuple[int, int], int]]:
         """For each message, the cost of every possible change of state."""
@@ -178,9 +180,13 @@ def _states_between(parts: pa.Table, automaton: Automaton) -> pa.Table:
     return pa.table({"long_id": parts["conv_id"], "long_part": parts["part"], **ends})
 
 
-def _render_parts(batches: Iterator[pa.RecordBatch], automaton: Automaton, template: Template) -> Iterator[pa.RecordBatch]:
+def _render_parts(
+    batches: Iterator[pa.RecordBatch], automaton: Automaton, template: Template
+) -> Iterator[pa.RecordBatch]:
     for chunk in (batch[run] for batch in batches for run in cuts(batch["size"].to_numpy(), 4 << 20)):
-        rendered = pa.RecordBatch.from_pylist([_render(part, automaton, template) for part in chunk.to_pylist()], _RESULT)
+        rendered = pa.RecordBatch.from_pylist(
+            [_render(part, automaton, template) for part in chunk.to_pylist()], _RESULT
+        )
         yield rendered.add_column(0, "conv_id", chunk["conv_id"])
 
 
@@ -202,9 +208,18 @@ def _render(part: dict, automaton: Automaton, template: Template) -> dict:
         else:
             open_turns(*move.inserted, STATES[after])
         pieces.append(text)
-        repairs.update(n_merged=int(move.merged), n_relabelled=int(given != STATES[after]), n_inserted=len(move.inserted))
+        repairs.update(
+            n_merged=int(move.merged), n_relabelled=int(given != STATES[after]), n_inserted=len(move.inserted)
+        )
     if is_last:
         open_turns(*ENDINGS[STATES[path[-1]]])
         repairs["n_inserted"] += len(ENDINGS[STATES[path[-1]]])
         pieces.append(template.closing)
-    return {"part": part["part"], "text": "".join(pieces), "roles": roles, "n_messages": len(path) - 1, "cost": cost, **repairs}
+    return {
+        "part": part["part"],
+        "text": "".join(pieces),
+        "roles": roles,
+        "n_messages": len(path) - 1,
+        "cost": cost,
+        **repairs,
+    }

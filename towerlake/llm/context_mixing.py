@@ -1,8 +1,8 @@
 """Language-model scores by online logistic context mixing.
 
 A text is predicted bit by bit, with A-Z lower-cased and one end byte after it. Six predictors each count zeros and ones
-in a hashed table, under the last 0 to 4 bytes or up to 7 of the word. A mixer adds their log odds with weights that a gate
-picks, by the place of the bit and by how many predictors have seen their context. An adaptive probability map then
+in a hashed table, under the last 0 to 4 bytes or up to 7 of the word. A mixer adds their log odds with weights that a
+gate picks, by the place of the bit and by how many predictors have seen their context. An adaptive probability map then
 refines the mixed estimate. The bits that this leaves are the text's cost.
 
 The tables count every training byte. The mixer and the map learn online, by gradient steps over a stream of the
@@ -99,8 +99,11 @@ def train(docs: DataFrame) -> tuple[Broadcast, Mixer]:
 
     mixer = _untrained_mixer()
     if n_events:
-        shards = events.withColumn("shard", F.pmod(F.xxhash64("event"), F.lit(n_events // SHARD_EVENTS + 1))).groupBy("shard")
-        learnt = shards.applyInArrow(lambda rows: _learn(rows, tables.value, n_bytes / n_events), "place int, value double")
+        shard = F.pmod(F.xxhash64("event"), F.lit(n_events // SHARD_EVENTS + 1))
+        shards = events.withColumn("shard", shard).groupBy("shard")
+        learnt = shards.applyInArrow(
+            lambda rows: _learn(rows, tables.value, n_bytes / n_events), "place int, value double"
+        )
         means = learnt.groupBy("place").agg(F.avg(F.col("value").cast("decimal(18,9)"))).collect()
         values = np.array([value for _, value in sorted(means)], np.float32)
         weights, corrections = np.split(values, [mixer.weights.size])
@@ -253,7 +256,9 @@ def _sum_pages(pages: pa.Table) -> pa.Table:
     return pa.table({"start": pages["start"][:1], "counts": [total.astype(np.float32).tobytes()]})
 
 
-def _score(batches: Iterator[pa.RecordBatch], tables: Broadcast, mixer: Mixer, common: Broadcast) -> Iterator[pa.RecordBatch]:
+def _score(
+    batches: Iterator[pa.RecordBatch], tables: Broadcast, mixer: Mixer, common: Broadcast
+) -> Iterator[pa.RecordBatch]:
     """Each place of the memory holds the last event that was hashed to it, with its cost."""
     known = np.zeros(1 << _MEMORY_BITS, np.uint64)
     known_costs = np.full(len(known), costs_of(known[:1], tables.value, mixer)[0], np.float32)
@@ -274,4 +279,6 @@ def _score(batches: Iterator[pa.RecordBatch], tables: Broadcast, mixer: Mixer, c
     for chunk in chunks(batches):
         bits = np.concatenate([bits_of_texts(part["text"]) for part in chunks([chunk], _CHUNK_BYTES)])
         own = {"bits": bits, "n_bytes": pc.binary_length(chunk["text"]).to_numpy() + np.int64(1)}
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "held_out": chunk["held_out"], **own, **tally(chunk["text"], common)})
+        yield pa.record_batch(
+            {"doc_id": chunk["doc_id"], "held_out": chunk["held_out"], **own, **tally(chunk["text"], common)}
+        )

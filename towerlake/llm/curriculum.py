@@ -144,7 +144,9 @@ def _water_level(sources: DataFrame, weight: Column, cap: Column, budget: float)
     while True:
         full = cap <= weight * level
         size, capped, free = sources.agg(
-            F.sum("source_size"), F.sum(F.when(full, cap).otherwise(0)), F.sum(F.when(~full, weight.cast("decimal(38,12)")))
+            F.sum("source_size"),
+            F.sum(F.when(full, cap).otherwise(0)),
+            F.sum(F.when(~full, weight.cast("decimal(38,12)"))),
         ).first()
         if not free or (raised := (budget * size - capped) / float(free)) <= level:
             return level
@@ -169,7 +171,9 @@ def _integral(rates: list[Column], moment: Column) -> Column:
     """The integral of the rates up to any moment."""
     step = 1 / (len(rates) - 1)
     spent = [F.greatest(F.least(moment - piece * step, F.lit(step)), F.lit(0.0)) for piece in range(len(rates) - 1)]
-    return sum(time * (first + (second - first) * time / (2 * step)) for time, (first, second) in zip(spent, pairwise(rates)))
+    return sum(
+        time * (first + (second - first) * time / (2 * step)) for time, (first, second) in zip(spent, pairwise(rates))
+    )
 
 
 def _moment_of(share: Column, schedule: Column, moments: int) -> Column:

@@ -3,7 +3,8 @@
 Unit vectors with a cosine of at least t lie within a squared distance of 2 - 2t. They are rotated, which spreads any
 difference over all coordinates, and cut into blocks of a few coordinates. Each block gets the share of the squared
 distance that it has of the coordinates, and no close pair can exceed its share in every block. So a range join in each
-block finds all close pairs. A candidate is verified in the first block that finds it, by its cosine in double precision.
+block finds all close pairs. A candidate is verified in the first block that finds it, by its cosine in double
+precision.
 
 The range join is spread by the signs of a block's first coordinates: a vector is at home in its orthant and replicated
 to those within reach. Orthants that are still too large are joined in tiles, and equal vectors are joined only once.
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from towerlake.llm.batches import bounds_of, lists_of
-from towerlake.llm.graph import LinkTally, components
+from towerlake.llm.graph import TALLY_SCHEMA, LinkTally, classes_of
 from towerlake.llm.tiles import join_in_tiles
 from towerlake.operators.joins import broadcast_if_small
 from towerlake.sources.scratch import materialize, materialized
@@ -61,18 +62,9 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, task_vectors: i
 
     places = materialize(_places(points, threshold, task_vectors))
     rows = points.join(places, "node").select("node", "first_id", "copies", "space", "embedding", F.inline("places"))
-    rows = rows.withColumn("region", F.concat_ws("/", "space", "block", "orthant")).drop("space", "orthant")
+    rows = rows.withColumns({"region": F.concat_ws("/", "space", "block", "orthant"), "load": F.lit(1)})
     join = partial(_join_tile, threshold=threshold)
-    found = join_in_tiles(rows, rows.withColumn("load", F.lit(1)), task_vectors, join, "node long, n_links long, a long, b long")
-    found = materialize(found)
-
-    links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    classes = points.join(links, "node", "left").join(components(found).toDF("first_id", "component"), "first_id", "left")
-    classes = classes.select(
-        "digest",
-        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "first_id").alias("component"),
-    )
+    classes = classes_of(points, materialize(join_in_tiles(rows, task_vectors, join, TALLY_SCHEMA)))
     component = F.coalesce("component", "vec_id")
     return members.join(classes, "digest", "left").select(
         "vec_id",
@@ -87,9 +79,12 @@ def _places(points: DataFrame, threshold: float, task_vectors: int) -> DataFrame
     signs = F.least(F.ceil(F.log2(F.count("*") / task_vectors)), F.lit(BLOCK)).cast("int")
     crowded = materialize(points.groupBy("space").agg(signs.alias("signs")).where("signs > 0"))
     rows = points.join(broadcast_if_small(crowded), "space", "left")
-    rows = rows.select("node", "embedding", F.size("embedding").alias("length"), F.coalesce("signs", F.lit(0)).alias("signs"))
+    rows = rows.select(
+        "node", "embedding", F.size("embedding").alias("length"), F.coalesce("signs", F.lit(0)).alias("signs")
+    )
     return rows.mapInArrow(
-        partial(_find_orthants, threshold=threshold), "node long, places array<struct<block: int, orthant: int, home: boolean>>"
+        partial(_find_orthants, threshold=threshold),
+        "node long, places array<struct<block: int, orthant: int, home: boolean>>",
     )
 
 
@@ -132,9 +127,7 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
                 a, b = a[counted_here], b[counted_here]
             linked = (units[a] * units[b]).sum(axis=1) >= threshold
             tally.add(a[linked], b[linked])
-    rows, ids = tally.touched(), tile["first_id"].to_numpy()
-    nodes = tile["node"].to_numpy()
-    return pa.table({"node": nodes[rows], "n_links": tally.links[rows], "a": ids[rows], "b": ids[tally.roots[rows]]})
+    return tally.report(tile)
 
 
 def _unit_vectors(embeddings: pa.Array) -> np.ndarray:

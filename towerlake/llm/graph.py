@@ -1,11 +1,14 @@
 """Connected components: across the cluster by alternating stars, and within a task by a union-find on arrays."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from towerlake.sources.scratch import materialize, materialized
 
+TALLY_SCHEMA = "node long, n_links long, a long, b long"
+
 
 @materialized
 def components(links: DataFrame) -> DataFrame:
@@ -14,8 +17,8 @@ def components(links: DataFrame) -> DataFrame:
     Large-star and small-star steps (Kiveris et al., 2014) alternate until the links form stars, which takes a
     logarithmic number of passes. A node's neighbours are only ever reduced to their minimum, never gathered.
     """
-    edges = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    edges = materialize(edges.distinct())
+    edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    edges = materialize(edges.where("high != low").distinct())
     while not (parents := _parents(edges)).where("degree > 1").isEmpty():
         edges = materialize(_small_star(_large_star(edges, parents)))
     roots = edges.select("low").distinct().select(F.col("low").alias("high"), "low")
@@ -63,6 +66,23 @@ class LinkTally:
             while (self.roots != (further := self.roots[self.roots])).any():
                 self.roots = further
 
-    def touched(self) -> np.ndarray:
-        """The rows that have something to report."""
-        return np.flatnonzero((self.links > 0) | (self.roots != np.arange(len(self.roots))))
+    def report(self, rows: pa.Table) -> pa.Table:
+        """As `TALLY_SCHEMA`: each linked ``node``, its links, and its ``first_id`` with that of its group's root."""
+        linked = np.flatnonzero((self.links > 0) | (self.roots != np.arange(len(self.roots))))
+        nodes, ids = rows["node"].to_numpy()[linked], rows["first_id"].to_numpy()
+        return pa.table({"node": nodes, "n_links": self.links[linked], "a": ids[linked], "b": ids[self.roots[linked]]})
+
+
+def classes_of(distinct: DataFrame, reports: DataFrame) -> DataFrame:
+    """The ``component`` and ``n_links`` that go with each ``digest``, from all the reports of `LinkTally`.
+
+    Args:
+        distinct: One ``node`` per ``digest``, with its number of ``copies`` and their least id, ``first_id``.
+    """
+    links = reports.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    groups = components(reports).withColumnRenamed("node", "first_id")
+    return distinct.join(links, "node", "left").join(groups, "first_id", "left").select(
+        "digest",
+        F.coalesce("component", "first_id").alias("component"),
+        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    )

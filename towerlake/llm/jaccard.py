@@ -3,8 +3,9 @@
 The Jaccard distance, 1 - similarity, obeys the triangle inequality. Pivots split a region into Voronoi regions, and
 each set is at home in that of its nearest pivot. A set within the radius r of one at home there is at most 2r farther
 from that pivot than from its own, so the sets in this window are replicated into it. Every new region is then joined
-alone, recursively: by Spark while it is too large for a task, then within a task, and by direct comparison once it is
-small or pivots no longer shrink it. `towerlake.llm.jaccard_regions` finds the regions to start from.
+alone, recursively: by Spark while it is too large for a task, then within a task. Once a region is small, or pivots no
+longer shrink it, a set is compared only with those that lie within r of its own distance from one last pivot.
+`towerlake.llm.jaccard_regions` finds the regions to start from.
 
 Words are split at ASCII white space, with A-Z lower-cased, and shingles are compared by 64-bit hashes. Equal sets are
 joined once, however many documents have them. A text of too few words is one shingle. A text that is null or has no
@@ -12,10 +13,10 @@ word links with nothing, and so does a row without an id, whose ``component_id``
 keep their own set and share a component. Texts of any length count whole, and an empty table gives an empty result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial, reduce
-from itertools import count, pairwise
+from itertools import count, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from towerlake.llm.batches import bounds_of, chunks, list_bounds, lists_of, ranges, texts_of, words_of
-from towerlake.llm.graph import LinkTally, components
+from towerlake.llm.graph import TALLY_SCHEMA, LinkTally, classes_of
 from towerlake.llm.jaccard_regions import first_regions, loners
 from towerlake.llm.shingles import shingle_sets
 from towerlake.llm.tiles import join_in_tiles
@@ -56,26 +57,21 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8, task_l
     alone = loners(texts, width, least)
     others = texts.join(broadcast_if_small(alone.select("doc_id")), "doc_id", "left_anti")
     members = materialize(
-        others.mapInArrow(partial(_sets, width=width), "doc_id long, n_shingles long, digest binary, shingles array<long>")
+        others.mapInArrow(
+            partial(_sets, width=width), "doc_id long, n_shingles long, digest binary, shingles array<long>"
+        )
     )
     sets = members.where("digest IS NOT NULL").groupBy("digest", "n_shingles")
-    sets = sets.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("shingles").alias("shingles"))
+    sets = sets.agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("shingles").alias("shingles")
+    )
     sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
     rows = sets.join(broadcast_if_small(first_regions(sets, least)), "node").drop("digest")
     start = {"region": F.col("region").cast("string"), "home": F.lit(True), "load": F.col("n_shingles") + SET_LOAD}
     rows = _split_large_regions(rows.withColumns(start), float(1 - least), task_load)
     join = partial(_join_tile, threshold=least)
-    found = materialize(join_in_tiles(rows, rows, task_load, join, "node long, n_links long, a long, b long"))
-
-    links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    groups = components(found).withColumnRenamed("node", "first_id")
-    classes = sets.join(links, "node", "left").join(groups, "first_id", "left")
-    classes = classes.select(
-        "digest",
-        F.coalesce("component", "first_id").alias("component"),
-        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
+    classes = classes_of(sets, materialize(join_in_tiles(rows, task_load, join, TALLY_SCHEMA)))
     joined = members.drop("shingles").join(classes, "digest", "left").unionByName(alone, allowMissingColumns=True)
     return joined.select(
         "doc_id",
@@ -88,7 +84,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8, task_l
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The documents without those that reach a smaller ``doc_id`` by links, with all their columns as they were."""
     dropped = jaccard_join(docs, width, threshold).where("doc_id != component_id").select("doc_id")
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*(docs[name] for name in docs.columns))
+    return docs.join(broadcast_if_small(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -110,13 +106,14 @@ def _split_large_regions(rows: DataFrame, radius: float, task_load: int) -> Data
     final = []
     for depth in count():
         rows = materialize(rows)
-        large = rows.groupBy("region").agg(everything.alias("size"), cost.alias("cost")).where(F.col("size") > task_load)
-        large = materialize(large)
+        sizes = rows.groupBy("region").agg(everything.alias("size"), cost.alias("cost"))
+        large = materialize(sizes.where(F.col("size") > task_load))
         if large.isEmpty():
             return reduce(DataFrame.unionByName, final, rows)
         crowded = rows.join(broadcast_if_small(large), "region", "semi")
         places = materialize(_voronoi(crowded, radius, depth))
-        costs = places.groupBy("region", "pivot").agg(cost.alias("own")).groupBy("region").agg(F.sum("own").alias("split"))
+        costs = places.groupBy("region", "pivot").agg(cost.alias("own"))
+        costs = costs.groupBy("region").agg(F.sum("own").alias("split"))
         cheaper = materialize(large.join(costs, "region").where(F.col("split") <= SHRINK * F.col("cost")))
         if cheaper.isEmpty():
             return reduce(DataFrame.unionByName, final, rows)
@@ -158,20 +155,22 @@ class _Sets:
         self._marks = np.zeros(len(distinct), np.uint8)
         self._sizes = np.diff(self._bounds)
 
-    def overlaps(self, rows: np.ndarray, others: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each of the rows, the sizes of its intersections and of its unions with the others."""
+    def overlaps(self, rows: np.ndarray, others: np.ndarray, windows: Iterable[slice]) -> Iterator[tuple]:
+        """For each of the rows, the sizes of its intersections and of its unions with its window of the others."""
         sizes = self._sizes[others]
-        codes, starts = self._codes[ranges(self._bounds[others], sizes)], bounds_of(sizes)[:-1]
-        for row in rows:
-            own = self._codes[self._bounds[row] : self._bounds[row + 1]]
+        codes, bounds = self._codes[ranges(self._bounds[others], sizes)], bounds_of(sizes)
+        for row, window in zip(rows, windows, strict=False):
+            own, first = self._codes[self._bounds[row] : self._bounds[row + 1]], bounds[window.start]
             self._marks[own] = 1
-            common = np.add.reduceat(self._marks.take(codes), starts, dtype=np.int64)
+            hits = self._marks.take(codes[first : bounds[window.stop]])
+            common = np.add.reduceat(hits, bounds[window] - first, dtype=np.int64)
             self._marks[own] = 0
-            yield common, len(own) + sizes - common
+            yield common, len(own) + sizes[window] - common
 
     def distances(self, pivots: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The Jaccard distances, a row per pivot."""
-        return np.array([1 - common / union for common, union in self.overlaps(pivots, others)])
+        overlaps = self.overlaps(pivots, others, repeat(slice(0, len(others))))
+        return np.array([1 - common / union for common, union in overlaps])
 
 
 def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
@@ -190,9 +189,11 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
             if sum(len(inside) * len(near) for inside, near in split) <= SHRINK * len(homes) * len(partners):
                 regions.extend(split)
                 continue
-        for row, (common, union) in zip(homes, sets.overlaps(homes, partners), strict=True):
-            linked = partners[(common * threshold.denominator >= union * threshold.numerator) & (partners != row)]
+        (home_distances,), (distances,) = sets.distances(homes[:1], homes), sets.distances(homes[:1], partners)
+        partners, reach = partners[np.argsort(distances)], np.array([-radius - _SLACK, radius + _SLACK])
+        windows = [slice(*ends) for ends in np.searchsorted(np.sort(distances), home_distances[:, None] + reach)]
+        for row, window, (common, union) in zip(homes, windows, sets.overlaps(homes, partners, windows), strict=True):
+            near = partners[window]
+            linked = near[(common * threshold.denominator >= union * threshold.numerator) & (near != row)]
             tally.add(np.full(len(linked), row), linked)
-    rows, ids = tally.touched(), tile["first_id"].to_numpy()
-    nodes = tile["node"].to_numpy()
-    return pa.table({"node": nodes[rows], "n_links": tally.links[rows], "a": ids[rows], "b": ids[tally.roots[rows]]})
+    return tally.report(tile)

@@ -30,7 +30,8 @@ def loners(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         partial(_probes, width=width, threshold=threshold), "doc_id long, n_shingles int, spare int, probes array<long>"
     )
     holder = [F.min(name).alias(name) for name in ("doc_id", "n_shingles", "spare")]
-    holders = probes.withColumn("probe", F.explode("probes")).groupBy("probe").agg(F.count("*").alias("holders"), *holder)
+    by_probe = probes.withColumn("probe", F.explode("probes")).groupBy("probe")
+    holders = by_probe.agg(F.count("*").alias("holders"), *holder)
     unshared = holders.where("holders = 1").groupBy("doc_id", "n_shingles", "spare").count()
     repeated = texts.groupBy("doc_id").count().where("count > 1").select("doc_id")
     alone = unshared.where(F.col("count") > F.col("spare")).join(repeated, "doc_id", "left_anti")
@@ -40,8 +41,8 @@ def loners(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 def _probes(batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
     """Each set's lowest hashes, and how many of them it can spare and still have a partner.
 
-    A set that may miss m shingles of a partner holds their e lowest common ones among its own lowest m + e. The smallest
-    possible partner has the smallest e, and that many are in the probes of both.
+    A set that may miss m shingles of a partner holds their e lowest common ones among its own lowest m + e. The
+    smallest possible partner has the smallest e, and that many are in the probes of both.
     """
 
     def least_overlap(sizes: np.ndarray) -> np.ndarray:

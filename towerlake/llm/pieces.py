@@ -82,7 +82,9 @@ def read_tokenizer(path: str) -> dict:
     definition = json.loads(Path(path).read_text(encoding="utf-8")) | {"truncation": None, "padding": None}
     tokenizer = Tokenizer.from_str(json.dumps(definition))
     whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in ("".join(_PROBE), *_PROBE))
-    spanning = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in definition["added_tokens"])
+    spanning = any(
+        " " in token["content"] or token["lstrip"] or token["rstrip"] for token in definition["added_tokens"]
+    )
     if spanning or whole != [token for part in parts for token in part]:
         raise ValueError(f"{path} does not split its input at spaces")
     return definition

@@ -101,7 +101,9 @@ def accepted(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def text_features(texts: pa.Array) -> np.ndarray:
     """A row per text: its length, kinds of characters, shapes of words, and how much of it is repeated."""
-    return np.vstack([_measure(texts[run]) for run in cuts(pc.binary_length(texts).to_numpy(), CHUNK_BYTES) or [slice(0)]])
+    return np.vstack(
+        [_measure(texts[run]) for run in cuts(pc.binary_length(texts).to_numpy(), CHUNK_BYTES) or [slice(0)]]
+    )
 
 
 def _measure(texts: pa.Array) -> np.ndarray:

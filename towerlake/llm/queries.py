@@ -8,7 +8,18 @@ can state a result, the file of that name beside this one does so for DuckDB.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from towerlake.llm import bpe, chat, context_mixing, curriculum, embeddings, exact_dedup, jaccard, licenses, quality, records
+from towerlake.llm import (
+    bpe,
+    chat,
+    context_mixing,
+    curriculum,
+    embeddings,
+    exact_dedup,
+    jaccard,
+    licenses,
+    quality,
+    records,
+)
 from towerlake.llm.pieces import tokenizer_path
 from towerlake.sources.scratch import new_workspace
 

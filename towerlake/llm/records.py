@@ -67,7 +67,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int) ->
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Per record: ``doc_id``, its ``file``, ``offset`` and ``length``, ``n_tokens``, and ``start``, the ids before it."""
+    """Per record: ``doc_id``, its ``file``, ``offset`` and ``length``, ``n_tokens``, and their ``start``."""
     return spark.read.schema(INDEX_SCHEMA).parquet(Folder(spark, folder).path_of("index"))
 
 
@@ -118,13 +118,17 @@ class _Encoder:
     def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.int32()))]
         for start in range(0, len(pieces), _PIECES_PER_CALL):
-            found = self._tokenizer.encode_batch_fast(pieces[start : start + _PIECES_PER_CALL], add_special_tokens=False)
+            found = self._tokenizer.encode_batch_fast(
+                pieces[start : start + _PIECES_PER_CALL], add_special_tokens=False
+            )
             ids = [encoding.ids for encoding in found]
             parts.append(lists_of(np.fromiter(chain.from_iterable(ids), np.int32), bounds_of(list(map(len, ids)))))
         return pa.concat_arrays(parts)
 
 
-def _write_shard(batches: Iterator[pa.RecordBatch], uri: str, shared: Broadcast, end_id: int) -> Iterator[pa.RecordBatch]:
+def _write_shard(
+    batches: Iterator[pa.RecordBatch], uri: str, shared: Broadcast, end_id: int
+) -> Iterator[pa.RecordBatch]:
     name = f"shard-{TaskContext.get().partitionId():08d}-{uuid4().hex}.rec"
     file_system, folder = _open_folder(uri)
     stream, offset, start = None, 0, 0
@@ -143,7 +147,9 @@ def _write_shard(batches: Iterator[pa.RecordBatch], uri: str, shared: Broadcast,
             offsets, starts = offset + bounds_of(list(map(len, records))), start + bounds_of(np.diff(bounds) + 1)
             offset, start = offsets[-1], starts[-1]
             place = {"file": pa.repeat(name, len(chunk)), "offset": offsets[:-1], "length": np.diff(offsets)}
-            yield pa.record_batch({"doc_id": chunk["doc_id"], **place, "n_tokens": np.diff(starts), "start": starts[:-1]})
+            yield pa.record_batch(
+                {"doc_id": chunk["doc_id"], **place, "n_tokens": np.diff(starts), "start": starts[:-1]}
+            )
 
 
 def _read_records(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
@@ -159,7 +165,11 @@ def _read_records(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Re
                     ids = np.frombuffer(payload, f"<u{width}", offset=struct.calcsize(_HEADER))
                     sequences.append(ids.astype("<u4").tobytes())
         yield pa.record_batch(
-            {"doc_id": pa.array(doc_ids, pa.int64()), "start": entries["start"], "ids": pa.array(sequences, pa.binary())}
+            {
+                "doc_id": pa.array(doc_ids, pa.int64()),
+                "start": entries["start"],
+                "ids": pa.array(sequences, pa.binary()),
+            }
         )
 
 

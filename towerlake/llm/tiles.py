@@ -10,19 +10,16 @@ from towerlake.operators.joins import broadcast_if_small
 from towerlake.sources.scratch import materialize
 
 
-def join_in_tiles(
-    rows: DataFrame, loads: DataFrame, limit: int, join: Callable[[pa.Table], pa.Table], schema: str
-) -> DataFrame:
+def join_in_tiles(rows: DataFrame, limit: int, join: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Let every row that is at ``home`` in a ``region`` meet every row of that region exactly once.
 
     A region whose load exceeds the limit is cut into tiles, each a share of its homes against a share of all its rows.
 
     Args:
-        rows: ``region``, ``home``, a unique ``node``, and whatever ``join`` needs.
-        loads: ``region``, ``home`` and ``load`` of the same rows, which may be cheaper to compute.
+        rows: ``region``, ``home``, ``load``, a ``node`` that is unique in its region, and whatever ``join`` needs.
         join: Gets one tile, in which the flags ``home`` and ``partner`` mark the two sides.
     """
-    shares = loads.groupBy("region").agg(
+    shares = rows.groupBy("region").agg(
         F.ceil(F.sum(F.when(F.col("home"), F.col("load"))) / limit).cast("int").alias("home_shares"),
         F.ceil(F.sum("load") / limit).cast("int").alias("partner_shares"),
     )

@@ -37,7 +37,8 @@ def count_words(docs: DataFrame) -> Unigrams:
     """Count the words of all the documents: split at ASCII white space, with A-Z lower-cased."""
     partial_counts = texts_of(docs).select("text").mapInArrow(_count, "word string, n long")
     counts = materialize(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
-    n_texts, n_tokens, n_distinct = counts.agg(F.sum(F.when(F.col("word") == "", F.col("n"))), F.sum("n"), F.count("*")).first()
+    ends = F.sum(F.when(F.col("word") == "", F.col("n")))
+    n_texts, n_tokens, n_distinct = counts.agg(ends, F.sum("n"), F.count("*")).first()
     return Unigrams(counts, n_texts or 0, n_tokens or 0, n_distinct)
 
 
@@ -83,7 +84,8 @@ def finish_scores(tallies: DataFrame, model: Unigrams) -> DataFrame:
         "train_tokens": F.lit(model.n_tokens).cast("long"),
         "base_score": F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * denominator,
     }
-    return tallies.drop("rare").join(known, "row", "left").withColumns(scores).drop("rare_known", "rare_logs", "log_counts")
+    scored = tallies.drop("rare").join(known, "row", "left").withColumns(scores)
+    return scored.drop("rare_known", "rare_logs", "log_counts")
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,4 +93,5 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, _COUNT_BYTES):
         words = words_of(chunk["text"])
         counts = np.append(np.bincount(words.codes, minlength=len(words.vocabulary)), len(chunk))
-        yield pa.record_batch({"word": pa.concat_arrays([words.vocabulary, pa.array([""], words.vocabulary.type)]), "n": counts})
+        tokens = pa.concat_arrays([words.vocabulary, pa.array([""], words.vocabulary.type)])
+        yield pa.record_batch({"word": tokens, "n": counts})
