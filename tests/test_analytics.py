@@ -197,7 +197,6 @@ def test_repeats_types_and_spellings_are_counted_per_batch(spark):
     )
     profile = columns.text_profile(raw).where(f"processing_date = '{DAY}' AND column_name = 'region'")
     assert_rows(profile.drop("processing_date", "column_name"), [(1, 3, 6, " north", 1)])
-    assert senders.tower_scorecard(raw).where("tower_id IN (1, 2)").count() == 2
     silver = silver_frame(spark, [(DAY, 1, "NORTH", at(), -70, 1), (day(1), 1, "NORTH", at() * 1_000, -70, 1)])
     assert_rows(
         batches.region_coverage(gold.hourly_totals(silver), silver),
@@ -205,6 +204,12 @@ def test_repeats_types_and_spellings_are_counted_per_batch(spark):
     )
 
 
+def test_each_rejected_row_is_charged_to_its_tower_under_its_first_reason(spark):
+    sent = [(-70, 1), (-70, 1), (99, -1), (99, 1), (None, -1)]
+    raw = raw_frame(spark, [(DAY, 1, "N", at(), *values) for values in sent] + [(DAY, "1.0", "N", at(1), -150, 0)])
+    assert_rows(senders.tower_scorecard(raw), [(1, 6, 1, 1, 1, 1, 2, 100 / 3)])
+
+
 def test_drift_is_measured_against_the_last_delivered_file_and_requests_against_the_listing(spark):
     headers = {0: HEADER, 1: None, 3: "region,tower_id,timestamp,signal_strength,extra"}
     listed = [(daily_file_name_of(day(n)), len(header or ""), NOW, header) for n, header in headers.items()]

@@ -118,27 +118,27 @@ def _fit_factors(
 ) -> np.ndarray:
     """Minimise a convex function of the log factors whose gradient is each hour's fitted less its reported volume.
 
-    Rescaling each hour always lowers it, and soon ends if towers overlap well. Whenever that is slow, a damped Newton
-    step follows. If zeros allow no exact fit, the misfit still falls below the tolerance as some factors drift apart.
-    The search gives up only when they can no longer be represented.
+    Rescaling each hour always lowers it, and soon ends if towers overlap well. Once that is slow, damped Newton steps
+    take every other turn. If zeros allow no exact fit, the misfit still falls below the tolerance as some factors drift
+    apart. The search gives up only when they can no longer be represented.
 
     Args:
         coupling: Gives `_coupling`, and the most hours that one tower's readings span.
     """
     busy = volumes > 0
     stretch_of = np.arange(len(volumes)) * min(STRETCHES, len(volumes)) // max(len(volumes), 1)
-    factors, last_misfit, was_newton = np.zeros_like(volumes), np.inf, False
-    logs = np.log(volumes[busy])
+    factors, logs = np.zeros_like(volumes), np.log(volumes[busy])
+    last_misfit, is_slow, use_newton = np.inf, False, False
     while busy.any():
         factors[busy] = np.exp(logs - (logs.max() + logs.min()) / 2)
         fitted = factors * levels_by_hour(factors)
         step = np.log(volumes[busy] / fitted[busy])
         if (misfit := np.abs(step).max()) < TOLERANCE:
             break
-        was_newton = misfit > last_misfit / 4 and not was_newton
-        if was_newton:
+        is_slow = is_slow or misfit > last_misfit / 4
+        if use_newton := is_slow and not use_newton:
             step = _newton_step(volumes - fitted, fitted, stretch_of, *coupling(factors, stretch_of))[busy]
-        logs, last_misfit = logs + step, 0 if last_misfit == 0 or was_newton else misfit
+        logs, last_misfit = logs + step, misfit
         if not np.ptp(logs) < _LOG_RANGE:
             logger.warning("no levels and factors reproduce the reported volumes; the misfit is %.1e", misfit)
             break

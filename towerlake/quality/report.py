@@ -46,7 +46,8 @@ def quality_report(
     )
     anomalies = outliers.typed_anomaly_sample(judged, settings)
     samples = anomalies.groupBy(BATCH).agg(F.collect_list(F.struct(*_SAMPLED)).alias("anomalies_sample"))
-    report = reported.join(counts, BATCH, "left").fillna(0, counts.columns[1:-1]).join(samples, BATCH, "left")
+    zero_if_empty = [name for name in counts.columns if name not in (BATCH, "lag_days")]
+    report = reported.join(counts, BATCH, "left").fillna(0, zero_if_empty).join(samples, BATCH, "left")
 
     figures = {
         "final_count": F.col("initial_count") - F.col("removed_count"),

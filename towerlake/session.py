@@ -24,6 +24,6 @@ def side_session(spark: SparkSession, overrides: dict[str, str]) -> SparkSession
     side = spark.newSession()
     usual = side.conf.getAll
     for key, value in (spark.conf.getAll | overrides).items():
-        if usual.get(key) != value:
+        if usual.get(key) != value and (side.conf.isModifiable(key) or not key.startswith("spark.")):
             side.conf.set(key, value)
     return side

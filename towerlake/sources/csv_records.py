@@ -21,7 +21,7 @@ from towerlake.sources.folders import Folder
 from towerlake.sources.scratch import small_frame
 
 LINES_SCHEMA = "source_order bigint, file_name string, line string"
-MAX_HEADER_BYTES = 1 << 20
+MAX_HEADER_BYTES = 256 << 10
 # A quote that stays open over whole splits of more than this is taken to be a mistake.
 MAX_RECORD_BYTES = 16 << 20
 
