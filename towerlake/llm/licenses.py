@@ -6,12 +6,12 @@ template would begin. It is a match if enough of the template's shingles occur a
 covers the same words. Everything is built from Spark's own functions.
 
 Short templates are found through narrow windows and long ones through wide windows, with as many bands as it takes to
-retrieve a window that keeps the share ``threshold`` of its shingles with the probability `RECALL`. A verbatim copy has a
-window equal to one of its template's and is always retrieved.
+retrieve a window that keeps the share ``threshold`` of its shingles with the probability `RECALL`. A verbatim copy has
+a window equal to one of its template's and is always retrieved.
 
 Every input row gives one output row. A text that is null, empty or too short has no license, and texts of any length
-are scanned whole. Null and repeated ids are allowed. Of equally good matches the longer template wins, then the first.
-Other columns are left out, and an empty table gives an empty result.
+are scanned whole. Null and repeated ids are allowed. Of equally good matches the longer template wins, then the place
+that more bands voted for. Other columns are left out, and an empty table gives an empty result.
 """
 
 import math
@@ -57,7 +57,9 @@ class Scale(NamedTuple):
 SCALES = (Scale(width=2, stride=1, rows=4), Scale(width=8, stride=4, rows=3))
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.85) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.85
+) -> DataFrame:
     """Per document: ``doc_id``, its ``licenses`` in alphabetical order, and their ``matches``.
 
     A match has its ``license``, the ``containment`` of the template, and the ``first_word`` and ``n_words`` it covers.
@@ -67,20 +69,25 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
         threshold: The share of a template's shingles that must be present.
     """
     known, texts = _templates(docs.sparkSession, templates), texts_of(docs)
-    hits = reduce(DataFrame.unionByName, (_retrieve(texts, known, scale, threshold) for scale in SCALES)).distinct()
-    hits = broadcast_if_small(materialize(hits))
-    same_text = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.xxhash64("text") == F.col("hit_text"))
-    matches = _best_matches(_verify(texts.join(hits, same_text).join(F.broadcast(known), "template"), threshold))
+    hits = reduce(DataFrame.unionByName, (_retrieve(texts, known, scale, threshold) for scale in SCALES))
+    hits = broadcast_if_small(materialize(hits.groupBy(hits.columns).agg(F.count("*").alias("votes"))))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    same_text = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_text"))
+    # A text is split into words once, however many hits it has.
+    suspects = texts.join(hits, same_text, "semi").select("doc_id", "text_hash", _words("text").alias("words"))
+    matches = _best_matches(_verify(suspects.join(hits, same_text).join(F.broadcast(known), "template"), threshold))
     found = F.coalesce("matches", F.array().cast(matches.schema["matches"].dataType))
-    return texts.select("doc_id", F.xxhash64("text").alias("text_hash")).join(
-        matches, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_text")), "left"
-    ).select("doc_id", F.array_sort(F.array_distinct(found["license"])).alias("licenses"), found.alias("matches"))
+    names = F.array_sort(F.array_distinct(found["license"]))
+    everything = texts.drop("text").join(matches, same_text, "left")
+    return everything.select("doc_id", names.alias("licenses"), found.alias("matches"))
 
 
 def _templates(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     if sum(len(name) + len(text) for name, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates may have {MAX_TEMPLATE_CHARS} characters in all")
-    rows = small_frame(spark, [(at, *pair) for at, pair in enumerate(templates)], "template int, license string, text string")
+    rows = small_frame(
+        spark, [(at, *pair) for at, pair in enumerate(templates)], "template int, license string, text string"
+    )
     known = rows.select("template", "license", _words("text").alias("wording"))
     known = known.withColumn("wanted", F.array_distinct(_shingles(F.col("wording"))))
     if known.where(F.size("wording") <= SCALES[0].shortest()).count():
@@ -95,7 +102,9 @@ def _words(text: str) -> Column:
 
 def _shingles(words: Column) -> Column:
     count = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda first, second: F.xxhash64(first, second))
+    return F.zip_with(
+        F.slice(words, 1, count), F.slice(words, 2, count), lambda first, second: F.xxhash64(first, second)
+    )
 
 
 def _bands(rows: DataFrame, words: str, scale: Scale, stride: int, threshold: float) -> DataFrame:
@@ -116,7 +125,9 @@ def _retrieve(texts: DataFrame, known: DataFrame, scale: Scale, threshold: float
     wider = [other.shortest() for other in SCALES if other.width > scale.width]
     served = known.where((length >= scale.shortest()) & (length < min(wider, default=MAX_TEMPLATE_CHARS)))
     index = _bands(served, "wording", scale, 1, threshold).select("key", "template", F.col("at").alias("offset"))
-    words = texts.select(F.col("doc_id").alias("hit_id"), F.xxhash64("text").alias("hit_text"), _words("text").alias("words"))
+    words = texts.select(
+        F.col("doc_id").alias("hit_id"), F.xxhash64("text").alias("hit_text"), _words("text").alias("words")
+    )
     hits = _bands(words, "words", scale, scale.stride, threshold).join(F.broadcast(index), "key")
     return hits.select("hit_id", "hit_text", "template", (F.col("at") - F.col("offset")).alias("start"))
 
@@ -126,7 +137,7 @@ def _verify(candidates: DataFrame, threshold: float) -> DataFrame:
     length = F.size("wording")
     room = F.floor(length * (1 - threshold)).cast("int")
     first = F.greatest(F.col("start") - room, F.lit(0))
-    spans = candidates.withColumn("span", F.slice(_words("text"), first + 1, F.col("start") + length + room - first))
+    spans = candidates.withColumn("span", F.slice("words", first + 1, F.col("start") + length + room - first))
     present = F.size(F.array_intersect("wanted", _shingles(F.col("span"))))
     match = F.struct(
         "license",
@@ -134,19 +145,20 @@ def _verify(candidates: DataFrame, threshold: float) -> DataFrame:
         F.greatest("start", F.lit(0)).alias("first_word"),
         length.alias("n_words"),
     )
-    return spans.select("hit_id", "hit_text", "template", match.alias("match")).where(F.col("match.containment") >= threshold)
+    measured = spans.select("hit_id", "hit_text", "template", "votes", match.alias("match"))
+    return measured.where(F.col("match.containment") >= threshold)
 
 
 def _best_matches(verified: DataFrame) -> DataFrame:
     """Per text, the matches that no better one overlaps by more than half their words."""
-    rank = F.struct(
-        (-F.col("match.containment")).alias("gap"), (-F.col("match.n_words")).alias("shortness"), "template", "match"
-    )
+    merits = {"gap": "match.containment", "shortness": "match.n_words", "doubt": "votes"}
+    rank = F.struct(*((-F.col(merit)).alias(name) for name, merit in merits.items()), "template", "match")
     per_text = verified.groupBy("hit_id", "hit_text").agg(F.array_sort(F.collect_set(rank)).alias("ranked"))
 
     def covers(better: Column, match: Column) -> Column:
         end = F.least(better["first_word"] + better["n_words"], match["first_word"] + match["n_words"])
-        return 2 * (end - F.greatest(better["first_word"], match["first_word"])) > F.least(better["n_words"], match["n_words"])
+        start = F.greatest(better["first_word"], match["first_word"])
+        return 2 * (end - start) > F.least(better["n_words"], match["n_words"])
 
     def keep(kept: Column, match: Column) -> Column:
         return F.when(F.exists(kept, lambda better: covers(better, match)), kept).otherwise(F.array_append(kept, match))
