@@ -75,12 +75,12 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
     measure = F.arrow_udf(_feature_lists, "array<double>")
     with intermediate_tables():
         examples = materialize(docs.select("doc_id", measure(whole_text()).alias("features")).join(marks, "doc_id"))
-        drawn = examples.orderBy(F.xxhash64("doc_id", "features"))
-        good, bad = (_matrix(drawn.where(F.col("quality") == mark).limit(max_examples)) for mark in (1, 0))
+        total, rejected = examples.agg(F.count("*"), F.count_if(F.col("quality") == 0)).first()
+        good = _draw(examples.where("quality = 1"), total - rejected, max_examples)
+        bad = _draw(examples.where("quality = 0"), rejected, max_examples)
         model = _fit(good, bad)
         if not model.weights.any():
             return model
-        total, rejected = examples.agg(F.count("*"), F.count_if(F.col("quality") == 0)).first()
         strength = F.arrow_udf(lambda lists: pa.array(model.strengths(_unpack(lists))), "double")
         around = [(rejected - 0.5) / total, (rejected + 0.5) / total]
         (quantiles,) = examples.agg(F.percentile_approx(strength("features"), around, _QUANTILE_ACCURACY)).first()
@@ -170,5 +170,8 @@ def _unpack(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _matrix(examples: DataFrame) -> np.ndarray:
-    return np.array([row.features for row in examples.select("features").collect()])
+def _draw(examples: DataFrame, count: int, limit: int) -> np.ndarray:
+    """The features of a repeatable sample. It is thinned first, or every task would send a full sample of its own."""
+    lot = F.xxhash64("doc_id", "features")
+    drawn = examples.where(F.pmod(lot, F.lit(max(count, 1))) < limit).orderBy(lot).limit(limit)
+    return np.array([row.features for row in drawn.select("features").collect()])
