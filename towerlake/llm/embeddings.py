@@ -60,8 +60,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, task_vectors: i
     )
     points = materialize(points.withColumn("node", F.monotonically_increasing_id()))
 
-    places = materialize(_places(points, threshold, task_vectors))
-    rows = points.join(places, "node").select("node", "first_id", "copies", "space", "embedding", F.inline("places"))
+    rows = materialize(_with_places(points, threshold, task_vectors))
+    rows = rows.select("node", "first_id", "copies", "space", "embedding", F.inline("places"))
     rows = rows.withColumns({"region": F.concat_ws("/", "space", "block", "orthant"), "load": F.lit(1)})
     join = partial(_join_tile, threshold=threshold)
     classes = classes_of(points, materialize(join_in_tiles(rows, task_vectors, join, TALLY_SCHEMA)))
@@ -74,18 +74,14 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, task_vectors: i
     )
 
 
-def _places(points: DataFrame, threshold: float, task_vectors: int) -> DataFrame:
-    """For each ``node``, its orthants in every block. The more vectors a space has, the more signs divide it."""
+def _with_places(points: DataFrame, threshold: float, task_vectors: int) -> DataFrame:
+    """Add each point's orthants in every block. The more vectors a space has, the more signs divide it."""
     signs = F.least(F.ceil(F.log2(F.count("*") / task_vectors)), F.lit(BLOCK)).cast("int")
     crowded = materialize(points.groupBy("space").agg(signs.alias("signs")).where("signs > 0"))
     rows = points.join(broadcast_if_small(crowded), "space", "left")
-    rows = rows.select(
-        "node", "embedding", F.size("embedding").alias("length"), F.coalesce("signs", F.lit(0)).alias("signs")
-    )
-    return rows.mapInArrow(
-        partial(_find_orthants, threshold=threshold),
-        "node long, places array<struct<block: int, orthant: int, home: boolean>>",
-    )
+    rows = rows.fillna({"signs": 0}).withColumn("length", F.size("embedding"))
+    places = "places array<struct<block: int, orthant: int, home: boolean>>"
+    return rows.mapInArrow(partial(_find_orthants, threshold=threshold), f"{rows.schema.toDDL()}, {places}")
 
 
 def _find_orthants(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
@@ -102,7 +98,7 @@ def _find_orthants(batches: Iterator[pa.RecordBatch], threshold: float) -> Itera
             found = np.hstack(found).astype(np.int32)
             row, block, orthant, flip = found[:, np.argsort(found[0], kind="stable")]
             places = pa.StructArray.from_arrays([block, orthant, flip == 0], ["block", "orthant", "home"])
-            yield pa.record_batch({"node": rows["node"], "places": lists_of(places, bounds_of(np.bincount(row)))})
+            yield rows.append_column("places", lists_of(places, bounds_of(np.bincount(row))))
 
 
 def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
