@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, rows_of, words_of
 from towerlake.llm import curriculum, queries
 
 
@@ -62,6 +62,10 @@ def test_the_order_follows_the_schedules_across_partitions(spark, many_partition
     for moment in (0.25, 0.5, 0.75):
         late = sum(copy.doc_id % 3 for copy in copies[: int(800 * moment)])
         assert late == pytest.approx(400 * moment**2, abs=1.5)
+    firsts = {copy.doc_id: copy.position for copy in reversed(copies)}
+    assert rows_of(mix.taken(), "doc_id", "taken", "first_position") == in_order(
+        (n, 10 * (n in firsts), firsts.get(n)) for n in range(600)
+    )
     arranged = mix.arrange(docs)
     assert arranged.columns == docs.columns
     assert [row.doc_id for row in arranged.collect()] == [copy.doc_id for copy in copies]

@@ -41,12 +41,15 @@ class Mix:
     demand: list[float]
 
     def taken(self) -> DataFrame:
-        """Per document: ``doc_id``, ``size``, ``source_size``, ``target``, and the words ``taken`` by its `copies`."""
-        taken = F.aggregate(self._copies(), F.lit(0).cast("long"), lambda total, copy: total + copy["n_words"])
-        first_position = F.try_element_at(self._copies(), F.lit(1))["position"]
-        return self.documents.select(
-            "doc_id", "size", "source_size", "target", taken.alias("taken"), first_position.alias("first_position")
-        )
+        """Store the training order and read from it what each document gives.
+
+        Returns ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken`` by the document's `copies`, and
+        the ``first_position`` among them, which is null if there are none.
+        """
+        copies = materialize(self._rows().orderBy(*_ORDER)).groupBy(_identity())
+        totals = copies.agg(F.sum("n_words").alias("taken"), F.min("position").alias("first_position"))
+        rows = self.documents.select("*", _identity()).join(totals, "identity", "left").fillna({"taken": 0})
+        return rows.select("doc_id", "size", "source_size", "target", "taken", "first_position")
 
     def copies(self) -> DataFrame:
         """The training order: ``doc_id``, ``epoch``, ``n_words`` and ``position``, range-sorted by position.
@@ -157,6 +160,11 @@ def _fingerprint() -> Column:
     return F.xxhash64(F.col("doc_id"), F.col("source").isNull(), "source", whole_text()).alias("fingerprint")
 
 
+def _identity() -> Column:
+    """What tells planned documents apart. As a struct it also joins where the id is null."""
+    return F.struct("doc_id", "fingerprint").alias("identity")
+
+
 def _mean(schedule: Column, moments: int) -> Column:
     return _running_integrals([schedule[moment] for moment in range(moments)])[-1]
 
