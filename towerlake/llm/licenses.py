@@ -14,6 +14,7 @@ are scanned whole. Null and repeated ids are allowed. Of equally good matches th
 that more bands voted for. Other columns are left out, and an empty table gives an empty result.
 """
 
+import json
 import math
 from collections.abc import Sequence
 from functools import reduce
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from towerlake.llm.batches import texts_of
 from towerlake.llm.license_templates import TEMPLATES
 from towerlake.operators.joins import broadcast_if_small
-from towerlake.sources.scratch import materialize, small_frame
+from towerlake.sources.scratch import materialize
 
 RECALL = 0.999
 # The templates are broadcast, so their size is limited.
@@ -85,9 +86,9 @@ def scan_licenses(
 def _templates(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     if sum(len(name) + len(text) for name, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates may have {MAX_TEMPLATE_CHARS} characters in all")
-    rows = small_frame(
-        spark, [(at, *pair) for at, pair in enumerate(templates)], "template int, license string, text string"
-    )
+    pairs = F.lit(json.dumps([{"license": name, "text": text} for name, text in templates]))
+    listed = F.posexplode(F.from_json(pairs, "array<struct<license: string, text: string>>"))
+    rows = spark.range(0, 1, numPartitions=1).select(listed.alias("template", "pair")).select("template", "pair.*")
     known = rows.select("template", "license", _words("text").alias("wording"))
     known = known.withColumn("wanted", F.array_distinct(_shingles(F.col("wording"))))
     if known.where(F.size("wording") <= SCALES[0].shortest()).count():
