@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.builders import DAY, at, day, raw_frame
-from towerlake.analytics import deliveries, placement, towers
+from towerlake.analytics import availability, deliveries, placement, towers
 from towerlake.operators import bronze, cleaning, gold, joins
 from towerlake.operators.verdicts import Verdicts
 from towerlake.plans import quality_records, stages
-from towerlake.quality import outliers
+from towerlake.quality import batches, outliers
 from towerlake.queries.dataset import Dataset
 from towerlake.sources.tables import ExternalTable
 
@@ -58,6 +58,17 @@ def test_hourly_totals_reduce_before_both_shuffles_and_read_no_lineage(data, pla
     assert not columns_read(plan) & {"source_file", "ingestion_timestamp"}
 
 
+def test_duplicates_are_counted_in_one_scan_without_sorting(data, plan_of):
+    plan = plan_of(batches.duplicate_counts(data.raw_readings()))
+    assert plan.count("ReadSchema") == 1 and "Sort" not in plan
+
+
+def test_gaps_are_picked_out_of_each_day_before_the_second_shuffle(data, plan_of):
+    plan = plan_of(availability.outage_gaps(data.settled_history()))
+    assert shuffles(plan) == 2 and "Aggregate" not in plan
+    assert re.search(r"Condition : \(isnull\(resumes", plan)
+
+
 def test_a_check_on_one_column_reads_only_that(data, plan_of):
     plan = plan_of(outliers.estimated_batch_fences(data.raw_readings()))
     assert columns_read(plan) == {"processing_date", "data_volume_mb"}
@@ -108,6 +119,6 @@ def test_cleaning_parses_the_text_twice_and_shuffles_whole_rows_once(data, lake,
 
 def test_repairing_units_takes_only_the_readings_it_looks_for_from_the_history(data, plan_of):
     plan = plan_of(deliveries.repair_epoch_units(data.reading_history()))
-    tree = plan.partition("\n\n")[0]
-    assert "Exchange" not in tree.partition("BroadcastHashJoin LeftSemi")[2].replace("BroadcastExchange", "") != ""
+    below_the_lookup = plan.partition("\n\n")[0].partition("BroadcastHashJoin LeftSemi")[2]
+    assert below_the_lookup and not re.search(r"\bExchange", below_the_lookup)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp", plan)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from towerlake.functions import utc
 from towerlake.functions.values import is_known_region
 from towerlake.operators import runs
-from towerlake.operators.history import History
+from towerlake.operators.history import History, tower_day_window
 
 
 def tower_days(history: History, to_period_end: bool = False) -> DataFrame:
@@ -49,12 +49,19 @@ def hourly_completeness(history: History) -> DataFrame:
 
 
 def outage_gaps(history: History, min_hours: int = 2) -> DataFrame:
-    """The stretches in which a tower was silent after its first reading, with the region that it last named."""
+    """The stretches in which a tower was silent after its first reading, with the region that it last named.
+
+    Gaps within a day are found where its readings lie. Only they and each day's last reading are shuffled again.
+    """
+    in_day = tower_day_window().orderBy("timestamp")
     end_of_period = F.lit(history.period.end_hour)
     start, end = F.col("epoch_hour") + 1, F.col("resumes")
     return (
-        history.tower_hours(F.max_by("region", "timestamp").alias("region"))
-        .withColumn("resumes", F.coalesce(_next("epoch_hour"), end_of_period))
+        history.readings.withColumns(
+            {"resumes": F.lead("epoch_hour").over(in_day), "first_hour": F.first("epoch_hour").over(in_day)}
+        )
+        .where(end.isNull() | (end - start >= min_hours))
+        .withColumn("resumes", F.coalesce(end, _next("first_hour"), end_of_period))
         .where(end - start >= min_hours)
         .select(
             "tower_id",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from towerlake.operators import cleaning
 from towerlake.operators.verdicts import Verdicts
-from towerlake.schemas import BATCH, BATCH_KEY, KNOWN_REGIONS, READING_VALUES
+from towerlake.schemas import BATCH, KNOWN_REGIONS, READING_KEY
 from towerlake.settings import DEFAULT_SETTINGS, Settings
 
 METRICS = ("initial_count", "final_count", "removed_count", "signal_out_of_range_count")
@@ -56,21 +56,24 @@ def metric_trend(metrics: DataFrame) -> DataFrame:
 
 def duplicate_counts(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Per batch: the valid rows that repeat a reading, and how many repeated readings disagree in their values."""
-    copies = F.col("copies")
-    lowest, highest = (F.struct(*map(extreme, READING_VALUES)) for extreme in (F.min, F.max))
-    counts = (
-        cleaning.valid_rows(bronze, settings)
-        .groupBy(*BATCH_KEY)
-        .agg(F.count("*").alias("copies"), (lowest != highest).alias("conflicting"))
+    valid, copies = cleaning.is_valid(settings), F.col("copies")
+    # Invalid rows share one null key of no copies, so a batch of nothing else needs no second scan to be listed.
+    key = (F.when(valid, F.col(name)).alias(name) for name in READING_KEY)
+    # Regions are compared by 64-bit hashes, since Spark would sort all rows to aggregate a text.
+    values = (F.xxhash64("region"), F.col("signal_strength"), F.col("data_volume_mb"))
+    lowest, highest = (F.struct(*map(extreme, values)) for extreme in (F.min, F.max))
+    return (
+        cleaning.typed(bronze)
+        .groupBy(BATCH, *key)
+        .agg(F.count_if(valid).alias("copies"), (lowest != highest).alias("conflicting"))
         .groupBy(BATCH)
         .agg(
-            F.sum(copies - 1).alias("duplicate_count"),
+            F.sum(F.greatest(copies - 1, F.lit(0))).alias("duplicate_count"),
             F.count_if(copies > 1).alias("repeated_keys"),
-            F.count_if("conflicting").alias("conflicting_keys"),
+            F.count_if((copies > 1) & F.col("conflicting")).alias("conflicting_keys"),
             F.max(copies).alias("max_copies"),
         )
     )
-    return for_every_batch(counts, bronze).fillna(0)
 
 
 def reconciliation(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
