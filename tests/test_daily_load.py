@@ -286,3 +286,16 @@ def test_compaction_keeps_every_row_and_survives_a_crash_in_the_swap(spark, lake
     assert compaction.compact(lake.bronze, [DAY, day(1)]) == []
     assert [len(lake.bronze.file_sizes(day(n))) for n in range(3)] == [1, 1, 3]
     assert (rows_of(lake.bronze.read()), lake.bronze.read([day(2)]).inputFiles()) == (before, arriving)
+
+
+def test_compaction_spreads_a_large_batch_over_several_files(spark, lake, monkeypatch):
+    for first in range(0, 1_600, 200):
+        rows = [(DAY, tower, "N", at(seconds=tower), -70, tower) for tower in range(first, first + 200)]
+        lake.bronze.append(bronze.as_bronze(raw_frame(spark, rows, first)))
+    before, size = rows_of(lake.bronze.read()), sum(lake.bronze.file_sizes(DAY))
+    monkeypatch.setattr(compaction, "SMALL_BYTES", size // 5)
+    monkeypatch.setattr(compaction, "TARGET_BYTES", size // 3 + 1)
+    assert compaction.compact(lake.bronze) == [DAY]
+    assert 1 < len(lake.bronze.file_sizes(DAY)) <= 3
+    assert rows_of(lake.bronze.read()) == before
+    assert compaction.compact(lake.bronze) == []
