@@ -2,6 +2,7 @@
 
 from tests.builders import DAY, at, day, silver_frame
 from tests.compare import assert_rows
+from towerlake.functions import utc
 from towerlake.plans.current_readings import CurrentReadings
 from towerlake.plans.event_date_totals import EventDateTotals
 
@@ -35,3 +36,15 @@ def test_a_batch_merged_again_replaces_its_share_of_the_totals(spark, lake):
 
     totals.merge(silver_frame(spark, late[:1]), [day(1)])
     assert_rows(totals.read(), [with_late_reading])
+
+
+def test_days_from_wrong_clocks_share_partitions_and_keep_their_own_rows(spark, lake):
+    offsets = [turn * utc.DAY_SLOTS for turn in range(-20, 20)]
+    current, totals = CurrentReadings(lake), EventDateTotals(lake)
+    for batch, days in ((DAY, offsets), (day(1), [0])):
+        silver = silver_frame(spark, [(batch, 1, "NORTH", at(offset), -70, 1) for offset in days])
+        current.merge(silver)
+        totals.merge(silver, [batch])
+    assert len(current.table.partitions()) == len(totals.totals.partitions()) == 1
+    assert_rows(current.read().select("timestamp", "processing_date"), [(at(n), day(int(n == 0))) for n in offsets])
+    assert_rows(totals.read().select("date", "batches"), [(day(n), 1 + (n == 0)) for n in offsets])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import DAY, HEADER, NOW, at, day, raw_frame, silver_frame, utc_time, write_daily_file
 from tests.compare import assert_rows
 from towerlake import DailyLoad
+from towerlake.functions import utc
 from towerlake.functions.naming import daily_file_name_of
 from towerlake.operators import joins
 from towerlake.sources.csv_records import LINES_SCHEMA
@@ -106,6 +107,17 @@ def test_hourly_totals_take_late_rows_after_a_clock_from_the_future(spark, lake,
     )
 
 
+def test_days_from_wrong_clocks_share_a_partition_and_stay_apart(spark, lake, deliver):
+    epochs = [at(turn * utc.DAY_SLOTS) for turn in range(-3, 4)]
+    hourly, uptime = LiveHourlyTotals(lake), TowerUptime(lake)
+    deliver(hourly, silver_frame(spark, [(DAY, 1, "N", epoch, -70, 1) for epoch in epochs]))
+    deliver(uptime, silver_frame(spark, [(day(1), 1, "N", at(hours=1), -70, 1)]))
+    uptime.fold()
+    assert len(hourly.table.partitions()) == len(uptime.table.partitions()) == 1
+    assert_rows(hourly.read().select("hour_start"), [(utc_time(epoch),) for epoch in epochs])
+    assert_rows(uptime.read().select("spell_start", "readings"), [(utc_time(e), 1 + (e == at())) for e in epochs])
+
+
 def test_a_small_aggregate_keeps_few_state_stores_and_never_touches_the_session(spark, lake, deliver, monkeypatch):
     job, seen = QualityMonitor(lake), set()
     aggregate = job._aggregate

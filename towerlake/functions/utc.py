@@ -15,6 +15,9 @@ SECONDS_PER_DAY = SECONDS_PER_HOUR * HOURS_PER_DAY
 # The epoch seconds that fit a nanosecond timestamp (years 1677 to 2262). Beyond it the sender used another unit.
 MAX_EPOCH_SECONDS = 9_223_372_036
 
+# Wrong clocks can name any of 213,000 days. A table divided by `day_slot` has no more partitions than this.
+DAY_SLOTS = 2048
+
 
 def to_event_time(seconds: Column) -> Column:
     """The instant of an epoch in seconds, or null if it is out of range."""
@@ -46,6 +49,11 @@ def utc_date(instant: Column) -> Column:
     return date_of_hour(epoch_hour(instant))
 
 
+def day_slot(day: Column) -> Column:
+    """A date's place in a ring of `DAY_SLOTS` days. Only dates that are over five years apart share one."""
+    return F.pmod(F.unix_date(day), F.lit(DAY_SLOTS)).alias("day_slot")
+
+
 def utc_hour(instant: Column) -> Column:
     """The UTC hour, 0 to 23, of an instant."""
     return hour_of_day(epoch_hour(instant))

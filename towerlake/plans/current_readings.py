@@ -10,35 +10,35 @@ from towerlake.sources.tables import PartitionedTable
 
 _SCHEMA = """
     tower_id bigint, timestamp bigint, region string, signal_strength double, data_volume_mb double,
-    processing_date date, first_processing_date date, epoch_day int
+    processing_date date, first_processing_date date, day_slot int
 """
 
-# The partition of readings without an event time. No real one is dated this early.
-_UNDATED = -999_999
+# The partition of readings without an event time.
+_UNDATED = -1
 
 
 class CurrentReadings:
-    """The table is divided by the day of the reading, so a new batch rewrites only the days that it mentions."""
+    """The table is divided by the `utc.day_slot` of the reading, so a batch rewrites only those that it mentions."""
 
     def __init__(self, lake: Lake) -> None:
-        self.table = PartitionedTable(lake.root / "silver/current_readings", _SCHEMA, partition_by="epoch_day")
+        self.table = PartitionedTable(lake.root / "silver/current_readings", _SCHEMA, partition_by="day_slot")
 
     def read(self) -> DataFrame:
         """Each reading's latest values, with the batches that delivered it last and first."""
-        return self.table.read().drop("epoch_day")
+        return self.table.read().drop("day_slot")
 
     def merge(self, silver: DataFrame) -> None:
         """Insert new readings and update redelivered ones. Batches may come singly or together, in any order or twice.
 
         If a stored and a merged row have the same processing date, the merged one wins.
         """
-        day = F.unix_date(utc.utc_date(utc.to_event_time(F.col("timestamp"))))
+        slot = utc.day_slot(utc.utc_date(utc.to_event_time(F.col("timestamp"))))
         deliveries = silver.select(
             *READING_KEY,
             *READING_VALUES,
             BATCH,
             F.col(BATCH).alias("first_processing_date"),
-            F.coalesce(day, F.lit(_UNDATED)).alias("epoch_day"),
+            F.coalesce(slot, F.lit(_UNDATED)).alias("day_slot"),
         )
         self.table.merge(deliveries, _latest_delivery)
 
@@ -46,7 +46,7 @@ class CurrentReadings:
 def _latest_delivery(stored: DataFrame, merged: DataFrame) -> DataFrame:
     both = stored.withColumn("arrival", F.lit(0)).unionByName(merged.withColumn("arrival", F.lit(1)))
     recency = F.unix_date(BATCH) * 2 + F.col("arrival")
-    return both.groupBy("epoch_day", *READING_KEY).agg(
+    return both.groupBy("day_slot", *READING_KEY).agg(
         *(F.max_by(name, recency).alias(name) for name in READING_VALUES),
         F.max(BATCH).alias(BATCH),
         F.min("first_processing_date").alias("first_processing_date"),

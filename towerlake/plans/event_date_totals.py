@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from towerlake.functions import utc
 from towerlake.functions.constants import is_one_of
 from towerlake.operators import gold
 from towerlake.schemas import BATCH
@@ -25,14 +26,16 @@ class EventDateTotals:
     def __init__(self, lake: Lake) -> None:
         folder = lake.root / "gold/event_date_totals"
         self.shares = PartitionedTable(folder / "shares", f"{_FIGURES}, processing_date date")
-        self.totals = PartitionedTable(folder / "totals", f"{_FIGURES}, batches bigint, late_records bigint", "date")
+        self.totals = PartitionedTable(
+            folder / "totals", f"{_FIGURES}, batches bigint, late_records bigint, day_slot int", "day_slot"
+        )
 
     def read(self) -> DataFrame:
         """One row per event date and region, across all merged batches."""
-        return self.totals.read()
+        return self.totals.read().drop("day_slot")
 
     def merge(self, silver: DataFrame, dates: Iterable[date]) -> None:
-        """Take in these silver batches and rewrite only the event dates that they touch or touched.
+        """Take in these silver batches and rewrite only the `utc.day_slot` of the dates that they touch or touched.
 
         The shares are written last. A merge that stops earlier is put right by running it again.
         """
@@ -42,14 +45,15 @@ class EventDateTotals:
             daily = gold.daily_totals(gold.hourly_totals(silver.where(in_merge)))
             new = materialize(daily.select(self.shares.schema.names))
             stored = self.shares.read()
-            touched = [day for (day,) in stored.where(in_merge).unionByName(new).select("date").distinct().collect()]
+            slots = stored.where(in_merge).unionByName(new).select(utc.day_slot(F.col("date")))
+            touched = [slot for (slot,) in slots.distinct().collect()]
             self.totals.replace(_add_up(stored.where(~in_merge).unionByName(new)), touched)
             self.shares.replace(new, dates)
 
 
 def _add_up(shares: DataFrame) -> DataFrame:
     late = F.when(F.col(BATCH) > F.col("date"), F.col("daily_records")).otherwise(0)
-    return shares.groupBy("date", "region").agg(
+    return shares.groupBy(utc.day_slot(F.col("date")), "date", "region").agg(
         F.sum("daily_data_volume_mb").alias("daily_data_volume_mb"),
         gold.weighted_mean("daily_avg_signal_strength", "daily_records").alias("daily_avg_signal_strength"),
         F.sum("daily_records").alias("daily_records"),

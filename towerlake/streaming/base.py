@@ -13,7 +13,7 @@ from towerlake.session import side_session
 from towerlake.settings import DEFAULT_SETTINGS, Settings
 from towerlake.sources.lake import Lake
 from towerlake.sources.scratch import small_frame
-from towerlake.sources.tables import PartitionedTable, batch_dates
+from towerlake.sources.tables import PartitionedTable
 
 # Spark ignores files that are older than the newest by more than this. A file is never too old to be loaded here.
 ANY_FILE_AGE = "36500d"
@@ -136,7 +136,7 @@ class DeltaJob(StreamJob):
     and a full ring is folded before its slots are used again. Repeating either step changes nothing.
 
     Attributes:
-        table: The folded rows, divided by a date that the changes also have.
+        table: The folded rows, divided by a date or a slot of dates that the changes also have.
         change_schema: The columns of the changes.
         fold_every: The number of slots.
     """
@@ -154,9 +154,9 @@ class DeltaJob(StreamJob):
             (self._deltas.folder / "_folded").write_text(str(last), "")
 
     def current(self) -> DataFrame:
-        """The table as `fold` would leave it. Only the dates with waiting changes are resolved."""
+        """The table as `fold` would leave it. Only the partitions with waiting changes are resolved."""
         changes = self._waiting().drop("increment")
-        touched = set(batch_dates(changes.select(F.col(self.table.partition_by).alias(BATCH))))
+        touched = {value for (value,) in changes.select(self.table.partition_by).dropna().distinct().collect()}
         stored = set(self.table.partitions())
         resolved = self._combine(self.table.read(stored & touched), changes).to(self.table.schema)
         return self.table.read(stored - touched).unionByName(resolved)

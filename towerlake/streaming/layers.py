@@ -65,16 +65,16 @@ class LiveHourlyTotals(UpsertJob):
     path = "live/hourly_totals"
     output_schema = """
         hour_start timestamp, region string, total_data_volume_mb double, avg_signal_strength double,
-        record_count bigint, date date
+        record_count bigint, day_slot int
     """
     keys = ("hour_start", "region")
-    partition_by = "date"
+    partition_by = "day_slot"
     state_partitions = 8
 
     def read(self) -> DataFrame:
-        return super().read().drop("date")
+        return super().read().drop("day_slot")
 
     def _aggregate(self, stream: DataFrame) -> DataFrame:
         hour_start = utc.hour_start(utc.epoch_hour(F.col("event_time"))).alias("hour_start")
-        totals = gold.dated(stream).groupBy("date", hour_start, "region").agg(*gold.hourly_measures())
-        return totals.select(self.table.schema.names)
+        totals = gold.dated(stream).groupBy(utc.day_slot(F.col("date")), hour_start, "region")
+        return totals.agg(*gold.hourly_measures()).select(self.table.schema.names)

@@ -10,7 +10,9 @@ from towerlake.sources.lake import Lake
 from towerlake.sources.tables import PartitionedTable
 from towerlake.streaming.base import DeltaJob
 
-_DAY_SPELLS = "tower_id bigint, first bigint, last bigint, readings bigint, seconds array<bigint>, date date"
+_DAY_SPELLS = """
+    tower_id bigint, date date, first bigint, last bigint, readings bigint, seconds array<bigint>, day_slot int
+"""
 
 
 class TowerUptime(DeltaJob):
@@ -23,13 +25,13 @@ class TowerUptime(DeltaJob):
 
     name = "tower_uptime"
     input_schema = schemas.CLEAN_READINGS
-    change_schema = "tower_id bigint, date date, second bigint"
+    change_schema = "tower_id bigint, date date, second bigint, day_slot int"
 
     def __init__(self, lake: Lake, max_silence_seconds: int = 5400) -> None:
         """A spell ends when a tower is silent for longer than ``max_silence_seconds``."""
         super().__init__(lake)
         self.max_silence_seconds = max_silence_seconds
-        self.table = PartitionedTable(lake.root / "live/tower_uptime", _DAY_SPELLS, "date")
+        self.table = PartitionedTable(lake.root / "live/tower_uptime", _DAY_SPELLS, "day_slot")
 
     def read(self) -> DataFrame:
         by_time = Window.partitionBy("tower_id").orderBy("first")
@@ -46,17 +48,18 @@ class TowerUptime(DeltaJob):
 
     def _changes(self, rows: DataFrame) -> DataFrame:
         event_time = F.col("event_time")
+        day = utc.utc_date(event_time)
         return rows.where(event_time.isNotNull()).select(
-            "tower_id", utc.utc_date(event_time).alias("date"), F.unix_seconds(event_time).alias("second")
+            "tower_id", day.alias("date"), F.unix_seconds(event_time).alias("second"), utc.day_slot(day)
         )
 
     def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         second = F.col("second")
-        seconds = stored.select("tower_id", "date", F.explode("seconds").alias("second")).unionByName(changes)
+        seconds = stored.select("tower_id", "date", F.explode("seconds").alias("second"), "day_slot")
         by_time = Window.partitionBy("tower_id", "date").orderBy(second)
         return (
-            self._number_spells(seconds, second, second, by_time)
-            .groupBy("tower_id", "date", "spell")
+            self._number_spells(seconds.unionByName(changes), second, second, by_time)
+            .groupBy("tower_id", "date", "day_slot", "spell")
             .agg(F.min(second).alias("first"), F.max(second).alias("last"), F.collect_set(second).alias("seconds"))
             .withColumn("readings", F.size("seconds").cast("bigint"))
         )
