@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, words_of
 from towerlake.llm import context_mixing, queries
 
 
@@ -37,17 +37,56 @@ def test_word_counts_are_exact_and_familiar_text_costs_least(spark):
 
 
 def test_the_model_gives_a_distribution_and_learning_improves_it(spark):
-    tables, mixer = context_mixing.train(documents(spark, [(n, prose(n, 500)) for n in range(40)]))
+    model = context_mixing.train(documents(spark, [(n, prose(n, 500)) for n in range(40)]))
+    counts, mixer = model.counts.toArrow(), model.mixer
     events, _ = context_mixing.events_of(pa.array([prose(99, 1000)]))
     for context in events[[0, 5, 50]] >> 8 << 8:
-        costs = context_mixing.costs_of(context | np.arange(256, dtype=np.uint64), tables.value, mixer)
+        costs = context_mixing.costs_of(context | np.arange(256, dtype=np.uint64), counts, mixer)
         assert (2.0**-costs).sum() == pytest.approx(1, abs=1e-4)
-    untrained = context_mixing.train(documents(spark, []))[1]
-    assert context_mixing.costs_of(events, tables.value, mixer).sum() < context_mixing.costs_of(
-        events, tables.value, untrained
+    untrained = context_mixing.train(documents(spark, [])).mixer
+    assert context_mixing.costs_of(events, counts, mixer).sum() < context_mixing.costs_of(
+        events, counts, untrained
     ).sum()
 
 
+def bit_contexts(text):
+    """For each bit of the text and of its end: its place, its value, and what each predictor knows before it."""
+    for event in context_mixing.events_of(pa.array([text or ""]))[0].tolist():
+        for place in range(8):
+            before = (place, (event & 0xFF) >> 8 - place)
+            contexts = [(k, event & mask, *before) for k, mask in enumerate(context_mixing.CONTEXTS.tolist())]
+            yield place, event >> 7 - place & 1, contexts
+
+
+def test_scores_follow_from_the_exact_counts_of_each_context(spark, monkeypatch, many_partitions):
+    # Made-up random characters, which have so many contexts that some would share a slot in a hashed table.
+    chance = random.Random(1)
+    noise = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz0123456789 é漢\0", k=1000)) for _ in range(14)]
+    rows = [*enumerate([*noise[:12], prose(0, 300), None]), *enumerate([*noise[11:], prose(1, 50), "\0" * 9], 900)]
+    training = [(doc_id, text) for doc_id, text in rows if doc_id < 900]
+    seen = Counter((key, bit) for _, text in training for _, bit, keys in bit_contexts(text) for key in keys)
+    monkeypatch.setattr(context_mixing, "SHARD_EVENTS", 4000)
+    *_, mixer = context_mixing.train(documents(spark, training))
+    found = context_mixing.score_texts(documents(spark, rows), F.col("doc_id") >= 900).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        places, bits, contexts = zip(*bit_contexts(dict(rows)[row.doc_id]), strict=True)
+        counts = np.array([[complex(seen[key, 0], seen[key, 1]) for key in keys] for keys in contexts], np.complex64)
+        nodes = np.array([1 << place | keys[0][3] for place, keys in zip(places, contexts, strict=True)])
+        inputs, gates = context_mixing._inputs(counts.reshape(-1, 8, len(context_mixing.CONTEXTS)).T)
+        odds, *_ = context_mixing._refine(context_mixing._mix(inputs, gates, mixer), nodes.reshape(-1, 8).T, mixer)
+        cost = np.log2(1 + np.exp(np.where(bits, -odds.T.ravel(), odds.T.ravel()))).sum()
+        assert row.bits_per_byte == pytest.approx(cost / (len(bits) / 8), rel=1e-5)
+
+
+def test_scores_are_the_same_whether_costs_are_broadcast_or_joined(spark, many_partitions):
+    rows = [*enumerate([*ODD_TEXTS, "\0" * 9, *(prose(n, 200) for n in range(20))]), (3, "one"), (None, "no id")]
+    docs, held_out = documents(spark, rows), F.col("doc_id") % 4 == 2
+    broadcast = rows_of(context_mixing.score_texts(docs, held_out))
+    for limit in (0, 500):
+        assert rows_of(context_mixing.score_texts(docs, held_out, common_events=limit)) == broadcast
+
+
 def test_an_event_holds_four_bytes_before_it_or_more_of_its_word():
     events, bounds = context_mixing.events_of(pa.array(["", "Ab cdefghijk"]))
     spelt = [int(event).to_bytes(8).lstrip(b"\0") for event in events]

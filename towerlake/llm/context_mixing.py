@@ -1,21 +1,24 @@
 """Language-model scores by online logistic context mixing.
 
 A text is predicted bit by bit, with A-Z lower-cased and one end byte after it. Six predictors each count zeros and ones
-in a hashed table, under the last 0 to 4 bytes or up to 7 of the word. A mixer adds their log odds with weights that a
-gate picks, by the place of the bit and by how many predictors have seen their context. An adaptive probability map then
-refines the mixed estimate. The bits that this leaves are the text's cost.
+under the last 0 to 4 bytes or up to 7 of the word. A mixer adds their log odds with weights that a gate picks, by the
+place of the bit and by how many predictors have seen their context. An adaptive probability map then refines the mixed
+estimate. The bits that this leaves are the text's cost.
 
-The tables count every training byte. The mixer and the map learn online, by gradient steps over a stream of the
-training bytes in which each byte is first taken out of the tables, so they learn how the predictors do on unseen text.
-Shards of the stream learn side by side and are averaged. The model is then frozen, so that a score does not depend on
-which texts share a task, and a byte in a given context is predicted once and then remembered.
+The counts are exact and cover every training byte. They are a Spark table keyed by the context itself, so they grow
+with the corpus, and a task is sent only the contexts of its own shard. The mixer and the map learn online, by gradient
+steps over a stream of the training bytes in which each byte is first taken out of the counts, so they learn how the
+predictors do on unseen text. Shards of the stream learn side by side and are averaged.
+
+The model is then frozen, so that a score does not depend on which texts share a task, and a byte in a given context is
+predicted once. The commonest of these costs are looked up where the texts lie and the others are joined.
 
 Every input row gives one output row, also if it is repeated or has a null id. A null text counts as empty and costs
 only its end. Texts of any length are scored whole. Without training texts every bit costs one bit.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -26,26 +29,26 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from towerlake.llm.batches import chunks, run_sums, scramble, texts_of, utf8_of
-from towerlake.llm.unigrams import COMMON_WORDS, count_words, finish_scores, share_common_words, tally
+from towerlake.llm.batches import bounds_of, chunks, lists_of, run_sums, texts_of, utf8_of
+from towerlake.llm.unigrams import COMMON_WORDS, commonest, count_words, finish_scores, share_common_words, tally
 from towerlake.sources.scratch import materialize, materialized
 
 END = 0xFF
 # An event is eight bytes as one number: the lowest is to come, after up to seven that stop at the start of its word.
 # The four nearest are always there. These masks pick the context of each predictor.
 CONTEXTS = np.array([0, 0xFF00, 0xFFFF00, 0xFFFFFF00, 0xFFFFFFFF00, 0xFFFFFFFFFFFFFF00], np.uint64)
-# The slots of each predictor's table, of 8 bytes each. They alone set the size of the model, which is broadcast.
-TABLE_SLOTS = (1 << 14, 1 << 16, 1 << 18, 1 << 19, 1 << 20, 1 << 22)
+# The costs of at most this many events are broadcast. It decides how many are joined, and has no effect on a score.
+COMMON_EVENTS = 1_000_000
 SHARD_EVENTS = 250_000
 LEARNING_RATE = 0.03
 _GATES = 8 * (len(CONTEXTS) + 1)
 _INPUTS = 2 * len(CONTEXTS) + 1
 # The map holds a correction at each whole number of the log odds, from -_REACH to _REACH.
 _REACH = 12
-_PREDICT_EVENTS, _STEP_EVENTS, _GATHER_EVENTS, _TABLE_EVENTS = 1024, 512, 1_500_000, 2_000_000
-_PAGE_CELLS, _MEMORY_BITS, _CHUNK_BYTES = 1 << 15, 22, 1 << 20
-_TABLE_SIZES = np.array(TABLE_SLOTS)[:, None]
-_TABLE_STARTS = np.cumsum(_TABLE_SIZES, axis=0) - _TABLE_SIZES
+# Costs are whole multiples of this, so that they add up to the same sum in any order.
+_COST_UNIT = 2.0**-24
+_PREDICT_EVENTS, _STEP_EVENTS, _GATHER_EVENTS = 1024, 512, 1_500_000
+_MEMORY_BITS, _CHUNK_BYTES = 22, 1 << 20
 
 
 class Mixer(NamedTuple):
@@ -55,8 +58,18 @@ class Mixer(NamedTuple):
     corrections: np.ndarray
 
 
+class Model(NamedTuple):
+    """How often (``n``) training saw each ``event``, and each ``byte`` after each ``predictor``'s ``context``."""
+
+    events: DataFrame
+    counts: DataFrame
+    mixer: Mixer
+
+
 @materialized
-def score_texts(docs: DataFrame, held_out: Column, common_words: int = COMMON_WORDS) -> DataFrame:
+def score_texts(
+    docs: DataFrame, held_out: Column, common_words: int = COMMON_WORDS, common_events: int = COMMON_EVENTS
+) -> DataFrame:
     """Learn from the documents that are not ``held_out``, and score all of them.
 
     Returns:
@@ -65,14 +78,21 @@ def score_texts(docs: DataFrame, held_out: Column, common_words: int = COMMON_WO
     """
     texts = texts_of(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = texts.where(~F.col("held_out"))
-    tables, mixer = train(training)
+    model = train(training)
+    events = _stored_sums(model.events.unionByName(_partial_events(texts.where("held_out"))), "event")
+    costs = materialize(event_costs(events, model))
     unigrams = count_words(training)
+    shared = {"costs": _share_common_costs(costs, common_events), "common": share_common_words(unigrams, common_words)}
     scored = texts.mapInArrow(
-        partial(_score, tables=tables, mixer=mixer, common=share_common_words(unigrams, common_words)),
-        "doc_id long, held_out boolean, bits double, n_bytes long, "
+        partial(_score, **shared),
+        "doc_id long, held_out boolean, bits double, n_bytes long, rare_events array<long>, "
         "n_tokens long, n_known long, log_counts double, rare array<string>",
     )
-    scores = finish_scores(materialize(scored.withColumn("row", F.monotonically_increasing_id())), unigrams)
+    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    rare = scored.select("row", F.explode("rare_events").alias("event")).join(costs, "event")
+    rare_bits = rare.groupBy("row").agg(F.sum("cost").alias("rare_bits"))
+    scores = finish_scores(scored.drop("rare_events"), unigrams).join(rare_bits, "row", "left")
+    bits = F.col("bits") + F.coalesce("rare_bits", F.lit(0.0))
     return scores.select(
         "doc_id",
         "held_out",
@@ -80,35 +100,39 @@ def score_texts(docs: DataFrame, held_out: Column, common_words: int = COMMON_WO
         "n_known",
         "train_tokens",
         "base_score",
-        (-F.col("bits") * math.log10(2)).alias("score"),
-        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+        (-bits * math.log10(2)).alias("score"),
+        (bits / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 
-def train(docs: DataFrame) -> tuple[Broadcast, Mixer]:
-    """The predictors' tables, broadcast, and the mixer, both learnt from all bytes of the documents."""
-    counted = texts_of(docs).select("text").mapInArrow(_count_events, "event long, n long")
-    events = materialize(counted.groupBy("event").agg(F.sum("n").alias("n")))
+def train(docs: DataFrame) -> Model:
+    """The predictors' counts and the mixer, both learnt from all bytes of the documents."""
+    events = _stored_sums(_partial_events(docs), "event")
     n_events, n_bytes = events.agg(F.count("*"), F.sum("n")).first()
-
-    pages = events.repartition(n_events // _TABLE_EVENTS + 1).mapInArrow(_table_pages, "start long, counts binary")
-    tables = np.zeros(2 * sum(TABLE_SLOTS), np.float32)
-    for start, counts in pages.groupBy("start").applyInArrow(_sum_pages, pages.schema).collect():
-        tables[start : start + _PAGE_CELLS] = np.frombuffer(counts, np.float32)
-    tables = docs.sparkSession.sparkContext.broadcast(tables)
+    followers = events.select(_contexts(), F.col("event").bitwiseAND(0xFF).cast("int").alias("byte"), "n")
+    counts = _stored_sums(followers, "predictor", "context", "byte")
 
     mixer = _untrained_mixer()
     if n_events:
-        shard = F.pmod(F.xxhash64("event"), F.lit(n_events // SHARD_EVENTS + 1))
-        shards = events.withColumn("shard", shard).groupBy("shard")
-        learnt = shards.applyInArrow(
-            lambda rows: _learn(rows, tables.value, n_bytes / n_events), "place int, value double"
+        learnt = _in_shards(
+            events, counts, lambda shard, known: _learn(shard, known, n_bytes / n_events), "place int, value double"
         )
         means = learnt.groupBy("place").agg(F.avg(F.col("value").cast("decimal(18,9)"))).collect()
         values = np.array([value for _, value in sorted(means)], np.float32)
         weights, corrections = np.split(values, [mixer.weights.size])
         mixer = Mixer(weights.reshape(mixer.weights.shape), corrections)
-    return tables, mixer
+    return Model(events, counts, mixer)
+
+
+def event_costs(events: DataFrame, model: Model) -> DataFrame:
+    """Add its ``cost`` in bits to each distinct ``event``, whether or not the model has seen it."""
+    mixer = model.mixer
+
+    def add_costs(shard: pa.Table, known: pa.Table) -> pa.Table:
+        costs = costs_of(shard["event"].to_numpy().view(np.uint64), known, mixer)
+        return shard.drop_columns("shard").append_column("cost", pa.array(costs))
+
+    return _in_shards(events, model.counts, add_costs, f"{events.schema.toDDL()}, cost float")
 
 
 def events_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -128,16 +152,45 @@ def events_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(events, padding.ravel()), bounds + np.arange(len(bounds))
 
 
-def costs_of(events: np.ndarray, tables: np.ndarray, mixer: Mixer) -> np.ndarray:
-    """The bits that the frozen model spends on the byte of each event."""
+def costs_of(events: np.ndarray, counts: pa.Table, mixer: Mixer) -> np.ndarray:
+    """The bits that the frozen model spends on the byte of each event, given the counts of the events' contexts."""
+    tables, slots = _bit_counts(events, counts)
     costs = np.empty(len(events), np.float32)
     for start in range(0, len(events), _PREDICT_EVENTS):
         part = slice(start, start + _PREDICT_EVENTS)
         bits, nodes = _bits_of(events[part])
-        inputs, gates = _inputs(_counts(tables, _slots(events[part], nodes)))
+        inputs, gates = _inputs(_counts(tables, slots[:, part]))
         refined, *_ = _refine(_mix(inputs, gates, mixer), nodes, mixer)
         costs[part] = np.log1p(np.exp(np.where(bits, -refined, refined))).sum(axis=0) / math.log(2)
-    return costs
+    return np.ceil(costs / _COST_UNIT) * _COST_UNIT
+
+
+def _partial_events(docs: DataFrame) -> DataFrame:
+    return texts_of(docs).select("text").mapInArrow(_count_events, "event long, n long")
+
+
+def _stored_sums(counted: DataFrame, *keys: str) -> DataFrame:
+    return materialize(counted.groupBy(*keys).agg(F.sum("n").alias("n")))
+
+
+def _contexts() -> Column:
+    """A row for each ``predictor`` with its ``context`` of the event."""
+    contexts = [F.col("event").bitwiseAND(mask) for mask in CONTEXTS.view(np.int64).tolist()]
+    return F.posexplode(F.array(*contexts)).alias("predictor", "context")
+
+
+def _in_shards(
+    events: DataFrame, counts: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Call ``work`` with each shard of distinct events and the counts of all their contexts.
+
+    A shard asks for a context once, so a frequent one is no hot key. The at most 256 events of a longest context share
+    a shard, so the largest predictor's counts are sent only once.
+    """
+    shard = F.pmod(F.xxhash64(F.shiftright("event", 8)), F.lit(events.count() // SHARD_EVENTS + 1))
+    wanted = events.select(shard.alias("shard"), _contexts()).distinct()
+    known = wanted.join(counts, ["predictor", "context"]).groupBy("shard")
+    return events.withColumn("shard", shard).groupBy("shard").cogroup(known).applyInArrow(work, schema)
 
 
 def _bits_of(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,18 +200,35 @@ def _bits_of(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (marked >> shifts & 1).astype(bool), marked >> (shifts + 1)
 
 
-def _slots(events: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """Each predictor's slot for each bit. The slots of a half byte lie together, in one or two cache lines."""
-    contexts = events & CONTEXTS[:, None]
-    hashes = [scramble(contexts | half.astype(np.uint64)).view(np.int64) for half in (nodes[0], nodes[4])]
-    rows = np.stack([(half & (_TABLE_SIZES - 1)) + _TABLE_STARTS for half in hashes], axis=1)
-    tops = 1 << np.arange(8)[:, None] % 4
-    return (rows[:, :, None] ^ (nodes & (tops - 1) | tops).reshape(2, 4, -1)).reshape(len(CONTEXTS), 8, -1)
+def _bit_counts(events: np.ndarray, counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A slot for each distinct predictor, context and byte of the events, and each predictor's slot for each event.
+
+    A slot holds the zeros and ones seen at each of the byte's bits. The bytes that start with the same bits lie side by
+    side when sorted, so both are differences of a running total.
+    """
+    predictors, n = counts["predictor"].to_numpy(), counts["n"].to_numpy()
+    keys = (counts["context"].to_numpy() | counts["byte"].to_numpy()).view(np.uint64)
+    tables, slots = [], []
+    for predictor, mask in enumerate(CONTEXTS):
+        rows = np.flatnonzero(predictors == predictor)
+        rows = rows[np.argsort(keys[rows])]
+        seen, totals = keys[rows], bounds_of(n[rows])
+        wanted, which = np.unique(events & (mask | 0xFF), return_inverse=True)
+        low, high = totals[np.searchsorted(seen, wanted & mask)], totals[np.searchsorted(seen, wanted | 0xFF, "right")]
+        table = np.empty((len(wanted), 8), np.complex64)
+        for place, shift in enumerate(range(7, -1, -1)):
+            middle = totals[np.searchsorted(seen, (wanted >> shift | 1) << shift)]
+            table.real[:, place], table.imag[:, place] = middle - low, high - middle
+            is_one = (wanted >> shift & 1).astype(bool)
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        slots.append(which + sum(map(len, tables)))
+        tables.append(table)
+    return np.concatenate(tables), np.stack(slots)
 
 
 def _counts(tables: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    """The zeros and ones seen in each slot, fetched as one complex number."""
-    return tables.view(np.complex64).take(slots)
+    """The zeros and ones in the slots as one complex number, by predictor, bit and event."""
+    return np.ascontiguousarray(tables.take(slots, axis=0).swapaxes(1, 2))
 
 
 def _inputs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -187,9 +257,10 @@ def _untrained_mixer() -> Mixer:
     return Mixer(weights, np.zeros(256 * (2 * _REACH + 1), np.float32))
 
 
-def _learn(shard: pa.Table, tables: np.ndarray, mean_count: float) -> pa.Table:
+def _learn(shard: pa.Table, known: pa.Table, mean_count: float) -> pa.Table:
     """One pass of AdaGrad steps. A frequent event comes several times, each with a share of its count as weight."""
     events, counts = shard["event"].to_numpy().view(np.uint64), shard["n"].to_numpy()
+    tables, slots = _bit_counts(events, known)
     turns = np.ceil(np.sqrt(counts / mean_count)).astype(np.int64)
     order = np.argsort(events)
     stream = np.random.default_rng(0).permutation(np.repeat(order, turns[order]))
@@ -200,7 +271,7 @@ def _learn(shard: pa.Table, tables: np.ndarray, mean_count: float) -> pa.Table:
     for start in range(0, len(stream), _STEP_EVENTS):
         step = stream[start : start + _STEP_EVENTS]
         bits, nodes = _bits_of(events[step])
-        others = _counts(tables, _slots(events[step], nodes)) - np.where(bits, 1j, 1).astype(np.complex64)
+        others = _counts(tables, slots[:, step]) - np.where(bits, 1j, 1).astype(np.complex64)
         inputs, gates = _inputs(others)
         mixed = _mix(inputs, gates, mixer)
         refined, cells, upper = _refine(mixed, nodes, mixer)
@@ -238,47 +309,48 @@ def _event_batch(events: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"event": events.view(np.int64), "n": counts})
 
 
-def _table_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What a partition's events add to the tables, in pages of equal size."""
-    tables = np.zeros(2 * sum(TABLE_SLOTS))
-    for part in (batch[at : at + _PREDICT_EVENTS] for batch in batches for at in range(0, len(batch), _PREDICT_EVENTS)):
-        events = part["event"].to_numpy().view(np.uint64)
-        bits, nodes = _bits_of(events)
-        cells = _slots(events, nodes) * 2 + bits
-        np.add.at(tables, cells.ravel(), np.broadcast_to(part["n"].to_numpy().astype(float), cells.shape).ravel())
-    for start in range(0, len(tables), _PAGE_CELLS):
-        if (page := tables[start : start + _PAGE_CELLS]).any():
-            yield pa.record_batch({"start": [start], "counts": [page.tobytes()]})
+def _share_common_costs(costs: DataFrame, limit: int) -> Broadcast:
+    """Broadcast as many common events as the limit allows, sorted, and their costs."""
+    common = commonest(costs, limit).select("event", "cost").toArrow()
+    events = common["event"].to_numpy().view(np.uint64)
+    order = np.argsort(events)
+    return costs.sparkSession.sparkContext.broadcast((events[order], common["cost"].to_numpy()[order]))
+
 
+def _score(batches: Iterator[pa.RecordBatch], costs: Broadcast, common: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Per text the ``bits`` of its common events, and the others as ``rare_events``, which count as 0 until joined.
 
-def _sum_pages(pages: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(page.as_buffer()) for page in pages["counts"])
-    return pa.table({"start": pages["start"][:1], "counts": [total.astype(np.float32).tobytes()]})
+    Each place of the memory holds the last event that was hashed to it, with its cost.
+    """
+    common_events, common_costs = costs.value
 
+    def look_up(events: np.ndarray) -> np.ndarray:
+        found, at = np.zeros(len(events), np.float32), np.searchsorted(common_events, events)
+        is_common = at < np.searchsorted(common_events, events, "right")
+        found[is_common] = common_costs[at[is_common]]
+        return found
 
-def _score(
-    batches: Iterator[pa.RecordBatch], tables: Broadcast, mixer: Mixer, common: Broadcast
-) -> Iterator[pa.RecordBatch]:
-    """Each place of the memory holds the last event that was hashed to it, with its cost."""
     known = np.zeros(1 << _MEMORY_BITS, np.uint64)
-    known_costs = np.full(len(known), costs_of(known[:1], tables.value, mixer)[0], np.float32)
+    known_costs = np.full(len(known), look_up(known[:1])[0], np.float32)
 
     def places_of(events: np.ndarray) -> np.ndarray:
         return (events * np.uint64(0x9E3779B97F4A7C15) >> 64 - _MEMORY_BITS).view(np.int64)
 
-    def bits_of_texts(texts: pa.Array) -> np.ndarray:
+    def bits_of_texts(texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
         events, bounds = events_of(texts)
         places = places_of(events)
-        costs, missed = known_costs.take(places), np.flatnonzero(known.take(places) != events)
+        found, missed = known_costs.take(places), np.flatnonzero(known.take(places) != events)
         new, which = np.unique(events[missed], return_inverse=True)
-        new_costs = costs_of(new, tables.value, mixer)
-        costs[missed] = new_costs[which]
+        new_costs = look_up(new)
+        found[missed] = new_costs[which]
         known[places_of(new)], known_costs[places_of(new)] = new, new_costs
-        return run_sums(costs, bounds)
+        rare = np.flatnonzero(found == 0)
+        return run_sums(found, bounds), lists_of(events[rare].view(np.int64), np.searchsorted(rare, bounds))
 
     for chunk in chunks(batches):
-        bits = np.concatenate([bits_of_texts(part["text"]) for part in chunks([chunk], _CHUNK_BYTES)])
-        own = {"bits": bits, "n_bytes": pc.binary_length(chunk["text"]).to_numpy() + np.int64(1)}
+        bits, rare = zip(*(bits_of_texts(part["text"]) for part in chunks([chunk], _CHUNK_BYTES)), strict=True)
+        n_bytes = pc.binary_length(chunk["text"]).to_numpy() + np.int64(1)
+        own = {"bits": np.concatenate(bits), "n_bytes": n_bytes, "rare_events": pa.concat_arrays(rare)}
         yield pa.record_batch(
             {"doc_id": chunk["doc_id"], "held_out": chunk["held_out"], **own, **tally(chunk["text"], common)}
         )

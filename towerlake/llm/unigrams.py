@@ -42,12 +42,17 @@ def count_words(docs: DataFrame) -> Unigrams:
     return Unigrams(counts, n_texts or 0, n_tokens or 0, n_distinct)
 
 
+def commonest(counts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows with the greatest ``n``, taken in whole bands of counts so that nothing is sorted."""
+    histogram = sorted(counts.groupBy(F.floor(F.log2("n") * 4).alias("band")).count().collect(), reverse=True)
+    fitting = int(np.searchsorted(np.cumsum([rows for _, rows in histogram]), limit, side="right"))
+    return counts.where(F.floor(F.log2("n") * 4).isin([band for band, _ in histogram[:fitting]]))
+
+
 def share_common_words(model: Unigrams, limit: int = COMMON_WORDS) -> Broadcast:
     """Broadcast the counts of the end and of as many common words as the limit allows, for `tally`."""
     short = model.counts.where((F.octet_length("word") <= COMMON_BYTES) & (F.col("word") != ""))
-    histogram = sorted(short.groupBy(F.floor(F.log2("n") * 4).alias("band")).count().collect(), reverse=True)
-    fitting = int(np.searchsorted(np.cumsum([words for _, words in histogram]), limit, side="right"))
-    common = short.where(F.floor(F.log2("n") * 4).isin([band for band, _ in histogram[:fitting]])).toArrow()
+    common = commonest(short, limit).toArrow()
     return model.counts.sparkSession.sparkContext.broadcast((common.combine_chunks(), model.n_texts))
 
 
