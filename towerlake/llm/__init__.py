@@ -1,7 +1,7 @@
 """Operators that prepare text, embeddings and conversations for training language models.
 
 The rest of the library does not depend on this package. Its task code is sent along with each job, so executors need
-numpy, pyarrow, xxhash and tokenizers but not towerlake itself.
+numpy, pyarrow, xxhash, tokenizers and sentencepiece but not towerlake itself.
 """
 
 import sys

@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,14 @@ def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text(), *more)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """The name, with as many underscores after it as it takes to differ from all columns of the frame."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def cuts(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut rows into runs that exceed ``limit`` bytes by one row at most."""
     runs = np.cumsum(sizes + ROW_BYTES, dtype=np.int64) // limit
@@ -81,6 +90,13 @@ def lists_of(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def joined_runs(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """Each run of a large string or large binary array as one value, without copying the bytes."""
+    _, offsets, data = parts.buffers()
+    starts = np.frombuffer(offsets, np.int64)[parts.offset + bounds]
+    return pa.Array.from_buffers(parts.type, len(bounds) - 1, [None, pa.py_buffer(starts), data])
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The indices of several ranges, end to end."""
     bounds = bounds_of(sizes)
@@ -106,3 +122,8 @@ def scramble(keys: np.ndarray) -> np.ndarray:
     keys = (keys ^ (keys >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     keys = (keys ^ (keys >> 27)) * np.uint64(0x94D049BB133111EB)
     return keys ^ (keys >> 31)
+
+
+def open_folder(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a task reaches a shared folder. Hadoop's ``s3a`` is pyarrow's ``s3``."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

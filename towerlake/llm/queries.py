@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerlake.llm import (
+    alignment,
     bpe,
     chat,
     context_mixing,
@@ -19,13 +20,17 @@ from towerlake.llm import (
     licenses,
     quality,
     records,
+    sharding,
 )
+from towerlake.llm.batches import texts_of
 from towerlake.llm.pieces import tokenizer_path
 from towerlake.sources.scratch import new_workspace
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_ID = 2
+SHARDS = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -101,3 +106,28 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays among those whose texts differ only in white space."""
     return exact_dedup.copy_groups(read_table(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual their links are in the corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    aligned = alignment.align(docs, tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    counts = ["doc_id", "n_a", "n_b", "n_groups"]
+    supported = alignment.with_link_support(aligned.select(*counts, digest, "links"))
+    return supported.select(*counts, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard and slot among sixteen shards of nearly equal bytes, with a checksum of its text."""
+    docs = texts_of(read_table(spark, data_dir, "documents"))
+    described = docs.withColumns({"size": sharding.stored_bytes(), "text_crc32": F.crc32("text")})
+    return sharding.assign_shards(described, SHARDS).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
