@@ -3,16 +3,19 @@
 import csv
 import io
 import random
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import DAY, HEADER, day, write_daily_file
-from tests.compare import assert_rows
+from tests.builders import DAY, HEADER, at, day, write_daily_file
+from tests.compare import assert_rows, rows_of
 from towerlake import DailyLoad, Failure, Landing, Stage
 from towerlake.operators import bronze
 from towerlake.quality import files
 from towerlake.schemas import REQUIRED_COLUMNS
+from towerlake.sources import csv_records
+from towerlake.sources.folders import Folder
 
 
 def rows_in(spark, folder):
@@ -20,6 +23,15 @@ def rows_in(spark, folder):
     return bronze.bronze_rows(landing.lines, bronze.delivered_files(landing.files))
 
 
+@contextmanager
+def splits_of(spark, size):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_each_file_is_bound_to_its_own_header(spark, tmp_path):
     write_daily_file(tmp_path, DAY, '1,"West ""B"", rural",100, -70 ,NA', "2,,200", "3,N,300,-70,3,surplus", HEADER)
     reordered = '\ufeff"data_volume_mb",Region,tower_id,region,timestamp,signal_strength,tower_id\r'
@@ -75,11 +87,8 @@ def test_file_order_survives_splitting_a_file_across_tasks(spark, tmp_path):
     count = 6_000
     for batch in (DAY, day(1)):
         write_daily_file(tmp_path, batch, *(f"{row},North,{row},-70,1" for row in range(count)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
-    try:
+    with splits_of(spark, "16k"):
         rows = rows_in(spark, tmp_path).select("processing_date", "source_order", "tower_id", F.spark_partition_id())
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     found = sorted(rows.collect())
     assert len({task for *_, task in found}) > 10
     assert [int(row.tower_id) for row in found] == [*range(count), *range(count)]
@@ -106,11 +115,8 @@ def test_quoted_line_breaks_are_read_as_the_csv_module_reads_them_wherever_split
     write_daily_file(tmp_path, day(1), '7,"N",1,1,1')
     _, *records = csv.reader(io.StringIO(text.getvalue(), newline=""))
 
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    try:
+    with splits_of(spark, "700"):
         rows = rows_in(spark, tmp_path)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     expected = [(DAY, number, own[0], own[1] or None, own[5], False) for number, own in enumerate(records, 1)]
     remark = F.col("extra_columns")["two\nlines"]
     found = rows.select("processing_date", "source_order", "tower_id", "region", remark, "malformed")
@@ -121,5 +127,88 @@ def test_a_quote_that_is_never_closed_fails_its_day_alone(spark, lake, tmp_path)
     write_daily_file(tmp_path, DAY, '1,"North,1,-70,5', "2,North,1,-70,10")
     write_daily_file(tmp_path, day(1), '1,"North\nEast",1,-70,5', "2,North,1,-70,10")
     result = DailyLoad(lake).run(Landing.from_folder(spark, str(tmp_path)), [DAY, day(1)])
-    assert result.failures == {DAY: Failure(Stage.VALIDATE, "unreadable")}
+    assert result.failures == {DAY: Failure(Stage.VALIDATE, "unreadable", "ends inside a quoted field of record 2")}
     assert_rows(lake.gold_daily.read().agg(F.sum("daily_data_volume_mb")), [(15.0,)])
+
+
+@pytest.mark.parametrize("split_bytes", ["1m", "128m"])
+def test_headers_and_records_of_any_length_are_read_whole(spark, tmp_path, split_bytes):
+    reading = ["1", "North", "100", "-70", "5"]
+    tables = {
+        DAY: [[*REQUIRED_COLUMNS, "remark"], [*reading, ('say "x",' + "y" * 10_000 + "\n") * 3_000], [*reading, "z"]],
+        day(1): [[*REQUIRED_COLUMNS, 'a "long",\nname' * 22_000], [*reading, "x"], [*reading, "y"]],
+        day(2): [["n" * 300_000, *REQUIRED_COLUMNS], ["x", *reading]],
+        day(3): [["é,\n" * 400_000, *REQUIRED_COLUMNS], ["x,", *reading]],
+    }
+    expected = []
+    for (batch, (header, *records)), ending in zip(tables.items(), ["\n", "\r\n", "\r", "\r"], strict=True):
+        with write_daily_file(tmp_path, batch).open("w", encoding="utf-8", newline="") as file:
+            csv.writer(file, lineterminator=ending).writerows([header, *records])
+        (extra,) = set(header) - set(REQUIRED_COLUMNS)
+        expected += [(batch, n, *reading, [(extra, own[header.index(extra)])]) for n, own in enumerate(records, 1)]
+    with splits_of(spark, split_bytes):
+        rows = rows_in(spark, tmp_path)
+    is_same = rows_of(rows.select("processing_date", "source_order", *REQUIRED_COLUMNS, "extra_columns")) == expected
+    assert is_same
+
+
+@pytest.mark.parametrize("first_look", range(1, 9))
+def test_a_header_is_the_same_wherever_a_look_at_the_file_stops(spark, tmp_path, monkeypatch, first_look):
+    monkeypatch.setattr(csv_records, "FIRST_LOOK_BYTES", first_look)
+    cases = {
+        '\ufeff"é""\r",b\r\n1': ('"é""\r",b', 1, "\n"),
+        ' \r\r"a\n",6" b\r1\r': ('"a\n",6" b', 3, "\r"),
+        "\r\n\r\nabc": ("abc", 3, "\n"),
+        "\ufeff \n\t\r\n ": None,
+    }
+    for text, header in cases.items():
+        (tmp_path / "file").write_bytes(text.encode())
+        assert csv_records.read_header(Folder(spark, str(tmp_path)), "file") == header
+
+
+def test_a_stray_quote_in_a_header_does_not_pull_the_whole_file_in(spark, tmp_path, monkeypatch):
+    sizes, head = [], Folder.head
+    monkeypatch.setattr(Folder, "head", lambda folder, name, size: sizes.append(size) or head(folder, name, size))
+    write_daily_file(tmp_path, DAY, *["1,North,1,-70,5" + " " * 1_000] * 9_000, header=f'{HEADER},"remark')
+    assert_rows(Landing.from_folder(spark, str(tmp_path)).files.select("unreadable"), [("ends inside a quoted field",)])
+    assert max(sizes) == csv_records.TRUSTED_HEADER_BYTES
+
+
+def test_the_encoding_is_tested_by_the_scan_that_counts_the_lines(spark, tmp_path, monkeypatch):
+    frame_type, scans = type(spark.range(0)), []
+    collect = frame_type.collect
+    monkeypatch.setattr(frame_type, "collect", lambda frame: scans.append(frame) or collect(frame))
+    lines = ["1,North,1,-70,5"] * 700 + ['2,"Süd\nWest",1,-70,5'] * 300
+    write_daily_file(tmp_path, DAY).write_bytes("\n".join([HEADER, *lines]).encode("latin-1"))
+    with splits_of(spark, "2k"):
+        landing = Landing.from_folder(spark, str(tmp_path))
+    assert len(scans) == 1 and not landing.lines.inputFiles()
+    assert_rows(landing.files.select("unreadable"), [("line 702 is not valid UTF-8",)])
+
+
+def test_files_that_cannot_be_decoded_fail_alone_and_leave_what_is_stored(spark, lake, tmp_path):
+    text = f"{HEADER}\n1,Süd,{at()},-70,5\n"
+    write_daily_file(tmp_path, DAY, f"1,North,{at()},-70,7")
+    DailyLoad(lake).run(Landing.from_folder(spark, str(tmp_path)), [DAY])
+    contents = [text.encode("latin-1"), text.encode("utf-16"), (text + "€").encode()[:-1], (text + "\ufffd").encode()]
+    for offset, content in enumerate(contents):
+        write_daily_file(tmp_path, day(offset)).write_bytes(content)
+
+    result = DailyLoad(lake).run(Landing.from_folder(spark, str(tmp_path)), map(day, range(4)))
+    assert result.failures == {
+        day(offset): Failure(Stage.VALIDATE, "unreadable", f"line {line} is not valid UTF-8")
+        for offset, line in enumerate([2, 1, 3])
+    }
+    assert lake.bronze.partitions() == [DAY, day(3)]
+    assert_rows(lake.gold_daily.read().select("region", "daily_data_volume_mb"), [("NORTH", 7.0), ("SÜD", 5.0)])
+
+
+def test_a_file_that_cannot_be_opened_is_unreadable(spark, tmp_path, monkeypatch):
+    head = Folder.head
+    monkeypatch.setattr(Folder, "head", lambda folder, name, size: head(folder, name.replace("03", "gone"), size))
+    for batch in (DAY, day(1)):
+        write_daily_file(tmp_path, batch, "1,North,1,-70,5")
+    listed = bronze.daily_files(Landing.from_folder(spark, str(tmp_path)).files)
+    assert_rows(
+        listed.select("status", F.col("unreadable").contains("FileNotFound")), [("unreadable", True), ("usable", None)]
+    )

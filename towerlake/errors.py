@@ -22,3 +22,7 @@ class MissingColumnsError(LoadError):
     def __init__(self, missing: Mapping[date, Sequence[str]]) -> None:
         self.missing = dict(missing)
         super().__init__("; ".join(f"{day} lacks {', '.join(names)}" for day, names in sorted(missing.items())))
+
+
+class UnreadableFileError(LoadError):
+    """A delivered file cannot be read as CSV. The message says why."""

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD_AND_COMMA = rf"\G({_QUOTED}|[^,]*+),"
+QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD_AND_COMMA = rf"\G({QUOTED}|[^,]*+),"
 # A quote opens a field only at its start. What follows the closing quote, up to the comma, is ordinary text.
-OPEN_QUOTE = rf'^(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+$'
+OPEN_QUOTE = rf'^(?:(?:{QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+$'
 
 
 def is_blank(line: Column) -> Column:
@@ -51,4 +51,4 @@ def field_at(fields: Column, index: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(field)
+    return F.when(field.rlike(rf"\A{QUOTED}\z"), inside).otherwise(field)

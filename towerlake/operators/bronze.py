@@ -15,19 +15,19 @@ _LINEAGE = ("source_order", "source_file", "ingestion_timestamp", BATCH)
 def daily_files(files: DataFrame) -> DataFrame:
     """The rightly named files of a listing, at most one per day, with what their headers say.
 
-    ``status`` is ``empty`` (zero bytes), ``unreadable`` (a quote is never closed), ``bad_schema`` (a required column
-    is lacking) or ``usable``.
+    ``status`` is ``empty`` (zero bytes), ``unreadable`` (the column of that name says why), ``bad_schema`` (a required
+    column is lacking) or ``usable``.
     """
     described = files.select(
         naming.file_date(F.col("file_name")).alias(BATCH),
         F.col("file_name").alias("source_file"),
         "size_bytes",
-        (F.col("unreadable") if "unreadable" in files.columns else F.lit(False)).alias("unreadable"),
+        (F.col("unreadable") if "unreadable" in files.columns else F.lit(None)).cast("string").alias("unreadable"),
         csv_lines.header_names(F.col("header_line")).alias("header"),
     )
     status = (
         F.when(F.col("size_bytes") == 0, "empty")
-        .when(F.col("unreadable"), "unreadable")
+        .when(F.col("unreadable").isNotNull(), "unreadable")
         .when(F.size("missing_columns") > 0, "bad_schema")
         .otherwise("usable")
     )

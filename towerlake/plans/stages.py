@@ -53,7 +53,11 @@ def validate_files(lake: Lake, landing: Landing, dates: Iterable[date]) -> Stage
     """
     listed = {file[BATCH]: file for file in bronze.daily_files(landing.files).collect()}
     statuses = {day: listed[day].status if day in listed else "missing" for day in dates}
-    failures = {day: Failure(Stage.VALIDATE, status) for day, status in statuses.items() if status in _REFUSED}
+    failures = {
+        day: Failure(Stage.VALIDATE, status, listed[day].unreadable if day in listed else None)
+        for day, status in statuses.items()
+        if status in _REFUSED
+    }
     lacking = {day: listed[day].missing_columns for day, status in statuses.items() if status == "bad_schema"}
     failures |= _protect_sound_batches(lake, lacking)
     lake.log.failed(failures)

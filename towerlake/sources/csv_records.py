@@ -1,31 +1,43 @@
 """Numbered records from CSV files of any size, in which a quoted field may hold line breaks.
 
 Spark's own reader takes such a file in one task, or else cuts its records apart. Here files are split into lines across
-tasks, and a first scan counts each split's lines and looks for a quote that is open at the end of one. A file without
-any has a record per line and is read without a shuffle. For the others, each split reports where it would end if it
-began inside or outside quotes; chaining those reports tells how each really begins, and the lines are then rejoined.
+tasks, and a first scan counts each split's lines, tests their encoding and looks for a quote that is open at the end of
+one. A file without any has a record per line and is read without a shuffle. For the others, each split reports where it
+would end if it began inside or outside quotes; chaining those reports tells how each really begins, and the lines are
+then rejoined.
+
+A file is *unreadable* if it is not UTF-8 throughout or ends inside a quoted field. No length of a header or of a record
+makes it so.
 """
 
 import re
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Iterable, Iterator, Mapping
+from functools import cache, reduce
 from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from towerlake.errors import UnreadableFileError
 from towerlake.functions import csv_lines
 from towerlake.session import side_session
 from towerlake.sources.folders import Folder
 from towerlake.sources.scratch import small_frame
 
 LINES_SCHEMA = "source_order bigint, file_name string, line string"
-MAX_HEADER_BYTES = 256 << 10
-# A quote that stays open over whole splits of more than this is taken to be a mistake.
-MAX_RECORD_BYTES = 16 << 20
+# The first look for a header takes this much of a file, and each further one four times as much.
+FIRST_LOOK_BYTES = 64 << 10
+# Before more than this is fetched, the cluster makes sure that the header does end. A stray quote may never close.
+TRUSTED_HEADER_BYTES = 1 << 20
 
 _SPLIT = ["file_name", "split"]
+_FIELD = rf'(?:{csv_lines.QUOTED}|(?!"))[^,\r\n]*+'
+_HEADER = re.compile(
+    rf"(?P<blank>(?:[ \t{csv_lines.BYTE_ORDER_MARK}]*+[\r\n])*+){csv_lines.BYTE_ORDER_MARK}?+"
+    rf"(?P<text>{_FIELD}(?:,{_FIELD})*+)(?P<end>\r*\n|\r+|\Z)"
+)
 
 
 class Header(NamedTuple):
@@ -37,104 +49,135 @@ class Header(NamedTuple):
 
 
 class Records(NamedTuple):
-    """The ``source_order``, ``file_name`` and ``line`` of each record, and the files that give none."""
+    """The ``source_order``, ``file_name`` and ``line`` of each record, and why each ``unreadable`` file gives none."""
 
     lines: DataFrame
-    unreadable: set[str]
+    unreadable: dict[str, str]
     were_joined: bool
 
 
 def read_header(folder: Folder, name: str) -> Header | None:
-    """The header of a UTF-8 file, or None if it begins with nothing but blank lines."""
-    text = folder.head(name, MAX_HEADER_BYTES).decode(errors="replace")
-    line_end = "\r" if re.match(r"[^\r\n]*\r(?!\r*\n)", text) else "\n"
-    record, skips = "", 0
-    for line in text.split(line_end):
-        record += line
-        if re.match(csv_lines.OPEN_QUOTE, record.removeprefix(csv_lines.BYTE_ORDER_MARK)):
-            record += line_end
-            continue
-        skips += 1
-        if record.strip(f" \t\r{csv_lines.BYTE_ORDER_MARK}"):
-            break
-        record = ""
-    return Header(record, skips, line_end) if record else None
+    """The header of a file, read on to its real end, or None if the file has nothing but blank lines.
+
+    Raises:
+        UnreadableFileError: The file cannot be opened, or it has turned out to end inside a quoted field.
+    """
+    never_closes = cache(lambda: bool(_chain_splits(_scan(folder.spark, folder, [name], None))[1]))
+    size = FIRST_LOOK_BYTES
+    while True:
+        data = folder.head(name, size)
+        text, is_whole = data.decode(errors="replace"), len(data) < size
+        found = _HEADER.match(text)
+        if found and (is_whole or found.end() < len(text)):
+            line_end = found["end"][-1:] or found["blank"][-1:] or "\n"
+            is_blank = not found["text"].strip(f" \t{csv_lines.BYTE_ORDER_MARK}")
+            return None if is_blank else Header(found["text"], found["blank"].count(line_end) + 1, line_end)
+        if is_whole or (size >= TRUSTED_HEADER_BYTES and never_closes()):
+            raise UnreadableFileError("ends inside a quoted field")
+        size *= 4
 
 
 def read_records(folder: Folder, headers: Mapping[str, Header]) -> Records:
-    """The records after the header of each file. One with a quote that is never closed is ``unreadable``."""
+    """The records after the header of each file that is readable."""
     spark = folder.spark
     # The counts of the first scan hold only while the splits stay the same, even if the cluster grows.
     steady = side_session(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
-    parts, unreadable, were_joined = [small_frame(spark, [], LINES_SCHEMA)], set(), False
+    parts, unreadable, were_joined = [small_frame(spark, [], LINES_SCHEMA)], {}, False
     for line_end in {header.line_end for header in headers.values()}:
         names = [name for name, header in headers.items() if header.line_end == line_end]
-        lines = _lines(steady.read.text([*map(folder.path_of, names)], lineSep=line_end))
-        open_quotes = F.bool_or(csv_lines.ends_in_quotes(F.col("line")))
-        splits = sorted(lines.groupBy(*_SPLIT).agg(F.min("row"), F.count("*"), open_quotes).collect())
-        with_breaks = {name for name, *_, is_open in splits if is_open}
+        lines = _scan(steady, folder, names, line_end)
+        splits = _describe_splits(lines)
+        unreadable |= _undecodable(splits)
+        splits = [split for split in splits if split.file_name not in unreadable]
+        with_breaks = {split.file_name for split in splits if split.has_open_quote}
         if plain := [split for split in splits if split.file_name not in with_breaks]:
             parts.append(_one_per_line(folder, lines, plain, headers))
         if with_breaks:
-            own = _lines(steady.read.text([*map(folder.path_of, sorted(with_breaks))], lineSep=line_end))
-            joined, unclosed = _rejoined(folder, own, headers, line_end)
-            parts.append(joined)
+            own = _scan(steady, folder, sorted(with_breaks), line_end)
+            starts, unclosed = _chain_splits(own)
             unreadable |= unclosed
-            were_joined = True
+            if starts:
+                parts.append(_rejoined(folder, own, starts, headers, line_end))
+                were_joined = True
     return Records(reduce(DataFrame.unionByName, parts).where("source_order > 0"), unreadable, were_joined)
 
 
-def _lines(text: DataFrame) -> DataFrame:
-    """``row`` rises by one from each line of a split to the next."""
-    return text.select(
+def _scan(spark: SparkSession, folder: Folder, names: Iterable[str], line_end: str | None) -> DataFrame:
+    """``row`` rises by one from each line of a split to the next. Without a ``line_end``, any kind ends a line."""
+    return spark.read.text([*map(folder.path_of, names)], lineSep=line_end).select(
         "_metadata.file_name",
         F.col("_metadata.file_block_start").alias("split"),
-        F.col("_metadata.file_block_length").alias("split_bytes"),
         F.monotonically_increasing_id().alias("row"),
         F.col("value").alias("line"),
     )
 
 
-def _one_per_line(folder: Folder, lines: DataFrame, splits: list, headers: Mapping[str, Header]) -> DataFrame:
-    shifts = []
-    for name, own in groupby(splits, key=lambda split: split[0]):
-        before = -headers[name].skips
-        for _, split, first_row, count, _ in own:
-            shifts.append((name, split, before + 1 - first_row))
-            before += count
+def _describe_splits(lines: DataFrame) -> list[Row]:
+    """The first scan: a few numbers for each split, in order."""
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.min("row").alias("first_row"),
+        F.count("*").alias("lines"),
+        F.bool_or(csv_lines.ends_in_quotes(F.col("line"))).alias("has_open_quote"),
+        F.min(F.when(~F.is_valid_utf8("line"), F.col("row"))).alias("undecodable_row"),
+    )
+    return sorted(splits.collect())
+
+
+def _by_file(splits: list[Row]) -> Iterator[tuple[str, Iterator[Row]]]:
+    return groupby(splits, key=attrgetter("file_name"))
+
+
+def _with_shifts(splits: list[Row]) -> Iterator[tuple[Row, int]]:
+    """Each split with what turns its ``row`` into the number of the line in its file."""
+    for _, own in _by_file(splits):
+        before = 0
+        for split in own:
+            yield split, before + 1 - split.first_row
+            before += split.lines
+
+
+def _undecodable(splits: list[Row]) -> dict[str, str]:
+    found = {}
+    for split, shift in _with_shifts(splits):
+        if split.undecodable_row is not None:
+            found.setdefault(split.file_name, f"line {split.undecodable_row + shift} is not valid UTF-8")
+    return found
+
+
+def _one_per_line(folder: Folder, lines: DataFrame, splits: list[Row], headers: Mapping[str, Header]) -> DataFrame:
+    shifts = [(own.file_name, own.split, shift - headers[own.file_name].skips) for own, shift in _with_shifts(splits)]
     numbered = _per_split(folder, shifts, "shift bigint").join(lines, _SPLIT)
     return numbered.select((F.col("row") + F.col("shift")).alias("source_order"), "file_name", "line")
 
 
-def _rejoined(
-    folder: Folder, lines: DataFrame, headers: Mapping[str, Header], line_end: str
-) -> tuple[DataFrame, set[str]]:
-    """The records of the files whose quotes all close, and the names of the others."""
-    marked = _with_quote_states(lines)
+def _chain_splits(lines: DataFrame) -> tuple[list[tuple], dict[str, str]]:
+    """Whether each split begins inside quotes and after how many records, and apart from them the files that end so."""
     outcomes = [
         F.struct(F.max_by(_is_open(F.lit(begins_open)), "row"), F.count_if(~_is_open(F.lit(begins_open))))
         for begins_open in (False, True)
     ]
-    splits = sorted(marked.groupBy(*_SPLIT, "split_bytes").agg(*outcomes).collect())
-    starts, unclosed = [], set()
-    for name, own in groupby(splits, key=lambda split: split[0]):
-        is_open, before, open_bytes = False, -headers[name].skips, 0
-        for _, split, size, *outcome in own:
+    starts, unclosed = [], {}
+    for name, own in _by_file(sorted(_with_quote_states(lines).groupBy(*_SPLIT).agg(*outcomes).collect())):
+        is_open, before = False, 0
+        for _, split, *outcome in own:
             starts.append((name, split, is_open, before))
             is_open, ended = outcome[is_open]
-            before, open_bytes = before + ended, 0 if ended else open_bytes + size
-            if open_bytes > MAX_RECORD_BYTES:
-                unclosed.add(name)
+            before += ended
         if is_open:
-            unclosed.add(name)
+            unclosed[name] = f"ends inside a quoted field of record {before + 1}"
+    return [start for start in starts if start[0] not in unclosed], unclosed
+
 
-    starts = [start for start in starts if start[0] not in unclosed]
-    placed = _per_split(folder, starts, "begins_open boolean, before bigint").join(marked, _SPLIT)
+def _rejoined(
+    folder: Folder, lines: DataFrame, starts: list[tuple], headers: Mapping[str, Header], line_end: str
+) -> DataFrame:
+    starts = [(name, split, is_open, before - headers[name].skips) for name, split, is_open, before in starts]
+    placed = _per_split(folder, starts, "begins_open boolean, before bigint").join(_with_quote_states(lines), _SPLIT)
     is_open = _is_open(F.col("begins_open"))
     number = F.col("before") + F.count_if(~is_open).over(_so_far()) + is_open.cast("int")
     pieces = F.sort_array(F.collect_list(F.struct("split", "row", "line")))
     records = placed.withColumn("source_order", number).groupBy("source_order", "file_name")
-    return records.agg(F.array_join(pieces["line"], line_end).alias("line")), unclosed
+    return records.agg(F.array_join(pieces["line"], line_end).alias("line"))
 
 
 def _with_quote_states(lines: DataFrame) -> DataFrame:

@@ -1,11 +1,15 @@
 """File listings and small files, on any file system that the Spark session can reach."""
 
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from towerlake.errors import UnreadableFileError
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -72,12 +76,12 @@ class Folder:
         return _entry_of(self._file_system.getFileStatus(self._child(name))) if self.holds(name) else None
 
     def head(self, name: str, size: int) -> bytes:
-        """The first bytes of a file."""
-        stream = self._file_system.open(self._child(name))
+        """The first bytes of a file; `UnreadableFileError` if the file system does not give them."""
         try:
-            return bytes(stream.readNBytes(size))
-        finally:
-            stream.close()
+            with closing(self._file_system.open(self._child(name))) as stream:
+                return bytes(stream.readNBytes(size))
+        except Py4JJavaError as error:
+            raise UnreadableFileError(f"cannot be opened: {error.java_exception.toString()}") from error
 
     def write_text(self, name: str, text: str) -> None:
         """Add a small file. It is written under a hidden name first, so readers see all of it or nothing."""

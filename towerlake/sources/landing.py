@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from towerlake.errors import UnreadableFileError
 from towerlake.functions.naming import daily_file_name_of, is_daily_name
 from towerlake.sources.csv_records import read_header, read_records
 from towerlake.sources.folders import Folder
@@ -19,7 +20,7 @@ class Landing:
     """What has been delivered.
 
     Attributes:
-        files: One row per file, as in `FILES_SCHEMA`. A further column ``unreadable`` may mark some as such.
+        files: One row per file, as in `FILES_SCHEMA`. A further column ``unreadable`` may say why some are.
         lines: The records after each header, as in `csv_records.LINES_SCHEMA`, ordered by ``source_order``.
         by_file: Each task is known to hold the lines of few files.
     """
@@ -42,13 +43,19 @@ class Landing:
     def from_files(cls, folder: Folder, names: Iterable[str]) -> "Landing":
         """Open the named files of a folder, as far as they exist. Only those with a daily name are ever read."""
         files = [entry for entry in map(folder.entry, sorted(set(names))) if entry and not entry.is_folder]
-        headers = {file.name: read_header(folder, file.name) for file in files if is_daily_name(file.name)}
-        headers = {name: header for name, header in headers.items() if header}
+        headers, unreadable = {}, {}
+        for name in (file.name for file in files if is_daily_name(file.name)):
+            try:
+                if header := read_header(folder, name):
+                    headers[name] = header
+            except UnreadableFileError as error:
+                unreadable[name] = str(error)
         records = read_records(folder, headers)
+        unreadable |= records.unreadable
         header_lines = {name: header.text for name, header in headers.items()}
         listing = [
-            (file.name, file.size_bytes, file.modified_at, header_lines.get(file.name), file.name in records.unreadable)
+            (file.name, file.size_bytes, file.modified_at, header_lines.get(file.name), unreadable.get(file.name))
             for file in files
         ]
-        listed = small_frame(folder.spark, listing, f"{FILES_SCHEMA}, unreadable boolean")
+        listed = small_frame(folder.spark, listing, f"{FILES_SCHEMA}, unreadable string")
         return cls(listed, records.lines, by_file=not records.were_joined)
