@@ -47,7 +47,7 @@ def align(docs: DataFrame, tokenizer_a: str, tokenizer_b: str) -> DataFrame:
         ``a1,a2|b1;a3|b2,b3``. ``links`` holds each link's pair of ids (see `ids_of`), and ``link_ends`` the byte at
         which its overlap ends and the next begins, counted from the added space.
     """
-    shared = [token_bytes.share(docs.sparkSession, path) for path in (tokenizer_a, tokenizer_b)]
+    shared = token_bytes.share(docs.sparkSession, tokenizer_a, tokenizer_b)
     return texts_of(docs).mapInArrow(partial(_align, shared=shared), SCHEMA)
 
 
@@ -93,18 +93,14 @@ def with_link_support(aligned: DataFrame) -> DataFrame:
     return carried.join(support, row, "left").fillna(0, list(sums)).drop(row)
 
 
-def _align(batches: Iterator[pa.RecordBatch], shared: list[Broadcast]) -> Iterator[pa.RecordBatch]:
-    notation = None
+def _align(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    tokenizers = token_bytes.load(shared)
+    notation = _notation(tokenizers.vocabulary_size)
     for chunk in chunks(batches):
-        a, b = map(token_bytes.load, shared)
-        notation = _notation(max(a.size, b.size)) if notation is None else notation
-        sizes = pc.binary_length(chunk["text"]).to_numpy()
-        texts = pc.binary_replace_slice(chunk["text"], 0, 0, " ")
-        a_ids, b_ids = a.encode(texts), b.encode(texts)
-        is_spelt = (sizes > 0) & a.spells(a_ids, texts) & b.spells(b_ids, texts)
-        for run in cuts(sizes, _MERGE_BYTES):
-            columns = _columns(a.tokens(a_ids[run], is_spelt[run]), b.tokens(b_ids[run], is_spelt[run]), notation)
-            yield pa.record_batch({"doc_id": chunk["doc_id"][run], **columns})
+        runs = cuts(pc.binary_length(chunk["text"]).to_numpy(), _MERGE_BYTES)
+        for run, (a, b) in zip(runs, tokenizers.encode(chunk["text"], runs), strict=True):
+            yield pa.record_batch({"doc_id": chunk["doc_id"][run], **_columns(a, b, notation)})
+        pa.default_memory_pool().release_unused()
 
 
 def _columns(a: Tokens, b: Tokens, notation: pa.Array) -> dict[str, np.ndarray | pa.Array]:

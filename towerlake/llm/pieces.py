@@ -30,8 +30,9 @@ _PROBE = ("It's", " 12,5", "  \n km", " É.", "\u00a0 x ")
 class PieceEncoder:
     """Turns texts into ids with a function that does so for a list of pieces."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], pa.ListArray]) -> None:
+    def __init__(self, encode_pieces: Callable[[list[str]], pa.ListArray], memory_bytes: int | None = None) -> None:
         self._encode_pieces = encode_pieces
+        self._memory_bytes = MEMORY_BYTES if memory_bytes is None else memory_bytes
         self._pieces = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
@@ -50,7 +51,7 @@ class PieceEncoder:
         new = distinct.filter(is_new)
         new_ids = self._encode_pieces(new.to_numpy(zero_copy_only=False).tolist())
         ids = pa.concat_arrays([self._ids.take(remembered), new_ids])
-        if self._pieces.nbytes + self._ids.nbytes < MEMORY_BYTES:
+        if self._pieces.nbytes + self._ids.nbytes < self._memory_bytes:
             self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), pa.concat_arrays([self._ids, new_ids])
         return ids.take(np.argsort(np.concatenate([found[remembered], np.flatnonzero(is_new)])))
 

@@ -1,8 +1,9 @@
 """Tokenizers whose every token stands for known bytes: byte-level BPE files and SentencePiece models."""
 
 import json
+import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -15,13 +16,16 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from towerlake.llm.batches import bounds_of, joined_runs, list_bounds, lists_of
+from towerlake.llm.batches import bounds_of, joined_runs, list_bounds, lists_of, ranges, run_sums
 from towerlake.llm.pieces import PieceEncoder, read_tokenizer
 
 _SPACE_MARK = "▁"
 # The bytes that a byte-level vocabulary writes as themselves. The others become U+0100 and up, in order.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _PIECES_PER_CALL = 5_000
+_MEMORY_BYTES = 20 << 20
+# Stands for the ids of a piece that a tokenizer cannot spell back.
+_UNSPELT = np.iinfo(np.int32).max
 
 
 class Tokens(NamedTuple):
@@ -33,62 +37,92 @@ class Tokens(NamedTuple):
 
 
 class ByteTokenizer:
-    """Encodes texts that begin with a space. The strings of special tokens are plain text to it."""
+    """Encodes pieces of text that begin with a space. The strings of special tokens are plain text to it."""
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], token_bytes: list[bytes]) -> None:
         self._encode = encode
         self._bytes = pa.array(token_bytes, pa.large_binary())
-        self._lengths = pc.binary_length(self._bytes).to_numpy().astype(np.int32)
-        self.size = len(token_bytes)
-        self.encode = PieceEncoder(self._encode_pieces).encode
+        self.lengths = pc.binary_length(self._bytes).to_numpy().astype(np.int32)
 
-    def spells(self, ids: pa.ListArray, texts: pa.Array) -> np.ndarray:
-        """Whether the bytes of each list of ids are exactly those of its text."""
-        spelt = joined_runs(self._bytes.take(ids.flatten()), list_bounds(ids))
-        return pc.equal(spelt, texts.cast(pa.large_binary())).to_numpy(zero_copy_only=False)
+    def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids end to end, the bounds of each piece among them, and whether their bytes are exactly the piece's."""
+        found = self._encode(pieces)
+        ids, bounds = np.fromiter(chain.from_iterable(found), np.int32), bounds_of(list(map(len, found)))
+        is_spelt = pc.equal(joined_runs(self._bytes.take(ids), bounds), pa.array(pieces, pa.large_binary()))
+        return ids, bounds, is_spelt.to_numpy(zero_copy_only=False)
 
-    def tokens(self, ids: pa.ListArray, wanted: np.ndarray) -> Tokens:
-        """The tokens of the ``wanted`` texts; the others are left with none."""
-        kept = ids.filter(wanted).flatten().to_numpy()
-        bounds = bounds_of(np.diff(list_bounds(ids)) * wanted)
-        return Tokens(kept, bounds, np.cumsum(self._lengths[kept], dtype=np.int32))
+
+class TokenizerPair:
+    """Encodes a space and a text with two tokenizers. They share one memory of pieces, in which B's ids are negative."""
+
+    def __init__(self, a: ByteTokenizer, b: ByteTokenizer) -> None:
+        self._a, self._b = a, b
+        self._encoder = PieceEncoder(self._encode_pieces, _MEMORY_BYTES)
+        self.vocabulary_size = max(len(a.lengths), len(b.lengths))
+
+    def encode(self, texts: pa.Array, runs: Iterable[slice]) -> Iterator[tuple[Tokens, Tokens]]:
+        """A's and B's tokens for each run of the texts. An empty text has none, nor has one that is not spelt back."""
+        mixed = self._encoder.encode(pc.binary_replace_slice(texts, 0, 0, " "))
+        for run in runs:
+            ids, bounds = mixed[run].flatten().to_numpy(), list_bounds(mixed[run])
+            is_spelt = (pc.binary_length(texts[run]).to_numpy() > 0) & ~run_sums(ids == _UNSPELT, bounds, bool)
+            counts = np.repeat(is_spelt, np.diff(bounds))
+            yield _side(ids, counts, bounds, self._a), _side(~ids, counts, bounds, self._b)
 
     def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.int32()))]
         for start in range(0, len(pieces), _PIECES_PER_CALL):
-            ids = self._encode(pieces[start : start + _PIECES_PER_CALL])
-            parts.append(lists_of(np.fromiter(chain.from_iterable(ids), np.int32), bounds_of(list(map(len, ids)))))
+            some = pieces[start : start + _PIECES_PER_CALL]
+            (a_ids, a_bounds, a_spells), (b_ids, b_bounds, b_spells) = self._a.encode(some), self._b.encode(some)
+            bounds = a_bounds + b_bounds + bounds_of(~(a_spells & b_spells))
+            mixed = np.full(bounds[-1], _UNSPELT, np.int32)
+            mixed[ranges(bounds[:-1], np.diff(a_bounds))] = a_ids
+            mixed[ranges(bounds[:-1] + np.diff(a_bounds), np.diff(b_bounds))] = ~b_ids
+            parts.append(lists_of(mixed, bounds))
         return pa.concat_arrays(parts)
 
 
-def share(spark: SparkSession, path: str) -> Broadcast:
-    """Send a ``.json`` file of the tokenizers library, or else a SentencePiece model, to the executors for `load`.
+def share(spark: SparkSession, path_a: str, path_b: str) -> Broadcast:
+    """Send two tokenizers to the executors for `load`: ``.json`` files of that library, or else SentencePiece models.
 
     Raises:
         ValueError: If the tokens' bytes are not known, or a token can span the space after a word.
     """
+    return spark.sparkContext.broadcast({"sources": [_read(path_a), _read(path_b)]})
+
+
+def load(shared: Broadcast) -> TokenizerPair:
+    """The tokenizers that were shared. A worker builds them once and keeps them, as it keeps the broadcast."""
+    held = shared.value
+    if "built" not in held:
+        sides = (_byte_level(own) if isinstance(own, str) else _sentence_piece(own) for own in held["sources"])
+        held["built"] = TokenizerPair(*sides)
+    return held["built"]
+
+
+def _read(path: str) -> str | bytes:
     if path.endswith(".json"):
         definition = read_tokenizer(path)
         if (definition["decoder"] or {}).get("type") != "ByteLevel" or definition["model"].get("end_of_word_suffix"):
             raise ValueError(f"{path} is no byte-level tokenizer")
-        return spark.sparkContext.broadcast({"json": json.dumps(definition)})
+        return json.dumps(definition)
     model = Path(path).read_bytes()
     processor = SentencePieceProcessor(model_proto=model)
     spanning = any(re.search(f"[^{_SPACE_MARK}]{_SPACE_MARK}", piece) for piece in _pieces_of(processor))
     if spanning or "".join(processor.encode(" a", out_type=str)) != f"{_SPACE_MARK * 2}a":
         raise ValueError(f"{path} must add a space, keep all others and split its input at them")
-    return spark.sparkContext.broadcast({"model": model})
+    return model
 
 
-def load(shared: Broadcast) -> ByteTokenizer:
-    """The tokenizer that was shared. A worker builds it once and keeps it, as it keeps the broadcast."""
-    held = shared.value
-    if "built" not in held:
-        held["built"] = _byte_level(held["json"]) if "json" in held else _sentence_piece(held["model"])
-    return held["built"]
+def _side(ids: np.ndarray, counts: np.ndarray, bounds: np.ndarray, tokenizer: ByteTokenizer) -> Tokens:
+    """Those of the ids that count and are not negative."""
+    own = np.flatnonzero(counts & (ids >= 0))
+    return Tokens(ids[own], np.searchsorted(own, bounds), np.cumsum(tokenizer.lengths[ids[own]], dtype=np.int32))
 
 
 def _byte_level(definition: str) -> ByteTokenizer:
+    # A task has one core, and each further thread would keep memory of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     hidden = (byte for byte in range(256) if byte not in _VISIBLE_BYTES)
