@@ -128,3 +128,12 @@ def test_verdicts_agree_with_a_walk_through_the_file_when_one_reading_floods_it(
 def test_settings_refuse_bounds_that_admit_nothing():
     with pytest.raises(ValueError, match="min_signal"):
         Settings(min_signal=10, max_signal=0)
+
+
+@pytest.mark.parametrize("dictionary_bytes", [cleaning.DICTIONARY_BYTES, 0], ids=["coded", "as text"])
+def test_the_first_rows_region_survives_whatever_it_is(spark, monkeypatch, dictionary_bytes):
+    monkeypatch.setattr(cleaning, "DICTIONARY_BYTES", dictionary_bytes)
+    regions = {" north": "NORTH", None: "NONE", "": "NONE", "NA": "NONE", "\u2003": "", "süd" * 50_000: "SÜD" * 50_000}
+    rows = [(DAY, tower, region, at(), -70, 1) for tower, sent in enumerate(regions) for region in (sent, "later")]
+    silver = cleaning.silver_rows(raw_frame(spark, rows).repartition(3))
+    assert_rows(silver.select("tower_id", "region"), list(enumerate(regions.values())))

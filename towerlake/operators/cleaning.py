@@ -15,10 +15,16 @@ from pyspark.sql import functions as F
 from towerlake.functions import utc, values
 from towerlake.schemas import BATCH_KEY, NUMERIC_COLUMNS, REQUIRED_COLUMNS
 from towerlake.settings import DEFAULT_SETTINGS, Settings
+from towerlake.sources.scratch import materialize_measured
 
 # Why a row does not reach silver. Of several, the first applies.
 REJECT_REASONS = ("null_value", "negative_volume", "signal_out_of_range", "duplicate")
 
+# The spellings of region are broadcast up to this size. Beyond it the text itself is carried, with the same result.
+DICTIONARY_BYTES = 64 << 20
+_ENTRY_BYTES = 64
+
+_DERIVED = ("event_time", "date", "hour")
 _READERS = {
     "tower_id": values.to_whole,
     "region": values.to_region,
@@ -101,8 +107,7 @@ def keep_first(rows: DataFrame) -> DataFrame:
 
     As an aggregate it thins out a flood of copies before the shuffle, and drops the columns that nobody reads.
     """
-    derived = {"event_time", "date", "hour"}
-    carried = [name for name in rows.columns if name not in {*BATCH_KEY, *derived, "source_order"}]
+    carried = [name for name in rows.columns if name not in {*BATCH_KEY, *_DERIVED, "source_order"}]
     first = rows.groupBy(*BATCH_KEY).agg(
         F.min("source_order").alias("source_order"), *(F.min_by(name, "source_order").alias(name) for name in carried)
     )
@@ -110,8 +115,23 @@ def keep_first(rows: DataFrame) -> DataFrame:
 
 
 def silver_rows(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """The clean rows of each batch. Outliers, unknown regions and rows without an event time stay."""
-    return keep_first(valid_rows(bronze, settings))
+    """The clean rows of each batch. Outliers, unknown regions and rows without an event time stay.
+
+    Spark sorts all rows for an aggregate that carries any text. So the region travels through `keep_first` as its
+    number in a dictionary of all its spellings, which a scan of that one column builds first. A result of which no
+    other text is read then needs no sort, and each spelling is normalized only once.
+    """
+    if "region" not in bronze.columns:
+        return keep_first(valid_rows(bronze, settings))
+    spelling = F.coalesce("region", F.lit("")).alias("region")
+    numbered = bronze.select(spelling).distinct().withColumn("_code", F.monotonically_increasing_id())
+    spellings, size = materialize_measured(numbered, F.octet_length("region") + _ENTRY_BYTES)
+    if size > DICTIONARY_BYTES:
+        return keep_first(valid_rows(bronze, settings))
+    coded = bronze.withColumn("region", spelling).join(F.broadcast(spellings), "region").drop("region")
+    regions = F.broadcast(spellings.select("_code", _read("region")))
+    first = keep_first(valid_rows(coded, settings)).join(regions, "_code")
+    return first.select(*dict.fromkeys([*bronze.columns, *_DERIVED]))
 
 
 def unrepaired(rows: DataFrame) -> DataFrame:

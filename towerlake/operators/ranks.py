@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from towerlake.sources.scratch import materialize
+from towerlake.sources.scratch import materialize, materialize_measured
 
 # The most different values of one group that a single task sorts.
 TASK_VALUES = 2_000_000
@@ -24,8 +24,7 @@ def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
 
 def rank_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to `value_counts` how many of the group's rows lie ``below`` each value, and the group's ``total``."""
-    counts = materialize(counts)
-    size = counts.count()
+    counts, size = materialize_measured(counts)
     if size <= TASK_VALUES or counts.groupBy(*keys).count().where(F.col("count") > TASK_VALUES).isEmpty():
         return counts.withColumns({"below": _copies_before(keys, "value"), "total": _all_copies(keys)})
 

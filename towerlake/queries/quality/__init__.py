@@ -206,7 +206,7 @@ def iterative_fence_trimming(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Outliers widen the fence that should catch them, so a single pass leaves some in.
     """
-    return outliers.trim_to_fence(cleaning.silver_rows(_raw(spark, data_dir)))
+    return outliers.trim_to_fence(cleaning.silver_rows(_raw(spark, data_dir).drop("region")))
 
 
 def signal_drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +216,7 @@ def signal_drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     raw = data.raw_readings()
-    distances = drift.signal_drift(cleaning.silver_rows(raw), data.reading_history())
+    distances = drift.signal_drift(cleaning.silver_rows(raw.drop("region")), data.reading_history())
     return batches.for_every_batch(distances, raw).fillna({"readings": 0})
 
 

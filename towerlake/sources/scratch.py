@@ -7,7 +7,8 @@ from contextvars import ContextVar
 from functools import wraps
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -41,6 +42,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _store(frame, _scope.get())
 
 
+def materialize_measured(frame: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
+    """`materialize` a frame, and count its rows, or add up their ``weight``, while they are written."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, (F.count("*") if weight is None else F.sum(weight)).alias("total")))
+    return stored, observation.get["total"] or 0
+
+
 def materialized(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function `materialize` its result and then remove the tables that it made on the way."""
 
