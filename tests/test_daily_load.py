@@ -1,17 +1,18 @@
 """The daily load from real files to stored tables. The faulty deliveries are made up."""
 
 from dataclasses import replace
-from pathlib import Path
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import DAY, HEADER, NOW, at, day, raw_frame, write_daily_file
 from tests.compare import assert_rows, rows_of
+from tests.spying import parquet_writes
 from towerlake import DailyLoad, Failure, Lake, Landing, Stage, load_day
 from towerlake.errors import LoadError, MissingBatchError, MissingColumnsError
 from towerlake.operators import bronze, joins
-from towerlake.plans import audits, compaction, recovery, stages
+from towerlake.plans import audits, compaction, quality_records, recovery, stages
 from towerlake.sources.scratch import shared_folder, small_frame
 from towerlake.sources.tables import ExternalTable
 
@@ -96,6 +97,34 @@ def test_every_landed_batch_has_a_quality_report(week):
     )
 
 
+def test_a_report_on_its_own_equals_that_of_the_load(week, lake):
+    dates = [GOOD, EXTRA, NO_VOLUMES]
+    reports = quality_records.store_reports(lake, week.lake.bronze.read(dates), now=NOW)
+    assert rows_of(reports) == rows_of(week.lake.quality_reports.read(dates))
+
+
+def test_a_load_starts_no_job_to_count_what_it_wrote(lake, landing, monkeypatch):
+    frame_type, collected = type(landing.files), []
+    collect = frame_type.collect
+    monkeypatch.setattr(frame_type, "count", None)
+    monkeypatch.setattr(frame_type, "collect", lambda frame: collected.extend(frame.columns) or collect(frame))
+    result = DailyLoad(lake).run(landing, [GOOD])
+    assert [result.row_counts(stage) for stage in Stage] == [{}, {GOOD: 4}, {GOOD: 1}, {GOOD: 1}, {GOOD: 1}]
+    assert not [name for name in collected if "count" in name]
+
+
+def test_silver_that_fails_after_its_rows_are_written_changes_none_of_its_tables(spark, lake, monkeypatch):
+    DailyLoad(lake).run_rows(raw_frame(spark, [(DAY, 1, "N", at(), -70, volume) for volume in (1, -1)]))
+    before = contents(lake)
+    with monkeypatch.context() as patch, pytest.raises(LoadError, match="silver failed"):
+        patch.setattr(stages, "quality_report", lambda *_: 1 / 0)
+        DailyLoad(lake).run_rows(raw_frame(spark, [(DAY, 2, "N", at(), -70, volume) for volume in (2, -2)]))
+    assert contents(lake)[1:] == before[1:]
+    unused = [path.removeprefix(lake.root.path).split("/")[1] for path in lake.unused(timedelta(0)) if "write=" in path]
+    assert unused == ["bronze", "silver", "quality"]
+    assert lake.remove_unused(timedelta(0)) == lake.unused(timedelta(0)) == []
+
+
 def test_silver_and_quarantine_together_hold_each_bronze_row_once(week):
     lake, row = week.lake, ("processing_date", "source_order")
     both = lake.silver.read().select(*row).unionByName(lake.quarantine.read().select(*row))
@@ -278,11 +307,14 @@ def test_compaction_keeps_every_row_and_survives_a_crash_in_the_swap(spark, lake
     with monkeypatch.context() as patch, pytest.raises(LoadError, match="differ"):
         patch.setattr(compaction, "per_day", lambda layout: layout.limit(1))
         compaction.compact(lake.bronze, [DAY, day(1)])
-    assert not list(Path(lake.bronze.location, "_pending").iterdir())
+    assert not [path for path in lake.unused(timedelta(0)) if "write=" in path]
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(lake.bronze, "_apply", lambda _: 1 / 0)
+        patch.setattr(lake.bronze, "publish", lambda *_, **__: 1 / 0)
         compaction.compact(lake.bronze, [DAY])
-    assert compaction.compact(lake.bronze, [DAY, day(1)]) == [day(1)]
+    assert rows_of(lake.bronze.read()) == before
+    with parquet_writes() as writes:
+        assert compaction.compact(lake.bronze, [DAY, day(1)]) == [DAY, day(1)]
+    assert [write.rows for write in writes] == [6]
     assert compaction.compact(lake.bronze, [DAY, day(1)]) == []
     assert [len(lake.bronze.file_sizes(day(n))) for n in range(3)] == [1, 1, 3]
     assert (rows_of(lake.bronze.read()), lake.bronze.read([day(2)]).inputFiles()) == (before, arriving)

@@ -3,14 +3,15 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tests.builders import DAY, at, day, raw_frame
+from tests.spying import parquet_writes
 from towerlake.analytics import availability, deliveries, placement, towers
 from towerlake.operators import bronze, cleaning, gold, joins
 from towerlake.operators.verdicts import Verdicts
 from towerlake.plans import quality_records, stages
 from towerlake.quality import batches, outliers
+from towerlake.queries import steps
 from towerlake.queries.dataset import Dataset
 from towerlake.sources.tables import ExternalTable
 
@@ -37,6 +38,11 @@ def columns_read(plan):
     return {name for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) for name in re.findall(r"(\w+):", schema)}
 
 
+def scans_of_raw(column, plans):
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    return sum(f"{column}:string" in scan.rpartition("ReadSchema")[2] and "reason" not in scan for scan in scans)
+
+
 def test_files_become_bronze_without_a_shuffle(data, plan_of):
     landing = data.landing()
     assert shuffles(plan_of(bronze.bronze_rows(landing.lines, bronze.delivered_files(landing.files)))) == 0
@@ -58,6 +64,11 @@ def test_hourly_totals_reduce_before_both_shuffles_and_read_no_lineage(data, pla
     assert not columns_read(plan) & {"source_file", "ingestion_timestamp"}
 
 
+@pytest.mark.parametrize("query", [steps.dedup_keep_first, steps.gold_hourly, steps.gold_daily])
+def test_the_first_of_each_reading_is_kept_without_sorting(spark, data_dir, plan_of, query):
+    assert "Sort" not in plan_of(query(spark, data_dir))
+
+
 def test_duplicates_are_counted_in_one_scan_without_sorting(data, plan_of):
     plan = plan_of(batches.duplicate_counts(data.raw_readings()))
     assert plan.count("ReadSchema") == 1 and "Sort" not in plan
@@ -95,26 +106,24 @@ def test_a_stage_opens_only_the_requested_batches(spark, lake):
 
 
 @pytest.mark.parametrize("broadcast_rows", [1_000_000, 0], ids=["few repeats", "many repeats"])
-@pytest.mark.parametrize("job", ["silver", "report"])
-def test_cleaning_parses_the_text_twice_and_shuffles_whole_rows_once(data, lake, monkeypatch, job, broadcast_rows):
+def test_cleaning_parses_the_text_twice_and_shuffles_and_writes_each_row_once(data, lake, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording(writer, *arguments, **options):
-        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     raw = ExternalTable(data.raw_readings())
-    if job == "silver":
+    with parquet_writes() as writes:
         stages.build_silver(lake, raw.partitions(), source=raw)
-    else:
-        quality_records.store_reports(lake, raw.rows)
-    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
-    assert sum(
-        "data_volume_mb:string" in scan.rpartition("ReadSchema")[2] and "reason" not in scan for scan in scans
-    ) == 2
+    plans = [write.plan for write in writes]
+    assert scans_of_raw("data_volume_mb", plans) == 2
     assert sum(len(re.findall("REBALANCE|REPARTITION", plan)) for plan in plans if "anomalies_sample" not in plan) <= 1
+    assert [write.rows for write in writes if "source_order" in write.columns] == [raw.rows.count()]
+
+
+def test_a_report_on_its_own_stores_no_copy_of_its_input(data, lake):
+    with parquet_writes() as writes:
+        quality_records.store_reports(lake, data.raw_readings())
+    value_counts, report = writes
+    assert value_counts.columns == ["processing_date", "value", "copies"]
+    assert report.rows == len(lake.quality_reports.partitions())
+    assert scans_of_raw("tower_id", [value_counts.plan, report.plan]) == 2
 
 
 def test_repairing_units_takes_only_the_readings_it_looks_for_from_the_history(data, plan_of):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import DAY, HEADER, NOW, at, day, raw_frame, silver_frame, utc_time, write_daily_file
 from tests.compare import assert_rows
-from towerlake import DailyLoad
+from towerlake import DailyLoad, Lake
 from towerlake.functions import utc
 from towerlake.functions.naming import daily_file_name_of
 from towerlake.operators import joins
@@ -58,9 +58,27 @@ def test_an_earlier_row_displaces_a_stored_one_without_a_rewrite_until_it_is_fol
     columns = ("processing_date", "tower_id", "data_volume_mb", "source_order")
     expected = [(DAY, 1, 4.0, 2), (day(1), 1, 1.0, 11), (day(1), 2, 3.0, 21)]
     assert_rows(job.read().select(*columns), expected)
-    assert first_files == set(lake.silver.read().inputFiles())
+    assert first_files < set(lake.silver.read().inputFiles())
+    elsewhere = Lake(spark, lake.root.path)
+    assert_rows(elsewhere.silver.read().select(*columns), expected)
+    assert elsewhere.silver.row_counts([DAY, day(1)]) == {DAY: 1, day(1): 2}
     job.fold()
     assert_rows(lake.silver.read().select(*columns), expected)
+    assert len(lake.silver.paths()) == 2
+
+
+def test_gold_and_new_columns_follow_every_increment_and_a_daily_load_replaces_them(spark, lake, deliver):
+    job = LiveSilver(lake, with_gold=True)
+    job.input_schema += ", firmware string"
+    job.fold_every = 2
+    for first_order, volume in ((30, 1), (20, 2), (10, 4)):
+        rows = raw_frame(spark, [(DAY, 1, "N", at(), -70, volume)], first_order)
+        deliver(job, rows.withColumn("firmware", F.lit(f"4.{volume}0")))
+        assert_rows(lake.silver.read().select("data_volume_mb", "firmware"), [(float(volume), f"4.{volume}0")])
+        assert_rows(lake.gold_daily.read().select("daily_data_volume_mb", "daily_records"), [(float(volume), 1)])
+        assert (len(lake.silver.paths()) == 1) == (volume == 2)
+    DailyLoad(lake).run_rows(raw_frame(spark, [(DAY, 9, "N", at(), -70, 8)], first_order=99))
+    assert_rows(job.read().select("tower_id", "firmware"), [(9, None)])
 
 
 def test_a_late_reading_stores_only_itself_and_a_full_ring_of_changes_is_folded(spark, lake, deliver):

@@ -1,18 +1,24 @@
 """Replacing and merging partitions, and cleaning up after a job."""
 
+import shutil
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import DAY, day
-from tests.compare import assert_rows
-from towerlake import MissingBatchError
-from towerlake.sources import scratch
+from tests.compare import assert_rows, rows_of
+from tests.spying import parquet_writes
+from towerlake import ConflictError, MissingBatchError
+from towerlake.sources import scratch, tables
 from towerlake.sources.folders import Folder
 from towerlake.sources.tables import ExternalTable, PartitionedTable
 
 SCHEMA = "key int, value int, processing_date date"
+AT_ONCE = timedelta(0)
 
 
 @pytest.fixture
@@ -43,10 +49,13 @@ def test_replacing_touches_only_the_named_partitions_and_clears_those_without_ro
     assert_rows(table.read([day(1)]), [(6, 6, day(1))])
 
 
-def test_a_stored_table_is_plain_parquet(spark, table, frame):
+def test_the_current_paths_are_plain_parquet(spark, table, frame):
     table.replace(frame((1, 1, DAY)), [DAY, day(1)])
     table.merge(frame((1, 2, DAY)), keep_greatest)
-    assert_rows(spark.read.parquet(table.location), [(1, 2, DAY)])
+    files = duckdb.read_parquet([f"{path}/*.parquet" for path in table.paths()], hive_partitioning=True)
+    assert files.select("key, value, processing_date").fetchall() == [(1, 2, DAY)]
+    with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.location)
 
 
 def test_an_empty_batch_can_be_read_but_an_absent_one_cannot(table, frame):
@@ -64,6 +73,7 @@ def test_a_write_that_fails_leaves_the_old_rows(table, frame):
     with pytest.raises(Exception, match="lost"):
         table.replace(failing, [DAY])
     assert_rows(table.read(), [(1, 1, DAY)])
+    assert table.versions.unused(AT_ONCE) == []
 
 
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(table, frame):
@@ -74,20 +84,103 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(table, frame):
     assert table.read([day(1)]).inputFiles() == untouched
 
 
-def test_a_merge_that_dies_in_mid_swap_is_finished_once_by_the_next_write(table, frame, monkeypatch):
-    table.merge(frame((1, 1, DAY)), keep_greatest)
+@pytest.mark.parametrize("is_renamed", [False, True], ids=["before the rename", "after the rename"])
+def test_a_merge_that_dies_while_publishing_took_effect_wholly_or_not_at_all(table, frame, monkeypatch, is_renamed):
+    stored, changes, move = [(1, 1, DAY), (1, 1, day(1))], [(2, 2, DAY), (2, 2, day(1))], Folder.move
+    table.merge(frame(*stored), keep_greatest)
 
-    def lose_the_partition_and_die(pending):
-        frame().drop("processing_date").write.parquet(f"{table.location}/processing_date={DAY}", mode="overwrite")
+    def die(*arguments):
+        if is_renamed:
+            move(*arguments)
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(table, "_apply", lose_the_partition_and_die)
-        table.merge(frame((2, 2, DAY)), keep_greatest)
+        patch.setattr(Folder, "move", die)
+        table.merge(frame(*changes), keep_greatest)
+    table.versions.remove_unused(AT_ONCE)
+    assert_rows(table.read(), stored + changes * is_renamed)
 
+    table.merge(frame(*changes), keep_greatest)
     table.merge(frame((3, 3, DAY)), keep_greatest)
-    table.merge(frame((4, 4, day(1))), keep_greatest)
-    assert_rows(table.read(), [(1, 1, DAY), (2, 2, DAY), (3, 3, DAY), (4, 4, day(1))])
+    assert_rows(table.read(), [*stored, *changes, (3, 3, DAY)])
+
+
+def test_a_merge_writes_each_row_once(table, frame):
+    table.merge(frame((1, 1, DAY), (2, 2, DAY), (9, 9, day(1))), keep_greatest)
+    with parquet_writes() as writes:
+        table.merge(frame((1, 5, DAY), (3, 3, DAY)), keep_greatest)
+    assert [write.rows for write in writes] == [3]
+
+
+def test_the_files_that_were_verified_are_the_ones_that_are_stored(table, frame):
+    verified = []
+    table.replace(frame((1, 1, DAY)), [DAY])
+    table.rewrite([DAY], lambda rows: rows.union(rows), verify=lambda _, new: verified.extend(new.inputFiles()))
+    assert verified and table.read().inputFiles() == verified
+
+
+def test_a_rewrite_gives_way_to_rows_that_came_meanwhile(table, frame):
+    other_writer = PartitionedTable(table.folder, SCHEMA)
+    table.replace(frame((1, 1, DAY)), [DAY])
+    table.rewrite([DAY], lambda rows: rows, verify=lambda *_: other_writer.append(frame((2, 2, day(1)))))
+    with pytest.raises(ConflictError):
+        table.rewrite([DAY], lambda rows: rows, verify=lambda *_: other_writer.append(frame((3, 3, DAY))))
+    with pytest.raises(ConflictError):
+        table.versions.commit(table.versions.current())
+    assert_rows(table.read(), [(1, 1, DAY), (2, 2, day(1)), (3, 3, DAY)])
+
+
+def test_readers_never_meet_a_mix_or_a_gap_while_days_are_replaced(table, frame):
+    def delivery(value):
+        return [(key, value, day(key % 3)) for key in range(6)]
+
+    def replace_often():
+        for value in range(1, 6):
+            table.replace(frame(*delivery(value)), map(day, range(3)))
+
+    table.replace(frame(*delivery(0)), map(day, range(3)))
+    opened_first, seen = table.read(), set()
+    with ThreadPoolExecutor(1) as pool:
+        writer = pool.submit(replace_often)
+        while not writer.done():
+            rows = rows_of(PartitionedTable(table.folder, SCHEMA).read())
+            assert rows == delivery(rows[0][1])
+            seen.add(rows[0][1])
+    writer.result()
+    assert len(seen) > 1
+    assert_rows(opened_first, delivery(0))
+
+
+def test_superseded_and_half_written_data_is_removed_after_its_grace_by_the_process_that_wrote_it(table, frame):
+    table.replace(frame((1, 1, DAY), (2, 2, day(1))), [DAY, day(1)])
+    superseded, kept = table.paths()
+    table.replace(frame((3, 3, DAY)), [DAY])
+    half_written = table.stage(frame((4, 4, DAY))).folder.path
+    assert table.versions.unused() == []
+    unused = table.versions.unused(AT_ONCE)
+    assert set(unused) == {superseded, half_written, f"{table.location}/_manifests/{1:012d}.json"}
+
+    assert table.versions.remove_unused(AT_ONCE) == []
+    assert not any(Path(path).exists() for path in unused) and table.paths([day(1)]) == [kept]
+    assert_rows(table.read(), [(3, 3, DAY), (2, 2, day(1))])
+
+
+def test_what_another_process_left_is_listed_but_never_removed(spark, table, frame, tmp_path):
+    for value in (1, 2):
+        table.replace(frame((1, value, DAY)), [DAY])
+    foreign = PartitionedTable(Folder(spark, shutil.copytree(table.location, tmp_path / "copy")), SCHEMA)
+    left = foreign.versions.remove_unused(AT_ONCE)
+    assert len(left) == 2 and all(Path(path).exists() for path in left)
+    assert_rows(foreign.read(), [(1, 2, DAY)])
+
+
+@pytest.mark.parametrize("observed", [tables.OBSERVED_PARTITIONS, 0], ids=["during the write", "from the footers"])
+def test_rows_are_counted_per_partition(table, frame, monkeypatch, observed):
+    monkeypatch.setattr(tables, "OBSERVED_PARTITIONS", observed)
+    table.replace(frame(*((key, 0, day(key % 4 // 3)) for key in range(40))).repartition(5), map(day, range(3)))
+    assert table.row_counts(map(day, range(3))) == {DAY: 30, day(1): 10, day(2): 0}
+    table.append(frame((1, 1, DAY)))
+    assert table.row_counts([DAY]) == {DAY: 31}
 
 
 def test_intermediate_tables_live_in_the_shared_folder_until_their_block_ends(spark, frame):

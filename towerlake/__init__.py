@@ -1,6 +1,6 @@
 """Spark jobs that turn daily files of cell-tower readings into clean tables, quality reports and traffic figures."""
 
-from towerlake.errors import LoadError, MissingBatchError, MissingColumnsError
+from towerlake.errors import ConflictError, LoadError, MissingBatchError, MissingColumnsError
 from towerlake.plans.daily_load import DailyLoad, LoadResult, load_day
 from towerlake.settings import Settings
 from towerlake.sources.lake import Lake
@@ -8,6 +8,7 @@ from towerlake.sources.landing import Landing
 from towerlake.sources.load_log import Failure, Stage
 
 __all__ = [
+    "ConflictError",
     "DailyLoad",
     "Failure",
     "Lake",

@@ -26,3 +26,10 @@ class MissingColumnsError(LoadError):
 
 class UnreadableFileError(LoadError):
     """A delivered file cannot be read as CSV. The message says why."""
+
+
+class ConflictError(LoadError):
+    """Another writer changed a table meanwhile. Nothing of this write took effect, so it can simply be repeated."""
+
+    def __init__(self, table: str) -> None:
+        super().__init__(f"{table} was changed by another writer")

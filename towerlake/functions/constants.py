@@ -11,10 +11,20 @@ from pyspark.sql import functions as F
 
 def is_one_of(column: str, values: Iterable[date | int]) -> Column:
     """True if the column holds one of these dates or numbers. A scan can prune by it."""
-    literals = ", ".join(f"DATE '{value}'" if isinstance(value, date) else f"{value:d}" for value in sorted(values))
+    literals = ", ".join(map(_literal, sorted(values)))
     return F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
 
 
+def count_each(column: str, values: Iterable[date | int], where: str = "true") -> Column:
+    """An aggregate: an array of how many of the rows that meet the SQL condition hold each of these values."""
+    counts = ", ".join(f"count_if(`{column}` = {_literal(value)} AND {where})" for value in values)
+    return F.expr(f"array({counts})")
+
+
 def constant_array(values: np.ndarray) -> Column:
     """An array of doubles of any depth, such as a model's parameters."""
     return F.from_json(F.lit(json.dumps(values.tolist())), "array<" * values.ndim + "double" + ">" * values.ndim)
+
+
+def _literal(value: date | int) -> str:
+    return f"DATE '{value}'" if isinstance(value, date) else f"{value:d}"

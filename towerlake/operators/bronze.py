@@ -84,8 +84,7 @@ def as_bronze(rows: DataFrame) -> DataFrame:
     def column(name: str, data_type: str) -> Column:
         return (rows[_quoted(name)] if name in rows.columns else F.lit(None)).cast(data_type)
 
-    known = {*REQUIRED_COLUMNS, *_LINEAGE, "extra_columns", "malformed"}
-    unknown = [part for name in rows.columns if name not in known for part in (F.lit(name), column(name, "string"))]
+    unknown = [part for name in _unknown_columns(rows) for part in (F.lit(name), column(name, "string"))]
     extras = column("extra_columns", "map<string, string>")
     if unknown:
         extras = F.map_concat(F.coalesce(extras, F.create_map()), F.create_map(*unknown))
@@ -97,12 +96,28 @@ def as_bronze(rows: DataFrame) -> DataFrame:
     )
 
 
+def extra_names(raw: DataFrame) -> set[str]:
+    """The names of the extra columns that `as_bronze` gives these rows."""
+    return names_in_map(raw).union(_unknown_columns(raw))
+
+
+def names_in_map(rows: DataFrame) -> set[str]:
+    """The keys of ``extra_columns``, if the rows have it. They come from headers, so they do not grow with the rows."""
+    if "extra_columns" not in rows.columns:
+        return set()
+    return {name for (name,) in rows.select(F.explode(F.map_keys("extra_columns"))).distinct().collect()}
+
+
 def extra_values(rows: DataFrame, *keys: str) -> DataFrame:
     """One row per ``keys`` and extra column that holds a value, as ``column_name`` and ``value``."""
     entries = rows.select(*keys, F.explode("extra_columns").alias("column_name", "value"))
     return entries.where(~values.is_missing(F.col("value")))
 
 
+def _unknown_columns(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name not in {*REQUIRED_COLUMNS, *_LINEAGE, "extra_columns", "malformed"}]
+
+
 def _layouts(files: DataFrame) -> DataFrame:
     """Where each column stands in each file. Of a repeated name the first counts; a lacking one stands at -1."""
     def index_of(name: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from towerlake.operators import cleaning, joins
 from towerlake.schemas import BATCH, BATCH_KEY, NUMERIC_COLUMNS, REQUIRED_COLUMNS
 from towerlake.settings import DEFAULT_SETTINGS, Settings
-from towerlake.sources.scratch import materialize
+from towerlake.sources.scratch import materialize_measured
 
 # When there are too many repeated readings to broadcast, this many with the most copies still are. Any other holds
 # less than one part in as many of all rows.
@@ -35,18 +35,22 @@ class Verdicts:
             .agg(F.count("*").alias("copies"), F.min("source_order").alias("first_order"))
             .where(F.col("copies") > 1)
         )
-        self._repeats = materialize(repeats)
-        self.needs_shuffle = self._repeats.count() > joins.BROADCAST_ROWS
+        self._repeats, repeated_readings = materialize_measured(repeats)
+        self.needs_shuffle = repeated_readings > joins.BROADCAST_ROWS
 
-    def rows(self) -> DataFrame:
+    def rows(self, gather_batches: bool = False) -> DataFrame:
         """The typed rows with three more columns.
 
         ``reason`` is one of `cleaning.REJECT_REASONS`, or null for a silver row. ``kept_source_order`` names the row
         that was kept in place of a duplicate, and ``raw`` holds a rejected row's text as received.
+
+        Args:
+            gather_batches: Leave each task with few batches. Rows are moved as text, which spreads the parsing too.
         """
         order, reason, first = F.col("source_order"), F.col("reason"), F.col("first_order")
         known = self._repeats.orderBy(F.desc("copies")).limit(FLOODS) if self.needs_shuffle else self._repeats
-        rows = cleaning.typed(self.bronze, keep_raw=True).withColumn("reason", cleaning.invalid_reason(self.settings))
+        bronze = self.bronze.hint("rebalance", BATCH) if gather_batches and not self.needs_shuffle else self.bronze
+        rows = cleaning.typed(bronze, keep_raw=True).withColumn("reason", cleaning.invalid_reason(self.settings))
         marked = rows.join(F.broadcast(known.drop("copies")), list(BATCH_KEY), "left")
         if self.needs_shuffle:
             # Invalid rows and the copies of a flood need no comparison with others, so each is a group of its own.
@@ -65,14 +69,6 @@ class Verdicts:
             .select(*rows.columns, kept_instead)
         )
 
-    def stored(self, by_day: bool) -> DataFrame:
-        """`rows` as a table whose files hold few batches each, so that its readers neither parse nor shuffle.
-
-        Args:
-            by_day: The bronze rows are known to lie batch by batch already.
-        """
-        return materialize(self.rows() if by_day or self.needs_shuffle else self.rows().hint("rebalance", BATCH))
-
 
 def kept_rows(judged: DataFrame) -> DataFrame:
     """The silver rows among `Verdicts.rows`."""

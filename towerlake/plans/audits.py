@@ -1,16 +1,17 @@
 """Reports on what a lake holds and on what a run changed in it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from towerlake.plans.daily_load import DailyLoad, LoadResult
 from towerlake.quality.batches import for_every_batch
 from towerlake.schemas import BATCH, BATCH_KEY
 from towerlake.sources.lake import Lake
-from towerlake.sources.scratch import materialize, small_frame
+from towerlake.sources.scratch import small_frame
+from towerlake.sources.tables import PartitionedTable
 
 
 def layer_counts(lake: Lake) -> DataFrame:
@@ -22,14 +23,22 @@ def layer_counts(lake: Lake) -> DataFrame:
         lake.gold_hourly: [rows.alias("hourly_rows"), F.sum("record_count").alias("hourly_records")],
         lake.gold_daily: [rows.alias("daily_rows"), F.sum("daily_records").alias("daily_records")],
     }
-    counts = small_frame(lake.spark, [(day,) for day in lake.bronze.partitions()], f"{BATCH} date")
-    for table, measures in layers.items():
-        counts = counts.join(table.read().groupBy(BATCH).agg(*measures), BATCH, "left")
-    return counts.fillna(0).select(
+    return _side_by_side(lake, lake.bronze.partitions(), layers).select(
         BATCH, "bronze_rows", "silver_rows", "hourly_rows", "daily_rows", "hourly_records", "daily_records"
     )
 
 
+def layer_totals(lake: Lake, dates: Iterable[date]) -> DataFrame:
+    """For each of these dates: the rows in bronze and in silver and the volume in each gold table, or else 0."""
+    layers = {
+        lake.bronze: [F.count("*").alias("bronze_rows")],
+        lake.silver: [F.count("*").alias("silver_rows")],
+        lake.gold_hourly: [F.sum("total_data_volume_mb").alias("hourly_mb")],
+        lake.gold_daily: [F.sum("daily_data_volume_mb").alias("daily_mb")],
+    }
+    return _side_by_side(lake, dates, layers)
+
+
 def backfill_outcomes(result: LoadResult, days: Sequence[date]) -> DataFrame:
     """Say for each day of a backfill whether it was ``loaded``, ``kept`` as it was, or why it failed.
 
@@ -53,7 +62,7 @@ def reprocess_and_compare(load: DailyLoad) -> DataFrame:
     A reading can change its row because rows are filtered before repeats are dropped.
     """
     lake = load.lake
-    before = materialize(lake.silver.read().select(*BATCH_KEY, F.col("source_order").alias("old")))
+    before = lake.silver.read().select(*BATCH_KEY, F.col("source_order").alias("old"))
     load.reprocess()
     after = lake.silver.read().select(*BATCH_KEY, F.col("source_order").alias("new"))
     old, new = F.col("old"), F.col("new")
@@ -65,3 +74,10 @@ def reprocess_and_compare(load: DailyLoad) -> DataFrame:
         F.count_if(old != new).alias("changed_rows"),
     )
     return for_every_batch(changes, lake.quality_reports.read()).fillna(0)
+
+
+def _side_by_side(lake: Lake, dates: Iterable[date], layers: Mapping[PartitionedTable, list[Column]]) -> DataFrame:
+    figures = small_frame(lake.spark, [(day,) for day in dates], f"{BATCH} date")
+    for table, measures in layers.items():
+        figures = figures.join(table.read().groupBy(BATCH).agg(*measures), BATCH, "left")
+    return figures.fillna(0)

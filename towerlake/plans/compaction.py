@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -22,22 +23,16 @@ TARGET_BYTES = 112 << 20
 def compact(table: PartitionedTable, dates: Iterable[date] | None = None) -> list[date]:
     """Rewrite those of these batches, or of all, that have too many files, and return them. Others stay untouched.
 
-    The new files must hold the same rows as the old before those are given up, and a swap that was cut short is
-    finished by the next run.
+    The new files are written once, read back and compared with the old, and only then take their place, in one step.
+    A run that stops before that has changed nothing, and the next does its work.
 
     Raises:
-        LoadError: The new files differ from the old, which are then kept.
+        LoadError: The new files differ from the old, or a batch got more rows meanwhile. The old files then stay.
     """
-    table.finish_interrupted_merges()
     dates, rewritten = table.partitions() if dates is None else list(dates), set()
     # Merged files are smaller than their parts, so a batch may need fewer than its old size suggested.
     while wanted := _files_wanted(table, dates):
-        old = table.read(wanted)
-        firsts = list(accumulate(wanted.values(), initial=0))
-        layout = small_frame(table.spark, zip(wanted, wanted.values(), firsts), f"{BATCH} date, files int, first int")
-        task = F.col("first") + F.pmod(F.xxhash64("source_order"), "files").cast("int")
-        merged = old.join(per_day(layout), BATCH).repartitionById(firsts[-1], task)
-        table.swap_in(merged, verify=lambda new, old=old: _verify(old, new))
+        table.rewrite(wanted, partial(_one_task_per_file, files=wanted), clustered=True, verify=_verify)
         rewritten |= set(wanted)
         dates = [day for day, files in wanted.items() if files > 1 and len(table.file_sizes(day)) <= files]
     return sorted(rewritten)
@@ -49,6 +44,13 @@ def _files_wanted(table: PartitionedTable, dates: list[date]) -> dict[date, int]
     return {day: math.ceil(sum(own) / TARGET_BYTES) for day, own in crowded.items()}
 
 
+def _one_task_per_file(rows: DataFrame, files: dict[date, int]) -> DataFrame:
+    firsts = list(accumulate(files.values(), initial=0))
+    layout = small_frame(rows.sparkSession, zip(files, files.values(), firsts), f"{BATCH} date, files int, first int")
+    task = F.col("first") + F.pmod(F.xxhash64("source_order"), "files").cast("int")
+    return rows.join(per_day(layout), BATCH).repartitionById(firsts[-1], task)
+
+
 def _verify(old: DataFrame, new: DataFrame) -> None:
     def summary(rows: DataFrame) -> list:
         content = F.xxhash64(F.to_json(F.struct("*"), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}))

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from towerlake.operators import bronze
 from towerlake.operators.verdicts import Verdicts, rejected_rows
 from towerlake.quality import batches
-from towerlake.quality.report import quality_report
+from towerlake.quality.report import report_on_bronze
 from towerlake.settings import DEFAULT_SETTINGS, Settings
 from towerlake.sources.lake import Lake
-from towerlake.sources.scratch import intermediate_tables, materialize
+from towerlake.sources.scratch import intermediate_tables
 from towerlake.sources.tables import batch_dates
 
 
@@ -23,9 +23,7 @@ def store_reports(
     """Store one quality report per batch."""
     lacking = dict.fromkeys(batch_dates(raw), bronze.missing_columns(raw))
     with intermediate_tables():
-        # Only the report is written from these rows, so it does not matter how they lie.
-        judged = materialize(Verdicts(bronze.as_bronze(raw), settings).rows())
-        lake.quality_reports.replace(quality_report(judged, lacking, settings, now), lacking)
+        lake.quality_reports.replace(report_on_bronze(bronze.as_bronze(raw), lacking, settings, now), lacking)
     return lake.quality_reports.read()
 
 

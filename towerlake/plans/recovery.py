@@ -31,7 +31,7 @@ def recover(
     quarantined = lake.quarantine.read(dates)
     with intermediate_tables():
         retried = repaired(quarantined.where(F.col("reason") == "null_value").drop("reason", "kept_source_order"))
-        candidates = materialize(cleaning.silver_rows(retried, settings))
+        candidates = materialize(cleaning.keep_first(cleaning.valid_rows(retried, settings)))
         keys = broadcast_if_small(candidates.select(*BATCH_KEY))
         held = lake.silver.read(batch_dates(candidates)).join(keys, list(BATCH_KEY), "semi")
         held = held.select(*BATCH_KEY, F.col("source_order").alias("held_order"))
@@ -42,8 +42,8 @@ def recover(
             lake.silver.append(moving.where(is_new))
             stages.build_gold_hourly(lake, affected, now)
             stages.build_gold_daily(lake, affected, now, settings)
-            staying = lake.quarantine.read(affected).join(broadcast_if_small(moving.select(*_ROW)), _ROW, "anti")
-            lake.quarantine.replace(materialize(staying), affected)
+            moved = broadcast_if_small(moving.select(*_ROW))
+            lake.quarantine.rewrite(affected, lambda rows: rows.join(moved, _ROW, "anti"))
     return affected
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from towerlake.errors import MissingColumnsError
 from towerlake.functions import utc
+from towerlake.functions.constants import is_one_of
 from towerlake.operators import bronze, cleaning, gold
-from towerlake.operators.verdicts import Verdicts, kept_rows, rejected_rows
+from towerlake.operators.verdicts import Verdicts
 from towerlake.plans.concurrency import run_together
 from towerlake.quality.load_checks import load_checks
 from towerlake.quality.report import quality_report
@@ -23,7 +24,7 @@ from towerlake.sources.lake import Lake
 from towerlake.sources.landing import Landing
 from towerlake.sources.load_log import Failure, Stage
 from towerlake.sources.scratch import intermediate_tables, small_frame
-from towerlake.sources.tables import ExternalTable, PartitionedTable, batch_dates
+from towerlake.sources.tables import ExternalTable, PartitionedTable, batch_dates, stage_together
 
 _REFUSED = ("missing", "empty", "unreadable")
 
@@ -98,7 +99,8 @@ def build_silver(
 ) -> StageResult:
     """Clean bronze batches into silver, and store their rejected rows and quality reports.
 
-    The text is parsed twice: to find the repeated readings, and to judge every row. All tables come from those rows.
+    The text is parsed twice: to find the repeated readings, and to judge every row. Each row is then written once, to
+    silver or to quarantine, and the report is made from those files. Nothing is published before all is written.
 
     Args:
         source: Read the batches from here instead of the lake's bronze.
@@ -117,13 +119,7 @@ def build_silver(
     with lake.log.attempt(Stage.SILVER, dates), intermediate_tables():
         if incomplete and not skip_incomplete:
             raise MissingColumnsError(incomplete)
-        judged = Verdicts(bronze.as_bronze(rows), settings).stored(by_day=source is None or len(dates) == 1)
-        run_together(
-            lake.spark,
-            lambda: lake.silver.replace(cleaning.unrepaired(kept_rows(judged)), complete, clustered=True),
-            lambda: lake.quarantine.replace(rejected_rows(judged), complete, clustered=True),
-            lambda: lake.quality_reports.replace(quality_report(judged, lacking, settings, now), dates),
-        )
+        _clean(lake, rows, lacking, settings, now, by_day=source is None or len(dates) == 1)
 
     failures = {day: _bad_schema(Stage.SILVER, names) for day, names in incomplete.items()}
     lake.log.failed(failures)
@@ -160,15 +156,43 @@ def build_gold_daily(
     daily = gold.daily_totals(lake.gold_hourly.read(dates))
     with lake.log.attempt(Stage.GOLD_DAILY, dates):
         lake.gold_daily.replace(daily.withColumn("load_timestamp", utc.stamp(now)), dates)
-        warnings, row_counts = run_together(
-            lake.spark, lambda: _store_checks(lake, dates, settings, now), lambda: lake.gold_daily.row_counts(dates)
-        )
-    lake.log.finished(Stage.GOLD_DAILY, row_counts)
-    return StageResult(Stage.GOLD_DAILY, lake.gold_daily.location, row_counts, warnings=warnings)
+        warnings = _store_checks(lake, dates, settings, now)
+    return replace(_finish(lake, Stage.GOLD_DAILY, lake.gold_daily, dates, {}), warnings=warnings)
+
+
+def _clean(
+    lake: Lake,
+    raw: DataFrame,
+    lacking: Mapping[date, Sequence[str]],
+    settings: Settings,
+    now: datetime | None,
+    by_day: bool,
+) -> None:
+    """Batches that lack required columns are only counted, for their report."""
+    complete = [day for day, names in lacking.items() if not names]
+    is_complete = is_one_of(BATCH, complete)
+    verdicts, extra_names = run_together(
+        lake.spark,
+        lambda: Verdicts(bronze.as_bronze(raw.where(is_complete)), settings),
+        lambda: bronze.extra_names(raw.where(is_complete)) if complete else (),
+    )
+    is_kept, tables = F.col("reason").isNull(), {"kept": lake.silver, "rejected": lake.quarantine}
+    judged = cleaning.unrepaired(verdicts.rows(gather_batches=not by_day)).drop("malformed")
+    added = {name: F.when(is_kept, text) for name, text in lake.silver.add_columns(extra_names).items()}
+    routed = judged.withColumns({**added, "outcome": F.when(is_kept, "kept").otherwise("rejected")})
+    kept, rejected = stage_together(routed, "outcome", tables, complete)
+
+    written = lake.silver.read_draft(kept, judged.schema).union(lake.quarantine.read_draft(rejected, judged.schema))
+    if len(complete) < len(lacking):
+        written = written.unionByName(raw.where(~is_complete).select(BATCH), allowMissingColumns=True)
+    reports = lake.quality_reports.stage(quality_report(written, lacking, settings, now), lacking)
+    lake.silver.publish(kept, replacing=complete)
+    lake.quarantine.publish(rejected, replacing=complete)
+    lake.quality_reports.publish(reports, replacing=lacking)
 
 
 def _store_checks(lake: Lake, dates: list[date], settings: Settings, now: datetime | None) -> dict:
-    reported = [day for day in dates if lake.quality_reports.holds(day)]
+    reported = set(dates).intersection(lake.quality_reports.partitions())
     if not reported:
         return {}
     checks = load_checks(lake.quality_reports.read(reported), lake.gold_daily.read(reported), settings)

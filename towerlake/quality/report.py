@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from towerlake.functions import utc
+from towerlake.operators import cleaning
 from towerlake.quality import batches, columns, outliers
-from towerlake.schemas import BATCH, NUMERIC_COLUMNS, REQUIRED_COLUMNS
+from towerlake.schemas import BATCH, NUMERIC_COLUMNS, READING_KEY, REQUIRED_COLUMNS
 from towerlake.settings import DEFAULT_SETTINGS, Settings
 from towerlake.sources.scratch import small_frame
 
@@ -31,20 +32,68 @@ def quality_report(
     cleaned, so it only has its ``missing_columns`` and ``initial_count``.
 
     Args:
-        judged: All rows of the batches, as `Verdicts.stored` gives them.
+        judged: All rows of the batches, stored as `Verdicts.rows` gives them.
         missing_columns: Every batch to report on, empty ones too, with the required columns that it lacked.
     """
-    reported = small_frame(judged.sparkSession, missing_columns.items(), f"{BATCH} date, missing_columns array<string>")
     counts = judged.groupBy(BATCH).agg(
-        F.count("*").alias("initial_count"),
+        *_profile(settings),
         F.count("reason").alias("removed_count"),
         F.count_if(F.col("reason") == "duplicate").alias("duplicate_count"),
-        sum(F.count_if(columns.is_unreadable(name)) for name in NUMERIC_COLUMNS).alias("bad_type_count"),
+    )
+    return _assemble(counts, outliers.typed_anomaly_sample(judged, settings), missing_columns, now)
+
+
+def report_on_bronze(
+    bronze: DataFrame,
+    missing_columns: Mapping[date, Sequence[str]],
+    settings: Settings = DEFAULT_SETTINGS,
+    now: datetime | None = None,
+) -> DataFrame:
+    """The `quality_report` of rows that are not being cleaned. It stores none of them and moves only keys and counts.
+
+    How many rows are duplicates follows from the number of distinct readings, without finding out which they are.
+    """
+    valid = cleaning.is_valid(settings)
+    readings = F.count_distinct(*(F.when(valid, F.col(name)) for name in READING_KEY))
+    counts = cleaning.typed(bronze, keep_raw=True).groupBy(BATCH).agg(
+        *_profile(settings),
+        (F.count("*") - readings).alias("removed_count"),
+        (F.count_if(valid) - readings).alias("duplicate_count"),
+    )
+    return _assemble(counts, outliers.anomaly_sample(bronze, settings), missing_columns, now)
+
+
+def summary(reports: DataFrame) -> DataFrame:
+    """Stored reports as flat counts, with each sampled anomaly named by its ``source_order``."""
+    return reports.select(
+        BATCH,
+        "initial_count",
+        "final_count",
+        "removed_count",
+        F.col("null_rates.tower_id.nulls").alias("tower_id_nulls"),
+        F.col("null_rates.region.nulls").alias("region_nulls"),
+        F.col("null_rates.timestamp.nulls").alias("timestamp_nulls"),
+        F.col("null_rates.signal_strength.nulls").alias("signal_nulls"),
+        F.col("null_rates.data_volume_mb.nulls").alias("volume_nulls"),
+        "signal_out_of_range_count",
+        F.col("anomalies_sample.source_order").alias("anomalies_sample"),
+    )
+
+
+def _profile(settings: Settings) -> list[Column]:
+    return [
+        F.count("*").alias("initial_count"),
+        F.sum(sum(columns.is_unreadable(name).cast("int") for name in NUMERIC_COLUMNS)).alias("bad_type_count"),
         batches.signals_out_of_range(settings),
         *columns.null_counts(),
         batches.lag_days().alias("lag_days"),
-    )
-    anomalies = outliers.typed_anomaly_sample(judged, settings)
+    ]
+
+
+def _assemble(
+    counts: DataFrame, anomalies: DataFrame, missing_columns: Mapping[date, Sequence[str]], now: datetime | None
+) -> DataFrame:
+    reported = small_frame(counts.sparkSession, missing_columns.items(), f"{BATCH} date, missing_columns array<string>")
     samples = anomalies.groupBy(BATCH).agg(F.collect_list(F.struct(*_SAMPLED)).alias("anomalies_sample"))
     zero_if_empty = [name for name in counts.columns if name not in (BATCH, "lag_days")]
     report = reported.join(counts, BATCH, "left").fillna(0, zero_if_empty).join(samples, BATCH, "left")
@@ -69,23 +118,6 @@ def quality_report(
     )
 
 
-def summary(reports: DataFrame) -> DataFrame:
-    """Stored reports as flat counts, with each sampled anomaly named by its ``source_order``."""
-    return reports.select(
-        BATCH,
-        "initial_count",
-        "final_count",
-        "removed_count",
-        F.col("null_rates.tower_id.nulls").alias("tower_id_nulls"),
-        F.col("null_rates.region.nulls").alias("region_nulls"),
-        F.col("null_rates.timestamp.nulls").alias("timestamp_nulls"),
-        F.col("null_rates.signal_strength.nulls").alias("signal_nulls"),
-        F.col("null_rates.data_volume_mb.nulls").alias("volume_nulls"),
-        "signal_out_of_range_count",
-        F.col("anomalies_sample.source_order").alias("anomalies_sample"),
-    )
-
-
 def _in_file_order(one: Column, other: Column) -> Column:
     return F.when(one["source_order"] < other["source_order"], -1).otherwise(1)
 

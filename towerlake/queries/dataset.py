@@ -28,7 +28,10 @@ class Dataset:
 
     def reading_history(self) -> DataFrame:
         """Silver rows that earlier loads left."""
-        return self._lake().silver.read() if self.folder.holds("silver") else self._read("reading_history")
+        if not self.folder.holds("silver"):
+            return self._read("reading_history")
+        silver = self._lake().silver
+        return silver.read().select(silver.schema.names)
 
     def settled_history(self) -> History:
         """The history with each reading once, over the period of its batches."""

@@ -25,8 +25,7 @@ _TYPED_FIELDS = """
 """
 _LINEAGE_FIELDS = "source_order bigint, source_file string, ingestion_timestamp timestamp"
 
-# Columns beyond the required ones live in a map: their names are not known in advance, and may differ from
-# another column only in case, which top-level columns cannot.
+# Columns beyond the required ones travel in a map, under their exact names. Silver also stores each as a column.
 _EXTRA_FIELDS = "extra_columns map<string, string>"
 
 # Rows as other systems hand them over: raw ones with their lineage, and clean ones that earlier loads left.
@@ -45,6 +44,12 @@ QUARANTINE = f"""
     reason string, kept_source_order bigint, {_RAW_FIELDS}, {_EXTRA_FIELDS}, {_LINEAGE_FIELDS}, processing_date date
 """
 
+# Silver and quarantine are written by one job, so the text as received lies in a struct beside the typed columns.
+QUARANTINE_FILES = f"""
+    reason string, kept_source_order bigint, raw struct<{_RAW_FIELDS}>, {_EXTRA_FIELDS}, {_LINEAGE_FIELDS},
+    processing_date date
+"""
+
 GOLD_HOURLY = """
     date date, hour int, region string, total_data_volume_mb double, avg_signal_strength double, record_count bigint,
     min_signal double, max_signal double, load_timestamp timestamp, processing_date date

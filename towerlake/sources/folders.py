@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 from towerlake.errors import UnreadableFileError
 
+# The paths that this process has made and not yet removed. The library never removes any other.
+_made_here: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -65,12 +68,6 @@ class Folder:
         statuses = self._file_system.listStatus(self._location) if self.exists() else []
         return sorted(map(_entry_of, statuses), key=lambda entry: entry.name)
 
-    def any_data_file_in(self, name: str) -> str | None:
-        """The name of one of the files in a folder inside this one, hidden ones aside, or None."""
-        statuses = self._file_system.listStatus(self._child(name)) if self.holds(name) else []
-        names = (status.getPath().getName() for status in statuses)
-        return next((found for found in names if not found.startswith(("_", "."))), None)
-
     def entry(self, name: str) -> Entry | None:
         """One file or folder, or None. Unlike Spark's own sources this tells a zero-byte file from a missing one."""
         return _entry_of(self._file_system.getFileStatus(self._child(name))) if self.holds(name) else None
@@ -85,13 +82,20 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Add a small file. It is written under a hidden name first, so readers see all of it or nothing."""
-        draft = f".{name}.draft"
-        stream = self._file_system.create(self._child(draft))
-        try:
+        draft = f".{uuid4().hex}.draft"
+        with closing(self._file_system.create(self._child(draft))) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         self.move(draft, self, name)
+        _made_here.add(self.path_of(name))
+
+    def remove_if_own(self, name: str) -> bool:
+        """Remove a file or folder below this one, but only if this process made it or the folder that holds it."""
+        path = self.path_of(name)
+        is_own = path in _made_here or path.rpartition("/")[0] in _made_here
+        if is_own:
+            self._file_system.delete(self._child(name), True)
+            _made_here.discard(path)
+        return is_own
 
     def move(self, name: str, target: "Folder", new_name: str) -> None:
         """Move a file or folder into another folder of the same file system."""
@@ -108,15 +112,19 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A new, uniquely named folder that this process made. It is the only kind that the library ever removes."""
+    """A new, uniquely named folder that this process makes, and may therefore remove."""
 
-    def __init__(self, parent: Folder, purpose: str) -> None:
-        super().__init__(parent.spark, parent.path_of(f"{purpose}-{uuid4().hex}"))
-        self.create()
+    def __init__(self, parent: Folder, purpose: str, create: bool = True) -> None:
+        self.name = f"{purpose}-{uuid4().hex}"
+        super().__init__(parent.spark, parent.path_of(self.name))
+        _made_here.add(self.path)
+        if create:
+            self.create()
 
     def remove(self) -> None:
         """Remove the folder now."""
         self._file_system.delete(self._location, True)
+        _made_here.discard(self.path)
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the Spark application ends."""

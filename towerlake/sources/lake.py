@@ -1,29 +1,36 @@
 """The tables that a load reads and writes, under one root folder."""
 
+from collections.abc import Iterator
+from datetime import timedelta
+
 from pyspark.sql import SparkSession
 
 from towerlake import schemas
 from towerlake.sources.folders import Folder
 from towerlake.sources.load_log import LoadLog
 from towerlake.sources.scratch import new_workspace
+from towerlake.sources.silver import QuarantineTable, SilverTable
 from towerlake.sources.tables import PartitionedTable
+from towerlake.sources.versions import DATA, GRACE, MANIFESTS, Versions
+
+_LAYERS = ("bronze", "silver", "gold", "quality", "live")
 
 
 class Lake:
     """Bronze (as received), silver (clean) and gold (totals), with their quality records.
 
-    Every table is plain Parquet divided by ``processing_date``.
+    Every table is Parquet divided by ``processing_date``, and replaces any of its days in one step.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
         self.bronze = self._table("bronze/network_metrics", schemas.BRONZE)
-        self.silver = self._table("silver/network_metrics", schemas.SILVER)
+        self.silver = SilverTable(self.root / "silver/network_metrics")
         self.gold_hourly = self._table("gold/hourly_metrics", schemas.GOLD_HOURLY)
         self.gold_daily = self._table("gold/daily_summary", schemas.GOLD_DAILY)
         self.tower_sketches = self._table("gold/tower_sketches", schemas.TOWER_SKETCHES)
-        self.quarantine = self._table("quality/quarantine", schemas.QUARANTINE)
+        self.quarantine = QuarantineTable(self.root / "quality/quarantine")
         self.quality_reports = self._table("quality/reports", schemas.QUALITY_REPORT)
         self.quality_metrics = self._table("quality/metrics", schemas.QUALITY_METRICS)
         self.load_checks = self._table("quality/load_checks", schemas.LOAD_CHECKS)
@@ -37,5 +44,22 @@ class Lake:
         workspace.remove_at_exit()
         return cls(spark, workspace.path)
 
+    def unused(self, grace: timedelta = GRACE) -> list[str]:
+        """The paths of all tables' superseded and half-written data; see `Versions.unused`."""
+        return [path for versions in self._all_versions() for path in versions.unused(grace)]
+
+    def remove_unused(self, grace: timedelta = GRACE) -> list[str]:
+        """Remove the `unused` data that this process wrote. Return the paths of the rest, for their owner to delete."""
+        return [path for versions in self._all_versions() for path in versions.remove_unused(grace)]
+
+    def _all_versions(self) -> Iterator[Versions]:
+        folders = [self.root / layer for layer in _LAYERS]
+        for folder in folders:
+            if folder.holds(MANIFESTS) or folder.holds(DATA):
+                yield Versions(folder)
+            else:
+                inside = (entry.name for entry in folder.entries() if entry.is_folder)
+                folders.extend(folder / name for name in inside if name.isidentifier() and not name.startswith("_"))
+
     def _table(self, name: str, ddl: str) -> PartitionedTable:
         return PartitionedTable(self.root / name, ddl)

@@ -1,173 +1,266 @@
-"""Parquet tables that are read and replaced one partition at a time."""
+"""Parquet tables whose partitions are replaced in one step.
 
-from collections.abc import Callable, Iterable
+Every change has two steps. Its rows are *staged*, which writes them once, where no reader looks. Then those very files
+are *published* by a new manifest (see `versions`).
+"""
+
+from collections.abc import Callable, Collection, Iterable, Mapping
+from contextlib import ExitStack
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql.types import DateType, StructType
 
-from towerlake.errors import MissingBatchError
-from towerlake.functions.constants import is_one_of
+from towerlake.errors import ConflictError, MissingBatchError
+from towerlake.functions.constants import count_each, is_one_of
 from towerlake.schemas import BATCH
 from towerlake.sources.folders import Folder, OwnFolder
-from towerlake.sources.scratch import intermediate_tables, materialize, small_frame
+from towerlake.sources.scratch import small_frame
+from towerlake.sources.versions import Part, Version, Versions
 
 Partition = date | int
 
-_PENDING = "_pending"
-_READY = "_READY"
-_APPLIED = "_APPLIED"
+# A write counts its rows as they pass if it has at most this many partitions, since each costs every row a test.
+# Those of a larger write are counted from Parquet's footers when they are asked for.
+OBSERVED_PARTITIONS = 100
+
+
+class Draft(NamedTuple):
+    """Staged files: their ``folder``, and the partitions that got ``rows``, with how many if they were counted."""
+
+    folder: OwnFolder
+    rows: Mapping[Partition, int | None]
 
 
 class PartitionedTable:
-    """A Parquet table with a fixed schema, divided by a date or a bucket number. It expects one writer at a time.
+    """A Parquet table divided by a date or a bucket number. It takes any number of readers, and one writer at a time.
 
-    A partition without rows is stored as an empty file, so "loaded, but empty" differs from "never loaded".
+    A partition may be stored without rows, so "loaded, but empty" differs from "never loaded".
     """
 
     def __init__(self, folder: Folder, ddl: str, partition_by: str = BATCH) -> None:
         self.folder = folder
         self.spark = folder.spark
         self.partition_by = partition_by
+        self.versions = Versions(folder)
         self._ddl = ddl
 
     @cached_property
     def schema(self) -> StructType:
-        """The table's columns, the partition column included."""
+        """The table's declared columns, the partition column included."""
         return StructType.fromDDL(self._ddl)
 
     @property
     def location(self) -> str:
-        """The path that any Parquet reader can open."""
+        """The table's folder. Other programs read its `paths`."""
         return self.folder.path
 
     def partitions(self) -> list[Partition]:
         """The partitions that are stored, in order."""
-        parse = date.fromisoformat if self.schema[self.partition_by].dataType == DateType() else int
-        prefix = f"{self.partition_by}="
-        return sorted(parse(name.removeprefix(prefix)) for name in self.folder.names() if name.startswith(prefix))
+        return self._select(self.versions.current(), None)
 
     def holds(self, partition: Partition) -> bool:
         """Whether a partition is stored, even without rows."""
-        return self.folder.holds(self._name_of(partition))
+        return self._name_of(partition) in self.versions.current().parts
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """Read the whole table, or only some partitions without listing the others.
+        """The whole table, or some partitions, as they are now. Later changes do not reach the returned frame.
 
         Raises:
             MissingBatchError: A requested partition was never written.
         """
-        if partitions is None:
-            return self._scan(self.partitions())
-        wanted = sorted(set(partitions))
-        if absent := [value for value in wanted if not self.holds(value)]:
-            raise MissingBatchError(self.location, absent)
-        return self._scan(wanted)
+        version = self.versions.current()
+        return self._read(version, self._select(version, partitions))
+
+    def paths(self, partitions: Iterable[Partition] | None = None) -> list[str]:
+        """The folders of the current files, which any Parquet reader can open."""
+        version = self.versions.current()
+        return self._paths(version, self._select(version, partitions))
 
     def row_counts(self, partitions: Iterable[Partition]) -> dict[Partition, int]:
-        """The number of stored rows per partition, which Parquet answers from its footers."""
-        counts = dict.fromkeys(partitions, 0)
-        return counts | dict(self.read(counts).groupBy(self.partition_by).count().collect())
+        """The rows of each partition. Only those that were not counted as they were written need a job."""
+        version, counts, uncounted = self.versions.current(), {}, []
+        for value in self._select(version, partitions):
+            rows = [None if part.waiting else part.rows for part in version.parts[self._name_of(value)]]
+            counts[value] = 0 if None in rows else sum(rows)
+            if None in rows:
+                uncounted.append(value)
+        if uncounted:
+            counts |= dict(self._read(version, uncounted).groupBy(self.partition_by).count().collect())
+        return counts
 
     def file_sizes(self, partition: Partition) -> list[int]:
-        """The bytes of each data file of a partition."""
-        entries = (self.folder / self._name_of(partition)).entries()
-        return [entry.size_bytes for entry in entries if not entry.name.startswith(("_", "."))]
+        """The bytes of each current file of a partition; none if it is not stored."""
+        folders = (Folder(self.spark, path) for path in self._paths(self.versions.current(), [partition]))
+        return [file.size_bytes for folder in folders for file in folder.entries() if file.name.endswith(".parquet")]
 
     def replace(self, rows: DataFrame, partitions: Iterable[Partition], clustered: bool = False) -> None:
-        """Make the given partitions hold exactly their share of ``rows``, even if that is none. Others stay.
-
-        Args:
-            clustered: Each task already holds few partitions, so rows need no shuffle to give large files.
-        """
-        wanted = set(partitions)
-        if not wanted:
-            return
-        self.finish_interrupted_merges()
-        rows = rows.where(is_one_of(self.partition_by, wanted))
-        if len(wanted) > 1 and not clustered:
-            rows = self._by_partition(rows)
-        before = {value: self.folder.any_data_file_in(self._name_of(value)) for value in wanted}
-        self._write(rows, "overwrite")
-
-        # Dynamic overwrite passes over a partition that gets no rows. Such a one is absent or still has its old files.
-        for value, old_file in before.items():
-            if not self.holds(value) or (old_file and self.folder.holds(f"{self._name_of(value)}/{old_file}")):
-                self._scan([]).drop(self.partition_by).write.parquet(self._path_of(value), mode="overwrite")
+        """Make the given partitions hold exactly their share of ``rows``, even if that is none. Others stay."""
+        if wanted := set(partitions):
+            self.publish(self.stage(rows, wanted, clustered), replacing=wanted)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows beside the stored ones."""
-        self._write(self._by_partition(rows), "append")
+        self.publish(self.stage(rows))
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``changes`` touches as ``combine(stored rows, changes)``.
+    def rewrite(
+        self,
+        partitions: Iterable[Partition],
+        change: Callable[[DataFrame], DataFrame],
+        clustered: bool = False,
+        verify: Callable[[DataFrame, DataFrame], None] | None = None,
+    ) -> None:
+        """Replace stored partitions by ``change(their rows)``. Any rows that it gives for others are added to those.
 
-        The result is first written beside the table. If the job dies while partitions are being swapped, the next
-        write finishes the swap from there, so no stored row is lost. ``combine`` must give the same rows when it
-        meets the same changes again.
+        Args:
+            verify: Sees the old rows and those of the new files, and raises if these must not be published.
+
+        Raises:
+            ConflictError: One of the partitions was written meanwhile. That write stands.
         """
-        self.finish_interrupted_merges()
-        with intermediate_tables():
-            touched = set(self.partitions())
+        version = self.versions.current()
+        wanted = self._select(version, partitions)
+        old = self._read(version, wanted)
+        draft = self.stage(change(old), clustered=clustered)
+        try:
+            if verify:
+                verify(old, self._from_files(self.read_draft(draft, self._file_schema(version))))
+            if self._paths(self.versions.current(), wanted) != self._paths(version, wanted):
+                raise ConflictError(self.location)
+        except Exception:
+            draft.folder.remove()
+            raise
+        self.publish(draft, replacing=wanted)
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Rewrite the partitions that ``changes`` touches as ``combine(stored rows, changes)``, all in one step."""
+        touched = set(self.partitions())
+        with ExitStack() as cached:
             if touched:
-                changes = materialize(changes)
+                # The changes are read twice, for their partitions and for their rows.
+                cached.callback(changes.persist().unpersist)
                 touched &= {value for (value,) in changes.select(self.partition_by).distinct().collect()}
-            merged = self._by_partition(combine(self._scan(sorted(touched)), changes))
-            if touched:
-                self.swap_in(merged)
-            else:
-                self._write(merged, "overwrite")
+            self.rewrite(touched, lambda stored: combine(stored, changes))
+
+    def stage(self, rows: DataFrame, partitions: Collection[Partition] | None = None, clustered: bool = False) -> Draft:
+        """Write rows where no reader sees them: those of the given partitions, or all.
+
+        Args:
+            clustered: Each task already holds few partitions, so rows need no shuffle to give large files.
+        """
+        if partitions is not None:
+            rows = rows.where(is_one_of(self.partition_by, partitions))
+        if not clustered and (partitions is None or len(partitions) > 1):
+            # Spark splits a large partition over as many tasks as its size calls for.
+            rows = rows.hint("rebalance", self.partition_by)
+        folder = self.versions.new_write()
+        return self._draft(folder, _write(self._to_files(rows), folder, [self.partition_by], partitions or ()))
 
-    def finish_interrupted_merges(self) -> None:
-        """Complete the swap of any merge that died after its result was written."""
-        for name in (self.folder / _PENDING).names():
-            pending = self.folder / _PENDING / name
-            if pending.holds(_READY) and not pending.holds(_APPLIED):
-                self._apply(pending)
-                pending.write_text(_APPLIED, "")
+    def read_draft(self, draft: Draft, schema: StructType) -> DataFrame:
+        """These columns of staged files."""
+        return self._scan([draft.folder.path_of(self._name_of(value)) for value in draft.rows], schema)
 
-    def swap_in(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
-        """Replace the partitions for which there are rows, which may be made from those, by way of a copy beside them.
+    def publish(self, draft: Draft, replacing: Iterable[Partition] = (), waiting: bool = False) -> None:
+        """In one step, empty the partitions that are to be replaced and add the draft's files to their partitions.
 
         Args:
-            verify: Sees the written copy before anything is replaced, and raises if it must not be used.
+            waiting: Mark the files as not yet merged with the others, for a table whose readers then do so.
         """
-        pending = OwnFolder(self.folder / _PENDING, "merge")
-        try:
-            rows.to(self.schema).write.parquet(pending.path_of("rows"))
-            if verify:
-                verify(self.spark.read.schema(self.schema).parquet(pending.path_of("rows")))
-        except Exception:
-            pending.remove()
-            raise
-        pending.write_text(_READY, "")
-        self._apply(pending)
-        pending.move(_READY, pending, _APPLIED)
-        pending.remove()
+        version = self.versions.current()
+        parts = {**version.parts, **dict.fromkeys(map(self._name_of, replacing), ())}
+        for value, rows in draft.rows.items():
+            name = self._name_of(value)
+            parts[name] = (*parts.get(name, ()), Part(draft.folder.name, rows, waiting))
+        if parts != version.parts:
+            self.versions.commit(replace(version, number=version.number + 1, parts=parts))
+
+    def _file_schema(self, version: Version) -> StructType:
+        return self.schema
 
-    def _apply(self, pending: Folder) -> None:
-        self._write(self.spark.read.schema(self.schema).parquet(pending.path_of("rows")), "overwrite")
+    def _to_files(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self.schema)
 
-    def _by_partition(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together. Spark splits a large one over as many tasks as its size calls for."""
-        return rows.hint("rebalance", self.partition_by)
+    def _from_files(self, rows: DataFrame) -> DataFrame:
+        return rows
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.to(self.schema).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location, mode=mode, partitionBy=self.partition_by)
+    def _read(self, version: Version, partitions: list[Partition]) -> DataFrame:
+        return self._from_files(self._scan(self._paths(version, partitions), self._file_schema(version)))
 
-    def _scan(self, partitions: list[Partition]) -> DataFrame:
-        if not partitions:
-            return small_frame(self.spark, [], self._ddl)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.location)
-        return reader.parquet(*map(self._path_of, partitions)).select(self.schema.names)
+    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return small_frame(self.spark, [], schema.toNullable().toDDL())
+        reader = self.spark.read.schema(schema).option("basePath", self.versions.data.path)
+        return reader.parquet(*paths).select(schema.names)
+
+    def _select(self, version: Version, partitions: Iterable[Partition] | None) -> list[Partition]:
+        if partitions is None:
+            return sorted(map(self._value_of, version.parts))
+        wanted = sorted(set(partitions))
+        if absent := [value for value in wanted if self._name_of(value) not in version.parts]:
+            raise MissingBatchError(self.location, absent)
+        return wanted
+
+    def _paths(self, version: Version, partitions: list[Partition]) -> list[str]:
+        return [
+            self.versions.data.path_of(f"{part.write}/{name}")
+            for name in map(self._name_of, partitions)
+            for part in version.parts.get(name, ())
+        ]
+
+    def _draft(self, folder: OwnFolder, counts: Mapping[Partition, int]) -> Draft:
+        written = (self._value_of(name) for name in folder.names() if name.startswith(f"{self.partition_by}="))
+        return Draft(folder, {value: counts.get(value) for value in written})
 
     def _name_of(self, partition: Partition) -> str:
         return f"{self.partition_by}={partition}"
 
-    def _path_of(self, partition: Partition) -> str:
-        return self.folder.path_of(self._name_of(partition))
+    def _value_of(self, name: str) -> Partition:
+        parse = date.fromisoformat if self.schema[self.partition_by].dataType == DateType() else int
+        return parse(name.partition("=")[2])
+
+
+def stage_together(
+    rows: DataFrame, route: str, tables: Mapping[str, PartitionedTable], dates: Collection[date]
+) -> list[Draft]:
+    """One write that feeds several tables of batches. Each gets its files by the move of one folder.
+
+    Args:
+        rows: With the file columns of all the tables, and lying batch by batch.
+        route: The column that names each row's table.
+        dates: The batches whose rows in the first table are to be counted.
+    """
+    (first, leading), *_ = tables.items()
+    staging, drafts = leading.versions.new_write(), []
+    try:
+        counts = _write(rows, staging, [route, BATCH], dates, where=f"`{route}` = '{first}'")
+        for name, table in tables.items():
+            folder = table.versions.new_write()
+            if staging.holds(f"{route}={name}"):
+                staging.move(f"{route}={name}", table.versions.data, folder.name)
+            drafts.append(table._draft(folder, counts if name == first else {}))
+    finally:
+        staging.remove()
+    return drafts
+
+
+def _write(
+    rows: DataFrame, folder: OwnFolder, partition_by: list[str], counted: Collection[Partition], where: str = "true"
+) -> dict[Partition, int]:
+    """Write a new folder; return the rows that met the condition in each ``counted`` value of its last partitioning."""
+    counted, observation = list(counted) if len(counted) <= OBSERVED_PARTITIONS else [], Observation()
+    if counted:
+        # Just below the write, each task's figures are taken once, even if it runs again.
+        rows = rows.observe(observation, count_each(partition_by[-1], counted, where).alias("rows"))
+    try:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(folder.path, partitionBy=partition_by)
+    except Exception:
+        folder.remove()
+        raise
+    return dict(zip(counted, observation.get["rows"], strict=True)) if counted else {}
 
 
 class ExternalTable:

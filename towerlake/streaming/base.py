@@ -1,6 +1,7 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import cached_property
 from uuid import uuid4
 
@@ -32,10 +33,12 @@ class StreamJob(ABC):
     Attributes:
         name: Names the job's checkpoint.
         input_schema: The columns that the stream must have.
+        tidy_every: The number of increments after which a job removes the files that it has long since superseded.
     """
 
     name: str
     input_schema: str
+    tidy_every = 256
 
     def __init__(self, lake: Lake, settings: Settings = DEFAULT_SETTINGS) -> None:
         self.lake = lake
@@ -55,6 +58,14 @@ class StreamJob(ABC):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The query and its sink."""
 
+    def _per_increment(self, writer: DataStreamWriter, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+        def run(rows: DataFrame, increment: int) -> None:
+            store(rows, increment)
+            if (increment + 1) % self.tidy_every == 0:
+                self.lake.remove_unused()
+
+        return writer.foreachBatch(run)
+
 
 class AppendJob(StreamJob):
     """Appends rows through Spark's file sink, whose own log makes each appear exactly once.
@@ -123,7 +134,7 @@ class UpsertJob(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = self._aggregate(stream).writeStream.outputMode("update")
-        return writer.foreachBatch(lambda changes, _: self.table.merge(changes, self._upsert))
+        return self._per_increment(writer, lambda changes, _: self.table.merge(changes, self._upsert))
 
     def _upsert(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return stored.join(changes, list(self.keys), "anti").unionByName(changes)
@@ -179,7 +190,7 @@ class DeltaJob(StreamJob):
         return self._deltas.read().where(F.col("increment") > max(folded, default=-1)).drop("slot")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._store)
+        return self._per_increment(stream.writeStream, self._store)
 
     def _store(self, rows: DataFrame, increment: int) -> None:
         slot = increment % self.fold_every

@@ -50,7 +50,7 @@ class FileLoader(StreamJob):
         return self.lake.gold_daily.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._load_increment)
+        return self._per_increment(stream.writeStream, self._load_increment)
 
     def _load_increment(self, arrivals: DataFrame, increment: int) -> None:
         landing = self.open_files(arrivals)

@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from towerlake import schemas
 from towerlake.functions import utc
 from towerlake.operators import bronze, cleaning, gold
+from towerlake.plans import stages
+from towerlake.settings import DEFAULT_SETTINGS, Settings
 from towerlake.sources.csv_records import LINES_SCHEMA
 from towerlake.sources.lake import Lake
-from towerlake.sources.tables import PartitionedTable
-from towerlake.streaming.base import AppendJob, DeltaJob, UpsertJob
+from towerlake.streaming.base import AppendJob, StreamJob, UpsertJob
 
 
 class BronzeIngest(AppendJob):
@@ -32,29 +34,45 @@ class BronzeIngest(AppendJob):
         return bronze.bronze_rows(stream, bronze.delivered_files(self.files))
 
 
-class LiveSilver(DeltaJob):
+class LiveSilver(StreamJob):
     """Cleans raw rows into the lake's silver table, which ends as the daily load would leave it.
 
-    `read` is current after every increment. Other readers of silver see a row once it has been folded in.
+    An increment adds only its own clean rows, as waiting files, so its cost follows its own size. Every reader of
+    silver sees them at once, and one that is repeated after a crash changes nothing that they see.
+
+    Attributes:
+        with_gold: Also rebuild both gold tables for the batches of each increment, which reads those batches whole.
+        fold_every: The number of increments after which the waiting files are folded into their batches.
     """
 
     name = "silver"
     input_schema = schemas.RAW_READINGS
-    change_schema = schemas.SILVER
+    fold_every = 32
 
-    @property
-    def table(self) -> PartitionedTable:
-        """The lake's silver."""
-        return self.lake.silver
+    def __init__(self, lake: Lake, settings: Settings = DEFAULT_SETTINGS, with_gold: bool = False) -> None:
+        super().__init__(lake, settings)
+        self.with_gold = with_gold
 
     def read(self) -> DataFrame:
-        return self.current()
-
-    def _changes(self, rows: DataFrame) -> DataFrame:
-        return cleaning.unrepaired(cleaning.silver_rows(bronze.as_bronze(rows), self.settings))
-
-    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return cleaning.keep_first(stored.unionByName(changes))
+        return self.lake.silver.read()
+
+    def fold(self) -> None:
+        """Fold the waiting files in now. The stream must not be running meanwhile."""
+        self.lake.silver.fold()
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self._per_increment(stream.writeStream, self._store)
+
+    def _store(self, raw: DataFrame, increment: int) -> None:
+        silver = self.lake.silver
+        silver.add_columns(bronze.extra_names(raw))
+        draft = silver.stage(cleaning.keep_first(cleaning.valid_rows(bronze.as_bronze(raw), self.settings)))
+        silver.publish(draft, waiting=True)
+        if (increment + 1) % self.fold_every == 0:
+            self.fold()
+        if self.with_gold and draft.rows:
+            stages.build_gold_hourly(self.lake, draft.rows)
+            stages.build_gold_daily(self.lake, draft.rows, settings=self.settings)
 
 
 class LiveHourlyTotals(UpsertJob):
