@@ -16,7 +16,7 @@ def towerlake(spark, lake, tmp_path):
     write_daily_file(source, day(1), f"1,North,{at(1)},-70,512")
 
     def run(command, *arguments):
-        reads_files = command not in ("reprocess", "status", "recover", "compact")
+        reads_files = command not in ("reprocess", "status", "recover", "compact", "paths", "unused", "breakdown")
         folders = ["--lake", lake.root.path] + ["--source", str(source)] * reads_files
         return main([command, *folders, *map(str, arguments)], spark)
 
@@ -40,6 +40,14 @@ def test_run_backfill_reprocess_and_query(spark, lake, towerlake, capsys, tmp_pa
     assert towerlake("reprocess", "--max-signal", 100, DAY) == 0
     assert towerlake("resume") == towerlake("status") == towerlake("recover") == towerlake("compact") == 0
 
+    capsys.readouterr()
+    assert towerlake("paths", "silver", DAY) == towerlake("unused") == 0
+    assert capsys.readouterr().out.splitlines() == lake.silver.paths([DAY])
+    assert towerlake("unused", "--grace-hours", 0) == 0
+    assert f"{lake.silver.location}/_data/write=" in capsys.readouterr().out
+    assert towerlake("breakdown", "firmware", DAY) == 0
+    assert "|NONE    |2048.0" in capsys.readouterr().out
+
     output = str(tmp_path / "trend")
     assert main(["query", "region_traffic_trend", "--data", lake.root.path, "--output", output], spark) == 0
     north = spark.read.parquet(output).where("region = 'NORTH'").select("date", "running_gb")

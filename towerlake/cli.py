@@ -7,9 +7,11 @@ import logging
 import textwrap
 from collections.abc import Sequence
 from dataclasses import fields
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from towerlake.analytics import extras
 from towerlake.errors import LoadError
 from towerlake.functions.naming import parse_run_date
 from towerlake.plans import compaction, gate, recovery
@@ -20,12 +22,14 @@ from towerlake.settings import Settings
 from towerlake.sources.lake import Lake
 from towerlake.sources.landing import Landing
 from towerlake.sources.load_log import Stage
+from towerlake.sources.versions import GRACE
 from towerlake.streaming.files import FileLoader, watch_folder
 
 logger = logging.getLogger(__name__)
 
 # How many rows of a result are printed. Use --output for all of them.
 _SHOWN_ROWS = 100
+_TABLES = ("bronze", "silver", "gold_hourly", "gold_daily", "quarantine", "quality_reports", "load_checks")
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -95,9 +99,29 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(Lake(spark, options.lake).log.outcomes().orderBy("processing_date", ascending=False))
 
 
+def _paths(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the folders of a table's current files, for other programs that read Parquet."""
+    for path in getattr(Lake(spark, options.lake), options.table).paths(options.dates or None):
+        print(path)
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the paths of superseded and half-written data, which can be deleted."""
+    for path in Lake(spark, options.lake).unused(timedelta(hours=options.grace_hours)):
+        print(path)
+
+
+def _breakdown(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Break traffic and signal down by one of the files' extra columns."""
+    _deliver(extras.breakdown(Lake(spark, options.lake).silver, options.column, options.dates or None), options)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a lake or a folder of extracts."""
-    result = all_queries()[options.name](spark, options.data)
+    _deliver(all_queries()[options.name](spark, options.data), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -146,6 +170,8 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument(f"--{field.name.replace('_', '-')}", type=field.type, default=field.default)
     job_with_source = argparse.ArgumentParser(add_help=False, parents=[job])
     job_with_source.add_argument("--source", required=True, help="folder of the daily CSV files")
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", help="new folder for the whole result as Parquet; without it, some rows are shown")
 
     def add(command, *parents: argparse.ArgumentParser, **details) -> argparse.ArgumentParser:
         about = inspect.getdoc(command)
@@ -166,11 +192,19 @@ def _parser() -> argparse.ArgumentParser:
     watch = add(_watch, job_with_source)
     watch.add_argument("--every", help='such as "1 minute"; without it, load what is there and stop')
     add(_status, lake)
+    paths = add(_paths, lake)
+    paths.add_argument("table", choices=_TABLES)
+    paths.add_argument("dates", nargs="*", **day)
+    add(_unused, lake).add_argument(
+        "--grace-hours", type=float, default=GRACE / timedelta(hours=1), help="longer than any read or write takes"
+    )
+    breakdown = add(_breakdown, lake, result)
+    breakdown.add_argument("column", help="its exact name in the headers")
+    breakdown.add_argument("dates", nargs="*", **day)
 
     queries = all_queries()
     listing = "\n".join(f"  {name}\n{_indented(inspect.getdoc(query))}" for name, query in queries.items())
-    query = add(_query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    query = add(_query, result, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
     query.add_argument("name", choices=queries, metavar="name")
     query.add_argument("--data", required=True, help="root of a lake, or a folder of Parquet extracts")
-    query.add_argument("--output", help="new folder for the whole result as Parquet; without it, some rows are shown")
     return parser

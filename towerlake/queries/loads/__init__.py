@@ -1,12 +1,14 @@
 """Queries that run a load and return what it stored."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from towerlake.analytics import extras
 from towerlake.operators import bronze, cleaning, gold
-from towerlake.plans import audits, recovery, restatement, stages
+from towerlake.plans import audits, drills, recovery, restatement, stages
 from towerlake.plans.current_readings import CurrentReadings
 from towerlake.plans.daily_load import DailyLoad, days_between
 from towerlake.plans.event_date_totals import EventDateTotals
@@ -15,6 +17,7 @@ from towerlake.queries.dataset import Dataset
 from towerlake.schemas import BATCH, BATCH_KEY, READING_VALUES, REQUIRED_COLUMNS
 from towerlake.settings import DEFAULT_SETTINGS
 from towerlake.sources.lake import Lake
+from towerlake.sources.landing import Landing
 from towerlake.sources.load_log import Stage
 from towerlake.sources.tables import ExternalTable, batch_dates
 
@@ -112,6 +115,15 @@ def rerun_replaces_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return _daily_gold(load.lake)
 
 
+def atomic_day_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the days that were delivered again, failing once on the way; return what readers got in each phase.
+
+    A drill for the promise that a reader gets a day's whole old or whole new delivery, and never a mix or a gap.
+    """
+    data = Dataset(spark, data_dir)
+    return drills.replace_after_failure(Lake.fresh(spark), data.raw_readings(), data.resent_readings())
+
+
 def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load between the two gold writes for the later half of its days, resume it, and count every layer.
 
@@ -143,12 +155,22 @@ def silver_open_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     Senders add columns without notice, and their values must not be lost on the way.
     """
     landing, lake = Dataset(spark, data_dir).landing(), Lake.fresh(spark)
-    dates = batch_dates(bronze.daily_files(landing.files).where(F.col("status") == "usable"))
-    stages.ingest_files(lake, landing, dates)
-    stages.build_silver(lake, dates)
+    _load_silver(lake, landing, _usable_dates(landing))
     return bronze.extra_values(lake.silver.read(), *BATCH_KEY)
 
 
+def extra_column_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the earlier and then the later half of the usable files into silver; return traffic by firmware.
+
+    Silver gains a column when a file first brings it, and it can then be grouped by like any other.
+    """
+    landing, lake = Dataset(spark, data_dir).landing(), Lake.fresh(spark)
+    dates = _usable_dates(landing)
+    for run in (dates[: len(dates) // 2], dates[len(dates) // 2 :]):
+        _load_silver(lake, landing, run)
+    return extras.breakdown(lake.silver, "firmware")
+
+
 def silver_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a table of current readings from the history and merge the new batches in; return it.
 
@@ -193,5 +215,15 @@ def gold_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatement.restate(Lake.fresh(spark), Dataset(spark, data_dir).reading_history())
 
 
+def _usable_dates(landing: Landing) -> list[date]:
+    return batch_dates(bronze.daily_files(landing.files).where(F.col("status") == "usable"))
+
+
+def _load_silver(lake: Lake, landing: Landing, dates: list[date]) -> None:
+    if dates:
+        stages.ingest_files(lake, landing, dates)
+        stages.build_silver(lake, dates)
+
+
 def _daily_gold(lake: Lake) -> DataFrame:
     return lake.gold_daily.read().select(*gold.DAILY_COLUMNS)
