@@ -117,11 +117,11 @@ def test_silver_that_fails_after_its_rows_are_written_changes_none_of_its_tables
     DailyLoad(lake).run_rows(raw_frame(spark, [(DAY, 1, "N", at(), -70, volume) for volume in (1, -1)]))
     before = contents(lake)
     with monkeypatch.context() as patch, pytest.raises(LoadError, match="silver failed"):
-        patch.setattr(stages, "quality_report", lambda *_: 1 / 0)
+        patch.setattr(lake.silver, "publish", lambda *_, **__: 1 / 0)
         DailyLoad(lake).run_rows(raw_frame(spark, [(DAY, 2, "N", at(), -70, volume) for volume in (2, -2)]))
     assert contents(lake)[1:] == before[1:]
     unused = [path.removeprefix(lake.root.path).split("/")[1] for path in lake.unused(timedelta(0)) if "write=" in path]
-    assert unused == ["bronze", "silver", "quality"]
+    assert unused == ["bronze", "silver", "quality", "quality"]
     assert lake.remove_unused(timedelta(0)) == lake.unused(timedelta(0)) == []
 
 

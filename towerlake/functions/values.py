@@ -22,10 +22,11 @@ WHITE_SPACE = (
 )
 
 _DIGITS = r"(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
-_FINITE_NUMBER = rf"\A\s*+[+-]?{_DIGITS}\s*+\z"
 _NUMBER = rf"\A\s*+[+-]?(?:{_DIGITS}|(?i:inf(?:inity)?))\s*+\z"
 _PLAIN_INTEGER = r"\A\d{1,18}\z"
 _LONG_DIGITS = 19
+_ZERO = rf"\A\s*+[+-]?(?=[0.]*+(?!\d)){_DIGITS}\s*+\z"
+_FEW_SIGNIFICANT_DIGITS = rf"\A\s*+[+-]?(?=[0.]*+(?:\.?\d){{0,{_LONG_DIGITS}}}+[0.]*+(?!\d)){_DIGITS}\s*+\z"
 
 
 def is_missing(text: Column) -> Column:
@@ -42,13 +43,15 @@ def to_whole(text: Column) -> Column:
     """The 64-bit integer that the text spells, also as ``101.0`` or ``1e3``, or null.
 
     A whole number of that size has at most 19 significant digits, and a decimal holds those exactly, so no fraction
-    is ever rounded away.
+    is ever rounded away. Patterns count those digits, which keeps the generated code small enough for the JIT compiler.
     """
-    digits = F.length(F.btrim(F.regexp_replace(text, r"(?s)[eE].*|\D", ""), F.lit("0")))
-    fits = (digits <= _LONG_DIGITS) & F.abs(text.try_cast("double")).between(1, 10.0**_LONG_DIGITS)
+    fits = text.rlike(_FEW_SIGNIFICANT_DIGITS) & F.abs(text.try_cast("double")).between(1, 10.0**_LONG_DIGITS)
     exact = text.try_cast(f"decimal(38, {_LONG_DIGITS})")
-    spelled_out = F.when(digits == 0, 0).when(fits & (exact % 1 == 0), exact.try_cast("bigint"))
-    return F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint")).when(text.rlike(_FINITE_NUMBER), spelled_out)
+    return (
+        F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint"))
+        .when(text.rlike(_ZERO), 0)
+        .when(fits & (exact % 1 == 0), exact.try_cast("bigint"))
+    )
 
 
 def to_region(text: Column) -> Column:

@@ -26,7 +26,7 @@ def rank_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to `value_counts` how many of the group's rows lie ``below`` each value, and the group's ``total``."""
     counts, size = materialize_measured(counts)
     if size <= TASK_VALUES or counts.groupBy(*keys).count().where(F.col("count") > TASK_VALUES).isEmpty():
-        return counts.withColumns({"below": _copies_before(keys, "value"), "total": _all_copies(keys)})
+        return counts.withColumns({"below": _copies_before(keys, "value"), "total": _all_copies(keys, "value")})
 
     # Range bounds are sampled, so the ranges are stored before two branches of the plan rely on them.
     ranges = counts.repartitionByRange(math.ceil(size / TASK_VALUES), *keys, "value")
@@ -34,7 +34,7 @@ def rank_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     offsets = (
         ranges.groupBy(*keys, "part")
         .agg(F.sum("copies").alias("copies"))
-        .select("part", _copies_before(keys, "part").alias("offset"), _all_copies(keys).alias("total"))
+        .select("part", _copies_before(keys, "part").alias("offset"), _all_copies(keys, "part").alias("total"))
     )
     below = F.col("offset") + _copies_before(["part"], "value")
     return ranges.join(offsets, "part").select(*counts.columns, below.alias("below"), "total")
@@ -52,5 +52,7 @@ def _copies_before(keys: Sequence[str], order: str) -> Column:
     return F.sum("copies").over(so_far) - F.col("copies")
 
 
-def _all_copies(keys: Sequence[str]) -> Column:
-    return F.sum("copies").over(Window.partitionBy(*keys))
+def _all_copies(keys: Sequence[str], order: str) -> Column:
+    """With the same order as `_copies_before`, both come from one pass over the group."""
+    whole = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum("copies").over(whole)

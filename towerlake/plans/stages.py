@@ -24,7 +24,7 @@ from towerlake.sources.lake import Lake
 from towerlake.sources.landing import Landing
 from towerlake.sources.load_log import Failure, Stage
 from towerlake.sources.scratch import intermediate_tables, small_frame
-from towerlake.sources.tables import ExternalTable, PartitionedTable, batch_dates, stage_together
+from towerlake.sources.tables import ExternalTable, JointWrite, PartitionedTable, batch_dates
 
 _REFUSED = ("missing", "empty", "unreadable")
 
@@ -180,12 +180,13 @@ def _clean(
     judged = cleaning.unrepaired(verdicts.rows(gather_batches=not by_day)).drop("malformed")
     added = {name: F.when(is_kept, text) for name, text in lake.silver.add_columns(extra_names).items()}
     routed = judged.withColumns({**added, "outcome": F.when(is_kept, "kept").otherwise("rejected")})
-    kept, rejected = stage_together(routed, "outcome", tables, complete)
-
-    written = lake.silver.read_draft(kept, judged.schema).union(lake.quarantine.read_draft(rejected, judged.schema))
-    if len(complete) < len(lacking):
-        written = written.unionByName(raw.where(~is_complete).select(BATCH), allowMissingColumns=True)
-    reports = lake.quality_reports.stage(quality_report(written, lacking, settings, now), lacking)
+    with JointWrite(routed, "outcome", tables, complete) as write:
+        written = write.read().select(judged.columns)
+        if len(complete) < len(lacking):
+            written = written.unionByName(raw.where(~is_complete).select(BATCH), allowMissingColumns=True)
+        report = _spread_by_batch(quality_report(written, lacking, settings, now), len(lacking))
+        reports = lake.quality_reports.stage(report, lacking, clustered=True)
+        kept, rejected = map(write.hand_over, tables)
     lake.silver.publish(kept, replacing=complete)
     lake.quarantine.publish(rejected, replacing=complete)
     lake.quality_reports.publish(reports, replacing=lacking)
@@ -197,7 +198,7 @@ def _store_checks(lake: Lake, dates: list[date], settings: Settings, now: dateti
         return {}
     checks = load_checks(lake.quality_reports.read(reported), lake.gold_daily.read(reported), settings)
     found, warnings = checks.collect(), {}
-    stored = small_frame(lake.spark, found, checks.schema.toDDL()).coalesce(1)
+    stored = _spread_by_batch(small_frame(lake.spark, found, checks.schema.toDDL()), len(reported))
     lake.load_checks.replace(stored.withColumn("checked_at", utc.stamp(now)), reported, clustered=True)
     for day, metric, value, warn in found:
         if warn:
@@ -205,6 +206,11 @@ def _store_checks(lake: Lake, dates: list[date], settings: Settings, now: dateti
     return warnings
 
 
+def _spread_by_batch(rows: DataFrame, batches: int) -> DataFrame:
+    """For a few rows per batch, which Spark would leave to one task although making each file is what takes time."""
+    return rows.repartition(max(1, min(batches, rows.sparkSession.sparkContext.defaultParallelism)), BATCH)
+
+
 def _protect_sound_batches(lake: Lake, lacking: Mapping[date, Sequence[str]]) -> dict[date, Failure]:
     """Fail the dates whose delivery lacks columns that their stored bronze has."""
     at_risk = [day for day, names in lacking.items() if names and lake.bronze.holds(day)]

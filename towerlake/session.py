@@ -8,6 +8,12 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A load generates more classes than the default cache holds, so a job that loads again would recompile them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without the stage's number in their names, equal classes of different plans are compiled and warmed up once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Readings shrink to a few bytes each in a shuffle, so the default of 1 MB would leave cores idle on a small day.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A task writes few batches. With a file open for each of them it need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "24",
     # Recording the Python call site of every column expression takes longer than planning a small batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -127,7 +127,8 @@ class PartitionedTable:
         draft = self.stage(change(old), clustered=clustered)
         try:
             if verify:
-                verify(old, self._from_files(self.read_draft(draft, self._file_schema(version))))
+                paths = [draft.folder.path_of(self._name_of(value)) for value in draft.rows]
+                verify(old, self._from_files(self._scan(paths, self._file_schema(version))))
             if self._paths(self.versions.current(), wanted) != self._paths(version, wanted):
                 raise ConflictError(self.location)
         except Exception:
@@ -157,11 +158,12 @@ class PartitionedTable:
             # Spark splits a large partition over as many tasks as its size calls for.
             rows = rows.hint("rebalance", self.partition_by)
         folder = self.versions.new_write()
-        return self._draft(folder, _write(self._to_files(rows), folder, [self.partition_by], partitions or ()))
+        return self.draft_of(folder, _write(self._to_files(rows), folder, [self.partition_by], partitions or ()))
 
-    def read_draft(self, draft: Draft, schema: StructType) -> DataFrame:
-        """These columns of staged files."""
-        return self._scan([draft.folder.path_of(self._name_of(value)) for value in draft.rows], schema)
+    def draft_of(self, folder: OwnFolder, counts: Mapping[Partition, int]) -> Draft:
+        """Describe one of the table's new writes, given such counts of its rows as there are."""
+        written = (self._value_of(name) for name in folder.names() if name.startswith(f"{self.partition_by}="))
+        return Draft(folder, {value: counts.get(value) for value in written})
 
     def publish(self, draft: Draft, replacing: Iterable[Partition] = (), waiting: bool = False) -> None:
         """In one step, empty the partitions that are to be replaced and add the draft's files to their partitions.
@@ -210,10 +212,6 @@ class PartitionedTable:
             for part in version.parts.get(name, ())
         ]
 
-    def _draft(self, folder: OwnFolder, counts: Mapping[Partition, int]) -> Draft:
-        written = (self._value_of(name) for name in folder.names() if name.startswith(f"{self.partition_by}="))
-        return Draft(folder, {value: counts.get(value) for value in written})
-
     def _name_of(self, partition: Partition) -> str:
         return f"{self.partition_by}={partition}"
 
@@ -222,28 +220,44 @@ class PartitionedTable:
         return parse(name.partition("=")[2])
 
 
-def stage_together(
-    rows: DataFrame, route: str, tables: Mapping[str, PartitionedTable], dates: Collection[date]
-) -> list[Draft]:
-    """One write that feeds several tables of batches. Each gets its files by the move of one folder.
+class JointWrite:
+    """One write that feeds several tables of batches. Each then gets its files by the move of one folder.
+
+    As a context manager it writes on entry, and on exit removes whatever was not handed over.
 
     Args:
         rows: With the file columns of all the tables, and lying batch by batch.
         route: The column that names each row's table.
         dates: The batches whose rows in the first table are to be counted.
     """
-    (first, leading), *_ = tables.items()
-    staging, drafts = leading.versions.new_write(), []
-    try:
-        counts = _write(rows, staging, [route, BATCH], dates, where=f"`{route}` = '{first}'")
-        for name, table in tables.items():
-            folder = table.versions.new_write()
-            if staging.holds(f"{route}={name}"):
-                staging.move(f"{route}={name}", table.versions.data, folder.name)
-            drafts.append(table._draft(folder, counts if name == first else {}))
-    finally:
-        staging.remove()
-    return drafts
+
+    def __init__(
+        self, rows: DataFrame, route: str, tables: Mapping[str, PartitionedTable], dates: Collection[date]
+    ) -> None:
+        self._rows, self._route, self._tables, self._dates = rows, route, tables, dates
+        self._first = next(iter(tables))
+        self._folder = tables[self._first].versions.new_write()
+        self._counts: dict[Partition, int] = {}
+
+    def __enter__(self) -> "JointWrite":
+        is_first = f"`{self._route}` = '{self._first}'"
+        self._counts = _write(self._rows, self._folder, [self._route, BATCH], self._dates, where=is_first)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
+
+    def read(self) -> DataFrame:
+        """All rows as they were written, until they are handed over."""
+        return self._folder.spark.read.schema(self._rows.schema).parquet(self._folder.path)
+
+    def hand_over(self, name: str) -> Draft:
+        """Move the files of one table into its folder, ready to be published."""
+        table, share = self._tables[name], f"{self._route}={name}"
+        folder = table.versions.new_write()
+        if self._folder.holds(share):
+            self._folder.move(share, table.versions.data, folder.name)
+        return table.draft_of(folder, self._counts if name == self._first else {})
 
 
 def _write(
