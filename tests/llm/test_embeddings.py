@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import in_order, least_reachable, rows_of
-from towerlake.llm import embeddings, queries
+from towerlake.llm import embeddings, queries, subspaces
 
 SCHEMA = "vec_id long, embedding array<double>, label int, node string"
 
@@ -36,6 +36,27 @@ def test_links_and_components_are_those_of_brute_force(spark, task_vectors):
     assert rows_of(found) == brute_force(rows)
 
 
+@pytest.mark.parametrize("length", [5, 20, 64, 768])
+def test_a_pair_right_at_the_threshold_is_a_candidate_of_some_block(length):
+    chance = np.random.default_rng(length)
+    planes = np.linalg.qr(chance.normal(size=(300, length, 2))).Q
+    blocks = subspaces.blocks_of(np.vstack([planes[..., 0], planes @ [0.93, np.sqrt(1 - 0.93**2)]]))
+    n_blocks, found = blocks.shape[1], set()
+    for block in range(n_blocks):
+        chains = subspaces.chains_from(blocks, block)
+        for a, b in subspaces.in_range(chains, np.arange(300), np.arange(300, 600), subspaces.reach(0.93, n_blocks)):
+            found.update(a[subspaces.within_shares(chains, a, b, 0.93, n_blocks) & (b == a + 300)])
+    assert len(found) == 300
+
+
+def test_replicas_are_small_and_spread_over_the_cells_even_if_all_vectors_lean_one_way(spark):
+    vectors = np.random.default_rng(0).normal(size=(400, 256)) + 1.5
+    points = spark.createDataFrame(list(enumerate(vectors.tolist())), "node long, embedding array<double>")
+    replicas = embeddings.replicate(points.selectExpr("*", "'one' AS space"), 0.93, task_vectors=100).collect()
+    assert {len(replica.chain) for replica in replicas} == {48} and "embedding" not in replicas[0]
+    assert max(Counter(replica.region for replica in replicas if replica.home).values()) < 150
+
+
 def test_the_query_matches_brute_force(spark, data_dir):
     rows = queries.read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label").collect()
     assert rows_of(queries.embedding_components(spark, data_dir)) == brute_force(rows)

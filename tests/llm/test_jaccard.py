@@ -3,6 +3,8 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, least_reachable, prose, rows_of, words_of
@@ -46,6 +48,47 @@ def test_links_and_components_are_those_of_brute_force(spark, width, threshold,
     assert rows_of(found) == brute_force(rows, width, threshold)
 
 
+def edited_copies(members, most_edits):
+    """An original and copies of it that each have some words of their own."""
+    chance, original = random.Random(members), [f"word{at}" for at in range(150)]
+    places = [set(), *(set(chance.sample(range(150), chance.randint(1, most_edits))) for _ in range(members - 1))]
+    return [
+        (doc_id, " ".join(f"own{doc_id}" if at in own else word for at, word in enumerate(original)))
+        for doc_id, own in enumerate(places)
+    ]
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_family_with_a_core_and_a_fringe_matches_brute_force(spark, count_links):
+    rows = edited_copies(300, most_edits=4) + [(1000 + doc_id, text) for doc_id, text in drifting_families(0)]
+    rows += [(2000 + doc_id, text) for doc_id, text in rows[:40]]
+    found = jaccard.jaccard_join(documents(spark, rows), 3, 0.9, task_load=30_000, count_links=count_links)
+    assert rows_of(found) == in_order(row[: len(found.columns)] for row in brute_force(rows, 3, 0.9))
+
+
+def test_a_tight_family_reaches_no_task(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_join_tile", lambda *_, **__: 1 / 0)
+    found = jaccard.jaccard_join(documents(spark, edited_copies(2000, most_edits=1)), 3, 0.9, task_load=50_000)
+    assert set(rows_of(found, "component_id", "n_links")) == {(0, 1999)}
+
+
+def test_within_a_task_twice_the_family_takes_twice_the_comparisons(monkeypatch):
+    compared, overlaps_with = Counter(), jaccard._Sets.overlaps_with
+
+    def counting(sets, others):
+        overlaps = overlaps_with(sets, others)
+        return lambda row, window: compared.update({members: window.stop - window.start}) or overlaps(row, window)
+
+    monkeypatch.setattr(jaccard._Sets, "overlaps_with", counting)
+    for members in (500, 1000):
+        ids, everyone = np.arange(members), np.ones(members, bool)
+        shingles = [[-1 - own if at == own % 100 else at for at in range(100)] for own in range(members)]
+        sides = {"home": everyone, "partner": everyone, "copies": everyone.astype(np.int64)}
+        tile = pa.table({"node": ids, "first_id": ids, "shingles": shingles, **sides})
+        assert jaccard._join_tile(tile, Fraction(9, 10))["n_links"].to_pylist() == [members - 1] * members
+    assert compared[1000] <= 2 * compared[500] < 500 * 50
+
+
 def test_the_query_matches_brute_force(spark, data_dir):
     rows = queries.read_table(spark, data_dir, "documents").select("doc_id", "text").collect()
     assert rows_of(queries.jaccard_components(spark, data_dir)) == brute_force(rows, 3, 0.9)

@@ -1,13 +1,11 @@
 """Near-duplicate embeddings by a subspace pigeonhole join.
 
-Unit vectors with a cosine of at least t lie within a squared distance of 2 - 2t. They are rotated, which spreads any
-difference over all coordinates, and cut into blocks of a few coordinates. Each block gets the share of the squared
-distance that it has of the coordinates, and no close pair can exceed its share in every block. So a range join in each
-block finds all close pairs. A candidate is verified in the first block that finds it, by its cosine in double
-precision.
+A range join in each low-dimensional block of the rotated vectors finds all close pairs (see `subspaces`). It is spread
+over cells, which planes through the mean of the vectors divide, and it moves only an id and 48 bytes for each replica,
+however long the vectors are. Cells that are still too large are joined in tiles, and equal vectors are joined only once.
 
-The range join is spread by the signs of a block's first coordinates: a vector is at home in its orthant and replicated
-to those within reach. Orthants that are still too large are joined in tiles, and equal vectors are joined only once.
+Candidate pairs never leave their task; only the groups that they connect do. A vector that has any candidate then goes
+once, whole, to its group, where the union of all blocks' candidates is verified by the cosine in double precision.
 
 Only vectors of equal length and equal, non-null label are compared. A vector that is null, empty or zero, or holds a
 null or non-finite component, links with nothing. So does a row without an id, whose ``component_id`` is null and which
@@ -19,22 +17,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from towerlake.llm.batches import bounds_of, lists_of
-from towerlake.llm.graph import TALLY_SCHEMA, LinkTally, classes_of
+from towerlake.llm import subspaces
+from towerlake.llm.graph import TALLY_SCHEMA, LinkTally, classes_of, components
 from towerlake.llm.tiles import join_in_tiles
 from towerlake.operators.joins import broadcast_if_small
 from towerlake.sources.scratch import materialize, materialized
 
-BLOCK = 8
 # One side of a task takes about this many vectors.
 TASK_VECTORS = 8192
-# The range joins reach a little farther than the pigeonhole needs, so that no rounding can lose a pair.
-_OWN_SLACK, _RANGE_SLACK = 1e-9, 1e-5
-_SWEEP_ROWS, _VERIFY_VALUES = 128, 1 << 20
+_VERIFY_PAIRS = 1 << 20
+# A matrix product may round a cosine either way, so one this near the threshold is computed again on its own.
+_DOUBT = 1e-9
 
 
 @materialized
@@ -60,11 +56,12 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, task_vectors: i
     )
     points = materialize(points.withColumn("node", F.monotonically_increasing_id()))
 
-    rows = materialize(_with_places(points, threshold, task_vectors))
-    rows = rows.select("node", "first_id", "copies", "space", "embedding", F.inline("places"))
-    rows = rows.withColumns({"region": F.concat_ws("/", "space", "block", "orthant"), "load": F.lit(1)})
-    join = partial(_join_tile, threshold=threshold)
-    classes = classes_of(points, materialize(join_in_tiles(rows, task_vectors, join, TALLY_SCHEMA)))
+    replicas = materialize(replicate(points, threshold, task_vectors))
+    pairs = join_in_tiles(replicas, task_vectors, partial(_connect_candidates, threshold=threshold), "a long, b long")
+    suspects = points.join(broadcast_if_small(components(pairs).toDF("node", "region")), "node").drop("digest", "space")
+    suspects = suspects.withColumns({"home": F.lit(True), "partner": F.lit(True), "load": F.lit(1)})
+    reports = join_in_tiles(suspects, task_vectors, partial(_verify, threshold=threshold), TALLY_SCHEMA)
+    classes = classes_of(points, materialize(reports))
     component = F.coalesce("component", "vec_id")
     return members.join(classes, "digest", "left").select(
         "vec_id",
@@ -74,74 +71,84 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, task_vectors: i
     )
 
 
-def _with_places(points: DataFrame, threshold: float, task_vectors: int) -> DataFrame:
-    """Add each point's orthants in every block. The more vectors a space has, the more signs divide it."""
-    signs = F.least(F.ceil(F.log2(F.count("*") / task_vectors)), F.lit(BLOCK)).cast("int")
-    crowded = materialize(points.groupBy("space").agg(signs.alias("signs")).where("signs > 0"))
-    rows = points.join(broadcast_if_small(crowded), "space", "left")
-    rows = rows.fillna({"signs": 0}).withColumn("length", F.size("embedding"))
-    places = "places array<struct<block: int, orthant: int, home: boolean>>"
-    return rows.mapInArrow(partial(_find_orthants, threshold=threshold), f"{rows.schema.toDDL()}, {places}")
+def replicate(points: DataFrame, threshold: float, task_vectors: int) -> DataFrame:
+    """The ``chain`` of each ``node`` in each ``region`` that needs it: a cell of one block of its ``space``.
+
+    The more vectors a space has, the more planes divide it. One that fits a task has none.
+    """
+    planes = F.least(F.ceil(F.log2(F.count("*") / task_vectors)), F.lit(subspaces.BLOCK)).cast("int").alias("planes")
+    crowded = broadcast_if_small(materialize(points.groupBy("space").agg(planes).where("planes > 0")))
+    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value * value)).alias("norm")
+    values = points.join(crowded, "space").select("*", norm).select("*", F.posexplode("embedding"))
+    means = values.groupBy("space", "planes", "pos").agg(F.avg(F.try_divide("col", "norm")).alias("mean")).fillna(0)
+    centre = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre")
+    placed = points.join(materialize(means.groupBy("space", "planes").agg(centre)), "space", "left")
+    replicas = placed.select("node", "space", "planes", "centre", "embedding").mapInArrow(
+        partial(_replicate, threshold=threshold),
+        "node long, space string, block long, cell long, home boolean, n_blocks long, chain binary",
+    )
+    sides = {"region": F.concat_ws("/", "space", "block", "cell"), "partner": F.lit(True), "load": F.lit(1)}
+    return replicas.withColumns(sides).drop("space", "block", "cell")
 
 
-def _find_orthants(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+def _replicate(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for length, signs in set(zip(batch["length"].to_pylist(), batch["signs"].to_pylist(), strict=True)):
-            rows = batch.filter((pc.field("length") == length) & (pc.field("signs") == signs))
-            rotated, found = _rotate(_unit_vectors(rows["embedding"])), []
-            for block, (start, budget) in enumerate(zip(*_blocks(length, threshold), strict=True)):
-                leading = rotated[:, start : start + signs]
-                powers = 1 << np.arange(leading.shape[1])
-                flips = np.arange(1 << len(powers))[:, None] & powers > 0
-                row, flip = np.nonzero(leading**2 @ flips.T <= budget + _RANGE_SLACK)
-                found.append([row, np.full(len(row), block), ((leading > 0) @ powers)[row] ^ flip, flip])
-            found = np.hstack(found).astype(np.int32)
-            row, block, orthant, flip = found[:, np.argsort(found[0], kind="stable")]
-            places = pa.StructArray.from_arrays([block, orthant, flip == 0], ["block", "orthant", "home"])
-            yield rows.append_column("places", lists_of(places, bounds_of(np.bincount(row))))
-
-
-def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """Sweep along the block's last coordinate, measure within the block, and verify what is in range."""
-    units, block = _unit_vectors(tile["embedding"].combine_chunks()), tile["block"][0].as_py()
-    rotated, (starts, budgets) = _rotate(units), _blocks(units.shape[1], threshold)
-    own, reach = rotated[:, starts[block] : starts[block] + BLOCK].astype(np.float32), budgets[block] + _RANGE_SLACK
-    order = np.argsort(own[:, -1])
-    homes, partners = (order[tile[side].to_numpy()[order]] for side in ("home", "partner"))
-    half_squares, others = (own**2).sum(axis=1) / 2, own[partners]
-    tally, step = LinkTally(tile["copies"].to_numpy()), max(1, _VERIFY_VALUES // units.shape[1])
-    for rows in (homes[at : at + _SWEEP_ROWS] for at in range(0, len(homes), _SWEEP_ROWS)):
-        window = slice(*np.searchsorted(others[:, -1], own[rows[[0, -1]], -1] + np.sqrt(reach) * np.array([-1, 1])))
-        in_range = own[rows] @ others[window].T - half_squares[partners[window]] >= half_squares[rows, None] - reach / 2
-        row, partner = np.divmod(np.flatnonzero(in_range), max(1, in_range.shape[1]))
-        for at in range(0, len(row), step):
-            a, b = rows[row[at : at + step]], partners[window][partner[at : at + step]]
-            for earlier in range(block + 1):
-                part = rotated[:, starts[earlier] : starts[earlier] + BLOCK]
-                within = ((part[a] - part[b]) ** 2).sum(axis=1) <= budgets[earlier] + _OWN_SLACK
-                counted_here = (within == (earlier == block)) & (a != b)
-                a, b = a[counted_here], b[counted_here]
-            linked = (units[a] * units[b]).sum(axis=1) >= threshold
-            tally.add(a[linked], b[linked])
+        shapes = np.column_stack([batch["embedding"].value_lengths(), batch["planes"].fill_null(0)])
+        for length, planes in np.unique(shapes, axis=0):
+            points = batch.filter((shapes == (length, planes)).all(axis=1))
+            units = _unit_vectors(points["embedding"])
+            blocks = offsets = subspaces.blocks_of(units)
+            if planes:
+                offsets = subspaces.blocks_of(units - points["centre"].flatten().to_numpy().reshape(units.shape))
+            n_blocks, reach = blocks.shape[1], subspaces.reach(threshold, blocks.shape[1])
+            for block in range(n_blocks):
+                rows, cells, homes = subspaces.cells_of(offsets[:, block, :planes], reach)
+                chains = subspaces.chains_from(blocks, block)[rows]
+                buffers = [None, pa.py_buffer(chains.ravel())]
+                yield pa.record_batch(
+                    {
+                        "node": points["node"].take(rows),
+                        "space": points["space"].take(rows),
+                        "block": np.full(len(rows), block),
+                        "cell": cells,
+                        "home": homes,
+                        "n_blocks": np.full(len(rows), n_blocks),
+                        "chain": pa.Array.from_buffers(pa.binary(chains[0].nbytes), len(rows), buffers).cast("binary"),
+                    }
+                )
+
+
+def _connect_candidates(tile: pa.Table, threshold: float) -> pa.Table:
+    """At most one link per row, which together connect the same nodes as the tile's candidate pairs do."""
+    chains = np.frombuffer(b"".join(tile["chain"].to_pylist()), "<i2").reshape(len(tile), -1)
+    n_blocks, groups = tile["n_blocks"][0].as_py(), LinkTally(np.ones(len(tile), np.int64))
+    for a, b in subspaces.in_range(chains, *_sides(tile), subspaces.reach(threshold, n_blocks)):
+        apart = groups.roots[a] != groups.roots[b]
+        a, b = a[apart], b[apart]
+        is_candidate = subspaces.within_shares(chains, a, b, threshold, n_blocks)
+        groups.join(a[is_candidate], b[is_candidate])
+    nodes, joined = tile["node"].to_numpy(), groups.roots != np.arange(len(tile))
+    return pa.table({"a": nodes[joined], "b": nodes[groups.roots[joined]]})
+
+
+def _verify(tile: pa.Table, threshold: float) -> pa.Table:
+    units, (homes, partners) = _unit_vectors(tile["embedding"].combine_chunks()), _sides(tile)
+    tally, others = LinkTally(tile["copies"].to_numpy()), units[partners]
+    for rows in np.array_split(homes, len(homes) * len(partners) // _VERIFY_PAIRS + 1):
+        cosines = units[rows] @ others.T
+        for row, column in np.argwhere(np.abs(cosines - threshold) < _DOUBT):
+            cosines[row, column] = (units[rows[row]] * others[column]).sum()
+        row, column = np.nonzero((cosines >= threshold) & (rows[:, None] != partners))
+        tally.add(rows[row], partners[column])
     return tally.report(tile)
 
 
+def _sides(tile: pa.Table) -> list[np.ndarray]:
+    return [np.flatnonzero(tile[side].to_numpy()) for side in ("home", "partner")]
+
+
 def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
     """They are first scaled by a power of two, which is exact and keeps the squares in range."""
     values = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
     values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
     return values / np.sqrt((values**2).sum(axis=1, keepdims=True))
-
-
-def _rotate(units: np.ndarray) -> np.ndarray:
-    """A fixed random rotation: twice over, flip some signs and take the Hartley transform, which is orthogonal."""
-    for signs in np.random.default_rng(0).choice([-1.0, 1.0], (2, units.shape[1])):
-        spectrum = np.fft.fft(units * signs, norm="ortho")
-        units = spectrum.real - spectrum.imag
-    return units
-
-
-def _blocks(length: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The first coordinate of each block, and its share of the squared distance."""
-    starts = np.arange(0, length, BLOCK)
-    return starts, (2 - 2 * threshold) * np.diff(starts, append=length) / length

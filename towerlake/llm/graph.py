@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from towerlake.llm.batches import bounds_of
 from towerlake.sources.scratch import materialize, materialized
 
 TALLY_SCHEMA = "node long, n_links long, a long, b long"
@@ -59,6 +60,20 @@ class LinkTally:
     def add(self, rows: np.ndarray, partners: np.ndarray) -> None:
         """Count each partner's copies as links of its row, and join the two."""
         np.add.at(self.links, rows, self._copies[partners])
+        self.join(rows, partners)
+
+    def add_leading(self, rows: np.ndarray, partners: np.ndarray, counts: np.ndarray) -> None:
+        """`add` to each of some distinct rows the first ``counts`` partners but itself, without listing the pairs."""
+        if counts.any():
+            places = np.full(len(self.roots), len(partners))
+            places[partners] = np.arange(len(partners))
+            self.links[rows] += bounds_of(self._copies[partners])[counts] - self._copies[rows] * (places[rows] < counts)
+            # Every such row reaches the first partner, and one of them reaches all that any does.
+            linked = np.concatenate([rows[counts > 0], partners[: counts.max()]])
+            self.join(linked, np.full(len(linked), partners[0]))
+
+    def join(self, rows: np.ndarray, partners: np.ndarray) -> None:
+        """Put each row into one group with its partner."""
         while (apart := self.roots[rows] != self.roots[partners]).any():
             rows, partners = rows[apart], partners[apart]
             ends = self.roots[rows], self.roots[partners]

@@ -4,16 +4,18 @@ The Jaccard distance, 1 - similarity, obeys the triangle inequality. Pivots spli
 each set is at home in that of its nearest pivot. A set within the radius r of one at home there is at most 2r farther
 from that pivot than from its own, so the sets in this window are replicated into it. Every new region is then joined
 alone, recursively: by Spark while it is too large for a task, then within a task. Once a region is small, or pivots no
-longer shrink it, a set is compared only with those that lie within r of its own distance from one last pivot.
-`towerlake.llm.jaccard_regions` finds the regions to start from.
+longer shrink it, the distances from one last pivot decide: two sets whose distances add up to r or less link, two whose
+distances differ by more than r do not, and only the others are compared. `towerlake.llm.jaccard_regions` finds the
+regions to start from, and `towerlake.llm.jaccard_cores` settles the bulk of a family of near copies in linear time.
 
 Words are split at ASCII white space, with A-Z lower-cased, and shingles are compared by 64-bit hashes. Equal sets are
 joined once, however many documents have them. A text of too few words is one shingle. A text that is null or has no
 word links with nothing, and so does a row without an id, whose ``component_id`` is null. Rows that repeat an id each
-keep their own set and share a component. Texts of any length count whole, and an empty table gives an empty result.
+keep their own set and share a component. Texts of any length count whole, other columns are ignored, and an empty table
+gives an empty result.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial, reduce
 from itertools import count, pairwise, repeat
@@ -24,32 +26,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from towerlake.llm.batches import bounds_of, chunks, list_bounds, lists_of, ranges, texts_of, words_of
+from towerlake.llm.batches import bounds_of, chunks, list_bounds, lists_of, ranges, run_sums, texts_of, words_of
 from towerlake.llm.graph import TALLY_SCHEMA, LinkTally, classes_of
+from towerlake.llm.jaccard_cores import PIVOTS, SLACK, draw_pivots, settle_cores
 from towerlake.llm.jaccard_regions import first_regions, loners
 from towerlake.llm.shingles import shingle_sets
 from towerlake.llm.tiles import join_in_tiles
 from towerlake.operators.joins import broadcast_if_small
 from towerlake.sources.scratch import materialize, materialized
 
-PIVOTS = 8
 # The load of a region is its shingles, with an allowance per set. One side of a task takes about this much.
 TASK_LOAD = 500_000
 SET_LOAD = 128
 LEAF_SETS = 16
 # A region is split only if that brings its cost down to this share.
 SHRINK = 0.75
-_SLACK = 1e-9
+# A region with more sets at home than this is searched for a core.
+FAMILY_SETS = 100
 
 
 @materialized
-def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8, task_load: int = TASK_LOAD) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, task_load: int = TASK_LOAD, count_links: bool = True
+) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the least id reachable by links) and ``n_links``.
 
     Args:
         width: The words in a shingle.
         threshold: The similarity, above 0 and up to 1, from which two documents link. It is applied in exact fractions.
         task_load: The shingles that a task takes on each side; it does not affect the result.
+        count_links: Without it ``n_links`` is left out, and sets that are known to be connected are not compared.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -70,20 +76,15 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8, task_l
     rows = sets.join(broadcast_if_small(first_regions(sets, least)), "node").drop("digest")
     start = {"region": F.col("region").cast("string"), "home": F.lit(True), "load": F.col("n_shingles") + SET_LOAD}
     rows = _split_large_regions(rows.withColumns(start), float(1 - least), task_load)
-    join = partial(_join_tile, threshold=least)
-    classes = classes_of(sets, materialize(join_in_tiles(rows, task_load, join, TALLY_SCHEMA)))
+    classes = classes_of(sets, materialize(_join_regions(rows, least, task_load, count_links)))
     joined = members.drop("shingles").join(classes, "digest", "left").unionByName(alone, allowMissingColumns=True)
-    return joined.select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    n_links = [F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []
+    return joined.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), *n_links)
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The documents without those that reach a smaller ``doc_id`` by links, with all their columns as they were."""
-    dropped = jaccard_join(docs, width, threshold).where("doc_id != component_id").select("doc_id")
+    dropped = jaccard_join(docs, width, threshold, count_links=False).where("doc_id != component_id").select("doc_id")
     return docs.join(broadcast_if_small(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
@@ -125,10 +126,7 @@ def _split_large_regions(rows: DataFrame, radius: float, task_load: int) -> Data
 
 def _voronoi(rows: DataFrame, radius: float, depth: int) -> DataFrame:
     """For each row, its nearest ``pivot``, where a home stays ``home``, and the others in whose window it lies."""
-    draw = F.xxhash64("node", F.lit(depth))
-    drawn = rows.where("home").groupBy("region", F.pmod(draw, F.lit(PIVOTS)).alias("slot"))
-    pivots = drawn.agg(F.min_by("shingles", draw).alias("shingles")).groupBy("region")
-    pivots = materialize(pivots.agg(F.collect_list("shingles").alias("pivots")))
+    pivots = materialize(draw_pivots(rows, depth).groupBy("region").agg(F.collect_list("shingles").alias("pivots")))
 
     def distance(pivot: Column) -> Column:
         common = F.size(F.array_intersect("shingles", pivot))
@@ -137,7 +135,7 @@ def _voronoi(rows: DataFrame, radius: float, depth: int) -> DataFrame:
     measured = rows.join(pivots, "region").withColumn("distances", F.transform("pivots", distance))
     spread = measured.select("region", "node", "home", "load", "distances", F.posexplode("distances"))
     nearest = F.array_min("distances")
-    return spread.where(F.col("col") - nearest <= 2 * radius + _SLACK).select(
+    return spread.where(F.col("col") - nearest <= 2 * radius + SLACK).select(
         "region",
         "node",
         F.col("pos").alias("pivot"),
@@ -146,6 +144,18 @@ def _voronoi(rows: DataFrame, radius: float, depth: int) -> DataFrame:
     )
 
 
+def _join_regions(rows: DataFrame, threshold: Fraction, task_load: int, count_links: bool) -> DataFrame:
+    """The reports of `LinkTally` on all links within the regions."""
+    rows, reports = rows.withColumn("partner", F.lit(True)), []
+    families = materialize(rows.where("home").groupBy("region").count().where(F.col("count") > FAMILY_SETS))
+    if not families.isEmpty():
+        families = broadcast_if_small(families)
+        arranged, settled = settle_cores(rows.join(families, "region", "semi"), float(1 - threshold), count_links)
+        rows, reports = rows.join(families, "region", "anti").unionByName(arranged), [settled]
+    join = partial(_join_tile, threshold=threshold, count_links=count_links)
+    return reduce(DataFrame.unionByName, reports, join_in_tiles(rows, task_load, join, TALLY_SCHEMA))
+
+
 class _Sets:
     """The sets of one task, with their shingles renumbered from 0."""
 
@@ -155,25 +165,37 @@ class _Sets:
         self._marks = np.zeros(len(distinct), np.uint8)
         self._sizes = np.diff(self._bounds)
 
-    def overlaps(self, rows: np.ndarray, others: np.ndarray, windows: Iterable[slice]) -> Iterator[tuple]:
-        """For each of the rows, the sizes of its intersections and of its unions with its window of the others."""
+    def overlaps_with(self, others: np.ndarray) -> Callable[[int, slice], tuple[np.ndarray, np.ndarray]]:
+        """A function that gives the sizes of a row's intersections and unions with a window of the others."""
         sizes = self._sizes[others]
         codes, bounds = self._codes[ranges(self._bounds[others], sizes)], bounds_of(sizes)
-        for row, window in zip(rows, windows, strict=False):
+
+        def overlaps(row: int, window: slice) -> tuple[np.ndarray, np.ndarray]:
             own, first = self._codes[self._bounds[row] : self._bounds[row + 1]], bounds[window.start]
             self._marks[own] = 1
             hits = self._marks.take(codes[first : bounds[window.stop]])
             common = np.add.reduceat(hits, bounds[window] - first, dtype=np.int64)
             self._marks[own] = 0
-            yield common, len(own) + sizes[window] - common
+            return common, len(own) + sizes[window] - common
+
+        return overlaps
 
     def distances(self, pivots: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The Jaccard distances, a row per pivot."""
-        overlaps = self.overlaps(pivots, others, repeat(slice(0, len(others))))
+        overlaps = map(self.overlaps_with(others), pivots, repeat(slice(0, len(others))))
         return np.array([1 - common / union for common, union in overlaps])
 
+    def distances_from_consensus(self, voters: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The Jaccard distances from the set of the shingles that most of the voters hold."""
+        held, votes = np.unique(self._codes[ranges(self._bounds[voters], self._sizes[voters])], return_counts=True)
+        consensus, sizes = held[2 * votes > len(voters)], self._sizes[others]
+        self._marks[consensus] = 1
+        common = run_sums(self._marks.take(self._codes[ranges(self._bounds[others], sizes)]), bounds_of(sizes))
+        self._marks[consensus] = 0
+        return 1 - common / (len(consensus) + sizes - common)
 
-def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
+
+def _join_tile(tile: pa.Table, threshold: Fraction, count_links: bool = True) -> pa.Table:
     sets, tally = _Sets(tile["shingles"].combine_chunks()), LinkTally(tile["copies"].to_numpy())
     radius = float(1 - threshold)
     regions = [(np.flatnonzero(tile["home"].to_numpy()), np.flatnonzero(tile["partner"].to_numpy()))]
@@ -181,19 +203,44 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
         homes, partners = regions.pop()
         if not len(homes) or not len(partners):
             continue
+        pivots = homes[:: max(1, len(homes) // PIVOTS)][:PIVOTS]
         if len(homes) > LEAF_SETS:
-            pivots = homes[:: len(homes) // PIVOTS][:PIVOTS]
             nearest, distances = sets.distances(pivots, homes).argmin(axis=0), sets.distances(pivots, partners)
-            windows = distances - distances.min(axis=0) <= 2 * radius + _SLACK
+            windows = distances - distances.min(axis=0) <= 2 * radius + SLACK
             split = [(homes[nearest == pivot], partners[window]) for pivot, window in enumerate(windows)]
             if sum(len(inside) * len(near) for inside, near in split) <= SHRINK * len(homes) * len(partners):
                 regions.extend(split)
                 continue
-        (home_distances,), (distances,) = sets.distances(homes[:1], homes), sets.distances(homes[:1], partners)
-        partners, reach = partners[np.argsort(distances)], np.array([-radius - _SLACK, radius + _SLACK])
-        windows = [slice(*ends) for ends in np.searchsorted(np.sort(distances), home_distances[:, None] + reach)]
-        for row, window, (common, union) in zip(homes, windows, sets.overlaps(homes, partners, windows), strict=True):
-            near = partners[window]
+        distances = sets.distances_from_consensus(pivots, np.concatenate([homes, partners]))
+        windows = _undecided(tally, homes, partners, *np.split(distances, [len(homes)]), radius)
+        _compare(sets, tally, homes, *windows, threshold, count_links)
+    return tally.report(tile)
+
+
+def _undecided(
+    tally: LinkTally, homes: np.ndarray, partners: np.ndarray, own: np.ndarray, theirs: np.ndarray, radius: float
+) -> tuple[np.ndarray, list[slice]]:
+    """Tally the links that the distances from a pivot prove. Return the partners, and each home's window of the rest."""
+    partners, theirs = partners[np.argsort(theirs)], np.sort(theirs)
+    proven = np.searchsorted(theirs, radius - SLACK - own)
+    tally.add_leading(homes, partners, proven)
+    starts, stops = (np.searchsorted(theirs, own + side * (radius + SLACK)) for side in (-1, 1))
+    return partners, list(map(slice, np.maximum(starts, proven), np.maximum(stops, proven)))
+
+
+def _compare(
+    sets: _Sets,
+    tally: LinkTally,
+    homes: np.ndarray,
+    partners: np.ndarray,
+    windows: list[slice],
+    threshold: Fraction,
+    count_links: bool,
+) -> None:
+    overlaps = sets.overlaps_with(partners)
+    for row, window in zip(homes, windows, strict=True):
+        near = partners[window]
+        if (near != row if count_links else tally.roots[near] != tally.roots[row]).any():
+            common, union = overlaps(row, window)
             linked = near[(common * threshold.denominator >= union * threshold.numerator) & (near != row)]
             tally.add(np.full(len(linked), row), linked)
-    return tally.report(tile)

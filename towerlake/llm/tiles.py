@@ -11,37 +11,39 @@ from towerlake.sources.scratch import materialize
 
 
 def join_in_tiles(rows: DataFrame, limit: int, join: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Let every row that is at ``home`` in a ``region`` meet every row of that region exactly once.
+    """Let every row that is at ``home`` in a ``region`` meet every ``partner`` of that region exactly once.
 
-    A region whose load exceeds the limit is cut into tiles, each a share of its homes against a share of all its rows.
+    A region whose load exceeds the limit is cut into tiles, each a share of its homes against a share of its partners.
+    One that lacks either side reaches no task.
 
     Args:
-        rows: ``region``, ``home``, ``load``, a ``node`` that is unique in its region, and whatever ``join`` needs.
-        join: Gets one tile, in which the flags ``home`` and ``partner`` mark the two sides.
+        rows: ``region``, the two flags, ``load``, a ``node`` that is unique in its region, and whatever ``join`` needs.
+        join: Gets one tile, in which the flags mark the two sides.
     """
-    shares = rows.groupBy("region").agg(
-        F.ceil(F.sum(F.when(F.col("home"), F.col("load"))) / limit).cast("int").alias("home_shares"),
-        F.ceil(F.sum("load") / limit).cast("int").alias("partner_shares"),
-    )
-    large = broadcast_if_small(materialize(shares.where("partner_shares > 1")))
+    def shares_of(side: str) -> Column:
+        return F.ceil(F.sum(F.col("load") * F.col(side).cast("int")) / limit).cast("int").alias(f"{side}_shares")
+
+    shares = rows.groupBy("region").agg(shares_of("home"), shares_of("partner"))
+    unusual = broadcast_if_small(materialize(shares.where("home_shares != 1 OR partner_shares != 1")))
     home_shares, partner_shares = F.coalesce("home_shares", F.lit(1)), F.coalesce("partner_shares", F.lit(1))
-    home_share = F.pmod(F.xxhash64("node"), home_shares).cast("int")
-    partner_share = F.pmod(F.xxhash64("node"), partner_shares).cast("int")
+    home_share, partner_share = (
+        F.pmod(F.xxhash64("node"), F.greatest(count, F.lit(1))).cast("int") for count in (home_shares, partner_shares)
+    )
 
-    as_partner = F.transform(_below(home_shares), lambda share: _tile(share, partner_share))
-    as_home = F.transform(_below(partner_shares), lambda share: _tile(home_share, share))
-    tiles = F.when(F.col("home"), F.array_union(as_partner, as_home)).otherwise(as_partner)
-    placed = rows.join(large, "region", "left").select("*", F.inline(tiles))
+    as_partner = _for_each(F.when(F.col("partner"), home_shares), lambda share: _tile(share, partner_share))
+    as_home = _for_each(F.when(F.col("home"), partner_shares), lambda share: _tile(home_share, share))
+    placed = rows.join(unusual, "region", "left").select("*", F.inline(F.array_union(as_partner, as_home)))
     sides = {
         "home": F.col("home") & (F.col("tile_row") == home_share),
-        "partner": F.col("tile_column") == partner_share,
+        "partner": F.col("partner") & (F.col("tile_column") == partner_share),
     }
     placed = placed.withColumns(sides).drop("home_shares", "partner_shares")
     return placed.groupBy("region", "tile_row", "tile_column").applyInArrow(lambda tile: join(tile), schema)
 
 
-def _below(count: Column) -> Column:
-    return F.sequence(F.lit(0), count - 1)
+def _for_each(count: Column, make: Callable[[Column], Column]) -> Column:
+    """An array of ``make`` of each number below the count, which is empty for null."""
+    return F.transform(F.array_repeat(F.lit(0), F.coalesce(count, F.lit(0))), lambda _, number: make(number))
 
 
 def _tile(row: Column, column: Column) -> Column:
