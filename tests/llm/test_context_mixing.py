@@ -1,7 +1,8 @@
 import math
 import random
+import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,13 @@ def test_word_counts_are_exact_and_familiar_text_costs_least(spark):
     # Deliberately scrambled text, which the model should find unlikely.
     scrambled = "".join(random.Random(0).sample(prose(900, 300), len(prose(900, 300))))
     rows = [*enumerate([*ODD_TEXTS, *(prose(n, 200) for n in range(50))]), (3, "one"), (None, "no id")]
-    rows += [(900, prose(900, 300)), (901, scrambled), (902, prose(900, 300).replace("k", "K")), (903, None)]
+    rows += [(900, prose(900, 300)), (901, scrambled), (902, prose(900, 300).replace("k", "K")), (903, None), (904, "")]
     found = context_mixing.score_texts(documents(spark, rows), F.col("doc_id") >= 900, common_words=200).collect()
     assert_counts_are_right(rows, found, lambda doc_id: (doc_id or 0) >= 900)
     cost = {row.doc_id: row.bits_per_byte for row in found}
     assert cost[900] < 2.2 < 5 < cost[901]
-    assert cost[900] == cost[902] and cost[903] == cost[0] == cost[1]
+    # The two empty training texts each leave themselves out of the counts, so they cost more than the held-out ones.
+    assert cost[900] == cost[902] and cost[903] == cost[904] < cost[0] == cost[1]
 
 
 def test_the_model_gives_a_distribution_and_learning_improves_it(spark):
@@ -49,34 +51,84 @@ def test_the_model_gives_a_distribution_and_learning_improves_it(spark):
     ).sum()
 
 
-def bit_contexts(text):
-    """For each bit of the text and of its end: its place, its value, and what each predictor knows before it."""
-    for event in context_mixing.events_of(pa.array([text or ""]))[0].tolist():
-        for place in range(8):
-            before = (place, (event & 0xFF) >> 8 - place)
-            contexts = [(k, event & mask, *before) for k, mask in enumerate(context_mixing.CONTEXTS.tolist())]
-            yield place, event >> 7 - place & 1, contexts
-
-
-def test_scores_follow_from_the_exact_counts_of_each_context(spark, monkeypatch, many_partitions):
-    # Made-up random characters, which have so many contexts that some would share a slot in a hashed table.
-    chance = random.Random(1)
-    noise = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz0123456789 é漢\0", k=1000)) for _ in range(14)]
-    rows = [*enumerate([*noise[:12], prose(0, 300), None]), *enumerate([*noise[11:], prose(1, 50), "\0" * 9], 900)]
-    training = [(doc_id, text) for doc_id, text in rows if doc_id < 900]
-    seen = Counter((key, bit) for _, text in training for _, bit, keys in bit_contexts(text) for key in keys)
+def symbols_of(text):
+    return (text or "").encode().lower() + b"\xff"
+
+
+def bit_contexts(before, byte):
+    """For each bit of a byte: its place, the bits so far behind a leading 1, its value, and each predictor's context."""
+    recent = (b"\xff" * 4 + before[-7:])[-7:]
+    word = re.search(rb"[\xff\x20\x09-\x0d]?[^\xff\x20\x09-\x0d]*\Z", recent)[0]
+    contexts = [int.from_bytes(recent[len(recent) - size :]) for size in (0, 1, 2, 3, 4, max(4, len(word)))]
+    for place in range(8):
+        node = (byte | 0x100) >> 8 - place
+        yield place, node, byte >> 7 - place & 1, [(predictor, own, node) for predictor, own in enumerate(contexts)]
+
+
+def chance_of(byte, before, seen, mixer, is_counted):
+    """The shared model's chance of a byte, bit by bit."""
+    chance = 1
+    for place, node, bit, contexts in bit_contexts(before, byte):
+        counts = [[seen[key, value] - (is_counted and value == bit) + 0.1 for value in (0, 1)] for key in contexts]
+        odds = [math.log(ones / zeros) for zeros, ones in counts]
+        inputs = [*odds, *(own * sum(both) / (sum(both) + 8) for own, both in zip(odds, counts)), 1]
+        weights = mixer.weights[:, 8 * sum(sum(both) > 0.5 for both in counts) + place].tolist()
+        mixed = min(max(np.dot(weights, inputs), -12), 11.999)
+        refined = mixed + np.interp(mixed, range(-12, 13), mixer.corrections[25 * node : 25 * node + 25])
+        chance /= 1 + math.exp(-refined if bit else refined)
+    return chance
+
+
+def bits_of(text, seen, mixer, is_counted):
+    """Walk through a text, guessing from its own past and learning from each guess."""
+    data, followers, run, total = symbols_of(text), {}, 0, 0
+    observed, expected = (defaultdict(lambda: [2, 2]) for _ in range(2))
+    for at, byte in enumerate(data):
+        before, gate = data[max(0, at - 12) : at], min(run.bit_length(), 6)
+        chance, guess = chance_of(byte, before, seen, mixer, is_counted), followers.get(before)
+        if guess is not None:
+            usual, (wrong, right), (due_wrong, due_right) = (
+                chance_of(guess, before, seen, mixer, is_counted), observed[gate], expected[gate]
+            )
+            odds = usual / (1 - usual) * (right / wrong) / (due_right / due_wrong)
+            chance = odds / (1 + odds) if byte == guess else chance / (1 - usual) / (1 + odds)
+            observed[gate][byte == guess] += 1
+            expected[gate] = [due_wrong + 1 - usual, due_right + usual]
+        followers[before], run, total = byte, (run + 1) * (byte == guess), total - math.log2(chance)
+    return total
+
+
+def noise(seed, length):
+    """Made-up random characters, which have so many contexts that some would share a slot in a hashed table."""
+    return "".join(random.Random(seed).choices("abcdefghijklmnopqrstuvwxyz0123456789 é漢\0", k=length))
+
+
+def test_scores_are_those_of_a_walk_through_each_text_bit_by_bit(spark, monkeypatch, many_partitions):
+    echoes = "".join(f"{prose(5, 12)} {noise(n, n % 3)}" for n in range(9))
+    training = list(enumerate([*(noise(n, 1000) for n in range(12)), prose(0, 300), echoes, None]))
+    rows = [*training, *enumerate([*(noise(n, 1000) for n in (11, 12)), prose(1, 50), echoes[::-1], "\0" * 90], 900)]
+    seen = Counter(
+        (key, bit)
+        for data in (symbols_of(text) for _, text in training)
+        for at, byte in enumerate(data)
+        for _, _, bit, keys in bit_contexts(data[:at], byte)
+        for key in keys
+    )
     monkeypatch.setattr(context_mixing, "SHARD_EVENTS", 4000)
     *_, mixer = context_mixing.train(documents(spark, training))
-    found = context_mixing.score_texts(documents(spark, rows), F.col("doc_id") >= 900).collect()
+    found = context_mixing.score_texts(documents(spark, rows), F.col("doc_id") >= 900, common_events=300).collect()
     assert len(found) == len(rows)
     for row in found:
-        places, bits, contexts = zip(*bit_contexts(dict(rows)[row.doc_id]), strict=True)
-        counts = np.array([[complex(seen[key, 0], seen[key, 1]) for key in keys] for keys in contexts], np.complex64)
-        nodes = np.array([1 << place | keys[0][3] for place, keys in zip(places, contexts, strict=True)])
-        inputs, gates = context_mixing._inputs(counts.reshape(-1, 8, len(context_mixing.CONTEXTS)).T)
-        odds, *_ = context_mixing._refine(context_mixing._mix(inputs, gates, mixer), nodes.reshape(-1, 8).T, mixer)
-        cost = np.log2(1 + np.exp(np.where(bits, -odds.T.ravel(), odds.T.ravel()))).sum()
-        assert row.bits_per_byte == pytest.approx(cost / (len(bits) / 8), rel=1e-5)
+        text = dict(rows)[row.doc_id]
+        cost = bits_of(text, seen, mixer, is_counted=not row.held_out)
+        assert row.bits_per_byte == pytest.approx(cost / len(symbols_of(text)), rel=1e-5)
+
+
+def test_noise_costs_more_than_prose_in_both_folds_and_what_a_text_repeats_gets_cheap(spark):
+    rows = [*((n, prose(n, 200)) for n in range(60)), (100, noise(1, 2000)), (101, noise(2, 2000))]
+    found = context_mixing.score_texts(documents(spark, [*rows, (105, noise(3, 40) * 200)]), F.col("doc_id") % 5 == 0)
+    cost = dict(found.select("doc_id", "bits_per_byte").collect())
+    assert cost[105] < 0.2 and max(cost[n] for n in range(60)) < 2.5 < 4.5 < min(cost[100], cost[101])
 
 
 def test_scores_are_the_same_whether_costs_are_broadcast_or_joined(spark, many_partitions):

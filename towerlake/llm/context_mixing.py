@@ -10,11 +10,14 @@ with the corpus, and a task is sent only the contexts of its own shard. The mixe
 steps over a stream of the training bytes in which each byte is first taken out of the counts, so they learn how the
 predictors do on unseen text. Shards of the stream learn side by side and are averaged.
 
-The model is then frozen, so that a score does not depend on which texts share a task, and a byte in a given context is
-predicted once. The commonest of these costs are looked up where the texts lie and the others are joined.
+Every text starts from that shared model, so a score does not depend on which texts share a task, and a byte in a given
+context is predicted once. The commonest of these costs are looked up where the texts lie and the others are joined. A
+byte of a training text is again taken out of the counts first, or noise would predict itself. The last stage,
+`towerlake.llm.match_model`, goes on learning along each text.
 
 Every input row gives one output row, also if it is repeated or has a null id. A null text counts as empty and costs
-only its end. Texts of any length are scored whole. Without training texts every bit costs one bit.
+only its end. Texts of any length are scored whole, other columns are ignored, and an empty table gives an empty result.
+Without training texts every bit that repeats nothing costs one bit.
 """
 
 import math
@@ -26,10 +29,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from towerlake.llm.batches import bounds_of, chunks, lists_of, run_sums, texts_of, utf8_of
+from towerlake.llm import match_model
+from towerlake.llm.batches import bounds_of, chunks, cuts, list_bounds, lists_of, run_sums, texts_of, utf8_of
 from towerlake.llm.unigrams import COMMON_WORDS, commonest, count_words, finish_scores, share_common_words, tally
 from towerlake.sources.scratch import materialize, materialized
 
@@ -79,21 +83,26 @@ def score_texts(
     texts = texts_of(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = texts.where(~F.col("held_out"))
     model = train(training)
-    events = _stored_sums(model.events.unionByName(_partial_events(texts.where("held_out"))), "event")
-    costs = materialize(event_costs(events, model))
+    unseen = _stored_sums(_partial_events(texts.where("held_out")), "event").withColumn("held_out", F.lit(True))
+    costs = materialize(event_costs(model.events.withColumn("held_out", F.lit(False)).unionByName(unseen), model))
     unigrams = count_words(training)
     shared = {"costs": _share_common_costs(costs, common_events), "common": share_common_words(unigrams, common_words)}
     scored = texts.mapInArrow(
         partial(_score, **shared),
         "doc_id long, held_out boolean, bits double, n_bytes long, rare_events array<long>, "
+        "outcomes array<byte>, guess_costs array<float>, rare_guesses array<long>, "
         "n_tokens long, n_known long, log_counts double, rare array<string>",
     )
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-    rare = scored.select("row", F.explode("rare_events").alias("event")).join(costs, "event")
-    rare_bits = rare.groupBy("row").agg(F.sum("cost").alias("rare_bits"))
-    scores = finish_scores(scored.drop("rare_events"), unigrams).join(rare_bits, "row", "left")
-    bits = F.col("bits") + F.coalesce("rare_bits", F.lit(0.0))
-    return scores.select(
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "cost")))["cost"]
+    scores = (
+        finish_scores(scored.drop("rare_events", "rare_guesses"), unigrams)
+        .join(_priced(scored, "rare_events", costs).agg(F.sum("cost").alias("rare_bits")), "row", "left")
+        .join(_priced(scored, "rare_guesses", costs).agg(in_order.alias("rare_costs")), "row", "left")
+    )
+    saved = F.arrow_udf(_bits_saved, "double")("outcomes", "guess_costs", "rare_costs")
+    bits = F.col("bits")
+    return scores.withColumn("bits", bits + F.coalesce("rare_bits", F.lit(0.0)) - saved).select(
         "doc_id",
         "held_out",
         "n_tokens",
@@ -125,11 +134,11 @@ def train(docs: DataFrame) -> Model:
 
 
 def event_costs(events: DataFrame, model: Model) -> DataFrame:
-    """Add its ``cost`` in bits to each distinct ``event``, whether or not the model has seen it."""
+    """Add its ``cost`` in bits to each ``event``. One that is not ``held_out`` is among those that the model counted."""
     mixer = model.mixer
 
     def add_costs(shard: pa.Table, known: pa.Table) -> pa.Table:
-        costs = costs_of(shard["event"].to_numpy().view(np.uint64), known, mixer)
+        costs = costs_of(shard["event"].to_numpy().view(np.uint64), known, mixer, ~shard["held_out"].to_numpy())
         return shard.drop_columns("shard").append_column("cost", pa.array(costs))
 
     return _in_shards(events, model.counts, add_costs, f"{events.schema.toDDL()}, cost float")
@@ -152,14 +161,19 @@ def events_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(events, padding.ravel()), bounds + np.arange(len(bounds))
 
 
-def costs_of(events: np.ndarray, counts: pa.Table, mixer: Mixer) -> np.ndarray:
-    """The bits that the frozen model spends on the byte of each event, given the counts of the events' contexts."""
+def costs_of(events: np.ndarray, counts: pa.Table, mixer: Mixer, is_counted: np.ndarray | bool = False) -> np.ndarray:
+    """The bits that the shared model spends on the byte of each event, given the counts of the events' contexts.
+
+    Args:
+        is_counted: For each event, whether the counts hold this very occurrence, which is then left out.
+    """
+    is_counted = np.broadcast_to(is_counted, len(events))
     tables, slots = _bit_counts(events, counts)
     costs = np.empty(len(events), np.float32)
     for start in range(0, len(events), _PREDICT_EVENTS):
         part = slice(start, start + _PREDICT_EVENTS)
         bits, nodes = _bits_of(events[part])
-        inputs, gates = _inputs(_counts(tables, slots[:, part]))
+        inputs, gates = _inputs(_counts(tables, slots[:, part]) - _as_counts(bits) * is_counted[part])
         refined, *_ = _refine(_mix(inputs, gates, mixer), nodes, mixer)
         costs[part] = np.log1p(np.exp(np.where(bits, -refined, refined))).sum(axis=0) / math.log(2)
     return np.ceil(costs / _COST_UNIT) * _COST_UNIT
@@ -184,8 +198,8 @@ def _in_shards(
 ) -> DataFrame:
     """Call ``work`` with each shard of distinct events and the counts of all their contexts.
 
-    A shard asks for a context once, so a frequent one is no hot key. The at most 256 events of a longest context share
-    a shard, so the largest predictor's counts are sent only once.
+    A shard asks for a context once, so a frequent one is no hot key. The events of a longest context share a shard, so
+    the largest predictor's counts are sent only once.
     """
     shard = F.pmod(F.xxhash64(F.shiftright("event", 8)), F.lit(events.count() // SHARD_EVENTS + 1))
     wanted = events.select(shard.alias("shard"), _contexts()).distinct()
@@ -231,6 +245,10 @@ def _counts(tables: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(tables.take(slots, axis=0).swapaxes(1, 2))
 
 
+def _as_counts(bits: np.ndarray) -> np.ndarray:
+    return np.where(bits, 1j, 1).astype(np.complex64)
+
+
 def _inputs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The mixer's inputs: each predictor's log odds, plain and weighted by its evidence, and a bias. Also the gates."""
     zeros, ones = counts.real + np.float32(0.1), counts.imag + np.float32(0.1)
@@ -271,8 +289,7 @@ def _learn(shard: pa.Table, known: pa.Table, mean_count: float) -> pa.Table:
     for start in range(0, len(stream), _STEP_EVENTS):
         step = stream[start : start + _STEP_EVENTS]
         bits, nodes = _bits_of(events[step])
-        others = _counts(tables, slots[:, step]) - np.where(bits, 1j, 1).astype(np.complex64)
-        inputs, gates = _inputs(others)
+        inputs, gates = _inputs(_counts(tables, slots[:, step]) - _as_counts(bits))
         mixed = _mix(inputs, gates, mixer)
         refined, cells, upper = _refine(mixed, nodes, mixer)
         weight = counts[step] / turns[step] / mean_count
@@ -310,47 +327,87 @@ def _event_batch(events: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
 
 
 def _share_common_costs(costs: DataFrame, limit: int) -> Broadcast:
-    """Broadcast as many common events as the limit allows, sorted, and their costs."""
-    common = commonest(costs, limit).select("event", "cost").toArrow()
-    events = common["event"].to_numpy().view(np.uint64)
-    order = np.argsort(events)
-    return costs.sparkSession.sparkContext.broadcast((events[order], common["cost"].to_numpy()[order]))
-
+    """Broadcast as many common events as the limit allows, with their costs."""
+    common = commonest(costs, limit).select("event", "held_out", "cost").toArrow()
+    return costs.sparkSession.sparkContext.broadcast(common.combine_chunks())
 
-def _score(batches: Iterator[pa.RecordBatch], costs: Broadcast, common: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Per text the ``bits`` of its common events, and the others as ``rare_events``, which count as 0 until joined.
 
-    Each place of the memory holds the last event that was hashed to it, with its cost.
-    """
-    common_events, common_costs = costs.value
+def _priced(scored: DataFrame, events: str, costs: DataFrame) -> GroupedData:
+    """By ``row``: the ``cost`` of each element of a column of events, and its place ``pos`` in it."""
+    elements = scored.select("row", "held_out", F.posexplode(events).alias("pos", "event"))
+    return elements.join(costs, ["event", "held_out"]).groupBy("row")
 
-    def look_up(events: np.ndarray) -> np.ndarray:
-        found, at = np.zeros(len(events), np.float32), np.searchsorted(common_events, events)
-        is_common = at < np.searchsorted(common_events, events, "right")
-        found[is_common] = common_costs[at[is_common]]
-        return found
 
-    known = np.zeros(1 << _MEMORY_BITS, np.uint64)
-    known_costs = np.full(len(known), look_up(known[:1])[0], np.float32)
+class _CommonCosts:
+    """Gives the cost of a common event and 0 for any other. Each place of its memory holds the last one hashed to it."""
 
-    def places_of(events: np.ndarray) -> np.ndarray:
-        return (events * np.uint64(0x9E3779B97F4A7C15) >> 64 - _MEMORY_BITS).view(np.int64)
+    def __init__(self, common: pa.Table) -> None:
+        events = common["event"].to_numpy().view(np.uint64)
+        order = np.argsort(events)
+        self._events, self._costs = events[order], common["cost"].to_numpy()[order]
+        self._bits = min(_MEMORY_BITS, len(events).bit_length() + 3)
+        self._known = np.zeros(1 << self._bits, np.uint64)
+        self._known_costs = np.full(len(self._known), self._search(self._known[:1])[0], np.float32)
 
-    def bits_of_texts(texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
-        events, bounds = events_of(texts)
-        places = places_of(events)
-        found, missed = known_costs.take(places), np.flatnonzero(known.take(places) != events)
+    def of(self, events: np.ndarray) -> np.ndarray:
+        """The cost of each event."""
+        places = self._places(events)
+        found, missed = self._known_costs.take(places), np.flatnonzero(self._known.take(places) != events)
         new, which = np.unique(events[missed], return_inverse=True)
-        new_costs = look_up(new)
+        new_costs = self._search(new)
         found[missed] = new_costs[which]
-        known[places_of(new)], known_costs[places_of(new)] = new, new_costs
-        rare = np.flatnonzero(found == 0)
-        return run_sums(found, bounds), lists_of(events[rare].view(np.int64), np.searchsorted(rare, bounds))
+        self._known[self._places(new)], self._known_costs[self._places(new)] = new, new_costs
+        return found
+
+    def _search(self, events: np.ndarray) -> np.ndarray:
+        found, at = np.zeros(len(events), np.float32), np.searchsorted(self._events, events)
+        is_common = at < np.searchsorted(self._events, events, "right")
+        found[is_common] = self._costs[at[is_common]]
+        return found
+
+    def _places(self, events: np.ndarray) -> np.ndarray:
+        return (events * np.uint64(0x9E3779B97F4A7C15) >> 64 - self._bits).view(np.int64)
 
+
+def _score(batches: Iterator[pa.RecordBatch], costs: Broadcast, common: Broadcast) -> Iterator[pa.RecordBatch]:
+    prices = [_CommonCosts(costs.value.filter(pc.equal(costs.value["held_out"], fold))) for fold in (False, True)]
     for chunk in chunks(batches):
-        bits, rare = zip(*(bits_of_texts(part["text"]) for part in chunks([chunk], _CHUNK_BYTES)), strict=True)
-        n_bytes = pc.binary_length(chunk["text"]).to_numpy() + np.int64(1)
-        own = {"bits": np.concatenate(bits), "n_bytes": n_bytes, "rare_events": pa.concat_arrays(rare)}
+        chunk = chunk.sort_by("held_out")
+        n_training = chunk["held_out"].false_count
+        parts = [
+            _measure(part["text"], price)
+            for fold, price in zip([chunk[:n_training], chunk[n_training:]], prices, strict=True)
+            for part in chunks([fold], _CHUNK_BYTES)
+        ]
+        own = {name: pa.concat_arrays([part[name] for part in parts]) for name in parts[0]}
         yield pa.record_batch(
             {"doc_id": chunk["doc_id"], "held_out": chunk["held_out"], **own, **tally(chunk["text"], common)}
         )
+
+
+def _measure(texts: pa.Array, prices: _CommonCosts) -> dict[str, pa.Array]:
+    """Per text the ``bits`` of its common events, and its guesses. Rare events are listed, and cost 0 until joined."""
+    events, bounds = events_of(texts)
+    found, guesses = prices.of(events), match_model.guesses_in(events.astype(np.uint8), bounds)
+    rare, is_rare_guess = np.flatnonzero(found == 0), found[guesses.source] == 0
+
+    def per_text(values: np.ndarray, places: np.ndarray) -> pa.ListArray:
+        return lists_of(values, np.searchsorted(places, bounds))
+
+    return {
+        "bits": pa.array(run_sums(found, bounds)),
+        "n_bytes": pa.array(np.diff(bounds)),
+        "rare_events": per_text(events[rare].view(np.int64), rare),
+        "outcomes": per_text(guesses.outcome, guesses.at),
+        "guess_costs": per_text(found[guesses.source], guesses.at),
+        "rare_guesses": per_text(events[guesses.source[is_rare_guess]].view(np.int64), guesses.at[is_rare_guess]),
+    }
+
+
+def _bits_saved(outcomes: pa.Array, guess_costs: pa.Array, rare_costs: pa.Array) -> pa.Array:
+    saved = [np.empty(0)]
+    for run in cuts(np.diff(list_bounds(outcomes)), _CHUNK_BYTES):
+        costs = guess_costs[run].flatten().to_numpy().copy()
+        costs[costs == 0] = rare_costs[run].flatten().to_numpy()
+        saved.append(match_model.bits_saved(outcomes[run].flatten().to_numpy(), costs, list_bounds(outcomes[run])))
+    return pa.array(np.concatenate(saved))
