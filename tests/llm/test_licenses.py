@@ -1,9 +1,12 @@
 import random
 import re
+import time
+from itertools import pairwise
 
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of
+from tests.spying import parquet_writes
 from towerlake.llm import licenses, queries
 from towerlake.llm.license_templates import TEMPLATES
 
@@ -44,6 +47,54 @@ def test_an_edited_notice_is_found_with_its_exact_containment(spark):
         assert [match.containment for match in row.matches] == expected
 
 
+def test_a_version_that_no_template_has_gives_only_the_family(spark):
+    notice = dict(TEMPLATES)
+    cases = {
+        "under the GNU General Public License, version 1": "GPL-like",
+        "under the GNU General Public License, version of your choice": "GPL-like",
+        "under the GNU Affero General Public License, version 1": "AGPL-like",
+        "under the GNU Lesser General Public License, version 2 only": "LGPL-like",
+        notice["GPL-3.0"].replace("version 3", "version 1"): "GPL-like",
+        notice["Apache-2.0"].replace("2.0", "1.1"): "Apache-like",
+        notice["GPL-3.0"].replace("This program", "This library"): "GPL-3.0",
+    }
+    assert [row.licenses for row in scanned(spark, cases)] == [[name] for name in cases.values()]
+
+
+def test_edited_notices_get_the_containment_of_sliding_every_template_over_every_place(spark):
+    def words_in(text):
+        return re.findall(r"[^\W_]+", text.lower())
+
+    def best_containment(text):
+        words, found = words_in(text), [0]
+        for wording in (words_in(template) for _, template in notices):
+            wanted, room = set(pairwise(wording)), int(len(wording) * 0.15)
+            spans = (words[max(0, at - room) : at + len(wording) + room] for at in range(len(words)))
+            found += [len(wanted.intersection(pairwise(span))) / len(wanted) for span in spans]
+        return [max(found)] if max(found) >= 0.85 else []
+
+    # Deliberately damaged copies: words are dropped, replaced or added.
+    chance, notices, texts = random.Random(1), [("any", text) for _, text in TEMPLATES if len(text) > 150], []
+    for seed in range(200):
+        words = words_in(chance.choice(notices)[1])
+        for at in chance.sample(range(len(words)), seed % 6):
+            words[at : at + chance.randint(0, 1)] = ["other"] * chance.randint(0, 1)
+        texts.append(" ".join([prose(seed, seed % 13), *words, prose(seed, seed % 7)]))
+    expected = list(map(best_containment, texts))
+    assert [[match.containment for match in row.matches] for row in scanned(spark, texts, templates=notices)] == expected
+    assert [] in expected and [1] in expected
+
+
+def test_time_grows_no_faster_than_the_notices_of_one_text(spark):
+    def seconds(notices):
+        start = time.perf_counter()
+        (row,) = scanned(spark, ["All rights reserved. " * notices])
+        assert [match.first_word for match in row.matches] == list(range(0, 3 * notices, 3))
+        return time.perf_counter() - start
+
+    assert 10 * seconds(4_000) > seconds(40_000)
+
+
 @pytest.mark.parametrize("threshold", [0.6, 0.85, 1.0])
 def test_the_bands_reach_the_recall(threshold):
     for scale in licenses.SCALES:
@@ -72,6 +123,8 @@ def test_odd_rows_near_misses_and_an_empty_table(spark):
 def test_the_query_finds_the_license_lines_without_python(spark, data_dir):
     docs = queries.read_table(spark, data_dir, "documents").collect()
     expected = {doc.doc_id: sorted(name for line, name in LINES.items() if line in doc.text) for doc in docs}
-    found = queries.license_scan(spark, data_dir)
+    with parquet_writes() as writes:
+        found = queries.license_scan(spark, data_dir)
+    assert not any(re.search("Python|Pandas|Arrow", write.plan) for write in writes)
     assert any(expected.values()) and dict(found.select("doc_id", "licenses").collect()) == expected
     assert not re.search("Python|Pandas|Arrow", found._jdf.queryExecution().executedPlan().toString())

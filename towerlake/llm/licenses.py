@@ -5,19 +5,24 @@ summed up in MinHash bands, which are looked up among the bands of all windows o
 template would begin. It is a match if enough of the template's shingles occur about there, and if no better match
 covers the same words. Everything is built from Spark's own functions.
 
+Licenses of one family may differ in a single word. A match therefore gets its license's name only if it has most of the
+shingles that give the version, and most of those that tell the template from each relative. Otherwise it names just the
+family, as in ``GPL-like``.
+
 Short templates are found through narrow windows and long ones through wide windows, with as many bands as it takes to
 retrieve a window that keeps the share ``threshold`` of its shingles with the probability `RECALL`. A verbatim copy has
 a window equal to one of its template's and is always retrieved.
 
 Every input row gives one output row. A text that is null, empty or too short has no license, and texts of any length
-are scanned whole. Null and repeated ids are allowed. Of equally good matches the longer template wins, then the place
-that more bands voted for. Other columns are left out, and an empty table gives an empty result.
+are scanned whole. Null and repeated ids are allowed. A named match is better than one of a family, and then one of
+higher containment. Ties go to the longer template, the place that more bands voted for, the template that is listed
+first, and the earlier place. Other columns are left out, and an empty table gives an empty result.
 """
 
 import json
 import math
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,7 +66,7 @@ SCALES = (Scale(width=2, stride=1, rows=4), Scale(width=8, stride=4, rows=3))
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.85
 ) -> DataFrame:
-    """Per document: ``doc_id``, its ``licenses`` in alphabetical order, and their ``matches``.
+    """Per document: ``doc_id``, its ``licenses`` in alphabetical order, and their ``matches`` in the text's order.
 
     A match has its ``license``, the ``containment`` of the template, and the ``first_word`` and ``n_words`` it covers.
 
@@ -70,13 +75,14 @@ def scan_licenses(
         threshold: The share of a template's shingles that must be present.
     """
     known, texts = _templates(docs.sparkSession, templates), texts_of(docs)
-    hits = reduce(DataFrame.unionByName, (_retrieve(texts, known, scale, threshold) for scale in SCALES))
+    hits = _retrieve(texts, known, threshold)
     hits = broadcast_if_small(materialize(hits.groupBy(hits.columns).agg(F.count("*").alias("votes"))))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     same_text = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_text"))
     # A text is split into words once, however many hits it has.
     suspects = texts.join(hits, same_text, "semi").select("doc_id", "text_hash", _words("text").alias("words"))
-    matches = _best_matches(_verify(suspects.join(hits, same_text).join(F.broadcast(known), "template"), threshold))
+    verified = materialize(_verify(suspects.join(hits, same_text).join(F.broadcast(known), "template"), threshold))
+    matches = _best_matches(verified, longest=known.agg(F.max(F.size("wording"))).first()[0] or 1)
     found = F.coalesce("matches", F.array().cast(matches.schema["matches"].dataType))
     names = F.array_sort(F.array_distinct(found["license"]))
     everything = texts.drop("text").join(matches, same_text, "left")
@@ -93,10 +99,27 @@ def _templates(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Dat
     known = known.withColumn("wanted", F.array_distinct(_shingles(F.col("wording"))))
     if known.where(F.size("wording") <= SCALES[0].shortest()).count():
         raise ValueError("a template needs three words or more")
-    return known
+    widest = sum((F.size("wording") > scale.shortest()).cast("int") for scale in SCALES) - 1
+    return materialize(known.join(_telling_shingles(known), "template").withColumn("scale", widest))
+
 
+def _telling_shingles(known: DataFrame) -> DataFrame:
+    """Per template the sets ``telling``: the shingles of its version, and those that each of its relatives lacks.
 
-def _words(text: str) -> Column:
+    A relative is a template of another license that has at least half of its shingles.
+    """
+    numbers = _words(F.regexp_extract("license", r"-(\d+\.\d+)$", 1))
+    ending = F.filter(_shingles(F.col("wording")), lambda _, at: F.array_contains(numbers, F.get("wording", at + 1)))
+    held = known.select("template", "license", F.explode("wanted").alias("shingle"))
+    shared = held.join(held.toDF("relative", "other_license", "shingle"), "shingle").where("license != other_license")
+    pairs = shared.groupBy("template", "relative").count().join(known, "template").where("2 * count >= size(wanted)")
+    related = pairs.join(known.select("template", "wanted").toDF("relative", "theirs"), "relative")
+    sets = known.select("template", ending.alias("set"))
+    sets = sets.union(related.select("template", F.array_except("wanted", "theirs")))
+    return sets.groupBy("template").agg(F.collect_set(F.when(F.size("set") > 0, F.col("set"))).alias("telling"))
+
+
+def _words(text: Column | str) -> Column:
     """The hashes of a text's runs of letters and digits."""
     return F.transform(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0), lambda word: F.xxhash64(word))
 
@@ -108,28 +131,34 @@ def _shingles(words: Column) -> Column:
     )
 
 
-def _bands(rows: DataFrame, words: str, scale: Scale, stride: int, threshold: float) -> DataFrame:
-    """Add a row for each band of each window: the window's first word ``at``, and the band's ``key``."""
-    last = F.size(words) - scale.width - 1
-    windows = rows.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride)))))
-    word = [F.get(words, F.col("at") + offset) for offset in range(scale.width + 1)]
-    shingles = {f"shingle_{offset}": F.xxhash64(word[offset], word[offset + 1]) for offset in range(scale.width)}
-    banded = windows.withColumns(shingles).withColumn("band", F.explode(F.lit(list(range(scale.bands(threshold))))))
-    seeds = [F.col("band") * scale.rows + row for row in range(scale.rows)]
-    minima = [F.least(*(F.xxhash64(seed, shingle) for shingle in shingles)) for seed in seeds]
-    return banded.withColumn("key", F.xxhash64(*minima))
-
-
-def _retrieve(texts: DataFrame, known: DataFrame, scale: Scale, threshold: float) -> DataFrame:
-    """The places where a text may hold one of the templates that this is the widest scale for."""
-    length = F.size("wording") - 1
-    wider = [other.shortest() for other in SCALES if other.width > scale.width]
-    served = known.where((length >= scale.shortest()) & (length < min(wider, default=MAX_TEMPLATE_CHARS)))
-    index = _bands(served, "wording", scale, 1, threshold).select("key", "template", F.col("at").alias("offset"))
+def _bands(rows: DataFrame, words: str, threshold: float, every_window: bool) -> DataFrame:
+    """Add a row for each band of each window at a row's ``scale``: the window's first word ``at``, the band's ``key``."""
+    def by_scale(choose: Callable[[Scale], Column | int]) -> Column:
+        return F.coalesce(*(F.when(F.col("scale") == number, choose(scale)) for number, scale in enumerate(SCALES)))
+
+    def key(scale: Scale) -> Column:
+        seeds = [F.col("band") * scale.rows + row for row in range(scale.rows)]
+        own = list(shingles)[: scale.width]
+        return F.xxhash64(*(F.least(*(F.xxhash64(seed, shingle) for shingle in own)) for seed in seeds))
+
+    width, stride = by_scale(lambda scale: scale.width), by_scale(lambda scale: 1 if every_window else scale.stride)
+    last = F.size(words) - width - 1
+    windows = rows.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, stride))))
+    word = [F.get(words, F.col("at") + offset) for offset in range(SCALES[-1].width + 1)]
+    shingles = {f"shingle_{at}": F.when(width > at, F.xxhash64(*pair)) for at, pair in enumerate(pairwise(word))}
+    bands = by_scale(lambda scale: F.lit(list(range(scale.bands(threshold)))))
+    return windows.withColumns(shingles).withColumn("band", F.explode(bands)).withColumn("key", by_scale(key))
+
+
+def _retrieve(texts: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    """The places where a text may hold a template. Each template is sought at the widest scale that fits it."""
+    index = _bands(known, "wording", threshold, every_window=True)
+    index = index.select("key", "template", F.col("at").alias("offset"))
     words = texts.select(
         F.col("doc_id").alias("hit_id"), F.xxhash64("text").alias("hit_text"), _words("text").alias("words")
     )
-    hits = _bands(words, "words", scale, scale.stride, threshold).join(F.broadcast(index), "key")
+    scaled = words.withColumn("scale", F.explode(F.lit(list(range(len(SCALES))))))
+    hits = _bands(scaled, "words", threshold, every_window=False).join(F.broadcast(index), "key")
     return hits.select("hit_id", "hit_text", "template", (F.col("at") - F.col("offset")).alias("start"))
 
 
@@ -138,31 +167,37 @@ def _verify(candidates: DataFrame, threshold: float) -> DataFrame:
     length = F.size("wording")
     room = F.floor(length * (1 - threshold)).cast("int")
     first = F.greatest(F.col("start") - room, F.lit(0))
-    spans = candidates.withColumn("span", F.slice("words", first + 1, F.col("start") + length + room - first))
-    present = F.size(F.array_intersect("wanted", _shingles(F.col("span"))))
+    span = F.slice("words", first + 1, F.col("start") + length + room - first)
+    # Nothing is moved below a generator, so each span is cut before a row with all of a text's words could be copied.
+    spans = candidates.withColumn("span", F.explode_outer(F.array(span))).drop("words")
+    measured = spans.withColumn("present", F.array_intersect("wanted", _shingles(F.col("span"))))
+
+    containment = F.size("present") / F.size("wanted")
+    is_named = F.forall("telling", lambda own: 2 * F.size(F.array_intersect(own, "present")) > F.size(own))
+    family = F.concat(F.regexp_replace("license", r"-\d.*", ""), F.lit("-like"))
     match = F.struct(
-        "license",
-        (present / F.size("wanted")).alias("containment"),
+        F.when(is_named, F.col("license")).otherwise(family).alias("license"),
+        containment.alias("containment"),
         F.greatest("start", F.lit(0)).alias("first_word"),
         length.alias("n_words"),
     )
-    measured = spans.select("hit_id", "hit_text", "template", "votes", match.alias("match"))
-    return measured.where(F.col("match.containment") >= threshold)
-
+    rank = F.struct(~is_named, -containment, -length, -F.col("votes"), "template", "start")
+    contained = measured.where(containment >= threshold)
+    return contained.select(F.struct("hit_id", "hit_text").alias("text"), match.alias("match"), rank.alias("rank"))
 
-def _best_matches(verified: DataFrame) -> DataFrame:
-    """Per text, the matches that no better one overlaps by more than half their words."""
-    merits = {"gap": "match.containment", "shortness": "match.n_words", "doubt": "votes"}
-    rank = F.struct(*((-F.col(merit)).alias(name) for name, merit in merits.items()), "template", "match")
-    per_text = verified.groupBy("hit_id", "hit_text").agg(F.array_sort(F.collect_set(rank)).alias("ranked"))
 
-    def covers(better: Column, match: Column) -> Column:
-        end = F.least(better["first_word"] + better["n_words"], match["first_word"] + match["n_words"])
-        start = F.greatest(better["first_word"], match["first_word"])
-        return 2 * (end - start) > F.least(better["n_words"], match["n_words"])
+def _best_matches(verified: DataFrame, longest: int) -> DataFrame:
+    """Per text, the matches that no better one overlaps by more than half the shorter's words.
 
-    def keep(kept: Column, match: Column) -> Column:
-        return F.when(F.exists(kept, lambda better: covers(better, match)), kept).otherwise(F.array_append(kept, match))
-
-    none = F.array().cast("array<struct<license: string, containment: double, first_word: int, n_words: int>>")
-    return per_text.select("hit_id", "hit_text", F.aggregate(F.col("ranked.match"), none, keep).alias("matches"))
+    A text is cut into stretches of the ``longest`` template, and a match meets only those of its own and the next ones.
+    """
+    own, rival = F.col("match"), F.col("rival")
+    stretch = F.floor(own["first_word"] / longest)
+    rivals = verified.select("text", F.explode(F.sequence(stretch - 1, stretch + 1)), "match", "rank")
+    rivals = rivals.toDF("rival_text", "stretch", "rival", "rival_rank")
+    end = F.least(*(match["first_word"] + match["n_words"] for match in (own, rival)))
+    covers = 2 * (end - F.greatest(own["first_word"], rival["first_word"])) > F.least(own["n_words"], rival["n_words"])
+    is_near = (F.col("text") == F.col("rival_text")) & (stretch == F.col("stretch"))
+    best = verified.join(rivals, is_near & covers & (F.col("rival_rank") < F.col("rank")), "anti")
+    in_order = F.sort_array(F.collect_list(F.struct(own["first_word"], own)))["match"]
+    return best.groupBy("text").agg(in_order.alias("matches")).select("text.*", "matches")
