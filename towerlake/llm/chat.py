@@ -2,22 +2,25 @@
 
 A legal conversation is an optional system turn and then pairs of a user and an assistant turn. Dynamic programming over
 the automaton of these turns decides for each message whether it is kept, merged into the turn before, relabelled, or
-preceded by empty turns. No text is ever dropped. The repaired turns are then rendered with a template.
+preceded by empty turns. No text is ever dropped. The repaired turns are then rendered with a template. Where a text
+holds one of the template's markers, a backslash is put after its first character, so no message can forge a turn.
 
 A long conversation is cut into parts. Each part reports the cost of getting from any state to any other, a second
-programme over these small tables fixes the states between the parts, and every part is then rendered on its own.
+programme over these small tables fixes the states between the parts, and every part is then rendered on its own. Ties
+are broken as they would be in one piece, so the joined text does not depend on the size of the parts.
 
 Messages are ordered by ``turn``, with null last; ties by role and a hash of the text. Repeated rows all count. A null
-text is empty, and texts of any length are rendered whole. Roles are compared without case and padding; a null or
-unknown one must be relabelled. Rows with a null ``conv_id`` form one conversation. Other columns are left out, and an
-empty table gives an empty result.
+text is empty, and texts of any length are rendered whole. Roles are compared without case and the white space around
+them; a null or unknown one must be relabelled. Rows with a null ``conv_id`` form one conversation. Other columns are left
+out, and an empty table gives an empty result.
 """
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import product
 from typing import NamedTuple
 
@@ -25,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from towerlake.functions.values import WHITE_SPACE
 from towerlake.llm.batches import cuts, whole_text
 from towerlake.llm.offsets import with_total_before
 from towerlake.operators.joins import broadcast_if_small
@@ -36,10 +40,12 @@ STATES = ("start", "system", "user", "assistant")
 FOLLOWERS = {"start": ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
 # The empty turns that end a conversation legally from each state.
 ENDINGS = {"start": ("user", "assistant"), "system": ("user", "assistant"), "user": ("assistant",), "assistant": ()}
+_COUNTS = ("n_messages", "n_merged", "n_relabelled", "n_inserted", "cost", "n_escaped")
 _RESULT = pa.schema(
-    [("part", pa.int64()), ("text", pa.string()), ("roles", pa.list_(pa.string()))]
-    + [(name, pa.int64()) for name in ("n_messages", "n_merged", "n_relabelled", "n_inserted", "cost")]
+    [("part", pa.int64()), ("n_parts", pa.int64()), ("text", pa.string()), ("roles", pa.list_(pa.string()))]
+    + [(name, pa.int64()) for name in _COUNTS]
 )
+_CROSSING = pa.struct({"first": pa.int32(), "last": pa.int32(), "cost": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -59,6 +65,18 @@ class Template:
     closing: str = "<|im_end|>\n"
     joiner: str = "\n\n"
 
+    def escape(self, text: str) -> tuple[str, int]:
+        """A message's text with its markers broken, and how many there were. The joiner should be part of none."""
+        return self._markers.subn(r"\1\\", text)
+
+    @cached_property
+    def _markers(self) -> re.Pattern:
+        """The closing and what stands before the role, or each whole opening if nothing does."""
+        lead = self.opening.partition("{role}")[0].strip()
+        openings = [lead] if lead else [self.opening.format(role=role).strip() for role in STATES[1:]]
+        markers = "|".join(re.escape(marker) for marker in [*openings, self.closing.strip()] if marker)
+        return re.compile(f"(?={markers or '(?!)'})(.)")
+
 
 class Move(NamedTuple):
     """How one message is placed: the empty turns before it, and whether it continues the last turn."""
@@ -114,10 +132,10 @@ def format_chats(
 
     Returns:
         Per ``conv_id`` and ``part``: the rendered ``text``, the ``roles`` of the turns that it opens, ``n_messages``,
-        ``n_merged``, ``n_relabelled``, ``n_inserted`` and their ``cost``. A conversation of up to ``part_messages``
-        messages is the single part 0; the texts of a longer one's parts, joined in order, are its rendering.
+        ``n_merged``, ``n_relabelled``, ``n_inserted``, their ``cost``, and the markers ``n_escaped``. A conversation of
+        up to ``part_messages`` messages is one row. The texts of a longer one's ``n_parts``, in order, are its rendering.
     """
-    role = F.lower(F.trim("role"))
+    role = F.lower(F.btrim("role", F.lit(WHITE_SPACE)))
     rows = messages.select(
         F.col("conv_id").cast("long"),
         F.struct(
@@ -136,21 +154,22 @@ def format_chats(
 
     automaton = Automaton(costs)
     crossings = long_parts.select("conv_id", "part", F.col("messages.order.role").alias("roles")).mapInArrow(
-        partial(_crossing_costs, automaton=automaton), "conv_id long, part long, costs array<double>"
+        partial(_crossing_costs, automaton=automaton),
+        "conv_id long, part long, crossings array<struct<first: int, last: int, cost: double>>",
     )
     states = crossings.groupBy("conv_id").applyInArrow(
-        lambda parts: _states_between(parts, automaton), "long_id long, long_part long, first int, last int"
+        lambda parts: _states_between(parts, automaton), "long_id long, long_part long, n_parts long, first int, last int"
     )
     same_part = F.col("conv_id").eqNullSafe(F.col("long_id")) & (F.col("part") == F.col("long_part"))
-    whole = _gather(short.withColumn("part", F.lit(0).cast("long"))).withColumn("first", F.lit(0))
+    whole = _gather(short.withColumn("part", F.lit(0).cast("long")))
+    whole = whole.withColumns({"n_parts": F.lit(1).cast("long"), "first": F.lit(0)})
     parts = long_parts.join(states, same_part).unionByName(whole, allowMissingColumns=True)
-    parts = parts.select(
-        "conv_id", "part", "first", "last", "size", F.col("messages.order.role").alias("roles"), F.col("messages.text")
-    )
+    roles = F.col("messages.order.role").alias("roles")
+    parts = parts.select("conv_id", "part", "n_parts", "first", "last", "size", roles, F.col("messages.text"))
+    counts = ", ".join(f"{name} long" for name in _COUNTS)
     return parts.mapInArrow(
         partial(_render_parts, automaton=automaton, template=template),
-        "conv_id long, part long, text string, roles array<string>, "
-        "n_messages long, n_merged long, n_relabelled long, n_inserted long, cost long",
+        f"conv_id long, part long, n_parts long, text string, roles array<string>, {counts}",
     )
 
 
@@ -164,20 +183,26 @@ def _ending_in(state: int) -> list[float]:
 
 
 def _crossing_costs(batches: Iterator[pa.RecordBatch], automaton: Automaton) -> Iterator[pa.RecordBatch]:
-    changes = list(product(range(len(STATES)), repeat=2))
+    """The least cost of each part from any state to any other, in the order in which `cheapest_path` prefers ties."""
+
+    def crossings(steps: list[dict]) -> list[tuple[int, int, float]]:
+        ways = (cheapest_path(steps, first, _ending_in(last)) for first, last in product(range(len(STATES)), repeat=2))
+        backwards = sorted((path[::-1], cost) for cost, path in ways if cost < math.inf)
+        return [(path[-1], path[0], cost) for path, cost in backwards]
+
     for batch in batches:
-        all_steps = map(automaton.steps, batch["roles"].to_pylist())
-        costs = [[cheapest_path(steps, first, _ending_in(last))[0] for first, last in changes] for steps in all_steps]
-        yield batch.drop_columns("roles").append_column("costs", pa.array(costs, pa.list_(pa.float64())))
+        found = [crossings(automaton.steps(roles)) for roles in batch["roles"].to_pylist()]
+        yield batch.drop_columns("roles").append_column("crossings", pa.array(found, pa.list_(_CROSSING)))
 
 
 def _states_between(parts: pa.Table, automaton: Automaton) -> pa.Table:
     """The state in which each part begins and ends. That of the last is null: it is free to end as is cheapest."""
-    parts, changes = parts.sort_by("part"), list(product(range(len(STATES)), repeat=2))
-    steps = (dict(zip(changes, costs.as_py(), strict=True)) for costs in parts["costs"])
+    parts = parts.sort_by("part")
+    steps = ({(way["first"], way["last"]): way["cost"] for way in ways.as_py()} for ways in parts["crossings"])
     _, path = cheapest_path(steps, 0, automaton.ending_costs)
     ends = {"first": pa.array(path[:-1], pa.int32()), "last": pa.array([*path[1:-1], None], pa.int32())}
-    return pa.table({"long_id": parts["conv_id"], "long_part": parts["part"], **ends})
+    n_parts = pa.repeat(len(parts), len(parts))
+    return pa.table({"long_id": parts["conv_id"], "long_part": parts["part"], "n_parts": n_parts, **ends})
 
 
 def _render_parts(
@@ -207,7 +232,9 @@ def _render(part: dict, automaton: Automaton, template: Template) -> dict:
             pieces.append(template.joiner)
         else:
             open_turns(*move.inserted, STATES[after])
-        pieces.append(text)
+        escaped, n_escaped = template.escape(text)
+        pieces.append(escaped)
+        repairs["n_escaped"] += n_escaped
         repairs.update(
             n_merged=int(move.merged), n_relabelled=int(given != STATES[after]), n_inserted=len(move.inserted)
         )
@@ -217,6 +244,7 @@ def _render(part: dict, automaton: Automaton, template: Template) -> dict:
         pieces.append(template.closing)
     return {
         "part": part["part"],
+        "n_parts": part["n_parts"],
         "text": "".join(pieces),
         "roles": roles,
         "n_messages": len(path) - 1,
