@@ -1,7 +1,10 @@
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of
 from towerlake.llm import quality, queries
+from towerlake.operators import joins
 
 LABELS = "doc_id long, quality int, text string"
 
@@ -36,6 +39,30 @@ def test_without_a_preference_everything_is_accepted(spark, labels):
     assert quality.accepted(docs, quality.train(docs, spark.createDataFrame(labels, LABELS))).count() == 2
 
 
+@pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["labels broadcast", "features shuffled"])
+def test_the_weights_minimise_the_loss_over_all_pairs_and_the_threshold_is_the_quantile(
+    spark, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    texts = [junk(n) if n % 4 == 0 else prose(n, 30 + n) for n in range(40)]
+    is_good = np.array([n % 4 > 0 and n != 7 for n in range(40)])
+    labels = spark.createDataFrame([(n, int(good), "") for n, good in enumerate(is_good)], LABELS)
+    model = quality.train(documents(spark, enumerate(texts)), labels)
+
+    terms = model.terms(quality.text_features(pa.array(texts)))
+    differences = np.array([good - bad for good in terms[is_good] for bad in terms[~is_good]])
+    weights = np.zeros(terms.shape[1])
+    for _ in range(20_000):
+        pull = (differences / (1 + np.exp(differences @ weights))[:, None]).mean(axis=0)
+        weights += 0.002 * (len(texts) * pull - quality.PENALTY * weights)
+    assert np.linalg.norm(model.weights - weights) < 0.05 * np.linalg.norm(weights)
+    assert model.threshold == pytest.approx(np.sort(terms @ model.weights)[10:12].mean())
+
+
+def test_every_example_of_a_large_sample_enters_a_preference():
+    assert [len(set(side)) for side in quality.preferences(90_000, 7)] == [90_000, 7]
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert quality.accepted(docs, quality.train(docs, spark.createDataFrame([(1, 1, "")], LABELS))).count() == 0

@@ -6,7 +6,8 @@ only rank; the line between good and bad is then drawn at a quantile of the scor
 
 Only the text is an input of a score. A null text counts as empty and is scored like any other, texts of any length are
 measured whole, and equal texts get equal scores. Labels that are null, or neither 0 nor 1, are ignored; a document
-with both labels counts on both sides. Without any preference to learn from, every document is accepted.
+with both labels counts on both sides. Without any preference to learn from, as from an empty table, every document is
+accepted. Other columns are never looked at.
 """
 
 import math
@@ -20,13 +21,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from towerlake.llm.batches import CHUNK_BYTES, cuts, lists_of, owners, run_sums, utf8_of, whole_text, words_of
+from towerlake.llm.batches import CHUNK_BYTES, cuts, lists_of, owners, run_sums, texts_of, utf8_of, whole_text, words_of
 from towerlake.llm.shingles import shingle_sets
-from towerlake.sources.scratch import intermediate_tables, materialize
+from towerlake.operators import joins
+from towerlake.sources.scratch import intermediate_tables, materialize, materialize_measured
 
 # The weights are fitted on at most this many documents of each label. The threshold is taken from all of them.
 MAX_EXAMPLES = 10_000
-PAIRS = 40_000
+# Each example of the larger side enters this many preferences, or more if there would be fewer than MIN_PAIRS in all.
+PAIRS_PER_EXAMPLE = 4
+MIN_PAIRS = 40_000
 PENALTY = 1.0
 # A document at the threshold gets this score.
 ACCEPT_AT = 0.3
@@ -72,9 +76,15 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
     The threshold is the quantile of the labelled documents' scores below which as many lie as are labelled bad.
     """
     marks = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1)).distinct()
-    measure = F.arrow_udf(_feature_lists, "array<double>")
+    features = F.arrow_udf(_feature_lists, "array<double>")(whole_text()).alias("features")
     with intermediate_tables():
-        examples = materialize(docs.select("doc_id", measure(whole_text()).alias("features")).join(marks, "doc_id"))
+        marks, n_marks = materialize_measured(marks)
+        if n_marks <= joins.BROADCAST_ROWS:
+            examples = texts_of(docs).join(F.broadcast(marks), "doc_id").select("doc_id", features, "quality")
+        else:
+            # Measuring the texts that have no label costs less than shuffling all of them.
+            examples = docs.select("doc_id", features).join(marks, "doc_id")
+        examples = materialize(examples)
         total, rejected = examples.agg(F.count("*"), F.count_if(F.col("quality") == 0)).first()
         good = _draw(examples.where("quality = 1"), total - rejected, max_examples)
         bad = _draw(examples.where("quality = 0"), rejected, max_examples)
@@ -132,19 +142,24 @@ def _measure(texts: pa.Array) -> np.ndarray:
     return np.column_stack([*sizes, *np.sqrt(proportions), repeated_phrases])
 
 
+def preferences(n_good: int, n_bad: int) -> list[np.ndarray]:
+    """The number of the good and of the bad example in each preference. All examples take turns."""
+    n_pairs, random = max(MIN_PAIRS, PAIRS_PER_EXAMPLE * max(n_good, n_bad)), np.random.default_rng(0)
+    return [random.permutation(n_pairs) % side for side in (n_good, n_bad)]
+
+
 def _fit(good: np.ndarray, bad: np.ndarray) -> QualityModel:
-    """Newton's method on the penalised logistic loss of `PAIRS` preferences, in which all examples take turns."""
+    """Newton's method on the penalised logistic loss of the `preferences`."""
     width = text_features(pa.array([""])).shape[1]
     model = QualityModel(np.zeros(width), np.ones(width), np.zeros(width * (1 + len(_KNOTS))))
     if not len(good) or not len(bad):
         return model
     both = np.vstack([good, bad])
     model = replace(model, centre=both.mean(axis=0), spread=both.std(axis=0) + 0.02)
-    random = np.random.default_rng(0)
-    winners, losers = (model.terms(side)[random.permutation(PAIRS) % len(side)] for side in (good, bad))
-    differences = winners - losers
+    winners, losers = preferences(len(good), len(bad))
+    differences = model.terms(good)[winners] - model.terms(bad)[losers]
     # The pairs reuse their documents, so together they weigh as much as those do.
-    share, weights = len(both) / PAIRS, model.weights
+    share, weights = len(both) / len(differences), model.weights
 
     def loss(candidate: np.ndarray) -> float:
         return share * np.logaddexp(0, -differences @ candidate).sum() + PENALTY * candidate @ candidate / 2
