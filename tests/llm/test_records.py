@@ -35,6 +35,13 @@ def test_odd_rows_come_back_in_order_of_id_over_several_shards(spark, many_parti
     assert shuffled != expected and in_order(shuffled) == in_order(expected)
 
 
+def test_rows_with_one_id_get_the_same_places_in_any_order(spark, many_partitions, tmp_path):
+    rows = [(7, prose(n, 1 + n)) for n in range(30)]
+    one, other = (write(spark, rows[::step], tmp_path / str(step)) for step in (1, -1))
+    assert rows_of(one, "start", "n_tokens") == rows_of(other, "start", "n_tokens")
+    assert one.select("file").distinct().count() > 1
+
+
 def test_the_query_reads_back_what_the_library_encodes(spark, data_dir):
     rows = queries.read_table(spark, data_dir, "documents").select("doc_id", "text").orderBy("doc_id").collect()
     expected = [(doc_id, start, len(ids) // 4, zlib.crc32(ids)) for doc_id, start, ids in expected_records(rows)]

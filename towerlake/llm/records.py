@@ -10,8 +10,9 @@ A checksum is masked by rotating it and adding a constant, so that records may s
 Every attempt of a task writes a shard under a name of its own, and only the index, which Spark commits, says which
 shards count. A lost executor leaves at worst a file that nothing refers to.
 
-Every input row gives one record, also if it is repeated. Null ids come first, a null text is empty and gives just the
-end id, texts of any length are written whole, and an empty table gives an empty index.
+Every input row gives one record, also if it is repeated. Null ids come first, and rows with one id are ordered by a
+hash of their text. A null text is empty and gives just the end id, texts of any length are written whole, other columns
+are ignored, and an empty table gives an empty index.
 """
 
 import struct
@@ -24,13 +25,12 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from towerlake.llm.batches import CHUNK_BYTES, bounds_of, chunks, cuts, list_bounds, lists_of, texts_of
+from towerlake.llm.batches import CHUNK_BYTES, bounds_of, chunks, cuts, list_bounds, lists_of, open_folder, texts_of
 from towerlake.llm.pieces import ENCODE_BYTES, PieceEncoder, per_worker, read_tokenizer, share_tokenizer
 from towerlake.sources.folders import Folder
 from towerlake.sources.scratch import intermediate_tables, materialize
@@ -55,7 +55,8 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int) ->
     shared = share_tokenizer(spark, read_tokenizer(tokenizer))
     (target / "records").create()
     write = partial(_write_shard, uri=(target / "records").uri(), shared=shared, end_id=end_id)
-    ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    order = ["doc_id", F.xxhash64("text")]
+    ordered = texts_of(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     with intermediate_tables():
         entries = materialize(ordered.mapInArrow(write, INDEX_SCHEMA))
         # One row per task. The names of the shards sort as their documents do.
@@ -130,7 +131,7 @@ def _write_shard(
     batches: Iterator[pa.RecordBatch], uri: str, shared: Broadcast, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     name = f"shard-{TaskContext.get().partitionId():08d}-{uuid4().hex}.rec"
-    file_system, folder = _open_folder(uri)
+    file_system, folder = open_folder(uri)
     stream, offset, start = None, 0, 0
     with ExitStack() as files:
         for chunk in chunks(batches, ENCODE_BYTES):
@@ -153,7 +154,7 @@ def _write_shard(
 
 
 def _read_records(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    file_system, folder = _open_folder(uri)
+    file_system, folder = open_folder(uri)
     for entries in (batch[run] for batch in batches for run in cuts(batch["length"].to_numpy(), CHUNK_BYTES)):
         doc_ids, sequences = [], []
         for name, group in groupby(entries.to_pylist(), key=lambda entry: entry["file"]):
@@ -171,8 +172,3 @@ def _read_records(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Re
                 "ids": pa.array(sequences, pa.binary()),
             }
         )
-
-
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    """Hadoop's ``s3a`` is pyarrow's ``s3``."""
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
