@@ -1,4 +1,5 @@
 import hashlib
+import random
 from collections import Counter
 
 import duckdb
@@ -36,6 +37,21 @@ def test_one_of_repeated_rows_stays_and_a_null_id_comes_last(spark, counters):
     assert rows_of(exact_dedup.drop_copies(docs, counters), "doc_id", "text") == [(1, "x"), (None, "y")]
 
 
+@pytest.mark.parametrize("counters", [3, exact_dedup.COUNTERS])
+def test_groups_are_those_of_comparing_every_pair(spark, counters):
+    def bare(text):
+        return "".join(letter for letter in text or "" if letter not in " \t\n\v\f\r")
+
+    chance = random.Random(counters)
+    texts = [*ODD_TEXTS, *("".join(chance.choices("ab  \t\n\v\f\r\xa0é", k=n % 7)) for n in range(400))]
+    stripped, expected = list(map(bare, texts)), []
+    for doc_id, own in enumerate(stripped):
+        equal = [other for other, theirs in enumerate(stripped) if theirs == own]
+        keep_id = min(equal, key=lambda other: (-len(texts[other] or ""), other))
+        expected.append((doc_id, keep_id, len(equal), doc_id == keep_id, hashlib.sha256(own.encode()).hexdigest()))
+    assert rows_of(exact_dedup.copy_groups(documents(spark, enumerate(texts)), counters)) == in_order(expected)
+
+
 def test_the_summaries_miss_no_frequent_digest(spark):
     values = [f"hot {n % 3}" if n % 5 < 2 else f"cold {n}" for n in range(3000)]
     digests = documents(spark, enumerate(values), partitions=7).selectExpr("text AS text_sha256")

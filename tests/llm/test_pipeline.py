@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, documents, prose
+from towerlake.llm import curriculum
 from towerlake.sources.scratch import materialize
 
 
@@ -31,13 +32,34 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
     assert kept["exact_dedup"] == Counter([*range(20, 100), 101])
     assert kept["near_dedup"] == Counter(range(20, 100))
     assert {kept["mix"][n] for n in range(20, 100, 2)} == {2} and kept["mix"].total() == pytest.approx(120, abs=3)
-    assert kept["bpe"] == kept["mix"] and docs.columns == ["doc_id", "token_ids", "decoded"]
+    assert kept["bpe"] == kept["mix"] and docs.columns == ["doc_id", "position", "token_ids", "decoded"]
 
 
-@pytest.mark.parametrize("rows", [[], [*enumerate(ODD_TEXTS), (3, "one"), (None, None, None), (None, "no id", None)]])
-def test_every_stage_takes_odd_rows_and_empty_tables(spark, folder, rows):
+def test_the_result_sorted_by_position_is_the_planned_order(spark, folder, many_partitions, monkeypatch):
+    docs = documents(spark, [(n, prose(n, 20 + n % 50), "abc"[n % 3]) for n in range(300)])
+    docs.write.parquet(f"{folder}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    result = corpus_pipeline.run(spark, folder)
+    assert len(result.inputFiles()) > 1
+    planned = [row.doc_id for row in curriculum.plan_mix(docs).copies().collect()]
+    assert sorted(result.select("position", "doc_id").collect()) == list(enumerate(planned))
+
+
+def test_every_stage_gives_odd_rows_their_defined_result(spark, folder):
+    rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, None, None), (None, "no id", None)]
+    found = {name: stage(spark, documents(spark, rows), folder).collect() for name, stage in corpus_pipeline.STAGES}
+    kept = {name: Counter(row.doc_id for row in own) for name, own in found.items()}
+    # The labels of these ids are all alike, so there is no preference to learn.
+    assert kept["quality"] == kept["near_dedup"] == kept["bpe"] == Counter(row[0] for row in rows)
+    assert kept["exact_dedup"] == Counter([*range(2, 10), None])
+    assert set(kept["mix"]) == {*range(3, 10), None} and max(kept["mix"].values()) == kept["mix"][None] == 2
+    assert sorted(row.position for row in found["bpe"]) == list(range(len(rows)))
+    assert [(row.token_ids, row.decoded) for row in found["bpe"] if row.doc_id in (0, 1, 2)] == [([], "")] * 3
+
+
+def test_every_stage_takes_an_empty_table(spark, folder):
     for _, stage in corpus_pipeline.STAGES:
-        assert bool(stage(spark, documents(spark, rows), folder).collect()) == bool(rows)
+        assert stage(spark, documents(spark, []), folder).collect() == []
 
 
 def test_it_runs_on_workers_that_cannot_import_the_library(data_dir, tmp_path):

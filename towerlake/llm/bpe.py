@@ -15,7 +15,7 @@ import heapq
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -50,12 +50,12 @@ def decode(sequences: DataFrame, tokenizer: str) -> DataFrame:
     )
 
 
-def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """`decode` of `encode` in one step, which spares each task a second Python worker."""
-    shared = _share(docs, tokenizer)
-    return texts_of(docs).mapInArrow(
+def encode_and_decode(docs: DataFrame, tokenizer: str, carried: Sequence[str] = ()) -> DataFrame:
+    """`decode` of `encode` in one step, which spares each task a second Python worker. ``carried`` columns are kept."""
+    shared, texts = _share(docs, tokenizer), texts_of(docs, *carried)
+    return texts.mapInArrow(
         lambda batches: _decode(_encode(batches, shared), shared),
-        "doc_id long, token_ids array<int>, decoded string",
+        f"{texts.drop('text').schema.toDDL()}, token_ids array<int>, decoded string",
     )
 
 
@@ -180,7 +180,7 @@ class _Decoder:
 def _encode(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, ENCODE_BYTES):
         ids = per_worker(shared, _Encoder).encode(chunk["text"])
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "token_ids": ids})
+        yield chunk.drop_columns("text").append_column("token_ids", ids)
 
 
 def _decode(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,8 @@ the middle of each copy gives the moment at which it is due, and the demand of a
 
 A document's size is its number of words, split at ASCII white space. A null or empty text has none and is never taken.
 A null source is a source of its own, a null id is allowed, and rows that agree in id, source and text count once. Ties
-are broken by hashes of the row, so reruns agree. An empty table gives empty results.
+are broken by hashes of the row, so reruns agree. Texts of any length count whole, other columns are ignored or carried
+along, and an empty table gives empty results.
 """
 
 from collections.abc import Sequence

@@ -6,7 +6,8 @@ digest is frequent, and an ordinary shuffle handles them.
 
 Texts are equal if they are identical once all ASCII white space is deleted; null counts as empty. Of equal texts the
 one with the most code points wins, then the smallest ``doc_id``, with a null id last. Exactly one row of a group stays,
-even if rows are repeated. An empty table gives an empty result.
+even if rows are repeated. Texts of any length are compared whole, other columns have no effect, and an empty table
+gives an empty result.
 """
 
 from collections.abc import Iterator

@@ -1,10 +1,13 @@
-"""Running totals within groups of any size."""
+"""Running totals within groups of any size, and the places of rows in a stored order."""
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from towerlake.llm.batches import unused_name
+from towerlake.operators.joins import broadcast_if_small
 from towerlake.sources.scratch import materialize
 
 
@@ -22,6 +25,25 @@ def with_total_before(rows: DataFrame, group: Column, order: Sequence[Column], v
     return ranged.join(starts, ["_group", "_range"]).select(*rows.columns, total.alias(name))
 
 
+def with_stored_position(rows: DataFrame, name: str) -> DataFrame:
+    """Number from 0 the rows of a sorted frame, or of the Parquet table that it was written to, without a shuffle.
+
+    Reading a table gives its files in any order, but their names and the rows within each still hold the sort.
+    """
+    try:
+        stored = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        rows = materialize(rows)
+        stored = rows.metadataColumn("_metadata")
+    file, start = unused_name(rows, "file"), unused_name(rows, f"first_{name}")
+    placed = rows.withColumns({file: stored["file_name"], name: stored["row_index"]})
+    # Tasks are numbered with five digits or more.
+    by_task = [F.length(F.substring_index(file, "-", 2)), F.col(file)]
+    starts = placed.groupBy(file).agg(F.count("*").alias("_value")).select(file, _before([], by_task).alias(start))
+    numbered = placed.join(broadcast_if_small(materialize(starts)), file)
+    return numbered.withColumn(name, F.col(start) + F.col(name)).drop(file, start)
+
+
 def _before(keys: Sequence[str], order: Sequence[Column]) -> Column:
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("_value").over(so_far) - F.col("_value")
