@@ -1,16 +1,17 @@
 """From raw documents to token ids in training order: filter, deduplicate, mix and encode.
 
 Each stage takes all that the stage before it kept, and all but the last return the columns of the documents. A stage
-treats nulls, empty and long texts, repeated rows and empty tables as its operator's module says, and passes any extra
-columns on unchanged.
+treats nulls, empty and long texts, repeated rows and empty tables as its operator's module says, and all but the last pass
+any extra columns on unchanged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from towerlake.llm import bpe, curriculum, exact_dedup, jaccard, quality
+from towerlake.llm.offsets import with_stored_position
 from towerlake.llm.pieces import tokenizer_path
 from towerlake.llm.queries import WORD_TOKENIZER, read_table
-from towerlake.sources.scratch import materialize
+from towerlake.sources.scratch import materialize, materialized
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's ``token_ids``, and the text ``decoded`` from them."""
-    return bpe.encode_and_decode(docs, tokenizer_path(WORD_TOKENIZER))
+    """Each document's ``position`` in the order of training, its ``token_ids``, and the text ``decoded`` from them."""
+    return bpe.encode_and_decode(with_stored_position(docs, "position"), tokenizer_path(WORD_TOKENIZER), ["position"])
 
 
 STAGES = [
@@ -47,9 +48,13 @@ STAGES = [
 ]
 
 
+@materialized
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again for the next."""
-    docs = read_table(spark, data_dir, "documents")
-    for _, stage in STAGES:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read again for the next.
+
+    Only the last is kept. Sorted by ``position``, its rows are in the order of training.
+    """
+    docs, (*earlier, (_, last)) = read_table(spark, data_dir, "documents"), STAGES
+    for _, stage in earlier:
         docs = materialize(stage(spark, docs, data_dir))
-    return docs
+    return last(spark, docs, data_dir)
