@@ -124,7 +124,8 @@ def test_the_sample_corpus_matches_the_libraries(spark, data_dir):
 
 def test_pairs_that_tie_are_all_best_and_other_columns_are_carried(spark):
     first, second, rare = (a_id << 32 | 7 for a_id in (1, 2, 3))
-    aligned = spark.createDataFrame([("x", [first, second, rare]), ("y", [first, second])], "row string, links array<long>")
+    rows = [("x", [first, second, rare]), ("y", [first, second])]
+    aligned = spark.createDataFrame(rows, "row string, links array<long>")
     assert rows_of(alignment.with_link_support(aligned)) == [("x", 3, 2, 5), ("y", 2, 2, 4)]
 
 

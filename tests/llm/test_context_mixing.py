@@ -56,7 +56,7 @@ def symbols_of(text):
 
 
 def bit_contexts(before, byte):
-    """For each bit of a byte: its place, the bits so far behind a leading 1, its value, and each predictor's context."""
+    """For each bit of a byte: its place, the bits so far behind a leading 1, its value, and its contexts."""
     recent = (b"\xff" * 4 + before[-7:])[-7:]
     word = re.search(rb"[\xff\x20\x09-\x0d]?[^\xff\x20\x09-\x0d]*\Z", recent)[0]
     contexts = [int.from_bytes(recent[len(recent) - size :]) for size in (0, 1, 2, 3, 4, max(4, len(word)))]

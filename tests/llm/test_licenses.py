@@ -81,7 +81,8 @@ def test_edited_notices_get_the_containment_of_sliding_every_template_over_every
             words[at : at + chance.randint(0, 1)] = ["other"] * chance.randint(0, 1)
         texts.append(" ".join([prose(seed, seed % 13), *words, prose(seed, seed % 7)]))
     expected = list(map(best_containment, texts))
-    assert [[match.containment for match in row.matches] for row in scanned(spark, texts, templates=notices)] == expected
+    found = scanned(spark, texts, templates=notices)
+    assert [[match.containment for match in row.matches] for row in found] == expected
     assert [] in expected and [1] in expected
 
 

@@ -2,7 +2,7 @@
 
 Both tokenizers, A and B, encode a space and the text. A *link* is an A token and a B token whose bytes overlap, and
 the offsets at which both end a token cut the text into *groups*, the least runs that spell the same bytes. They are
-found by `merge_path`. Counting the links of a corpus by their pair of ids tells which A token best stands for a B token.
+found by `merge_path`. Counting a corpus's links by their pair of ids tells which A token best stands for a B token.
 
 Every input row gives one row, also if it is repeated or its ``doc_id`` is null, and counts as often as it occurs.
 Texts of any length are aligned whole. One that is null or empty, or that either tokenizer cannot spell back exactly,

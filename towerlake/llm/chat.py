@@ -11,8 +11,8 @@ are broken as they would be in one piece, so the joined text does not depend on
 
 Messages are ordered by ``turn``, with null last; ties by role and a hash of the text. Repeated rows all count. A null
 text is empty, and texts of any length are rendered whole. Roles are compared without case and the white space around
-them; a null or unknown one must be relabelled. Rows with a null ``conv_id`` form one conversation. Other columns are left
-out, and an empty table gives an empty result.
+them; a null or unknown one must be relabelled. Rows with a null ``conv_id`` form one conversation. Other columns are
+left out, and an empty table gives an empty result.
 """
 
 import math
@@ -133,7 +133,7 @@ def format_chats(
     Returns:
         Per ``conv_id`` and ``part``: the rendered ``text``, the ``roles`` of the turns that it opens, ``n_messages``,
         ``n_merged``, ``n_relabelled``, ``n_inserted``, their ``cost``, and the markers ``n_escaped``. A conversation of
-        up to ``part_messages`` messages is one row. The texts of a longer one's ``n_parts``, in order, are its rendering.
+        up to ``part_messages`` messages is one row. A longer one is the texts of its ``n_parts``, joined in order.
     """
     role = F.lower(F.btrim("role", F.lit(WHITE_SPACE)))
     rows = messages.select(
@@ -158,7 +158,8 @@ def format_chats(
         "conv_id long, part long, crossings array<struct<first: int, last: int, cost: double>>",
     )
     states = crossings.groupBy("conv_id").applyInArrow(
-        lambda parts: _states_between(parts, automaton), "long_id long, long_part long, n_parts long, first int, last int"
+        lambda parts: _states_between(parts, automaton),
+        "long_id long, long_part long, n_parts long, first int, last int",
     )
     same_part = F.col("conv_id").eqNullSafe(F.col("long_id")) & (F.col("part") == F.col("long_part"))
     whole = _gather(short.withColumn("part", F.lit(0).cast("long")))

@@ -134,7 +134,7 @@ def train(docs: DataFrame) -> Model:
 
 
 def event_costs(events: DataFrame, model: Model) -> DataFrame:
-    """Add its ``cost`` in bits to each ``event``. One that is not ``held_out`` is among those that the model counted."""
+    """Add its ``cost`` in bits to each ``event``. One that is not ``held_out`` has been counted by the model."""
     mixer = model.mixer
 
     def add_costs(shard: pa.Table, known: pa.Table) -> pa.Table:
@@ -339,7 +339,7 @@ def _priced(scored: DataFrame, events: str, costs: DataFrame) -> GroupedData:
 
 
 class _CommonCosts:
-    """Gives the cost of a common event and 0 for any other. Each place of its memory holds the last one hashed to it."""
+    """Gives the cost of a common event and 0 for any other. Each place in memory holds the last one hashed to it."""
 
     def __init__(self, common: pa.Table) -> None:
         events = common["event"].to_numpy().view(np.uint64)

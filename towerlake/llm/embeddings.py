@@ -2,7 +2,7 @@
 
 A range join in each low-dimensional block of the rotated vectors finds all close pairs (see `subspaces`). It is spread
 over cells, which planes through the mean of the vectors divide, and it moves only an id and 48 bytes for each replica,
-however long the vectors are. Cells that are still too large are joined in tiles, and equal vectors are joined only once.
+however long the vectors are. Cells that are still too large are joined in tiles, and equal vectors only once.
 
 Candidate pairs never leave their task; only the groups that they connect do. A vector that has any candidate then goes
 once, whole, to its group, where the union of all blocks' candidates is verified by the cosine in double precision.

@@ -220,7 +220,7 @@ def _join_tile(tile: pa.Table, threshold: Fraction, count_links: bool = True) ->
 def _undecided(
     tally: LinkTally, homes: np.ndarray, partners: np.ndarray, own: np.ndarray, theirs: np.ndarray, radius: float
 ) -> tuple[np.ndarray, list[slice]]:
-    """Tally the links that the distances from a pivot prove. Return the partners, and each home's window of the rest."""
+    """Tally the links that the distances from a pivot prove. Return the partners and each home's open window."""
     partners, theirs = partners[np.argsort(theirs)], np.sort(theirs)
     proven = np.searchsorted(theirs, radius - SLACK - own)
     tally.add_leading(homes, partners, proven)

@@ -132,7 +132,7 @@ def _shingles(words: Column) -> Column:
 
 
 def _bands(rows: DataFrame, words: str, threshold: float, every_window: bool) -> DataFrame:
-    """Add a row for each band of each window at a row's ``scale``: the window's first word ``at``, the band's ``key``."""
+    """Add a row for each band of each window at a row's ``scale``: the window's first word ``at``, and a ``key``."""
     def by_scale(choose: Callable[[Scale], Column | int]) -> Column:
         return F.coalesce(*(F.when(F.col("scale") == number, choose(scale)) for number, scale in enumerate(SCALES)))
 

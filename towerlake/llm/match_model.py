@@ -66,7 +66,7 @@ def bits_saved(outcomes: np.ndarray, costs: np.ndarray, bounds: np.ndarray) -> n
 
 
 def _repeats(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places whose context occurred before, each with the last such place. One sort of hashes brings them together."""
+    """The places whose context occurred before, each with the last such place. A sort of hashes pairs them."""
     count = len(data) - CONTEXT_BYTES
     if count < 2:
         return np.empty(0, np.int64), np.empty(0, np.int64)

@@ -53,7 +53,7 @@ class ByteTokenizer:
 
 
 class TokenizerPair:
-    """Encodes a space and a text with two tokenizers. They share one memory of pieces, in which B's ids are negative."""
+    """Encodes a space and a text with two tokenizers. They share a memory of pieces, where B's ids are negative."""
 
     def __init__(self, a: ByteTokenizer, b: ByteTokenizer) -> None:
         self._a, self._b = a, b
