@@ -1,8 +1,8 @@
 """From raw documents to token ids in training order: filter, deduplicate, mix and encode.
 
 Each stage takes all that the stage before it kept, and all but the last return the columns of the documents. A stage
-treats nulls, empty and long texts, repeated rows and empty tables as its operator's module says, and all but the last pass
-any extra columns on unchanged.
+treats nulls, empty and long texts, repeated rows and empty tables as its operator's module says, and all but the last
+pass any extra columns on unchanged.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -77,6 +77,7 @@ def test_gold_and_new_columns_follow_every_increment_and_a_daily_load_replaces_t
         assert_rows(lake.silver.read().select("data_volume_mb", "firmware"), [(float(volume), f"4.{volume}0")])
         assert_rows(lake.gold_daily.read().select("daily_data_volume_mb", "daily_records"), [(float(volume), 1)])
         assert (len(lake.silver.paths()) == 1) == (volume == 2)
+    assert lake.log.progress() == {}
     DailyLoad(lake).run_rows(raw_frame(spark, [(DAY, 9, "N", at(), -70, 8)], first_order=99))
     assert_rows(job.read().select("tower_id", "firmware"), [(9, None)])
 

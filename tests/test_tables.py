@@ -183,6 +183,13 @@ def test_rows_are_counted_per_partition(table, frame, monkeypatch, observed):
     assert table.row_counts([DAY]) == {DAY: 31}
 
 
+def test_rows_are_counted_afterwards_if_the_observed_figures_are_lost(table, frame, monkeypatch):
+    monkeypatch.setattr(scratch, "OBSERVATION_SECONDS", 0)
+    table.replace(frame((1, 5, DAY), (2, 7, DAY)), [DAY])
+    assert table.row_counts([DAY]) == {DAY: 2}
+    assert scratch.materialize_measured(table.read(), F.col("value"))[1] == 12
+
+
 def test_intermediate_tables_live_in_the_shared_folder_until_their_block_ends(spark, frame):
     with scratch.intermediate_tables():
         stored = scratch.materialize(frame((1, 2, DAY), (3, 4, DAY)))

@@ -1,5 +1,7 @@
 WITH first_delivery AS (WITH $raw, $layer_totals SELECT * FROM layer_totals),
-second_delivery AS (WITH bronze AS (SELECT * FROM resent_readings), $cleaning, $layer_totals SELECT * FROM layer_totals),
+second_delivery AS (
+    WITH bronze AS (SELECT * FROM resent_readings), $cleaning, $layer_totals SELECT * FROM layer_totals
+),
 phases (phase, has_new_bronze, has_new_silver) AS (
     VALUES ('before', false, false), ('overlapping', false, false), ('failed', true, false), ('after', true, true)
 )

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from towerlake.errors import UnreadableFileError
 from towerlake.functions import csv_lines
+from towerlake.operators.joins import BROADCAST_ROWS
 from towerlake.session import side_session
 from towerlake.sources.folders import Folder
 from towerlake.sources.scratch import small_frame
@@ -203,4 +204,5 @@ def _is_open(begins_open: Column) -> Column:
 
 def _per_split(folder: Folder, rows: list[tuple], columns: str) -> DataFrame:
     """A row per split, so as many as the scan has tasks. On the left of a join it keeps the caller's session."""
-    return F.broadcast(small_frame(folder.spark, rows, f"file_name string, split bigint, {columns}"))
+    splits = small_frame(folder.spark, rows, f"file_name string, split bigint, {columns}")
+    return F.broadcast(splits) if len(rows) <= BROADCAST_ROWS else splits

@@ -1,6 +1,7 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from towerlake.sources.folders import Folder, OwnFolder
 
+OBSERVATION_SECONDS = 30
+
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("intermediate_tables", default=None)
 
 
@@ -44,9 +47,23 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def materialize_measured(frame: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
     """`materialize` a frame, and count its rows, or add up their ``weight``, while they are written."""
-    observation = Observation()
-    stored = materialize(frame.observe(observation, (F.count("*") if weight is None else F.sum(weight)).alias("total")))
-    return stored, observation.get["total"] or 0
+    observation, total = Observation(), F.count("*") if weight is None else F.coalesce(F.sum(weight), F.lit(0))
+    stored = materialize(frame.observe(observation, total.alias("total")))
+    figures = observed(observation)
+    return stored, figures["total"] if figures else stored.agg(total).first()[0]
+
+
+def observed(observation: Observation) -> dict:
+    """What was observed during a job that has ended, or nothing if the figures do not arrive.
+
+    They come through Spark's listener bus, which drops events when it is flooded, and ``get`` would wait for ever.
+    """
+    arrival, deadline = observation._jo.future(), time.monotonic() + OBSERVATION_SECONDS
+    while time.monotonic() < deadline:
+        if arrival.isCompleted():
+            return observation.get
+        time.sleep(0.002)
+    return {}
 
 
 def materialized(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -18,7 +18,7 @@ from towerlake.errors import ConflictError, MissingBatchError
 from towerlake.functions.constants import count_each, is_one_of
 from towerlake.schemas import BATCH
 from towerlake.sources.folders import Folder, OwnFolder
-from towerlake.sources.scratch import small_frame
+from towerlake.sources.scratch import observed, small_frame
 from towerlake.sources.versions import Part, Version, Versions
 
 Partition = date | int
@@ -274,7 +274,8 @@ def _write(
     except Exception:
         folder.remove()
         raise
-    return dict(zip(counted, observation.get["rows"], strict=True)) if counted else {}
+    figures = observed(observation) if counted else {}
+    return dict(zip(counted, figures["rows"], strict=True)) if figures else {}
 
 
 class ExternalTable:

@@ -108,7 +108,9 @@ class Versions:
         return [self._table.path_of(name) for name in left]
 
     def _unused(self, before: datetime) -> list[str]:
-        manifests = [entry for entry in self._manifests.entries() if _is_manifest(entry.name)]
+        entries = self._manifests.entries()
+        manifests = [entry for entry in entries if _is_manifest(entry.name)]
+        unfinished = [entry.name for entry in entries if not _is_manifest(entry.name) and entry.modified_at <= before]
         outdated = [old.name for old, new in pairwise(manifests) if new.modified_at <= before]
         needed: dict[str, set[str]] = {}
         for name in {entry.name for entry in manifests}.difference(outdated):
@@ -116,7 +118,7 @@ class Versions:
                 for part in parts:
                     needed.setdefault(part.write, set()).add(partition)
 
-        unused = [f"{MANIFESTS}/{name}" for name in outdated]
+        unused = [f"{MANIFESTS}/{name}" for name in outdated + unfinished]
         for write in self.data.entries():
             if write.name in needed:
                 superseded = {name for name in (self.data / write.name).names() if "=" in name} - needed[write.name]

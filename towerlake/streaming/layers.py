@@ -1,5 +1,7 @@
 """Bronze, silver and hourly gold, kept current row by row."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from towerlake import schemas
 from towerlake.functions import utc
 from towerlake.operators import bronze, cleaning, gold
-from towerlake.plans import stages
 from towerlake.settings import DEFAULT_SETTINGS, Settings
 from towerlake.sources.csv_records import LINES_SCHEMA
 from towerlake.sources.lake import Lake
@@ -70,9 +71,14 @@ class LiveSilver(StreamJob):
         silver.publish(draft, waiting=True)
         if (increment + 1) % self.fold_every == 0:
             self.fold()
-        if self.with_gold and draft.rows:
-            stages.build_gold_hourly(self.lake, draft.rows)
-            stages.build_gold_daily(self.lake, draft.rows, settings=self.settings)
+        if self.with_gold:
+            self._rebuild_gold(list(draft.rows))
+
+    def _rebuild_gold(self, dates: list[date]) -> None:
+        """This bypasses the load log, since a day of which some rows have come must not count as loaded."""
+        lake, stamped = self.lake, {"load_timestamp": utc.stamp()}
+        lake.gold_hourly.replace(gold.hourly_totals(lake.silver.read(dates)).withColumns(stamped), dates)
+        lake.gold_daily.replace(gold.daily_totals(lake.gold_hourly.read(dates)).withColumns(stamped), dates)
 
 
 class LiveHourlyTotals(UpsertJob):
