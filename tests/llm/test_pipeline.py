@@ -45,6 +45,12 @@ def test_the_result_sorted_by_position_is_the_planned_order(spark, folder, many_
     assert sorted(result.select("position", "doc_id").collect()) == list(enumerate(planned))
 
 
+def test_a_frame_that_was_sorted_after_it_was_read_is_numbered_in_its_own_order(spark, folder):
+    docs = materialize(documents(spark, [(n, "text") for n in range(20)])).orderBy("doc_id", ascending=False)
+    found = corpus_pipeline.encode(spark, docs, folder).select("position", "doc_id")
+    assert sorted(found.collect()) == list(enumerate(reversed(range(20))))
+
+
 def test_every_stage_gives_odd_rows_their_defined_result(spark, folder):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, None, None), (None, "no id", None)]
     found = {name: stage(spark, documents(spark, rows), folder).collect() for name, stage in corpus_pipeline.STAGES}

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,11 +29,9 @@ def with_stored_position(rows: DataFrame, name: str) -> DataFrame:
 
     Reading a table gives its files in any order, but their names and the rows within each still hold the sort.
     """
-    try:
-        stored = rows.metadataColumn("_metadata")
-    except AnalysisException:
-        rows = materialize(rows)
-        stored = rows.metadataColumn("_metadata")
+    is_plain_scan = rows.inputFiles() and rows._jdf.queryExecution().analyzed().children().isEmpty()
+    rows = rows if is_plain_scan else materialize(rows)
+    stored = rows.metadataColumn("_metadata")
     file, start = unused_name(rows, "file"), unused_name(rows, f"first_{name}")
     placed = rows.withColumns({file: stored["file_name"], name: stored["row_index"]})
     # Tasks are numbered with five digits or more.
