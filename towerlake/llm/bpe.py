@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from towerlake.llm.batches import bounds_of, chunks, cuts, list_bounds, lists_of, texts_of
-from towerlake.llm.pieces import ENCODE_BYTES, PieceEncoder, per_worker, read_tokenizer, share_tokenizer
+from towerlake.llm.pieces import PieceEncoder, per_worker, read_tokenizer, share_tokenizer
 
 DECODE_IDS = 1 << 20
 # Added tokens stand in words as single characters from here on, past the 256 that spell bytes.
@@ -135,9 +135,8 @@ class _Encoder:
         for letter in pre_tokenizers.ByteLevel.alphabet():
             self._inner[ord(letter)], self._final[ord(letter)] = vocabulary[letter], vocabulary[letter + suffix]
         self._final[_FIRST_ADDED:] = [token["id"] for token in added]
-        self.encode = PieceEncoder(self._encode_pieces).encode
 
-    def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
+    def encode_pieces(self, pieces: list[str]) -> pa.ListArray:
         words, bounds = [], [0]
         for piece in pieces:
             for place, part in enumerate(self._split_added(piece)):
@@ -177,10 +176,17 @@ class _Decoder:
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
+def _text_encoder(source: str) -> PieceEncoder:
+    """Nothing in it refers back to it, so a worker frees it as soon as it drops the broadcast."""
+    return PieceEncoder(_Encoder(source).encode_pieces)
+
+
 def _encode(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, ENCODE_BYTES):
-        ids = per_worker(shared, _Encoder).encode(chunk["text"])
+    for chunk in chunks(batches):
+        ids = per_worker(shared, _text_encoder).encode(chunk["text"])
         yield chunk.drop_columns("text").append_column("token_ids", ids)
+        # Arrow keeps the memory of earlier batches unless it is asked for it.
+        pa.default_memory_pool().release_unused()
 
 
 def _decode(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:

@@ -19,8 +19,7 @@ from tokenizers import Tokenizer
 from towerlake.llm.batches import list_bounds, lists_of, utf8_of
 
 # A worker remembers the ids of this many bytes of pieces; later pieces are tokenized once per chunk.
-MEMORY_BYTES = 64 << 20
-ENCODE_BYTES = 8 << 20
+MEMORY_BYTES = 20 << 20
 _SPACE = 0x20
 # In UTF-8, all white space beyond ASCII has one of these as its last byte but one.
 _BEFORE_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from towerlake.llm.batches import CHUNK_BYTES, bounds_of, chunks, cuts, list_bounds, lists_of, open_folder, texts_of
-from towerlake.llm.pieces import ENCODE_BYTES, PieceEncoder, per_worker, read_tokenizer, share_tokenizer
+from towerlake.llm.pieces import PieceEncoder, per_worker, read_tokenizer, share_tokenizer
 from towerlake.sources.folders import Folder
 from towerlake.sources.scratch import intermediate_tables, materialize
 
@@ -39,6 +39,8 @@ INDEX_SCHEMA = "doc_id long, file string, offset long, length long, n_tokens lon
 _LENGTH, _CHECKSUM, _HEADER = "<Q", "<I", "<?qB"
 _MASK_DELTA = 0xA282EAD8
 _PIECES_PER_CALL = 10_000
+# A task here holds little else, so it can afford larger chunks and remember more pieces.
+_ENCODE_BYTES, _MEMORY_BYTES = 8 << 20, 64 << 20
 
 
 def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
@@ -114,7 +116,7 @@ class _Encoder:
     def __init__(self, source: str) -> None:
         self._tokenizer = Tokenizer.from_str(source)
         self.largest_id = max(self._tokenizer.get_vocab().values())
-        self.encode = PieceEncoder(self._encode_pieces).encode
+        self.encode = PieceEncoder(self._encode_pieces, _MEMORY_BYTES).encode
 
     def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.int32()))]
@@ -134,7 +136,7 @@ def _write_shard(
     file_system, folder = open_folder(uri)
     stream, offset, start = None, 0, 0
     with ExitStack() as files:
-        for chunk in chunks(batches, ENCODE_BYTES):
+        for chunk in chunks(batches, _ENCODE_BYTES):
             stream = stream or files.enter_context(file_system.open_output_stream(f"{folder}/{name}"))
             encoder = per_worker(shared, _Encoder)
             sequences, width = encoder.encode(chunk["text"]), 2 if max(encoder.largest_id, end_id) < 1 << 16 else 4

@@ -23,7 +23,6 @@ _SPACE_MARK = "▁"
 # The bytes that a byte-level vocabulary writes as themselves. The others become U+0100 and up, in order.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _PIECES_PER_CALL = 5_000
-_MEMORY_BYTES = 20 << 20
 # Stands for the ids of a piece that a tokenizer cannot spell back.
 _UNSPELT = np.iinfo(np.int32).max
 
@@ -57,7 +56,7 @@ class TokenizerPair:
 
     def __init__(self, a: ByteTokenizer, b: ByteTokenizer) -> None:
         self._a, self._b = a, b
-        self._encoder = PieceEncoder(self._encode_pieces, _MEMORY_BYTES)
+        self._encoder = PieceEncoder(self._encode_pieces)
         self.vocabulary_size = max(len(a.lengths), len(b.lengths))
 
     def encode(self, texts: pa.Array, runs: Iterable[slice]) -> Iterator[tuple[Tokens, Tokens]]:
