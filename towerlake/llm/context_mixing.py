@@ -43,6 +43,8 @@ END = 0xFF
 CONTEXTS = np.array([0, 0xFF00, 0xFFFF00, 0xFFFFFF00, 0xFFFFFFFF00, 0xFFFFFFFFFFFFFF00], np.uint64)
 # The costs of at most this many events are broadcast. It decides how many are joined, and has no effect on a score.
 COMMON_EVENTS = 1_000_000
+# What an event costs in a training text and in a held-out one.
+COSTS = ("training_cost", "held_out_cost")
 SHARD_EVENTS = 250_000
 LEARNING_RATE = 0.03
 _GATES = 8 * (len(CONTEXTS) + 1)
@@ -83,8 +85,10 @@ def score_texts(
     texts = texts_of(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = texts.where(~F.col("held_out"))
     model = train(training)
-    unseen = _stored_sums(_partial_events(texts.where("held_out")), "event").withColumn("held_out", F.lit(True))
-    costs = materialize(event_costs(model.events.withColumn("held_out", F.lit(False)).unionByName(unseen), model))
+    unseen = _partial_events(texts.where("held_out")).withColumn("n_held_out", F.col("n"))
+    events = model.events.withColumn("n_held_out", F.lit(0)).unionByName(unseen).groupBy("event")
+    events = materialize(events.agg(*(F.sum(name).alias(name) for name in ("n", "n_held_out"))))
+    costs = materialize(event_costs(events, model))
     unigrams = count_words(training)
     shared = {"costs": _share_common_costs(costs, common_events), "common": share_common_words(unigrams, common_words)}
     scored = texts.mapInArrow(
@@ -134,14 +138,20 @@ def train(docs: DataFrame) -> Model:
 
 
 def event_costs(events: DataFrame, model: Model) -> DataFrame:
-    """Add its ``cost`` in bits to each ``event``. One that is not ``held_out`` has been counted by the model."""
+    """Add to each distinct ``event`` its `COSTS` in bits. It occurs ``n`` times, ``n_held_out`` of them held out.
+
+    The cost for a kind of text in which it does not occur is left at 0.
+    """
     mixer = model.mixer
 
     def add_costs(shard: pa.Table, known: pa.Table) -> pa.Table:
-        costs = costs_of(shard["event"].to_numpy().view(np.uint64), known, mixer, ~shard["held_out"].to_numpy())
-        return shard.drop_columns("shard").append_column("cost", pa.array(costs))
+        n, n_held_out = shard["n"].to_numpy(), shard["n_held_out"].to_numpy()
+        kinds, rows = np.nonzero([n > n_held_out, n_held_out > 0])
+        costs = np.zeros((len(COSTS), len(n)), np.float32)
+        costs[kinds, rows] = costs_of(shard["event"].to_numpy().view(np.uint64)[rows], known, mixer, kinds == 0)
+        return pa.table({"event": shard["event"], "n": n, **dict(zip(COSTS, costs, strict=True))})
 
-    return _in_shards(events, model.counts, add_costs, f"{events.schema.toDDL()}, cost float")
+    return _in_shards(events, model.counts, add_costs, f"event long, n long, {COSTS[0]} float, {COSTS[1]} float")
 
 
 def events_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -327,24 +337,26 @@ def _event_batch(events: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
 
 
 def _share_common_costs(costs: DataFrame, limit: int) -> Broadcast:
-    """Broadcast as many common events as the limit allows, with their costs."""
-    common = commonest(costs, limit).select("event", "held_out", "cost").toArrow()
-    return costs.sparkSession.sparkContext.broadcast(common.combine_chunks())
+    """Broadcast as many common events as the limit allows, sorted, and their `COSTS`."""
+    common = commonest(costs, limit).select("event", *COSTS).toArrow()
+    events = common["event"].to_numpy().view(np.uint64)
+    order = np.argsort(events)
+    both = [common[name].to_numpy()[order] for name in COSTS]
+    return costs.sparkSession.sparkContext.broadcast((events[order], both))
 
 
 def _priced(scored: DataFrame, events: str, costs: DataFrame) -> GroupedData:
     """By ``row``: the ``cost`` of each element of a column of events, and its place ``pos`` in it."""
     elements = scored.select("row", "held_out", F.posexplode(events).alias("pos", "event"))
-    return elements.join(costs, ["event", "held_out"]).groupBy("row")
+    cost = F.when(F.col("held_out"), F.col(COSTS[1])).otherwise(F.col(COSTS[0]))
+    return elements.join(costs, "event").withColumn("cost", cost).groupBy("row")
 
 
 class _CommonCosts:
     """Gives the cost of a common event and 0 for any other. Each place in memory holds the last one hashed to it."""
 
-    def __init__(self, common: pa.Table) -> None:
-        events = common["event"].to_numpy().view(np.uint64)
-        order = np.argsort(events)
-        self._events, self._costs = events[order], common["cost"].to_numpy()[order]
+    def __init__(self, events: np.ndarray, costs: np.ndarray) -> None:
+        self._events, self._costs = events, costs
         self._bits = min(_MEMORY_BITS, len(events).bit_length() + 3)
         self._known = np.zeros(1 << self._bits, np.uint64)
         self._known_costs = np.full(len(self._known), self._search(self._known[:1])[0], np.float32)
@@ -370,7 +382,8 @@ class _CommonCosts:
 
 
 def _score(batches: Iterator[pa.RecordBatch], costs: Broadcast, common: Broadcast) -> Iterator[pa.RecordBatch]:
-    prices = [_CommonCosts(costs.value.filter(pc.equal(costs.value["held_out"], fold))) for fold in (False, True)]
+    common_events, common_costs = costs.value
+    prices = [_CommonCosts(common_events, own) for own in common_costs]
     for chunk in chunks(batches):
         chunk = chunk.sort_by("held_out")
         n_training = chunk["held_out"].false_count
