@@ -139,6 +139,25 @@ def test_scores_are_the_same_whether_costs_are_broadcast_or_joined(spark, many_p
         assert rows_of(context_mixing.score_texts(docs, held_out, common_events=limit)) == broadcast
 
 
+def test_held_out_texts_are_counted_apart_and_teach_the_model_nothing(spark):
+    training = [(n, prose(n, 100)) for n in range(10)]
+    alone = context_mixing.train(documents(spark, training))
+    beside = context_mixing.train(documents(spark, [*training, (10, noise(0, 500))]), F.col("doc_id") == 10)
+    assert rows_of(beside.counts) == rows_of(alone.counts)
+    assert all(map(np.array_equal, beside.mixer, alone.mixer))
+    assert beside.events.agg(F.sum("n_held_out")).first()[0] == len(symbols_of(noise(0, 500)))
+
+
+@pytest.mark.parametrize("size", [0, 1, 3, 4095])
+def test_every_common_event_is_found_and_no_other(size):
+    events = np.random.default_rng(size).integers(2**63, size=size + 1000, dtype=np.uint64)
+    events[0] = 0
+    costs = np.arange(1, 2 * size + 1, dtype=np.float32).reshape(size, 2)
+    common = context_mixing._CommonCosts(events[:size], costs)
+    for kind in (0, 1):
+        assert common.of(events, kind).tolist() == [*costs[:, kind], *[0] * 1000]
+
+
 def test_an_event_holds_four_bytes_before_it_or_more_of_its_word():
     events, bounds = context_mixing.events_of(pa.array(["", "Ab cdefghijk"]))
     spelt = [int(event).to_bytes(8).lstrip(b"\0") for event in events]

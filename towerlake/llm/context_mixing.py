@@ -47,6 +47,10 @@ COMMON_EVENTS = 1_000_000
 COSTS = ("training_cost", "held_out_cost")
 SHARD_EVENTS = 250_000
 LEARNING_RATE = 0.03
+# The predictor with the longest context. Its counts are those of the events themselves.
+_LONGEST = len(CONTEXTS) - 1
+# Eight end bytes are no event, since only four bytes are kept across the start of a word.
+_NO_EVENT = np.uint64(2**64 - 1)
 _GATES = 8 * (len(CONTEXTS) + 1)
 _INPUTS = 2 * len(CONTEXTS) + 1
 # The map holds a correction at each whole number of the log odds, from -_REACH to _REACH.
@@ -54,7 +58,7 @@ _REACH = 12
 # Costs are whole multiples of this, so that they add up to the same sum in any order.
 _COST_UNIT = 2.0**-24
 _PREDICT_EVENTS, _STEP_EVENTS, _GATHER_EVENTS = 1024, 512, 1_500_000
-_MEMORY_BITS, _CHUNK_BYTES = 22, 1 << 20
+_CHUNK_BYTES, _TALLY_BYTES = 1 << 19, 8 << 20
 
 
 class Mixer(NamedTuple):
@@ -65,7 +69,10 @@ class Mixer(NamedTuple):
 
 
 class Model(NamedTuple):
-    """How often (``n``) training saw each ``event``, and each ``byte`` after each ``predictor``'s ``context``."""
+    """How often (``n``) training saw each ``event``, and each ``byte`` after each ``predictor``'s ``context``.
+
+    The events also tell how often they occur in the texts that training left out (``n_held_out``).
+    """
 
     events: DataFrame
     counts: DataFrame
@@ -82,14 +89,9 @@ def score_texts(
         Per document ``doc_id``, ``held_out``, the model's log10 probability ``score`` and ``bits_per_byte``; and from
         the word counts of `towerlake.llm.unigrams` ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
     """
-    texts = texts_of(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = texts.where(~F.col("held_out"))
-    model = train(training)
-    unseen = _partial_events(texts.where("held_out")).withColumn("n_held_out", F.col("n"))
-    events = model.events.withColumn("n_held_out", F.lit(0)).unionByName(unseen).groupBy("event")
-    events = materialize(events.agg(*(F.sum(name).alias(name) for name in ("n", "n_held_out"))))
-    costs = materialize(event_costs(events, model))
-    unigrams = count_words(training)
+    texts = _in_folds(docs, held_out)
+    costs = materialize(event_costs(train(docs, held_out)))
+    unigrams = count_words(texts.where(~F.col("held_out")))
     shared = {"costs": _share_common_costs(costs, common_events), "common": share_common_words(unigrams, common_words)}
     scored = texts.mapInArrow(
         partial(_score, **shared),
@@ -118,17 +120,22 @@ def score_texts(
     )
 
 
-def train(docs: DataFrame) -> Model:
-    """The predictors' counts and the mixer, both learnt from all bytes of the documents."""
-    events = _stored_sums(_partial_events(docs), "event")
-    n_events, n_bytes = events.agg(F.count("*"), F.sum("n")).first()
-    followers = events.select(_contexts(), F.col("event").bitwiseAND(0xFF).cast("int").alias("byte"), "n")
-    counts = _stored_sums(followers, "predictor", "context", "byte")
+def train(docs: DataFrame, held_out: Column | bool = False) -> Model:
+    """The predictors' counts and the mixer, both learnt from all bytes of the documents that are not ``held_out``."""
+    counted = _in_folds(docs, held_out).drop("doc_id").mapInArrow(_count_events, "event long, n long, n_held_out long")
+    events = materialize(counted.groupBy("event").agg(*(F.sum(name).alias(name) for name in ("n", "n_held_out"))))
+    seen = events.where(F.col("n") > 0).drop("n_held_out")
+    n_events, n_bytes = seen.agg(F.count("*"), F.sum("n")).first()
+
+    byte = F.col("event").bitwiseAND(0xFF).cast("int").alias("byte")
+    followers = _sums(seen, _shortened()).select(_shorter_contexts(), byte, "n")
+    longest = seen.select(F.lit(_LONGEST).alias("predictor"), (F.col("event") - byte).alias("context"), byte, "n")
+    counts = materialize(_sums(followers, "predictor", "context", "byte")).unionByName(longest)
 
     mixer = _untrained_mixer()
     if n_events:
         learnt = _in_shards(
-            events, counts, lambda shard, known: _learn(shard, known, n_bytes / n_events), "place int, value double"
+            seen, counts, lambda shard, known: _learn(shard, known, n_bytes / n_events), "place int, value double"
         )
         means = learnt.groupBy("place").agg(F.avg(F.col("value").cast("decimal(18,9)"))).collect()
         values = np.array([value for _, value in sorted(means)], np.float32)
@@ -137,21 +144,21 @@ def train(docs: DataFrame) -> Model:
     return Model(events, counts, mixer)
 
 
-def event_costs(events: DataFrame, model: Model) -> DataFrame:
-    """Add to each distinct ``event`` its `COSTS` in bits. It occurs ``n`` times, ``n_held_out`` of them held out.
+def event_costs(model: Model) -> DataFrame:
+    """Each distinct ``event`` of either kind of text, how often (``n``) it occurs in both, and its `COSTS` in bits.
 
     The cost for a kind of text in which it does not occur is left at 0.
     """
-    mixer = model.mixer
+    events, counts, mixer = model
 
     def add_costs(shard: pa.Table, known: pa.Table) -> pa.Table:
-        n, n_held_out = shard["n"].to_numpy(), shard["n_held_out"].to_numpy()
-        kinds, rows = np.nonzero([n > n_held_out, n_held_out > 0])
-        costs = np.zeros((len(COSTS), len(n)), np.float32)
+        n = np.stack([shard["n"].to_numpy(), shard["n_held_out"].to_numpy()])
+        kinds, rows = np.nonzero(n)
+        costs = np.zeros(n.shape, np.float32)
         costs[kinds, rows] = costs_of(shard["event"].to_numpy().view(np.uint64)[rows], known, mixer, kinds == 0)
-        return pa.table({"event": shard["event"], "n": n, **dict(zip(COSTS, costs, strict=True))})
+        return pa.table({"event": shard["event"], "n": n.sum(axis=0), **dict(zip(COSTS, costs, strict=True))})
 
-    return _in_shards(events, model.counts, add_costs, f"event long, n long, {COSTS[0]} float, {COSTS[1]} float")
+    return _in_shards(events, counts, add_costs, f"event long, n long, {COSTS[0]} float, {COSTS[1]} float")
 
 
 def events_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -189,17 +196,22 @@ def costs_of(events: np.ndarray, counts: pa.Table, mixer: Mixer, is_counted: np.
     return np.ceil(costs / _COST_UNIT) * _COST_UNIT
 
 
-def _partial_events(docs: DataFrame) -> DataFrame:
-    return texts_of(docs).select("text").mapInArrow(_count_events, "event long, n long")
+def _in_folds(docs: DataFrame, held_out: Column | bool) -> DataFrame:
+    return texts_of(docs, F.coalesce(F.lit(held_out), F.lit(False)).alias("held_out"))
+
+
+def _sums(counted: DataFrame, *keys: Column | str) -> DataFrame:
+    return counted.groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
-def _stored_sums(counted: DataFrame, *keys: str) -> DataFrame:
-    return materialize(counted.groupBy(*keys).agg(F.sum("n").alias("n")))
+def _shortened() -> Column:
+    """The ``event`` without the bytes that only the longest context reads. Far fewer of these are distinct."""
+    return F.col("event").bitwiseAND(int(CONTEXTS[_LONGEST - 1]) | 0xFF).alias("event")
 
 
-def _contexts() -> Column:
-    """A row for each ``predictor`` with its ``context`` of the event."""
-    contexts = [F.col("event").bitwiseAND(mask) for mask in CONTEXTS.view(np.int64).tolist()]
+def _shorter_contexts() -> Column:
+    """A row for each ``predictor`` but the longest, with its ``context`` of the event."""
+    contexts = [F.col("event").bitwiseAND(mask) for mask in CONTEXTS[:_LONGEST].tolist()]
     return F.posexplode(F.array(*contexts)).alias("predictor", "context")
 
 
@@ -209,12 +221,24 @@ def _in_shards(
     """Call ``work`` with each shard of distinct events and the counts of all their contexts.
 
     A shard asks for a context once, so a frequent one is no hot key. The events of a longest context share a shard, so
-    the largest predictor's counts are sent only once.
+    the counts of that predictor, which are most of all counts, are there already and are not joined.
+
+    Args:
+        events: All that training saw, with their ``n``, and any others with an ``n`` of 0.
     """
+
+    def with_own_counts(shard: pa.Table, known: pa.Table) -> pa.Table:
+        own = shard["event"].to_numpy()
+        longest = pa.table(
+            {"predictor": np.full(len(own), _LONGEST), "context": own & ~0xFF, "byte": own & 0xFF, "n": shard["n"]}
+        )
+        return work(shard, pa.concat_tables([known.select(longest.column_names).cast(longest.schema), longest]))
+
     shard = F.pmod(F.xxhash64(F.shiftright("event", 8)), F.lit(events.count() // SHARD_EVENTS + 1))
-    wanted = events.select(shard.alias("shard"), _contexts()).distinct()
-    known = wanted.join(counts, ["predictor", "context"]).groupBy("shard")
-    return events.withColumn("shard", shard).groupBy("shard").cogroup(known).applyInArrow(work, schema)
+    recent = events.select(shard.alias("shard"), _shortened().bitwiseAND(~0xFF).alias("event")).distinct()
+    wanted = recent.select("shard", _shorter_contexts()).distinct()
+    known = wanted.join(counts.where(F.col("predictor") < _LONGEST), ["predictor", "context"]).groupBy("shard")
+    return events.withColumn("shard", shard).groupBy("shard").cogroup(known).applyInArrow(with_own_counts, schema)
 
 
 def _bits_of(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -314,8 +338,12 @@ def _learn(shard: pa.Table, known: pa.Table, mean_count: float) -> pa.Table:
 
 def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
-    for chunk in chunks(batches, _CHUNK_BYTES):
-        held.append(np.unique(events_of(chunk["text"])[0], return_counts=True))
+    for chunk in chunks(batches):
+        for kind, fold in enumerate(_folds(chunk)):
+            events, counts = np.unique(events_of(fold["text"])[0], return_counts=True)
+            both = np.zeros((len(events), len(COSTS)), np.int64)
+            both[:, kind] = counts
+            held.append((events, both))
         if sum(len(events) for events, _ in held[1:]) > _GATHER_EVENTS:
             held = [_added_up(held)]
             if len(held[0][0]) > _GATHER_EVENTS:
@@ -324,25 +352,28 @@ def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield _event_batch(*_added_up(held))
 
 
+def _folds(texts: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """The training texts and the held-out ones."""
+    return [texts.filter(pc.invert(texts["held_out"])), texts.filter(texts["held_out"])]
+
+
 def _added_up(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     events, counts = (np.concatenate(parts) for parts in zip(*held, strict=True))
     order = np.argsort(events, kind="stable")
     events = events[order]
     starts = np.flatnonzero(np.concatenate([[True], events[1:] != events[:-1]]))
-    return events[starts], np.add.reduceat(counts[order], starts)
+    return events[starts], np.add.reduceat(counts.take(order, axis=0), starts)
 
 
 def _event_batch(events: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"event": events.view(np.int64), "n": counts})
+    return pa.record_batch({"event": events.view(np.int64), "n": counts[:, 0], "n_held_out": counts[:, 1]})
 
 
 def _share_common_costs(costs: DataFrame, limit: int) -> Broadcast:
-    """Broadcast as many common events as the limit allows, sorted, and their `COSTS`."""
-    common = commonest(costs, limit).select("event", *COSTS).toArrow()
-    events = common["event"].to_numpy().view(np.uint64)
-    order = np.argsort(events)
-    both = [common[name].to_numpy()[order] for name in COSTS]
-    return costs.sparkSession.sparkContext.broadcast((events[order], both))
+    """Broadcast the `_CommonCosts` of as many common events as the limit allows."""
+    common = commonest(costs, limit).toArrow().sort_by([("n", "descending")])
+    both = np.column_stack([common[name].to_numpy() for name in COSTS])
+    return costs.sparkSession.sparkContext.broadcast(_CommonCosts(common["event"].to_numpy().view(np.uint64), both))
 
 
 def _priced(scored: DataFrame, events: str, costs: DataFrame) -> GroupedData:
@@ -353,28 +384,34 @@ def _priced(scored: DataFrame, events: str, costs: DataFrame) -> GroupedData:
 
 
 class _CommonCosts:
-    """Gives the cost of a common event and 0 for any other. Each place in memory holds the last one hashed to it."""
+    """A hash table of events and their `COSTS`, with linear probing.
 
-    def __init__(self, events: np.ndarray, costs: np.ndarray) -> None:
-        self._events, self._costs = events, costs
-        self._bits = min(_MEMORY_BITS, len(events).bit_length() + 3)
-        self._known = np.zeros(1 << self._bits, np.uint64)
-        self._known_costs = np.full(len(self._known), self._search(self._known[:1])[0], np.float32)
+    It is at most half full, and earlier events get their own place first, so most bytes of a text take one probe.
+    """
 
-    def of(self, events: np.ndarray) -> np.ndarray:
-        """The cost of each event."""
+    def __init__(self, events: np.ndarray, costs: np.ndarray) -> None:
+        self._bits = len(events).bit_length() + 1
+        self._slots = np.zeros(1 << self._bits, [("event", np.uint64), ("costs", np.float32, len(COSTS))])
+        stored = self._slots["event"]
+        stored[:] = _NO_EVENT
+        rows, places = np.arange(len(events)), self._places(events)
+        while len(rows):
+            free = np.flatnonzero(stored[places] == _NO_EVENT)
+            first = free[np.unique(places[free], return_index=True)[1]]
+            stored[places[first]], self._slots["costs"][places[first]] = events[rows[first]], costs[rows[first]]
+            rows, places = np.delete(rows, first), (np.delete(places, first) + 1) % len(stored)
+
+    def of(self, events: np.ndarray, kind: int) -> np.ndarray:
+        """One of the `COSTS` of each event, or 0 if the table lacks it."""
         places = self._places(events)
-        found, missed = self._known_costs.take(places), np.flatnonzero(self._known.take(places) != events)
-        new, which = np.unique(events[missed], return_inverse=True)
-        new_costs = self._search(new)
-        found[missed] = new_costs[which]
-        self._known[self._places(new)], self._known_costs[self._places(new)] = new, new_costs
-        return found
-
-    def _search(self, events: np.ndarray) -> np.ndarray:
-        found, at = np.zeros(len(events), np.float32), np.searchsorted(self._events, events)
-        is_common = at < np.searchsorted(self._events, events, "right")
-        found[is_common] = self._costs[at[is_common]]
+        slots = self._slots.take(places)
+        found, rows = slots["costs"][:, kind].copy(), np.flatnonzero(slots["event"] != events)
+        rows = rows[slots["event"][rows] != _NO_EVENT]
+        while len(rows):
+            places[rows] += 1
+            slots = self._slots.take(places[rows], mode="wrap")
+            found[rows] = slots["costs"][:, kind]
+            rows = rows[(slots["event"] != events[rows]) & (slots["event"] != _NO_EVENT)]
         return found
 
     def _places(self, events: np.ndarray) -> np.ndarray:
@@ -382,26 +419,24 @@ class _CommonCosts:
 
 
 def _score(batches: Iterator[pa.RecordBatch], costs: Broadcast, common: Broadcast) -> Iterator[pa.RecordBatch]:
-    common_events, common_costs = costs.value
-    prices = [_CommonCosts(common_events, own) for own in common_costs]
-    for chunk in chunks(batches):
-        chunk = chunk.sort_by("held_out")
-        n_training = chunk["held_out"].false_count
+    for chunk in chunks(batches, _TALLY_BYTES):
+        folds = _folds(chunk)
         parts = [
-            _measure(part["text"], price)
-            for fold, price in zip([chunk[:n_training], chunk[n_training:]], prices, strict=True)
+            _measure(part["text"], costs.value, kind)
+            for kind, fold in enumerate(folds)
             for part in chunks([fold], _CHUNK_BYTES)
         ]
         own = {name: pa.concat_arrays([part[name] for part in parts]) for name in parts[0]}
+        chunk = pa.concat_batches(folds)
         yield pa.record_batch(
             {"doc_id": chunk["doc_id"], "held_out": chunk["held_out"], **own, **tally(chunk["text"], common)}
         )
 
 
-def _measure(texts: pa.Array, prices: _CommonCosts) -> dict[str, pa.Array]:
+def _measure(texts: pa.Array, prices: _CommonCosts, kind: int) -> dict[str, pa.Array]:
     """Per text the ``bits`` of its common events, and its guesses. Rare events are listed, and cost 0 until joined."""
     events, bounds = events_of(texts)
-    found, guesses = prices.of(events), match_model.guesses_in(events.astype(np.uint8), bounds)
+    found, guesses = prices.of(events, kind), match_model.guesses_in(events.astype(np.uint8), bounds)
     rare, is_rare_guess = np.flatnonzero(found == 0), found[guesses.source] == 0
 
     def per_text(values: np.ndarray, places: np.ndarray) -> pa.ListArray:
