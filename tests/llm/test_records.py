@@ -1,14 +1,17 @@
+import json
+import random
 import struct
 import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, rows_of
 from towerlake.llm import queries, records
-from towerlake.llm.pieces import tokenizer_path
+from towerlake.llm.pieces import read_tokenizer, split_pieces, splits_at_marks, tokenizer_path
 
 
 def expected_records(rows, end_id=2):
@@ -48,6 +51,29 @@ def test_the_query_reads_back_what_the_library_encodes(spark, data_dir):
     assert rows_of(queries.token_records(spark, data_dir)) == in_order(expected)
 
 
+def test_cutting_at_marks_and_line_feeds_changes_no_id():
+    assert split_pieces(pa.array(["One, two.\nThree"]), True)[0].to_pylist() == ["One", ",", " two", ".", "\n", "Three"]
+    # Made-up texts that put every kind of character beside the cuts.
+    draw, parts = random.Random(0), [*"aZ7é漢.,:;!?'@[`{ \n\n\n\r\t\x1c\x7f\x85\u00a0", "'s", "'ll", "<|endoftext|>"]
+    rows = [(n, "".join(draw.choices(parts, k=n % 25))) for n in range(20_000)]
+    encoder = records._Encoder(json.dumps(read_tokenizer(tokenizer_path(queries.BYTE_TOKENIZER))))
+    found = encoder.encode(pa.array([text for _, text in rows])).to_pylist()
+    assert [np.array([*ids, 2], "<u4").tobytes() for ids in found] == [ids for *_, ids in expected_records(rows)]
+
+
+def test_only_the_standard_byte_level_pattern_is_cut_at_marks():
+    plain = read_tokenizer(tokenizer_path(queries.BYTE_TOKENIZER))
+    assert splits_at_marks(plain)
+    for change in [
+        {"normalizer": {"type": "NFKC"}},
+        {"pre_tokenizer": None},
+        {"pre_tokenizer": plain["pre_tokenizer"] | {"use_regex": False}},
+        {"pre_tokenizer": plain["pre_tokenizer"] | {"add_prefix_space": True}},
+        {"added_tokens": [{"content": "user:"}]},
+    ]:
+        assert not splits_at_marks(plain | change)
+
+
 def test_a_record_is_its_length_and_payload_each_with_a_masked_checksum():
     def masked(data):
         crc = zlib.crc32(data)

@@ -2,6 +2,7 @@
 
 A text is cut before each space that follows a visible character. No token of a word-level or byte-level tokenizer
 spans such a cut, so a text's ids are those of its pieces end to end, and a piece is tokenized only when it is new.
+Where a tokenizer `splits_at_marks`, words may also be parted from punctuation and line feeds, so that fewer are new.
 """
 
 import json
@@ -20,7 +21,8 @@ from towerlake.llm.batches import list_bounds, lists_of, utf8_of
 
 # A worker remembers the ids of this many bytes of pieces; later pieces are tokenized once per chunk.
 MEMORY_BYTES = 20 << 20
-_SPACE = 0x20
+_SPACE, _LINE_FEED = 0x20, 0x0A
+_MARKS = ".,:;!?"
 # In UTF-8, all white space beyond ASCII has one of these as its last byte but one.
 _BEFORE_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
 _PROBE = ("It's", " 12,5", "  \n km", " É.", "\u00a0 x ")
@@ -29,15 +31,20 @@ _PROBE = ("It's", " 12,5", "  \n km", " É.", "\u00a0 x ")
 class PieceEncoder:
     """Turns texts into ids with a function that does so for a list of pieces."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], pa.ListArray], memory_bytes: int | None = None) -> None:
-        self._encode_pieces = encode_pieces
+    def __init__(
+        self,
+        encode_pieces: Callable[[list[str]], pa.ListArray],
+        memory_bytes: int | None = None,
+        at_marks: bool = False,
+    ) -> None:
+        self._encode_pieces, self._at_marks = encode_pieces, at_marks
         self._memory_bytes = MEMORY_BYTES if memory_bytes is None else memory_bytes
         self._pieces = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        pieces, bounds = split_pieces(texts)
+        pieces, bounds = split_pieces(texts, self._at_marks)
         coded = pieces.dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
         return lists_of(ids.flatten(), list_bounds(ids)[bounds])
@@ -55,7 +62,7 @@ class PieceEncoder:
         return ids.take(np.argsort(np.concatenate([found[remembered], np.flatnonzero(is_new)])))
 
 
-def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def split_pieces(texts: pa.Array, at_marks: bool = False) -> tuple[pa.Array, np.ndarray]:
     """All pieces of the texts, and the bounds of each text among them."""
     data, bounds = utf8_of(texts)
     spaces = np.flatnonzero(data[1:] == _SPACE) + 1
@@ -63,11 +70,34 @@ def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     maybe_blank = (last <= _SPACE) | ((last >= 0x80) & np.isin(data[spaces - 2], _BEFORE_WIDE_SPACE))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[~maybe_blank]] = is_cut[bounds] = True
+    if at_marks:
+        is_cut[_cuts_at_marks(data)] = True
     offsets = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
     return pieces, np.searchsorted(offsets, bounds)
 
 
+def splits_at_marks(definition: dict) -> bool:
+    """Whether a tokenizer splits the unchanged text by the standard byte-level pattern, which allows the finer cuts."""
+    splitter = definition["pre_tokenizer"] or {}
+    return (
+        definition["normalizer"] is None
+        and splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and all(set(token["content"]).isdisjoint(f"{_MARKS}\n") for token in definition["added_tokens"])
+    )
+
+
+def _cuts_at_marks(data: np.ndarray) -> np.ndarray:
+    """The places between an ASCII letter and a mark, and on both sides of a line feed amid visible ASCII."""
+    marks = np.concatenate([np.flatnonzero(data[1:] == mark) for mark in _MARKS.encode()]) + 1
+    feeds = np.flatnonzero(data[1:-1] == _LINE_FEED) + 1
+    lowered, beside = data[marks - 1] | 0x20, np.stack([data[feeds - 1], data[feeds + 1]])
+    feeds = feeds[((beside > _SPACE) & (beside < 0x7F)).all(axis=0)]
+    return np.concatenate([marks[(lowered >= ord("a")) & (lowered <= ord("z"))], feeds, feeds + 1])
+
+
 def tokenizer_path(name: str) -> str:
     """A file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -15,6 +15,8 @@ hash of their text. A null text is empty and gives just the end id, texts of any
 are ignored, and an empty table gives an empty index.
 """
 
+import json
+import os
 import struct
 import zlib
 from collections.abc import Iterator
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from towerlake.llm.batches import CHUNK_BYTES, bounds_of, chunks, cuts, list_bounds, lists_of, open_folder, texts_of
-from towerlake.llm.pieces import PieceEncoder, per_worker, read_tokenizer, share_tokenizer
+from towerlake.llm.pieces import PieceEncoder, per_worker, read_tokenizer, share_tokenizer, splits_at_marks
 from towerlake.sources.folders import Folder
 from towerlake.sources.scratch import intermediate_tables, materialize
 
@@ -114,9 +116,11 @@ def _masked_checksum(data: bytes) -> bytes:
 
 class _Encoder:
     def __init__(self, source: str) -> None:
+        # A task has one core, so further threads would only compete with the other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(source)
         self.largest_id = max(self._tokenizer.get_vocab().values())
-        self.encode = PieceEncoder(self._encode_pieces, _MEMORY_BYTES).encode
+        self.encode = PieceEncoder(self._encode_pieces, _MEMORY_BYTES, splits_at_marks(json.loads(source))).encode
 
     def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.int32()))]
