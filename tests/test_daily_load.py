@@ -13,7 +13,8 @@ from towerlake import DailyLoad, Failure, Lake, Landing, Stage, load_day
 from towerlake.errors import LoadError, MissingBatchError, MissingColumnsError
 from towerlake.operators import bronze, joins
 from towerlake.plans import audits, compaction, quality_records, recovery, stages
-from towerlake.sources.scratch import shared_folder, small_frame
+from towerlake.sources.folders import Folder
+from towerlake.sources.scratch import small_frame
 from towerlake.sources.tables import ExternalTable
 
 GOOD, EXTRA, HEADER_ONLY, NO_VOLUMES, BAD_SCHEMA, EMPTY, MISSING = map(day, range(7))
@@ -131,12 +132,13 @@ def test_silver_and_quarantine_together_hold_each_bronze_row_once(week):
     assert rows_of(both) == rows_of(lake.bronze.read(LOADABLE).select(*row))
 
 
-def test_days_loaded_singly_or_twice_equal_days_loaded_together(week, lake, landing):
-    before = set(shared_folder(lake.spark).names())
+def test_days_loaded_singly_or_twice_equal_days_loaded_together(week, lake, landing, monkeypatch, tmp_path):
+    # Other applications may write to the session's shared folder, so leftovers are looked for in a private one.
+    monkeypatch.setattr("towerlake.sources.scratch.shared_folder", lambda spark: Folder(spark, str(tmp_path / "work")))
     for batch in (EXTRA, GOOD, GOOD):
         DailyLoad(lake, now=NOW).run(landing, [batch])
     assert contents(lake) == contents(week.lake, [GOOD, EXTRA])
-    assert set(shared_folder(lake.spark).names()) == before
+    assert list((tmp_path / "work").iterdir()) == []
 
 
 def test_the_tables_are_the_same_when_repeats_are_too_many_to_broadcast(week, lake, landing, monkeypatch):
