@@ -26,6 +26,7 @@ _ANY_HOUR = -1
 _MAX_LOAD = 700.0
 _SPREADS = ("signal_variance", "load_variance", "covariance")
 _PARAMETERS = ("signal", "load", *_SPREADS)
+_SCORED = (BATCH, "source_order", "tower_id", "timestamp", "signal_strength", "data_volume_mb")
 
 
 def score_readings(history: History, silver: DataFrame) -> DataFrame:
@@ -38,19 +39,16 @@ def score_readings(history: History, silver: DataFrame) -> DataFrame:
     towers = materialize(_tower_models(history))
     well_known = towers.where(F.col("readings") >= MIN_READINGS)
     own = well_known.select("tower_id", "slot", F.struct(*_PARAMETERS).alias("own"))
-    rows = silver.withColumn("slot", F.coalesce(utc.utc_hour(F.col("event_time")), F.lit(_ANY_HOUR)))
-    rows = Lookup(own, ["tower_id", "slot"]).join(rows, spread_by="timestamp", how="left")
+    slot = F.coalesce(utc.utc_hour(F.col("event_time")), F.lit(_ANY_HOUR))
+    rows, models = silver.select(*_SCORED, slot.alias("slot")), Lookup(own, ["tower_id", "slot"])
+    # A large lookup reads the rows twice, and they may be costly to compute.
+    rows = models.join(rows if models.is_small else materialize(rows), spread_by="timestamp", how="left")
     # There is one network model per hour of day.
     rows = rows.join(F.broadcast(_network_models(towers)), "slot", "left")
 
     model = F.coalesce("own", "network")
     return rows.select(
-        BATCH,
-        "source_order",
-        "tower_id",
-        "timestamp",
-        "signal_strength",
-        "data_volume_mb",
+        *_SCORED,
         model["signal"].alias("expected_signal"),
         F.expm1(model["load"]).alias("expected_volume_mb"),
         F.when(F.col("own").isNotNull(), "tower").otherwise("network").alias("basis"),
@@ -74,15 +72,13 @@ def _tower_models(history: History) -> DataFrame:
     """Per tower and hour of day the mean of both dimensions, and their spread pooled over all the tower's hours."""
     readings = history.readings.select(
         "tower_id",
-        "timestamp",
         utc.hour_of_day(F.col("epoch_hour")).alias("hour"),
         F.col("signal_strength").alias("signal"),
         _load().alias("load"),
     )
-    quartiles = readings.groupBy("tower_id", "hour").agg(_quartiles("signal"), _quartiles("load"))
     slots = (
-        Lookup(quartiles, ["tower_id", "hour"])
-        .join(readings, spread_by="timestamp")
+        history.spread(readings, "tower_id", "hour")
+        .select("*", _quartiles("signal"), _quartiles("load"))
         .where(_is_ordinary("signal") & _is_ordinary("load"))
         .withColumn("slot", F.explode(F.array("hour", F.lit(_ANY_HOUR))))
         .groupBy("tower_id", "slot")
@@ -112,7 +108,9 @@ def _moments() -> list[Column]:
 
 
 def _quartiles(name: str) -> Column:
-    return F.percentile_approx(name, [0.25, 0.75], SKETCH_ACCURACY).alias(f"{name}_quartiles")
+    """A tower has at most one reading per second, so the calendar bounds those of one hour of day."""
+    quartiles = F.percentile_approx(name, [0.25, 0.75], SKETCH_ACCURACY)
+    return quartiles.over(Window.partitionBy("tower_id", "hour")).alias(f"{name}_quartiles")
 
 
 def _is_ordinary(name: str) -> Column:

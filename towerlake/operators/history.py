@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from towerlake import tasks
 from towerlake.functions import utc
 from towerlake.schemas import BATCH, READING_KEY, READING_VALUES
 
@@ -56,10 +57,12 @@ class History:
     Attributes:
         readings: ``tower_id``, ``timestamp``, ``region``, ``signal_strength``, ``data_volume_mb``, ``event_time``,
             and its UTC ``date`` and ``epoch_hour``.
+        size: There are at most this many readings. With 0 the number of tasks is left to Spark.
     """
 
     readings: DataFrame
     period: Period
+    size: int = 0
 
     @classmethod
     def settle(cls, silver: DataFrame, period: Period | None = None, then_by: Sequence[str] = ()) -> "History":
@@ -68,7 +71,7 @@ class History:
         The period defaults to that of the batches, which leaves out reset clocks. ``then_by`` names the columns whose
         least values decide if one batch holds a reading twice.
         """
-        period = period or Period.of(silver)
+        period, size = period or Period.of(silver), silver.count()
         event_time, timestamp = F.col("event_time"), F.col("timestamp")
         latest_first = tower_day_window().orderBy(timestamp, F.desc(BATCH), *then_by)
         readings = (
@@ -82,7 +85,11 @@ class History:
             .withColumn("event_time", F.timestamp_seconds(timestamp))
             .withColumn("epoch_hour", utc.epoch_hour(event_time))
         )
-        return cls(readings, period)
+        return cls(readings, period, size)
+
+    def spread(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Shuffle rows that are no more than the readings, such as `tower_hours`, into tasks of bounded size."""
+        return tasks.spread(rows, self.size, *keys)
 
     def tower_hours(self, *more: Column) -> DataFrame:
         """One row per tower and hour in which it reported, with further aggregates over its readings if given.
