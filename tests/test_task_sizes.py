@@ -107,6 +107,7 @@ def test_many_repeats_are_judged_in_tasks_that_each_hold_a_small_part_of_one_bat
         "rerun_replaces_batch",
         "restart_after_stop",
         "stage_silver",
+        "atomic_day_replace",
     ],
 )
 def test_a_load_of_many_repeats_in_small_tasks_returns_what_its_sql_says(spark, data_dir, monkeypatch, name):
