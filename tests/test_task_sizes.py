@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tests.builders import at, day, history_of, raw_frame, silver_frame, write_daily_file
 from tests.compare import assert_matches_sql, assert_rows, duckdb_over, rows_of
 from tests.spying import parquet_writes
-from towerlake import Landing, tasks
+from towerlake import Lake, Landing, tasks
 from towerlake.models import anomaly_scores
 from towerlake.operators import joins
 from towerlake.operators.verdicts import Verdicts
+from towerlake.plans import quality_records, stages
 from towerlake.queries.catalog import all_queries
 from towerlake.queries.dataset import Dataset
 from towerlake.queries.sql import sql_of
@@ -99,6 +100,27 @@ def test_many_repeats_are_judged_in_tasks_that_each_hold_a_small_part_of_one_bat
     assert len(held) == 12 and all(size < 100 and batches == 1 for _, size, batches in held)
 
 
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0], ids=["few repeats", "many repeats"])
+def test_the_layers_are_written_without_sorting_by_batch(plain, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(tasks, "TASK_ROWS", 50)
+    monkeypatch.setattr(tasks, "SPLIT_BYTES", 1_000)
+    lake, raw = Lake(plain, str(tmp_path)), raw_frame(plain, RAW)
+    stored, write = [], type(raw.write).parquet
+
+    def recording(writer, path, **options):
+        if "source_order" in writer._df.columns:
+            stored.append(writer._df.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(type(raw.write), "parquet", recording)
+    stages.ingest_rows(lake, raw)
+    assert stages.build_silver(lake, lake.bronze.partitions()).row_counts == {day(batch): 150 for batch in range(3)}
+    assert_rows(lake.quality_reports.read().select("initial_count", "duplicate_count"), [(200, 50)] * 3)
+    assert quality_records.store_quarantine(lake, raw).count() == 150
+    assert len(stored) == 3 and "0" not in stored
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -108,6 +130,7 @@ def test_many_repeats_are_judged_in_tasks_that_each_hold_a_small_part_of_one_bat
         "restart_after_stop",
         "stage_silver",
         "atomic_day_replace",
+        "quarantine",
     ],
 )
 def test_a_load_of_many_repeats_in_small_tasks_returns_what_its_sql_says(spark, data_dir, monkeypatch, name):

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from towerlake import tasks
 from towerlake.operators import bronze
 from towerlake.operators.verdicts import Verdicts, rejected_rows
 from towerlake.quality import batches
@@ -31,7 +32,8 @@ def store_quarantine(lake: Lake, raw: DataFrame, settings: Settings = DEFAULT_SE
     """Store the rows that cleaning removes, as received and with their reason."""
     with intermediate_tables():
         verdicts = Verdicts(bronze.as_bronze(raw), settings)
-        lake.quarantine.replace(rejected_rows(verdicts.rows()), batch_dates(raw), clustered=verdicts.needs_shuffle)
+        rejected = tasks.with_open_files(rejected_rows(verdicts.rows()))
+        lake.quarantine.replace(rejected, batch_dates(raw), clustered=verdicts.needs_shuffle)
     return lake.quarantine.read()
 
 
