@@ -9,6 +9,7 @@ from tests.builders import at, day, history_of, raw_frame, silver_frame, write_d
 from tests.compare import assert_matches_sql, assert_rows, duckdb_over, rows_of
 from tests.spying import parquet_writes
 from towerlake import Lake, Landing, tasks
+from towerlake.analytics import towers
 from towerlake.models import anomaly_scores
 from towerlake.operators import joins
 from towerlake.operators.verdicts import Verdicts
@@ -121,6 +122,23 @@ def test_the_layers_are_written_without_sorting_by_batch(plain, tmp_path, monkey
     assert len(stored) == 3 and "0" not in stored
 
 
+@pytest.mark.parametrize(
+    ("analysis", "keys"),
+    [
+        (towers.daily_summary, "tower_id, date"),
+    ],
+)
+def test_the_tasks_of_an_analysis_follow_the_number_of_readings(spark, monkeypatch, analysis, keys):
+    expected = rows_of(analysis(history_of(spark, READINGS)))
+    width = spark.sparkContext.defaultParallelism + 5
+    monkeypatch.setattr(tasks, "TASK_ROWS", len(READINGS) / (width - 0.5))
+    with parquet_writes() as writes:
+        result = analysis(history_of(spark, READINGS))
+    assert width in shuffle_widths(plan_of(result) + "".join(write.plan for write in writes), keys)
+    assert expected
+    assert_rows(result, expected)
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -53,6 +53,7 @@ class History:
 
     Readings are shuffled once, by tower and day. A tower has at most one reading per second, so such a group is
     bounded however much the tower sends, and whatever groups by tower and ``date`` needs no further shuffle.
+    The number of tasks follows the number of readings.
 
     Attributes:
         readings: ``tower_id``, ``timestamp``, ``region``, ``signal_strength``, ``data_volume_mb``, ``event_time``,
@@ -79,6 +80,7 @@ class History:
             .select(*READING_KEY, *READING_VALUES, BATCH, *then_by, utc.utc_date(event_time).alias("date"))
             # Joins on tower and day add this filter to some branches only, and those could not share one shuffle.
             .where(F.isnotnull("tower_id") & F.isnotnull("date"))
+            .transform(tasks.spread, size, "tower_id", "date")
             .withColumn("superseded", F.lag(timestamp).over(latest_first).eqNullSafe(timestamp))
             .where(~F.col("superseded"))
             .drop("superseded", BATCH, *then_by)
