@@ -122,7 +122,7 @@ def fill_gaps(history: History, max_gap_hours: int = 3) -> DataFrame:
     last_step = F.when(distance - 1 <= max_gap_hours, distance - 1).otherwise(0)
     following = {f"next_{name}": _next(name) for name in measures}
     return (
-        history.tower_hours()
+        history.spread(history.tower_hours(), "tower_id")
         .withColumns({"distance": _next("epoch_hour") - F.col("epoch_hour"), **following})
         .withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))
         .select(
