@@ -41,9 +41,9 @@ def volume_anomalies(history: History, settings: Settings = DEFAULT_SETTINGS) ->
 def weak_signal_episodes(history: History, below_dbm: float = -110.0, min_hours: int = 2) -> DataFrame:
     """The unbroken runs of hours in which all of a tower's readings were weak, with the traffic affected."""
     hour = F.col("epoch_hour")
+    weak = history.tower_hours().where(F.col("max_signal") < below_dbm)
     return (
-        history.tower_hours()
-        .where(F.col("max_signal") < below_dbm)
+        history.spread(weak, "tower_id")
         .withColumn("episode", runs.consecutive_hours("tower_id"))
         .groupBy("tower_id", "episode")
         .agg(
