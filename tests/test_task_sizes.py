@@ -128,6 +128,7 @@ def test_the_layers_are_written_without_sorting_by_batch(plain, tmp_path, monkey
         (towers.daily_summary, "tower_id, date"),
         (availability.fill_gaps, "tower_id"),
         (towers.weak_signal_episodes, "tower_id"),
+        (towers.stuck_value_runs, "tower_id, date"),
     ],
 )
 def test_the_tasks_of_an_analysis_follow_the_number_of_readings(spark, monkeypatch, analysis, keys):
