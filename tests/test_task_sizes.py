@@ -9,7 +9,7 @@ from tests.builders import at, day, history_of, raw_frame, silver_frame, write_d
 from tests.compare import assert_matches_sql, assert_rows, duckdb_over, rows_of
 from tests.spying import parquet_writes
 from towerlake import Lake, Landing, tasks
-from towerlake.analytics import availability, towers
+from towerlake.analytics import availability, regions, towers
 from towerlake.models import anomaly_scores
 from towerlake.operators import joins
 from towerlake.operators.verdicts import Verdicts
@@ -129,6 +129,7 @@ def test_the_layers_are_written_without_sorting_by_batch(plain, tmp_path, monkey
         (availability.fill_gaps, "tower_id"),
         (towers.weak_signal_episodes, "tower_id"),
         (towers.stuck_value_runs, "tower_id, date"),
+        (regions.hourly_grid, "tower_id, date"),
     ],
 )
 def test_the_tasks_of_an_analysis_follow_the_number_of_readings(spark, monkeypatch, analysis, keys):
