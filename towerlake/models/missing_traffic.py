@@ -38,7 +38,7 @@ def missing_traffic(history: History) -> DataFrame:
     hours = F.col("hours")
     reports = F.struct((F.col("epoch_hour") - first_hour).cast("int").alias("hour"), "data_volume_mb")
     towers = materialize(
-        history.tower_hours().groupBy("tower_id").agg(
+        history.spread(history.tower_hours(), "tower_id").groupBy("tower_id").agg(
             F.sort_array(F.collect_list(reports)).alias("reports"), F.sum(_fittable_volume()).alias("total")
         )
     ).withColumn("hours", F.col("reports.hour"))
