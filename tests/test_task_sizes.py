@@ -10,7 +10,7 @@ from tests.compare import assert_matches_sql, assert_rows, duckdb_over, rows_of
 from tests.spying import parquet_writes
 from towerlake import Lake, Landing, tasks
 from towerlake.analytics import availability, regions, towers
-from towerlake.models import anomaly_scores, missing_traffic
+from towerlake.models import anomaly_scores, load_clusters, missing_traffic
 from towerlake.operators import joins
 from towerlake.operators.verdicts import Verdicts
 from towerlake.plans import quality_records, stages
@@ -131,6 +131,7 @@ def test_the_layers_are_written_without_sorting_by_batch(plain, tmp_path, monkey
         (towers.stuck_value_runs, "tower_id, date"),
         (regions.hourly_grid, "tower_id, date"),
         (missing_traffic.missing_traffic, "tower_id"),
+        (load_clusters.load_profiles, "tower_id"),
     ],
 )
 def test_the_tasks_of_an_analysis_follow_the_number_of_readings(spark, monkeypatch, analysis, keys):
