@@ -19,6 +19,8 @@ from towerlake.queries.dataset import Dataset
 from towerlake.queries.sql import sql_of
 from towerlake.session import side_session
 from towerlake.sources.scratch import small_frame
+from towerlake.streaming.layers import LiveSilver
+from towerlake.streaming.replay import replay
 
 READINGS = [
     (tower, "NORTH", at(days, hours), -120 + tower * (hours // 6), 1 + tower * (hours // 6))
@@ -145,6 +147,16 @@ def test_the_tasks_of_an_analysis_follow_the_number_of_readings(spark, monkeypat
     assert_rows(result, expected)
 
 
+def test_streamed_silver_is_written_and_settled_in_small_tasks(spark, lake, monkeypatch):
+    monkeypatch.setattr(tasks, "TASK_ROWS", 15)
+    with parquet_writes() as writes:
+        silver = replay(lambda: LiveSilver(lake), raw_frame(spark, RAW))
+    assert all(min(shuffle_widths(write.plan, "processing_date, tower_id, timestamp")) > 8 for write in writes[1:])
+    assert max(task_sizes(silver)) <= 30
+    first = [(batch, tower) for batch, tower, *_, volume in RAW if volume < 150]
+    assert_rows(silver.select("processing_date", "data_volume_mb"), [(batch, float(tower)) for batch, tower in first])
+
+
 @pytest.mark.parametrize(
     "name",
     [

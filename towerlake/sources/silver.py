@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from towerlake import schemas
+from towerlake import schemas, tasks
 from towerlake.operators import bronze, cleaning
 from towerlake.sources.folders import Folder
 from towerlake.sources.tables import PartitionedTable
@@ -91,7 +91,11 @@ class SilverTable(PartitionedTable):
     def _read(self, version: Version, partitions: list[date]) -> DataFrame:
         waiting = self._waiting(version, partitions)
         rows = super()._read(version, sorted(set(partitions).difference(waiting)))
-        return rows.unionByName(cleaning.keep_first(super()._read(version, waiting))) if waiting else rows
+        if not waiting:
+            return rows
+        # Each write holds a reading once, so no reading has more copies than there are writes.
+        unsettled = super()._read(version, waiting)
+        return rows.unionByName(cleaning.keep_first(tasks.spread(unsettled, unsettled.count(), *schemas.BATCH_KEY)))
 
     def _file_schema(self, version: Version) -> StructType:
         added = [StructField(self.column_for(name), StringType()) for name in version.added_columns]

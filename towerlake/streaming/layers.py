@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from towerlake import schemas
+from towerlake import schemas, tasks
 from towerlake.functions import utc
 from towerlake.operators import bronze, cleaning, gold
 from towerlake.settings import DEFAULT_SETTINGS, Settings
@@ -67,7 +67,8 @@ class LiveSilver(StreamJob):
     def _store(self, raw: DataFrame, increment: int) -> None:
         silver = self.lake.silver
         silver.add_columns(bronze.extra_names(raw))
-        draft = silver.stage(cleaning.keep_first(cleaning.valid_rows(bronze.as_bronze(raw), self.settings)))
+        rows = tasks.with_open_files(tasks.with_small_shuffles(bronze.as_bronze(raw), raw.count()))
+        draft = silver.stage(cleaning.keep_first(cleaning.valid_rows(rows, self.settings)))
         silver.publish(draft, waiting=True)
         if (increment + 1) % self.fold_every == 0:
             self.fold()

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from towerlake import tasks
+from towerlake.session import side_session
 from towerlake.sources.scratch import new_workspace
 from towerlake.streaming.base import DeltaJob, StreamJob, read_inbox
 
@@ -22,12 +24,13 @@ def replay(make_job: Callable[[], StreamJob], rows: DataFrame, increments: int =
     waiting, inbox = workspace / "waiting", workspace / "inbox"
     rows = rows.select(StructType.fromDDL(job.input_schema).names)
     increment = F.pmod(F.xxhash64(*rows.columns), F.lit(increments))
-    rows.withColumn("increment", increment).write.parquet(waiting.path, partitionBy="increment")
+    tasks.with_open_files(rows.withColumn("increment", increment)).write.parquet(waiting.path, partitionBy="increment")
 
+    session = side_session(rows.sparkSession, tasks.small_splits(rows.sparkSession))
     for name in waiting.names():
         if name.startswith("increment="):
             waiting.move(name, inbox, name.replace("=", "-"))
-            job.start(read_inbox(rows.sparkSession, inbox.path, job.input_schema)).awaitTermination()
+            job.start(read_inbox(session, inbox.path, job.input_schema)).awaitTermination()
             job = make_job()
     if isinstance(job, DeltaJob):
         job.fold()
