@@ -17,9 +17,10 @@ from towerlake.plans import quality_records, stages
 from towerlake.queries.catalog import all_queries
 from towerlake.queries.dataset import Dataset
 from towerlake.queries.sql import sql_of
-from towerlake.session import side_session
+from towerlake.session import hand_over, side_session
 from towerlake.sources.scratch import small_frame
 from towerlake.streaming.layers import LiveSilver
+from towerlake.streaming.monitors import TowerStatus
 from towerlake.streaming.replay import replay
 
 READINGS = [
@@ -157,6 +158,19 @@ def test_streamed_silver_is_written_and_settled_in_small_tasks(spark, lake, monk
     assert_rows(silver.select("processing_date", "data_volume_mb"), [(batch, float(tower)) for batch, tower in first])
 
 
+def test_a_replay_divides_its_rows_without_sorting_them(spark, plain, lake, monkeypatch):
+    raw, settings = hand_over(raw_frame(spark, RAW), plain), []
+    write = type(raw.write).parquet
+
+    def recording(writer, path, **options):
+        settings.append(writer._df.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(type(raw.write), "parquet", recording)
+    assert replay(lambda: TowerStatus(lake), raw).count() == 150
+    assert settings[0] != "0"
+
+
 @pytest.mark.parametrize(
     "name",
     [
