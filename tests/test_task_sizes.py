@@ -20,7 +20,7 @@ from towerlake.queries.sql import sql_of
 from towerlake.session import hand_over, side_session
 from towerlake.sources.scratch import small_frame
 from towerlake.streaming.layers import LiveSilver
-from towerlake.streaming.monitors import TowerStatus
+from towerlake.streaming.monitors import TowerStatus, VolumeAlerts
 from towerlake.streaming.replay import replay
 
 READINGS = [
@@ -171,6 +171,14 @@ def test_a_replay_divides_its_rows_without_sorting_them(spark, plain, lake, monk
     assert settings[0] != "0"
 
 
+def test_fences_are_learnt_in_tasks_that_follow_the_size_of_the_history(spark, lake, monkeypatch):
+    monkeypatch.setattr(tasks, "TASK_ROWS", 50)
+    with parquet_writes() as writes:
+        alerts = VolumeAlerts(lake, silver_frame(spark, [(day(0), *reading) for reading in READINGS[:1_000]]))
+    assert shuffle_widths(writes[0].plan, r"tower_id, \w+") == {20}
+    assert alerts.tower_fences.table.count() == len({tower for tower, *_ in READINGS[:1_000]})
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from towerlake import schemas
+from towerlake import schemas, tasks
 from towerlake.operators import cleaning, fences
 from towerlake.operators.joins import Lookup
 from towerlake.quality import batches, columns
@@ -102,6 +102,7 @@ class VolumeAlerts(AppendJob):
         super().__init__(lake, settings)
         folder, fence = lake.root / "live/volume_fences", F.col("upper_fence").alias("tower_fence")
         if not folder.holds(_LEARNT):
+            history = tasks.with_small_shuffles(history, history.count())
             with intermediate_tables():
                 by_tower = fences.volume_fences(history, ["tower_id"], settings).select("tower_id", fence)
                 network = fences.volume_fences(history, [], settings).select(fence)
