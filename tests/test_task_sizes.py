@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tests.builders import at, day, history_of, raw_frame, silver_frame, write_daily_file
 from tests.compare import assert_matches_sql, assert_rows, duckdb_over, rows_of
 from tests.spying import parquet_writes
-from towerlake import Lake, Landing, tasks
+from towerlake import DailyLoad, Lake, Landing, tasks
 from towerlake.analytics import availability, regions, towers
 from towerlake.models import anomaly_scores, load_clusters, missing_traffic
 from towerlake.operators import joins
 from towerlake.operators.verdicts import Verdicts
-from towerlake.plans import quality_records, stages
+from towerlake.plans import quality_records, recovery, stages
 from towerlake.queries.catalog import all_queries
 from towerlake.queries.dataset import Dataset
 from towerlake.queries.sql import sql_of
@@ -199,3 +199,21 @@ def test_a_load_of_many_repeats_in_small_tasks_returns_what_its_sql_says(spark,
         result = query(spark, data_dir)
     assert any(re.search(r"\bbucket#.*REPARTITION_BY_NUM", write.plan) for write in writes)
     assert_matches_sql(result, duckdb_over(data_dir), sql_of(query))
+
+
+def test_a_recovery_shuffles_into_tasks_that_follow_the_quarantine_and_silver(spark, lake, monkeypatch):
+    sound = [(day(0), tower, "N", at(), -70, 1) for tower in range(200)]
+    prefixed = [(day(0), f"T{tower}", "N", at(), -70, 2) for tower in range(150, 250)]
+    DailyLoad(lake).run_rows(raw_frame(spark, sound + prefixed))
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(tasks, "TASK_ROWS", 10)
+    lake = Lake(side_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), lake.root.path)
+    with parquet_writes() as writes:
+        assert recovery.recover(lake) == [day(0)]
+    candidates, moving, *_, remaining = writes
+    assert shuffle_widths(candidates.plan, "processing_date, tower_id, timestamp") == {10}
+    assert shuffle_widths(moving.plan, "processing_date, tower_id, timestamp") == {30}
+    assert shuffle_widths(remaining.plan, "processing_date(?:, source_order)?") == {10}
+    readings = [(tower, 1.0 if tower < 200 else 2.0) for tower in range(250)]
+    assert_rows(lake.silver.read().select("tower_id", "data_volume_mb"), readings)
+    assert_rows(lake.quarantine.read().select("tower_id"), [(f"T{tower}",) for tower in range(150, 200)])

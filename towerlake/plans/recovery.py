@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from towerlake import tasks
 from towerlake.functions import utc
 from towerlake.operators import cleaning
 from towerlake.operators.joins import broadcast_if_small
@@ -29,21 +30,28 @@ def recover(
     the next, and a further run changes nothing. Quality reports go on describing the batch as it was delivered.
     """
     quarantined = lake.quarantine.read(dates)
+    size = quarantined.count()
     with intermediate_tables():
-        retried = repaired(quarantined.where(F.col("reason") == "null_value").drop("reason", "kept_source_order"))
+        unreadable = tasks.with_small_shuffles(quarantined, size).where(F.col("reason") == "null_value")
+        retried = repaired(unreadable.drop("reason", "kept_source_order"))
         candidates = materialize(cleaning.keep_first(cleaning.valid_rows(retried, settings)))
         keys = broadcast_if_small(candidates.select(*BATCH_KEY))
-        held = lake.silver.read(batch_dates(candidates)).join(keys, list(BATCH_KEY), "semi")
+        batches = batch_dates(candidates)
+        held = lake.silver.read(batches).join(keys, list(BATCH_KEY), "semi")
         held = held.select(*BATCH_KEY, F.col("source_order").alias("held_order"))
         is_new = F.col("held_order").isNull()
-        moving = candidates.join(held, list(BATCH_KEY), "left")
+        # If the keys are too many to broadcast, this job shuffles all silver rows of their batches.
+        compared = size + sum(lake.silver.row_counts(batches).values())
+        moving = tasks.with_small_shuffles(candidates, compared).join(held, list(BATCH_KEY), "left")
         moving = materialize(moving.where(is_new | (F.col("held_order") == F.col("source_order"))))
         if affected := batch_dates(moving):
             lake.silver.append(moving.where(is_new))
             stages.build_gold_hourly(lake, affected, now)
             stages.build_gold_daily(lake, affected, now, settings)
             moved = broadcast_if_small(moving.select(*_ROW))
-            lake.quarantine.rewrite(affected, lambda rows: rows.join(moved, _ROW, "anti"))
+            lake.quarantine.rewrite(
+                affected, lambda rows: tasks.with_small_shuffles(rows, size).join(moved, _ROW, "anti")
+            )
     return affected
 
 
