@@ -13,11 +13,12 @@ from towerlake.analytics import availability, regions, towers
 from towerlake.models import anomaly_scores, load_clusters, missing_traffic
 from towerlake.operators import joins
 from towerlake.operators.verdicts import Verdicts
-from towerlake.plans import quality_records, recovery, stages
+from towerlake.plans import audits, quality_records, recovery, stages
 from towerlake.queries.catalog import all_queries
 from towerlake.queries.dataset import Dataset
 from towerlake.queries.sql import sql_of
 from towerlake.session import hand_over, side_session
+from towerlake.settings import Settings
 from towerlake.sources.scratch import small_frame
 from towerlake.streaming.layers import LiveSilver
 from towerlake.streaming.monitors import TowerStatus, VolumeAlerts
@@ -217,3 +218,14 @@ def test_a_recovery_shuffles_into_tasks_that_follow_the_quarantine_and_silver(sp
     readings = [(tower, 1.0 if tower < 200 else 2.0) for tower in range(250)]
     assert_rows(lake.silver.read().select("tower_id", "data_volume_mb"), readings)
     assert_rows(lake.quarantine.read().select("tower_id"), [(f"T{tower}",) for tower in range(150, 200)])
+
+
+def test_old_and_new_silver_are_compared_in_tasks_that_follow_their_rows(spark, lake, monkeypatch):
+    signals = [-130] * 30 + [-70] * 100 + [80] * 10
+    rows = [(day(0), tower, "N", at(), signal, 1) for tower, signal in enumerate(signals)]
+    DailyLoad(lake).run_rows(raw_frame(spark, rows))
+    monkeypatch.setattr(tasks, "TASK_ROWS", 2)
+    changes = audits.reprocess_and_compare(DailyLoad(lake, Settings(min_signal=-120, max_signal=100)))
+    width = max((130 + 110) // 2, spark.sparkContext.defaultParallelism)
+    assert shuffle_widths(plan_of(changes), "processing_date, tower_id, timestamp") == {width}
+    assert_rows(changes, [(day(0), 130, 110, 10, 30, 0)])

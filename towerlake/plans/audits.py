@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from towerlake import tasks
 from towerlake.plans.daily_load import DailyLoad, LoadResult
 from towerlake.quality.batches import for_every_batch
 from towerlake.schemas import BATCH, BATCH_KEY
@@ -65,6 +66,8 @@ def reprocess_and_compare(load: DailyLoad) -> DataFrame:
     before = lake.silver.read().select(*BATCH_KEY, F.col("source_order").alias("old"))
     load.reprocess()
     after = lake.silver.read().select(*BATCH_KEY, F.col("source_order").alias("new"))
+    size = before.count() + after.count()
+    before, after = (tasks.spread(rows, size, *BATCH_KEY) for rows in (before, after))
     old, new = F.col("old"), F.col("new")
     changes = before.join(after, list(BATCH_KEY), "full").groupBy(BATCH).agg(
         F.count(old).alias("old_rows"),
