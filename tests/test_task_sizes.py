@@ -9,7 +9,7 @@ from tests.builders import at, day, history_of, raw_frame, silver_frame, write_d
 from tests.compare import assert_matches_sql, assert_rows, duckdb_over, rows_of
 from tests.spying import parquet_writes
 from towerlake import DailyLoad, Lake, Landing, tasks
-from towerlake.analytics import availability, regions, towers
+from towerlake.analytics import availability, placement, regions, towers
 from towerlake.models import anomaly_scores, load_clusters, missing_traffic
 from towerlake.operators import joins
 from towerlake.operators.verdicts import Verdicts
@@ -133,6 +133,9 @@ def test_the_layers_are_written_without_sorting_by_batch(plain, tmp_path, monkey
         (availability.fill_gaps, "tower_id"),
         (towers.weak_signal_episodes, "tower_id"),
         (towers.stuck_value_runs, "tower_id, date"),
+        (towers.stuck_value_runs, "tower_id"),
+        (towers.stuck_value_runs, "tower_id, run"),
+        (placement.region_history, "tower_id, run"),
         (regions.hourly_grid, "tower_id, date"),
         (missing_traffic.missing_traffic, "tower_id"),
         (load_clusters.load_profiles, "tower_id"),

@@ -11,7 +11,7 @@ from towerlake.operators.history import History, tower_day_window
 def region_history(history: History) -> DataFrame:
     """Each tower's spells in one known region, valid from their first reading until that of the next spell."""
     placed = history.readings.where(is_known_region(F.col("region")))
-    return runs.equal_value_runs(placed, ["region"]).select(
+    return runs.equal_value_runs(placed, ["region"], size=history.size).select(
         "tower_id",
         F.col("run").cast("int").alias("version"),
         "region",

@@ -61,7 +61,7 @@ def weak_signal_episodes(history: History, below_dbm: float = -110.0, min_hours:
 def stuck_value_runs(history: History, min_readings: int = 4) -> DataFrame:
     """Frozen sensors: runs of readings that repeat both signal and volume exactly."""
     measures = ("signal_strength", "data_volume_mb")
-    return runs.equal_value_runs(history.readings, measures, min_readings).select(
+    return runs.equal_value_runs(history.readings, measures, min_readings, history.size).select(
         "tower_id", F.col("first_time").alias("run_start"), F.col("last_time").alias("run_end"), "readings", *measures
     )
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from towerlake import tasks
 from towerlake.operators.history import tower_day_window
 
 
@@ -18,7 +19,7 @@ def consecutive_hours(*keys: str) -> Column:
     return F.col("epoch_hour") - F.row_number().over(Window.partitionBy(*keys).orderBy("epoch_hour"))
 
 
-def equal_value_runs(readings: DataFrame, columns: Sequence[str], min_readings: int = 1) -> DataFrame:
+def equal_value_runs(readings: DataFrame, columns: Sequence[str], min_readings: int = 1, size: int = 0) -> DataFrame:
     """The maximal runs of a tower's consecutive readings that are equal in ``columns``.
 
     No task sorts a tower's whole history. Runs are found within each day, and one summary row per tower and day
@@ -27,6 +28,7 @@ def equal_value_runs(readings: DataFrame, columns: Sequence[str], min_readings:
     Args:
         readings: Rows of `History.readings`.
         min_readings: Leave out shorter runs. They still take up a number.
+        size: As `History.size`. Towers that report seldom have as many days and runs as readings.
 
     Returns:
         ``tower_id``, ``run`` (numbered from 1), the ``columns``, ``readings``, the run's ``first_time`` and
@@ -37,8 +39,10 @@ def equal_value_runs(readings: DataFrame, columns: Sequence[str], min_readings:
     may_be_long = (length >= min_readings) | (piece == 1) | F.col("next_time").isNull()
     return (
         pieces.where(may_be_long)
-        .join(_day_links(pieces), ["tower_id", "date"])
-        .groupBy("tower_id", (F.col("runs_before") + piece).alias("run"), "value")
+        .join(_day_links(pieces, size), ["tower_id", "date"])
+        .withColumn("run", F.col("runs_before") + piece)
+        .transform(tasks.spread, size, "tower_id", "run")
+        .groupBy("tower_id", "run", "value")
         .agg(
             F.sum(length).alias("readings"),
             F.min("first_time").alias("first_time"),
@@ -68,7 +72,7 @@ def _runs_within_days(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _day_links(pieces: DataFrame) -> DataFrame:
+def _day_links(pieces: DataFrame, size: int) -> DataFrame:
     """Per tower and day: what to add to the day's piece numbers to get run numbers, and when the next day begins."""
     by_day = Window.partitionBy("tower_id").orderBy("date")
     days = pieces.groupBy("tower_id", "date").agg(
@@ -78,7 +82,8 @@ def _day_links(pieces: DataFrame) -> DataFrame:
         F.min("first_time").alias("first_time"),
     )
     continues = F.col("opening").eqNullSafe(F.lag("closing").over(by_day))
-    return days.withColumn("new_runs", F.col("pieces") - continues.cast("int")).select(
+    by_tower = tasks.spread(days, size, "tower_id")
+    return by_tower.withColumn("new_runs", F.col("pieces") - continues.cast("int")).select(
         "tower_id",
         "date",
         (F.sum("new_runs").over(by_day) - F.col("pieces")).alias("runs_before"),
